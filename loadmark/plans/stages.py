@@ -1,0 +1,73 @@
+"""Loads that rebuild a table as a whole, such as staging, dimension and fact tables."""
+
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import datetime
+from itertools import dropwhile
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from loadmark.errors import TableError
+from loadmark.ledger.store import COMPLETE, ERROR, FULL, Ledger, is_complete
+from loadmark.operators.checks import Check, NoDuplicates, NotNull, require_passed, run_checks
+from loadmark.plans.load import BEGINNING
+from loadmark.sources.table import Table
+from loadmark.sources.window import LoadWindow
+
+
+@dataclass(frozen=True)
+class Stage:
+    """A step that fills ``target`` from ``sources``; ``load`` does it and returns its row count."""
+
+    target: str
+    sources: tuple[str, ...]
+    load: Callable[[], int]
+
+
+def refill(
+    table: Table,
+    rows: DataFrame,
+    checks: Sequence[Check] = (),
+    parents: Mapping[str, DataFrame] | None = None,
+) -> int:
+    """Replace a table's content if the new one passes the checks, and return its row count.
+
+    The table's key is always checked for nulls and repeats. The checks read what was written,
+    so the rows are computed once and exactly what passed is published.
+    """
+    key = table.spec.key
+    draft = table.draft(rows)
+    all_checks = [NotNull("null keys", key), NoDuplicates("repeated keys", key), *checks]
+    count = require_passed(run_checks(table.read(draft), all_checks, parents), table.spec.name)
+    table.publish(draft)
+    return count
+
+
+def read_filled(table: Table) -> DataFrame:
+    """The rows of a table that a load depends on, which must exist and have some."""
+    rows = table.read()
+    if rows.isEmpty():
+        raise TableError(f"table {table.spec.name} is empty")
+    return rows
+
+
+def run_stages(ledger: Ledger, stages: Sequence[Stage], as_of: datetime) -> None:
+    """Run the stages of the refresh ``as_of`` a given time in order, each with its ledger row.
+
+    The first stage that fails halts the chain. Called again for the same time, the refresh
+    goes on at that stage.
+    """
+    window = LoadWindow(BEGINNING, as_of)
+    of_this_refresh = is_complete() & (F.col("end_load_date") == as_of)
+    ours = F.col("target_table").isin([stage.target for stage in stages])
+    finished = ledger.events().where(of_this_refresh & ours).select("target_table").distinct()
+    done = {row.target_table for row in finished.collect()}
+    for stage in dropwhile(lambda stage: stage.target in done, stages):
+        run = ledger.open(ledger.position(stage.target), stage.sources, FULL, window)
+        try:
+            records = stage.load()
+        except Exception:
+            ledger.close(run, ERROR)
+            raise
+        ledger.close(run, COMPLETE, records, (window.start, window.end))
