@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from loadmark.functions.text import matches_whole, strip
+from loadmark.functions.text import WHITE_SPACE, matches_whole
 
 NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
 DAY = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -18,6 +18,7 @@ FRACTION = r"(?:\.[0-9]{1,9})?"
 ZONE = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
 
 _PLAIN_INTEGER = r"-?[0-9]{1,18}"
+_ZERO = rf"(?![^eE]*[1-9]){NUMBER}"
 
 
 @dataclass(frozen=True)
@@ -29,8 +30,8 @@ class Conversion:
 
     @property
     def failed(self) -> Column:
-        """True where the text holds something that cannot be converted; never null."""
-        return F.coalesce(self.has_content & self.value.isNull(), F.lit(False))
+        """True where the text holds something that cannot be converted."""
+        return self.value.isNull() & self.has_content
 
 
 def to_integer(text: Column, integer_type: str = "bigint") -> Conversion:
@@ -38,25 +39,25 @@ def to_integer(text: Column, integer_type: str = "bigint") -> Conversion:
 
     The value never passes through a float, so it is exact beyond 2^53.
     """
-    digits = _significant_digits(text)
-    # Bounding the magnitude first keeps an absurd exponent away from the decimal cast.
-    in_reach = F.abs(text.try_cast("double")).between(1, 1e19)
-    nearest = text.try_cast("decimal(38,0)").try_cast(integer_type)
-    is_exact = _significant_digits(nearest.cast("string")) == digits
-    value = (
-        F.when(matches_whole(text, _PLAIN_INTEGER), text.try_cast(integer_type))
-        .when(~matches_whole(text, NUMBER), None)
-        .when(digits == "", F.lit(0).cast(integer_type))
-        .when(in_reach, F.when(is_exact, nearest))
+    # A number is whole if the nearest integer has the same digits, outer zeros aside.
+    digits = F.btrim(F.regexp_replace(text, r"[eE].*|[^0-9]", ""), F.lit("0"))
+    nearest = text.try_cast("decimal(19,0)").cast("string")
+    is_whole = F.btrim(nearest, F.lit("-0")) == digits
+    # Bounding the magnitude first keeps an absurd exponent away from the cast to a decimal.
+    is_in_reach = F.abs(text.try_cast("double")).between(1.0, 1e19)
+    plain = (
+        F.when(matches_whole(text, _PLAIN_INTEGER), text)
+        .when(matches_whole(text, _ZERO), "0")
+        .when(matches_whole(text, NUMBER) & is_in_reach, F.when(is_whole, nearest))
     )
-    return Conversion(value, has_content=text != "")
+    return Conversion(plain.try_cast(integer_type), has_content=text != "")
 
 
 def to_float(text: Column) -> Conversion:
     """Read a finite decimal number. White space alone counts as no value."""
     number = text.try_cast("double")
     value = F.when(matches_whole(text, NUMBER) & (F.abs(number) < float("inf")), number)
-    return Conversion(value, has_content=strip(text).isNotNull())
+    return Conversion(value, has_content=F.btrim(text, F.lit(WHITE_SPACE)) != "")
 
 
 def to_date(text: Column) -> Conversion:
@@ -74,8 +75,3 @@ def to_instant(text: Column) -> Conversion:
         .when(matches_whole(text, DAY + TIME + FRACTION + ZONE), text)
     )
     return Conversion(with_zone.try_cast("timestamp"), has_content=text != "")
-
-
-def _significant_digits(number: Column) -> Column:
-    """The digits of a number without sign, point, exponent and outer zeros."""
-    return F.btrim(F.regexp_replace(number, r"[eE].*|[^0-9]", ""), F.lit("0"))

@@ -7,7 +7,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from loadmark.errors import SettingsError
+from loadmark.functions.integers import whole_division
 
+EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 SECONDS_PER_DAY = 86_400
 MICROS_PER_SECOND = 1_000_000
 MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
@@ -54,11 +56,6 @@ def as_utc(collected: datetime | None) -> datetime | None:
     return None if collected is None else collected.astimezone(UTC)
 
 
-def whole_division(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division, exact for all 64 bits and cut towards zero."""
-    return F.call_function("div", dividend, F.lit(divisor))
-
-
 def utc_date(instant: Column | str) -> Column:
     """The UTC day that holds an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))

@@ -20,10 +20,10 @@ from loadmark.ledger.store import Ledger
 from loadmark.operators import checks, scd
 from loadmark.operators.checks import ForeignKey, NotNull, RowCount, any_null
 from loadmark.operators.dedupe import last_per_key
-from loadmark.operators.intervals import point_in_time, version_timeline
 from loadmark.operators.keys import fill_new_keys, highest_key
 from loadmark.operators.scd import UNKNOWN_MEMBER, Dimension
-from loadmark.plans.stages import Stage, read_filled, refill, run_stages
+from loadmark.operators.versions import VersionLookup
+from loadmark.plans.refresh import Stage, read_filled, refill, run_stages
 from loadmark.sources.table import Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 
@@ -132,15 +132,15 @@ def load_accounts(staging: Table, dimension: Table) -> int:
     return count
 
 
-def account_timeline(versions: DataFrame, *attributes: str) -> DataFrame:
-    """The account dimension, prepared for ``with_account_version``."""
-    return version_timeline(versions, ACCOUNTS.key, ACCOUNTS.surrogate_key, attributes)
+def account_lookup(versions: DataFrame, *attributes: str) -> VersionLookup:
+    """The account dimension, prepared to deliver its key and ``attributes`` as of any time."""
+    return VersionLookup(versions, ACCOUNTS.key, ACCOUNTS.surrogate_key, attributes)
 
 
-def with_account_version(rows: DataFrame, timeline: DataFrame, at: str, row_id: str) -> DataFrame:
-    """Add the ``account_key`` that held ``at`` each row's time, or that of the unknown member."""
-    found = point_in_time(rows, timeline, ACCOUNTS.key, at, [row_id])
-    return found.withColumn("account_key", F.coalesce("version.account_key", F.lit(UNKNOWN_MEMBER)))
+def with_account_key(looked_up: DataFrame) -> DataFrame:
+    """Add the ``account_key`` of the version that a lookup found, or that of the unknown member."""
+    key = F.coalesce("version.account_key", F.lit(UNKNOWN_MEMBER))
+    return looked_up.withColumn("account_key", key)
 
 
 def stage_account_dim(
@@ -208,12 +208,28 @@ def scd2_range_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return scd.range_defects(read_input(spark, data_dir, "account_dim"), ACCOUNTS)
 
 
+def repair_account_ranges(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Close the gaps and overlaps of the account dimension and put its flags right.
+
+    Every version keeps its key and its start, so no fact is orphaned.
+    """
+    dimension = account_dimension(warehouse or Warehouse(spark), data_dir)
+    base = dimension.version()
+    repaired = scd.chained_ranges(dimension.read(base), ACCOUNTS)
+    dimension.publish(dimension.draft(repaired, base=base))
+    return dimension.read()
+
+
 def point_in_time_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with the tier and country that its account had when it was made."""
-    timeline = account_timeline(read_input(spark, data_dir, "account_dim"), *ACCOUNTS.tracked)
-    trades = distinct_trades(spark, data_dir, "account_id", "traded_at")
-    return with_account_version(trades, timeline, "traded_at", "trade_id").select(
-        *trades.columns, "account_key", "version.tier", "version.country", "fitting_versions"
+    accounts = account_lookup(read_input(spark, data_dir, "account_dim"), *ACCOUNTS.tracked)
+    shown = "trade_id", "account_id", "traded_at"
+    delivered = read_input(spark, data_dir, "share_trades").select(*shown)
+    trades = accounts.attach(delivered.distinct(), "traded_at", "trade_id", sampled_from=delivered)
+    return with_account_key(trades).select(
+        *shown, "account_key", "version.tier", "version.country", "fitting_versions"
     )
 
 

@@ -7,21 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import REVENUE, sum_or_zero
-from loadmark.functions.dates import date_key, month_of_date_key, start_of, utc, utc_date
+from loadmark.functions.dates import EPOCH, date_key, month_of_date_key, start_of, utc, utc_date
 from loadmark.jobs.dimensions import (
     ACCOUNT_DIM,
+    ACCOUNTS,
     account_dimension,
+    account_lookup,
     account_stages,
-    account_timeline,
-    with_account_version,
+    scd2_late_changes,
+    with_account_key,
 )
-from loadmark.jobs.inputs import AS_OF, LAST_DAY, read_input
+from loadmark.jobs.inputs import AS_OF, LAST_DAY, distinct_trades, read_input
 from loadmark.ledger.store import Ledger
 from loadmark.operators.checks import AddsUpTo, ForeignKey, any_null
 from loadmark.operators.scd import UNKNOWN_MEMBER
-from loadmark.plans.load import BEGINNING
-from loadmark.plans.stages import Stage, read_filled, refill, run_stages
-from loadmark.session import small_frame
+from loadmark.plans.refresh import Stage, read_filled, refill, run_stages
+from loadmark.session import materialize, small_frame
 from loadmark.sources.table import Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 
@@ -91,9 +92,9 @@ def stage_revenue(warehouse: Warehouse, trades: DataFrame) -> int:
 def load_revenue(staging: Table, dimension: Table, fact: Table) -> int:
     """Fill the fact from staging, with the account's version at each group's last trade."""
     staged = read_filled(staging)
-    timeline = account_timeline(read_filled(dimension))
+    accounts = account_lookup(read_filled(dimension))
     provide_unknown_member(dimension)
-    rows = with_account_version(staged, timeline, "last_traded_at", "symbol")
+    rows = with_account_key(accounts.attach(staged, "last_traded_at", "symbol"))
     has_version = ForeignKey("orphaned keys", "account_key", "accounts", "account_key")
     keyed = rows.withColumn("date_key", date_key("trade_date"))
     return refill(fact, keyed, [has_version], {"accounts": dimension.read()})
@@ -102,7 +103,7 @@ def load_revenue(staging: Table, dimension: Table, fact: Table) -> int:
 def provide_unknown_member(dimension: Table) -> None:
     """Add the row, with no attributes, that facts without a known account refer to."""
     if dimension.read().where(F.col("account_key") == UNKNOWN_MEMBER).isEmpty():
-        member = {"account_key": UNKNOWN_MEMBER, "valid_from": BEGINNING, "is_current": True}
+        member = {"account_key": UNKNOWN_MEMBER, "valid_from": EPOCH, "is_current": True}
         columns = "account_key bigint, valid_from timestamp, is_current boolean"
         dimension.insert(small_frame(dimension.spark, [member], columns))
 
@@ -193,6 +194,35 @@ def refresh_star_schema(
     )
 
 
+def dates_to_restate(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """The days whose trades get another tier or country once late changes take effect.
+
+    These are the dates of the fact to load again after the accounts' history has been rebuilt.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    histories = {
+        "booked": account_dimension(warehouse, data_dir).read(),
+        "rebuilt": scd2_late_changes(spark, data_dir, warehouse),
+    }
+    attributes = F.struct(*(f"version.{name}" for name in ACCOUNTS.tracked))
+    trades = distinct_trades(spark, data_dir, "account_id", "traded_at", "commission")
+    for name, versions in histories.items():
+        accounts = account_lookup(versions, *ACCOUNTS.tracked)
+        looked_up = accounts.attach(materialize(trades), "traded_at", "trade_id")
+        trades = looked_up.select(*trades.columns, attributes.alias(name))
+    return (
+        trades.where(F.col("booked") != F.col("rebuilt"))
+        .groupBy(utc_date("traded_at").alias("trade_date"))
+        .agg(
+            F.count("*").alias("trades"),
+            F.count_distinct("account_id").alias("accounts"),
+            sum_or_zero("commission").alias("revenue"),
+        )
+    )
+
+
 def _numbered_load(trades: DataFrame, load_no: int) -> DataFrame:
     return daily_revenue(trades).withColumns(
         {"date_key": date_key("trade_date"), "load_no": F.lit(load_no)}

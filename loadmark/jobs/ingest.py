@@ -10,7 +10,7 @@ from loadmark.functions import payloads
 from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.dates import utc_date
 from loadmark.jobs.inputs import distinct_messages, read_input
-from loadmark.operators.skew import union_all
+from loadmark.operators.combine import union_all
 from loadmark.operators.transform import Transform
 from loadmark.session import scratch_folder
 from loadmark.sources import partner_files

@@ -1,13 +1,12 @@
 """The input tables and the reporting period that the jobs share."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadmark.functions.dates import utc
-from loadmark.ledger.store import Ledger
 from loadmark.operators.dedupe import last_per_key
-from loadmark.sources.warehouse import Warehouse
+from loadmark.sources.storage import Storage
 
 # The period that the inputs cover, and the time for which jobs run unless they are given one.
 FIRST_DAY, LAST_DAY = date(2025, 7, 1), date(2025, 12, 31)
@@ -29,6 +28,12 @@ def input_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def existing_input(spark: SparkSession, data_dir: str, name: str) -> str | None:
+    """Where an input table lies, if it is there at all."""
+    path = input_path(data_dir, name)
+    return path if Storage(spark, path).exists(path) else None
+
+
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table as it is."""
     return spark.read.parquet(input_path(data_dir, name))
@@ -48,8 +53,3 @@ def newest_source_rows(spark: SparkSession, data_dir: str, *columns: str) -> Dat
     """The hash and the given columns of each transaction, from its source row with the last id."""
     rows = read_input(spark, data_dir, "tx_source").select("tx_hash", "id", *columns)
     return last_per_key(rows.dropna(subset="tx_hash"), ["tx_hash"], ["id"]).drop("id")
-
-
-def ledger_with_history(warehouse: Warehouse, data_dir: str, now: datetime) -> Ledger:
-    """The warehouse's ledger at a fixed time; a new one starts with the runs of ``etl_runs``."""
-    return Ledger(warehouse, input_path(data_dir, "etl_runs"), lambda: now)

@@ -17,25 +17,38 @@ from pyspark.sql.types import StructType
 from loadmark.errors import NoMarkError, QualityError
 from loadmark.functions.dates import utc
 from loadmark.jobs import projects
-from loadmark.jobs.inputs import AS_OF, FIRST_DAY, input_path, ledger_with_history, read_input
-from loadmark.jobs.projects import TRANSACTIONS, project_settings
-from loadmark.ledger.store import FULL, Ledger
+from loadmark.jobs.inputs import AS_OF, FIRST_DAY, existing_input, read_input
+from loadmark.jobs.projects import NEWEST_BY, TRANSACTIONS, project_settings
+from loadmark.ledger.store import FULL, Clock, Ledger
 from loadmark.operators.dedupe import last_per_key
 from loadmark.operators.merge import upsert
 from loadmark.operators.transform import FAULT
-from loadmark.plans.arguments import LoadRequest, parse_arguments
+from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest, parse_arguments
 from loadmark.plans.backfill import backfill
-from loadmark.plans.load import LoadJob, LoadSettings, Outcome
+from loadmark.plans.load import LoadJob, Outcome
+from loadmark.plans.preview import preview
+from loadmark.plans.settings import LoadSettings
 from loadmark.plans.windows import WindowRules
-from loadmark.session import materialize, small_frame
+from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import TableSpec
 from loadmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Of several sound rows of one transaction, the greatest in these columns is loaded.
-NEWEST_BY = ("source_updated_at", "id")
-
+# Three reloads of past periods, and the incremental run that goes on from where they end.
+AUDITED_REQUESTS = (
+    LoadRequest(FULL, date(2025, 9, 10), 10),
+    LoadRequest(FULL, date(2025, 6, 1), 10),
+    LoadRequest(FULL, date(2025, 11, 1), 20),
+    NEXT_WINDOW,
+)
+CATCH_UP_RUNS = TableSpec(
+    "audit.catch_up_runs",
+    """
+    run_no int, load_type string, start_load_date timestamp, end_load_date timestamp,
+    num_of_records bigint, inserted bigint, data_min_date timestamp, data_max_date timestamp
+    """,
+)
 LAST_TRADES = TableSpec(
     "datastore.last_trades",
     """
@@ -47,16 +60,13 @@ LAST_TRADES = TableSpec(
 )
 
 
-def run_load(
-    warehouse: Warehouse, data_dir: str, arguments: Sequence[str] = (), now: datetime = AS_OF
-) -> Outcome | None:
-    """Do one run as the ``name=value`` arguments say; with none it is an incremental one.
-
-    Returns how it ended, or nothing if it could not start because the target has no mark.
-    """
-    request = parse_arguments(arguments)
-    settings = project_settings(request.project, data_dir)
-    return _try_run(_continued_job(warehouse, data_dir, settings, now), request)
+def continued_job(
+    warehouse: Warehouse, data_dir: str, settings: LoadSettings, clock: Clock
+) -> LoadJob:
+    """A job that goes on from the target and the ledger in ``data_dir``, where there are any."""
+    _take_over_target(warehouse, data_dir, settings)
+    history = existing_input(warehouse.spark, data_dir, "etl_runs")
+    return LoadJob(warehouse, Ledger(warehouse, history, clock), settings)
 
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,12 +78,20 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, now: datetime = AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    arguments: Sequence[str] = (),
+    now: datetime = AS_OF,
 ) -> DataFrame:
-    """The scheduled job: merge what changed since the mark, and return the stored target."""
-    warehouse = warehouse or Warehouse(spark)
-    run_load(warehouse, data_dir, now=now)
-    return warehouse.read(TRANSACTIONS)
+    """The scheduled job: merge what changed since the mark, and return the stored target.
+
+    With ``name=value`` arguments it loads another project or another window instead.
+    """
+    request = parse_arguments(arguments)
+    job = _job_at(now, spark, data_dir, warehouse, project_settings(request.project, data_dir))
+    _try_run(job, request)
+    return job.target.read()
 
 
 def full_load(
@@ -81,11 +99,10 @@ def full_load(
     data_dir: str,
     warehouse: Warehouse | None = None,
     arguments: Sequence[str] = ("sdt=2025-11-01", "config=F45"),
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Load a chosen period again, whatever the mark is, and return the stored target."""
-    warehouse = warehouse or Warehouse(spark)
-    run_load(warehouse, data_dir, arguments)
-    return warehouse.read(TRANSACTIONS)
+    return incremental_load(spark, data_dir, warehouse, arguments, now)
 
 
 def first_load(
@@ -93,34 +110,35 @@ def first_load(
     data_dir: str,
     warehouse: Warehouse | None = None,
     arguments: Sequence[str] = ("sdt=2025-12-02", "config=F"),
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Create a documented target and its ledger from nothing, and make the first load.
 
     An incremental run has no mark to start from then, so the full run of ``arguments`` steps in.
-    A target that has its mark is left as it is.
+    A target that has been loaded before is left as it is.
     """
-    warehouse = warehouse or Warehouse(spark)
-    ledger = Ledger(warehouse, clock=lambda: AS_OF)
-    job = LoadJob(warehouse, ledger, projects.transactions(data_dir))
-    if job.target.is_new() and _try_run(job, LoadRequest()) is None:
+    job = _new_job(now, warehouse or Warehouse(spark), projects.transactions(data_dir))
+    if job.target.is_new() and _try_run(job, NEXT_WINDOW) is None:
         job.run(parse_arguments(arguments))
     return job.target.read()
 
 
+def preview_next_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """A dry run: how many rows the next incremental load would insert, update or fail on."""
+    return preview(_job_at(now, spark, data_dir, warehouse))
+
+
 def audited_run_sequence(
     spark: SparkSession,
     data_dir: str,
     warehouse: Warehouse | None = None,
-    requests: Sequence[LoadRequest] = (
-        LoadRequest(FULL, date(2025, 9, 10), 10),
-        LoadRequest(FULL, date(2025, 6, 1), 10),
-        LoadRequest(FULL, date(2025, 11, 1), 20),
-        LoadRequest(),
-    ),
+    requests: Sequence[LoadRequest] = AUDITED_REQUESTS,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Do several runs in a row, going on after failed ones, and return their ledger rows."""
-    warehouse = warehouse or Warehouse(spark)
-    job = _continued_job(warehouse, data_dir, projects.transactions(data_dir), AS_OF)
+    job = _job_at(now, spark, data_dir, warehouse)
     outcomes = [_try_run(job, request) for request in requests]
     keys = [outcome.run.etl_runs_key for outcome in outcomes if outcome]
     runs = job.ledger.runs().where(F.col("etl_runs_key").isin(keys))
@@ -130,7 +148,7 @@ def audited_run_sequence(
 
 
 def restart_stopped_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """A recovery drill: two attempts stop at the worst moments, and a third runs to its end.
 
@@ -139,17 +157,15 @@ def restart_stopped_load(
     """
     warehouse = warehouse or Warehouse(spark)
 
-    def job_at(minutes: int) -> LoadJob:
-        now = AS_OF + timedelta(minutes=minutes)
-        return _continued_job(warehouse, data_dir, projects.transactions(data_dir), now)
+    def job_after(minutes: int) -> LoadJob:
+        return _job_at(now + timedelta(minutes=minutes), spark, data_dir, warehouse)
 
     with suppress(NoMarkError, QualityError):
-        job_at(0).start().stage()
+        job_after(0).start().stage()
     with suppress(NoMarkError, QualityError):
-        second = job_at(10).start()
-        second.stage()
-        second.publish()
-    _try_run(job_at(20), LoadRequest())
+        second = job_after(10).start()
+        second.publish(second.stage())
+    _try_run(job_after(20), NEXT_WINDOW)
     values = "id", "ethereum_amount", "sender_address", "is_valid", "source_updated_at"
     return warehouse.read(TRANSACTIONS).select(
         "tax_hash", "tx_key", "etl_runs_key", *values, "created_at", "modified_at"
@@ -164,62 +180,65 @@ def backfill_load(
     start: date = FIRST_DAY,
     end: date = AS_OF.date(),
     load_days: int = 30,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Recover a project's history window by window, and report how each window ended."""
     warehouse = warehouse or Warehouse(spark)
     settings = project_settings(project, data_dir)
     _take_over_target(warehouse, data_dir, settings)
-    job = LoadJob(warehouse, Ledger(warehouse, clock=lambda: AS_OF), settings)
-    return backfill(job, start, end, load_days)
+    return backfill(_new_job(now, warehouse, settings), start, end, load_days)
 
 
 def catch_up_loads(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, start: date = FIRST_DAY
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    start: date = FIRST_DAY,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Load the trades from ``start`` on, run after run, until their mark stops moving."""
-    warehouse = warehouse or Warehouse(spark)
-    job = LoadJob(warehouse, Ledger(warehouse, clock=lambda: AS_OF), projects.trades(data_dir))
+    job = _new_job(now, warehouse or Warehouse(spark), projects.trades(data_dir))
     records = [
         vars(outcome.run) | {"run_no": number, "inserted": outcome.counts.inserted}
         for number, outcome in enumerate(job.catch_up(LoadRequest(FULL, start)), start=1)
     ]
-    columns = """
-        run_no int, load_type string, start_load_date timestamp, end_load_date timestamp,
-        num_of_records bigint, inserted bigint, data_min_date timestamp, data_max_date timestamp
-    """
-    return warehouse.store("audit.catch_up_runs", small_frame(spark, records, columns))
+    report = job.warehouse.create(CATCH_UP_RUNS)
+    report.replace(records)
+    return report.read()
 
 
 def quarantine_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, now: datetime = AS_OF
 ) -> DataFrame:
     """Load all that is sound from the whole source, and return the stored target.
 
     Bad, superseded and repeated rows go to ``datastore.tx_target_quarantine``.
     """
-    warehouse = warehouse or Warehouse(spark)
     settings = replace(projects.transactions(data_dir), newest_by=NEWEST_BY)
-    job = _continued_job(warehouse, data_dir, settings, AS_OF)
+    job = _job_at(now, spark, data_dir, warehouse, settings)
     job.run_whole_source()
     return job.target.read()
 
 
 def lookback_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, lookback_days: int = 10
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    lookback_days: int = 10,
+    now: datetime = AS_OF,
 ) -> DataFrame:
     """Start an incremental load before the mark, and report what the merge did with each row.
 
     ``behind_mark`` shows the late rows, which a plain incremental run would have missed.
     """
-    warehouse = warehouse or Warehouse(spark)
     settings = replace(
         projects.transactions(data_dir),
         windows=WindowRules(lookback_days=lookback_days),
         newest_by=NEWEST_BY,
         reported=("ethereum_amount", "source_updated_at"),
     )
-    job = _continued_job(warehouse, data_dir, settings, AS_OF)
-    outcome = _try_run(job, LoadRequest())
+    job = _job_at(now, spark, data_dir, warehouse, settings)
+    outcome = _try_run(job, NEXT_WINDOW)
     keys = [outcome.run.etl_runs_key] if outcome else []
     return job.actions.read().where(F.col("etl_runs_key").isin(keys)).drop("etl_runs_key")
 
@@ -237,25 +256,36 @@ def upsert_composite_key(
     trades = trades.select(*key, "trade_id", "quantity", "price", "received_at")
     is_second = F.col("received_at") >= second_batch_from
     for number, in_batch in enumerate([~is_second, is_second], start=1):
-        last = materialize(last_per_key(trades.where(in_batch), key, ["received_at", "trade_id"]))
+        last = last_per_key(trades.where(in_batch), key, ["received_at", "trade_id"])
         batch = last.withColumns({"first_batch": F.lit(number), "last_batch": F.lit(number)})
-        upsert(table, batch, keep=["first_batch"])
+        with WorkFolder(spark, "stage") as stage:
+            upsert(table, stage.keep(batch), keep=["first_batch"])
     return table.read()
 
 
 def _take_over_target(warehouse: Warehouse, data_dir: str, settings: LoadSettings) -> None:
     if settings.target == TRANSACTIONS:
-        warehouse.create(TRANSACTIONS, input_path(data_dir, "tx_target"))
+        warehouse.create(TRANSACTIONS, existing_input(warehouse.spark, data_dir, "tx_target"))
 
 
-def _continued_job(
-    warehouse: Warehouse, data_dir: str, settings: LoadSettings, now: datetime
+def _job_at(
+    now: datetime,
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None,
+    settings: LoadSettings | None = None,
 ) -> LoadJob:
-    _take_over_target(warehouse, data_dir, settings)
-    return LoadJob(warehouse, ledger_with_history(warehouse, data_dir, now), settings)
+    settings = settings or projects.transactions(data_dir)
+    return continued_job(warehouse or Warehouse(spark), data_dir, settings, lambda: now)
+
+
+def _new_job(now: datetime, warehouse: Warehouse, settings: LoadSettings) -> LoadJob:
+    """A job whose ledger has only the warehouse's own runs."""
+    return LoadJob(warehouse, Ledger(warehouse, clock=lambda: now), settings)
 
 
 def _try_run(job: LoadJob, request: LoadRequest) -> Outcome | None:
+    """How a run ended, or nothing if it was refused because the target has no mark."""
     try:
         return job.run(request)
     except NoMarkError as refusal:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from loadmark.jobs.inputs import AS_OF, FIRST_DAY, read_input
 from loadmark.ledger import health, lineage, retention
 from loadmark.operators.baselines import trailing_outliers
-from loadmark.operators.skew import union_all
+from loadmark.operators.combine import union_all
 from loadmark.plans import windows
 from loadmark.sources.warehouse import Warehouse
 
@@ -70,6 +70,16 @@ def run_sla_breaches(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
     return health.slow_runs(_runs(spark, data_dir), now)
 
 
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that started while another run of the same target was still going."""
+    return health.early_starts(_runs(spark, data_dir))
+
+
+def load_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per database and week, how many records were loaded, how fast, and how many so far."""
+    return health.weekly_throughput(_runs(spark, data_dir))
+
+
 def row_count_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The successful runs that loaded too few or too many records for their target."""
     return health.unexpected_counts(_runs(spark, data_dir), _targets(spark, data_dir))

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from loadmark.errors import SettingsError
 from loadmark.jobs.inputs import TRADE_COLUMNS, input_path
 from loadmark.operators.transform import Transform
-from loadmark.plans.load import AUDIT_COLUMNS, LoadSettings
+from loadmark.plans.settings import AUDIT_COLUMNS, LoadSettings
 from loadmark.sources.files import FileSource
 from loadmark.sources.table import TableSpec
 
@@ -33,6 +33,8 @@ TRANSACTION_SOURCE_COLUMNS = (
     "required_field",
 )
 CHANGE_STAMPS = ("source_created_at", "source_updated_at")
+# Of several sound rows of one transaction, a lenient load takes the greatest in these columns.
+NEWEST_BY = ("source_updated_at", "id")
 
 # The target's names for the source's columns, and the cleaning that each column needs.
 TRANSACTION_TRANSFORM = Transform(

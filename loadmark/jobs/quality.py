@@ -25,7 +25,7 @@ from loadmark.operators.checks import (
     RowCount,
     UniqueConstraint,
 )
-from loadmark.operators.skew import union_all
+from loadmark.operators.combine import union_all
 from loadmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import REVENUE, WIDE_REVENUE, sum_or_zero
-from loadmark.functions.dates import month_start, utc, utc_date
+from loadmark.functions.dates import hour_start, month_start, utc, utc_date
 from loadmark.jobs.inputs import (
     FIRST_DAY,
     LAST_DAY,
@@ -17,9 +17,9 @@ from loadmark.jobs.inputs import (
     read_input,
 )
 from loadmark.operators import aggregates
+from loadmark.operators.combine import union_all
 from loadmark.operators.dedupe import last_per_key
 from loadmark.operators.reconcile import group_changes
-from loadmark.operators.skew import union_all
 from loadmark.plans.summary import Summary
 from loadmark.sources.partner_files import newest_files, parse_lines
 from loadmark.sources.warehouse import Warehouse
@@ -52,7 +52,7 @@ def cumulative_revenue(
     trades = distinct_trades(spark, data_dir, "traded_at", "commission")
     transactions = newest_source_rows(spark, data_dir, "source_created_at", "metadata.fee_cents")
     lines = read_input(spark, data_dir, "revenue_files")
-    partner_entries = parse_lines(lines, newest_files(lines)).where(F.col("reason").isNull())
+    partner_entries = parse_lines(lines, newest_files(lines))
     fee = F.col("fee_cents").cast("decimal(19,0)") * Decimal("0.01")
     sources = {
         "shares": (trades, utc_date("traded_at"), F.col("commission")),
@@ -96,16 +96,23 @@ def revenue_view(spark: SparkSession, data_dir: str, name: str = REVENUE_VIEW) -
 def period_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loaded transactions counted and summed per hour, day, week and month."""
     dated = read_input(spark, data_dir, "tx_target").dropna(subset="source_created_at")
-    measured = "is_valid", "sender_address", "ethereum_amount"
+    hourly = dated.groupBy(hour_start("source_created_at").alias("hour")).agg(
+        F.count("*").alias("transactions"),
+        F.count_if("is_valid").alias("valid_transactions"),
+        F.sum("ethereum_amount").alias("total_amount"),
+        F.max("ethereum_amount").alias("max_amount"),
+    )
+    # All figures but the senders add up from hours to longer periods.
+    senders = dated.select(aggregates.each_period("source_created_at"), "sender_address").distinct()
     return (
-        dated.select(aggregates.each_period("source_created_at"), *measured)
+        union_all([hourly.select(aggregates.each_period("hour"), "*"), senders])
         .groupBy("grain", "period_start")
         .agg(
-            F.count("*").alias("transactions"),
-            F.count_if("is_valid").alias("valid_transactions"),
-            F.count_distinct("sender_address").alias("senders"),
-            sum_or_zero("ethereum_amount").alias("total_amount"),
-            F.max("ethereum_amount").alias("max_amount"),
+            F.sum("transactions").alias("transactions"),
+            F.sum("valid_transactions").alias("valid_transactions"),
+            F.count("sender_address").alias("senders"),
+            sum_or_zero("total_amount").alias("total_amount"),
+            F.max("max_amount").alias("max_amount"),
         )
     )
 
@@ -172,9 +179,9 @@ def snapshot_delta(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sender_running_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction with its sender's count and amount so far."""
-    shown, order = ["tx_key", "sender_address", "source_created_at"], ["source_created_at", "tx_key"]
+    shown = ["tx_key", "sender_address", "source_created_at"]
     rows = read_input(spark, data_dir, "tx_target").select(*shown, "ethereum_amount")
-    dated = rows.dropna(subset=shown)
+    dated, order = rows.dropna(subset=shown), ["source_created_at", "tx_key"]
     totals = aggregates.running_totals(dated, "sender_address", order, "ethereum_amount")
     return totals.drop("ethereum_amount")
 

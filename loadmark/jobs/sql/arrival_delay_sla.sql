@@ -4,7 +4,8 @@ SELECT traded_at::DATE AS trade_date, count(*) AS trades,
     avg(delay) FILTER (delay >= 0) AS mean_delay_s, max(delay) FILTER (delay >= 0) AS max_delay_s,
     late_trades / trades AS late_share
 FROM (
-    SELECT DISTINCT *, (epoch_us(received_at) - epoch_us(traded_at)) / 1e6 AS delay FROM share_trades
+    SELECT DISTINCT *, (epoch_us(received_at) - epoch_us(traded_at)) / 1e6 AS delay
+    FROM share_trades
 )
 WHERE traded_at IS NOT NULL
 GROUP BY 1

@@ -4,7 +4,8 @@ runs(run_no, sdt, edt) AS (
     UNION ALL
     SELECT run_no + 1, mark, least(mark + INTERVAL 30 DAY, TIMESTAMPTZ '2026-01-01')
     FROM (
-        SELECT *, (SELECT max(received_at) FROM trades WHERE received_at BETWEEN sdt AND edt) AS mark
+        SELECT *,
+            (SELECT max(received_at) FROM trades WHERE received_at BETWEEN sdt AND edt) AS mark
         FROM runs
     )
     WHERE mark > sdt

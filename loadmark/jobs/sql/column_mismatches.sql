@@ -1,5 +1,6 @@
 WITH pairs AS (
-    SELECT tx_hash, source.source_updated_at IS NOT DISTINCT FROM target.source_updated_at AS is_silent,
+    SELECT tx_hash,
+        source.source_updated_at IS NOT DISTINCT FROM target.source_updated_at AS is_silent,
         map {
             'ethereum_amount': eth_amt_001 IS DISTINCT FROM ethereum_amount,
             'is_valid': f_is_vld_bool IS DISTINCT FROM is_valid,

@@ -13,6 +13,7 @@ SELECT key_name, count(size) AS distinct_keys, count(*) FILTER (size > 1) AS rep
     coalesce(sum(size - 1), 0)::BIGINT AS excess_rows, coalesce(max(size), 0) AS largest_group,
     excess_rows = 0 AS is_unique
 FROM (
-    SELECT unnest(['id', 'tx_hash', 'unique_key_test', 'sender_nonce', 'block_position']) AS key_name
+    SELECT unnest(['id', 'tx_hash', 'unique_key_test', 'sender_nonce', 'block_position'])
+        AS key_name
 ) LEFT JOIN groups USING (key_name)
 GROUP BY key_name

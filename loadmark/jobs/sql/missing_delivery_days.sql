@@ -1,10 +1,12 @@
 WITH expected AS (
-    SELECT partner, unnest(range(min(file_date), DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS file_date
+    SELECT partner,
+        unnest(range(min(file_date), DATE '2025-12-31', INTERVAL 1 DAY))::DATE AS file_date
     FROM revenue_files GROUP BY partner
 ),
 missing AS (
     SELECT *,
-        file_date - (row_number() OVER (PARTITION BY partner ORDER BY file_date))::INTEGER AS stretch
+        file_date - (row_number() OVER (PARTITION BY partner ORDER BY file_date))::INTEGER
+            AS stretch
     FROM expected ANTI JOIN revenue_files USING (partner, file_date)
 )
 SELECT partner, min(file_date) AS gap_start, max(file_date) AS gap_end,

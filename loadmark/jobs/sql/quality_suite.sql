@@ -15,7 +15,8 @@ WITH findings(check_name, violations) AS (
     UNION ALL
     SELECT 'symbol_exists', count(symbol) FROM share_trades ANTI JOIN instruments USING (symbol)
     UNION ALL
-    SELECT 'date_range', count(*) FROM share_trades WHERE year(traded_at) <> 2025 OR month(traded_at) < 7
+    SELECT 'date_range', count(*) FROM share_trades
+    WHERE year(traded_at) <> 2025 OR month(traded_at) < 7
     UNION ALL
     SELECT 'row_count', if(count(*) BETWEEN 100 AND 1000000000, 0, 1) FROM share_trades
 )

@@ -6,6 +6,8 @@ WITH source AS (
 target AS (
     SELECT id, tax_hash, ethereum_amount, is_valid, confirmed_at, source_updated_at FROM tx_target
 )
-SELECT 'source' AS side, *, count(*) AS surplus FROM (FROM source EXCEPT ALL FROM target) GROUP BY ALL
+SELECT 'source' AS side, *, count(*) AS surplus
+FROM (FROM source EXCEPT ALL FROM target) GROUP BY ALL
 UNION ALL
-SELECT 'target', *, count(*) FROM (FROM target EXCEPT ALL FROM source) GROUP BY ALL
+SELECT 'target', *, count(*)
+FROM (FROM target EXCEPT ALL FROM source) GROUP BY ALL

@@ -6,7 +6,8 @@ WITH compared AS (
 ),
 streaks AS (
     SELECT *,
-        count(*) FILTER (NOT is_idle) OVER (PARTITION BY target_table ORDER BY etl_runs_key) AS streak
+        count(*) FILTER (NOT is_idle) OVER (PARTITION BY target_table ORDER BY etl_runs_key)
+            AS streak
     FROM compared
 )
 SELECT target_table, min(etl_runs_key) AS first_run_key, max(etl_runs_key) AS last_run_key,

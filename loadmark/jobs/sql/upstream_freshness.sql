@@ -7,8 +7,10 @@ considered AS (
     UNION
     SELECT target_table, target_table FROM marks
 )
-SELECT own.target_table, own.mark AS own_mark, other.mark AS effective_mark, upstream AS held_back_by
-FROM marks own JOIN considered USING (target_table) JOIN marks other ON other.target_table = upstream
+SELECT own.target_table, own.mark AS own_mark, other.mark AS effective_mark,
+    upstream AS held_back_by
+FROM marks own JOIN considered USING (target_table)
+JOIN marks other ON other.target_table = upstream
 QUALIFY row_number() OVER (
     PARTITION BY own.target_table ORDER BY other.mark, upstream <> own.target_table, upstream
 ) = 1

@@ -11,18 +11,17 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.dates import date_key, utc_date
-from loadmark.jobs.dimensions import ACCOUNTS, account_timeline, with_account_version
-from loadmark.jobs.inputs import MESSAGE_COLUMNS, read_input
+from loadmark.jobs.dimensions import ACCOUNTS, account_lookup, with_account_key
+from loadmark.jobs.inputs import MESSAGE_COLUMNS, input_path, read_input
 from loadmark.jobs.reports import with_sector
 from loadmark.ledger.health import SERVICE_LEVEL
 from loadmark.ledger.store import Ledger
 from loadmark.operators.checks import any_null
-from loadmark.operators.skew import union_all
-from loadmark.session import materialize
+from loadmark.operators.combine import union_all
+from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import TableSpec
 from loadmark.sources.warehouse import Warehouse
 from loadmark.streaming import loads
@@ -32,7 +31,6 @@ from loadmark.streaming.windows import Timing, extend_sessions, store_windows
 
 log = logging.getLogger(__name__)
 
-REPLAY_BATCHES = 3
 SESSION_GAP = timedelta(minutes=30)
 STATUSES = ("pending", "confirmed", "failed", "final", "reverted")
 
@@ -162,7 +160,7 @@ def stream_hourly_volume(
     """
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.create(HOURLY_VOLUME)
-    messages = (feed or _replay(warehouse, data_dir, "tx_feed")).transform(
+    messages = (feed or _replay(warehouse, data_dir, "tx_feed", in_order=True)).transform(
         lambda rows: MESSAGES.once_each(rows).withColumn("is_left_out", ~MESSAGES.is_timely)
     )
     totals = F.count("*").alias("messages"), sum_or_zero("amount").alias("total_amount")
@@ -180,7 +178,7 @@ def stream_sliding_revenue(
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.create(SLIDING_REVENUE)
     instruments = read_input(spark, data_dir, "instruments")
-    trades = (feed or _replay(warehouse, data_dir, "share_trades")).transform(
+    trades = (feed or _replay(warehouse, data_dir, "share_trades", in_order=True)).transform(
         lambda rows: with_sector(TRADES.once_each(rows.where(TRADES.is_timely)), instruments)
     )
     totals = F.count("*").alias("trades"), sum_or_zero("commission").alias("revenue")
@@ -195,7 +193,7 @@ def stream_sender_sessions(
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.create(SESSIONS)
     counts = MESSAGES.is_timely & F.col("sender_address").isNotNull()
-    messages = (feed or _replay(warehouse, data_dir, "tx_feed")).transform(
+    messages = (feed or _replay(warehouse, data_dir, "tx_feed", in_order=True)).transform(
         lambda rows: MESSAGES.once_each(rows.where(counts).drop("tx_hash", "status"))
     )
 
@@ -213,16 +211,17 @@ def stream_fact_load(
     warehouse = warehouse or Warehouse(spark)
     fact = warehouse.create(TRADE_FACT)
     rejects = warehouse.create(TableSpec(f"{fact.spec.name}_rejects", FEED_COLUMNS["share_trades"]))
-    timeline = account_timeline(read_input(spark, data_dir, "account_dim"))
+    accounts = account_lookup(read_input(spark, data_dir, "account_dim"))
     is_rejected = F.col("traded_at").isNull()
 
     def append(batch: DataFrame, batch_no: int) -> None:
         dated = batch.withColumn("date_key", date_key(utc_date("traded_at")))
         trades = Deliveries(dated, "trade_id", near=["date_key"])
         trades.route({rejects: is_rejected}, batch_no)
-        fresh = materialize(trades.unseen(fact, ~is_rejected))
-        rows = with_account_version(fresh, timeline, "traded_at", "trade_id")
-        fact.append(rows.withColumnRenamed("commission", "revenue"), batch=batch_no)
+        with WorkFolder(spark, "trades") as work:
+            fresh = work.keep(trades.unseen(fact, ~is_rejected))
+            rows = with_account_key(accounts.attach(fresh, "traded_at", "trade_id"))
+            fact.append(rows.withColumnRenamed("commission", "revenue"), batch=batch_no)
 
     (feed or _replay(warehouse, data_dir, "share_trades")).run(warehouse, fact.spec.name, append)
     return fact.read()
@@ -234,7 +233,6 @@ def stream_quality_metrics(
     """Count per day what the feed delivers, repeats, leaves out and sends early or late."""
     warehouse = warehouse or Warehouse(spark)
     metrics = warehouse.create(FEED_METRICS)
-    seen = warehouse.create(TableSpec(f"{metrics.spec.name}_seen", "message_id bigint"))
     symptoms = {
         "null_keys": F.col("tx_hash").isNull(),
         "undated": F.col("changed_at").isNull(),
@@ -242,7 +240,7 @@ def stream_quality_metrics(
         "late": MESSAGES.is_later_than(SERVICE_LEVEL),
         "bad_status": F.col("status").isNull() | ~F.col("status").isin(*STATUSES),
     }
-    handle = loads.count_daily(metrics, seen, MESSAGES, symptoms)
+    handle = loads.count_daily(warehouse, metrics, MESSAGES, symptoms)
     (feed or _replay(warehouse, data_dir, "tx_feed")).run(warehouse, metrics.spec.name, handle)
     return metrics.read()
 
@@ -264,7 +262,7 @@ def stream_scd2_dim(
     return versions.read()
 
 
-def _replay(warehouse: Warehouse, data_dir: str, name: str) -> Feed:
-    declared, folder = FEED_COLUMNS[name], f"{warehouse.root}/_replays/{name}"
-    rows = read_input(warehouse.spark, data_dir, name).select(*StructType.fromDDL(declared).names)
-    return replay(rows, folder, declared, "received_at", REPLAY_BATCHES)
+def _replay(warehouse: Warehouse, data_dir: str, name: str, *, in_order: bool = False) -> Feed:
+    location, copy = input_path(data_dir, name), f"{warehouse.root}/_replays/{name}"
+    declared = FEED_COLUMNS[name]
+    return replay(warehouse.spark, location, declared, "received_at", copy, in_order=in_order)

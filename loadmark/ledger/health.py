@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import sum_or_zero
@@ -15,7 +15,14 @@ from loadmark.functions.dates import (
 )
 from loadmark.ledger.store import ERROR, IN_PROGRESS, is_complete, last_complete_runs
 from loadmark.operators.intervals import rows_per_window, uncovered_stretches
-from loadmark.operators.ordered import KeyOrder, following, last_known, lowest_before, previous
+from loadmark.operators.ordered import (
+    KeyOrder,
+    following,
+    highest_before,
+    last_known,
+    lowest_before,
+    previous,
+)
 from loadmark.operators.skew import lookup_join
 
 SERVICE_LEVEL = timedelta(minutes=20)
@@ -64,7 +71,8 @@ def run_health(runs: DataFrame) -> DataFrame:
 
 def freshness(targets: DataFrame, runs: DataFrame, now: datetime, periods: int = 2) -> DataFrame:
     """Whether each target's mark is within so many ``periods`` of its schedule from ``now``."""
-    marks = last_complete_runs(runs, "data_max_date", _END).toDF(_TARGET, _KEY, "mark", "last_success")
+    names = {"data_max_date": "mark", _END: "last_success"}
+    marks = last_complete_runs(runs, *names).withColumnsRenamed(names)
     allowances = [
         F.lit(part)
         for schedule, period in SCHEDULE_PERIODS.items()
@@ -103,16 +111,61 @@ def slow_runs(
         .select(_KEY, _TARGET, "status", elapsed, finding.alias("finding"))
         .withColumn("newest_first", F.bitwise_not(_KEY))
     )
-    later_successes = lowest_before(F.when(is_complete(), F.col(_KEY)))
-    recovered = KeyOrder(timed, [_TARGET], ["newest_first"]).extend(timed, recovered_by=later_successes)
-    return recovered.where(is_slow).drop("newest_first")
+    backwards = KeyOrder(timed, [_TARGET], ["newest_first"])
+    next_success = lowest_before(F.when(is_complete(), F.col(_KEY)))
+    return backwards.extend(timed, recovered_by=next_success).where(is_slow).drop("newest_first")
+
+
+def early_starts(runs: DataFrame) -> DataFrame:
+    """The runs that began before an earlier run of their target had ended.
+
+    ``running_key`` is the one of these that ended last, ``early_seconds`` later. A run that never
+    ended holds up no other.
+    """
+    spans = runs.select(_KEY, _TARGET, _START, _END)
+    last_end = highest_before(F.struct(F.col(_END).alias("end"), F.col(_KEY).alias("key")))
+    return (
+        KeyOrder(spans, [_TARGET], [_START, _KEY])
+        .extend(spans, running=last_end)
+        .where(F.col("running.end") > F.col(_START))
+        .select(
+            _KEY,
+            _TARGET,
+            F.col(_START).alias("started_at"),
+            F.col("running.key").alias("running_key"),
+            seconds_between(_START, "running.end").alias("early_seconds"),
+        )
+    )
+
+
+def weekly_throughput(runs: DataFrame) -> DataFrame:
+    """Per database and UTC week, the volume and speed of the successful runs.
+
+    Only runs with a count and a positive duration take part in ``records_per_second``.
+    """
+    took, records = micros_between(_START, _END), F.col("num_of_records")
+    is_timed = (took > 0) & records.isNotNull()
+    seconds = F.sum(F.when(is_timed, took).cast("decimal(20,0)")).cast("double") / MICROS_PER_SECOND
+    so_far = Window.partitionBy("target_database").orderBy("week_start")
+    return (
+        runs.where(is_complete())
+        .groupBy("target_database", F.trunc(utc_date(_START), "week").alias("week_start"))
+        .agg(
+            F.count("*").alias("runs"),
+            sum_or_zero(records).alias("records"),
+            (F.sum(F.when(is_timed, records)) / seconds).alias("records_per_second"),
+        )
+        .withColumn("records_to_date", F.sum("records").over(so_far))
+    )
 
 
 def unexpected_counts(runs: DataFrame, targets: DataFrame) -> DataFrame:
     """The successful runs that loaded fewer or more records than their target's settings expect."""
     records, limit = F.col("num_of_records"), F.col("limit_rows")
     too_few, too_many = records < F.col("min_rows"), records > F.col("max_rows")
-    finding = F.when(records.isNull(), "no_count").when(too_few, "too_few").when(too_many, "too_many")
+    finding = (
+        F.when(records.isNull(), "no_count").when(too_few, "too_few").when(too_many, "too_many")
+    )
     broken_limit = F.when(too_few, F.col("min_rows")).when(too_many, F.col("max_rows"))
     complete = runs.where(is_complete()).select(_KEY, _TARGET, records)
     return (
@@ -139,7 +192,8 @@ def coverage_gaps(runs: DataFrame) -> DataFrame:
 def stalled_streaks(runs: DataFrame, least_runs: int = 3) -> DataFrame:
     """The streaks of successful runs of a target in which no run moved the mark forward."""
     mark, key = F.col("data_max_date"), F.col(_KEY)
-    marked = runs.where(is_complete() & mark.isNotNull()).select(_TARGET, key, mark, "num_of_records")
+    has_mark = is_complete() & mark.isNotNull()
+    marked = runs.where(has_mark).select(_TARGET, key, mark, "num_of_records")
     order = KeyOrder(marked, [_TARGET], [_KEY])
     compared = order.extend(marked, mark_before=previous(mark), next_key=following(key))
     is_idle = F.coalesce(mark <= F.col("mark_before"), F.lit(False))
@@ -173,7 +227,7 @@ def daily_volumes(runs: DataFrame) -> DataFrame:
 def recount_windows(
     runs: DataFrame, target: str, source: DataFrame, stamps: tuple[str, str]
 ) -> DataFrame:
-    """What each successful run of a target logged, beside what its window holds in the source now."""
+    """What each successful run of a target logged, beside what the source has in its window now."""
     windows = runs.where(is_complete() & (F.col(_TARGET) == target))
     start, end = F.col("start_load_date"), F.col("end_load_date")
     found = rows_per_window(source, stamps, windows, _KEY, "start_load_date", "end_load_date")

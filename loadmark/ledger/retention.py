@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadmark.errors import SettingsError
-from loadmark.ledger.store import is_complete
+from loadmark.ledger.store import Ledger, is_complete, run_states
 
 BY_COUNT, BY_AGE = "N", "R"
 
@@ -39,3 +39,15 @@ def retained_runs(runs: DataFrame, mode: str, number: int, now: datetime) -> Dat
         .agg(F.when(F.bool_or("by_rule"), "rule").otherwise("mark").alias("kept_for"))
     )
     return runs.join(keys, "etl_runs_key")
+
+
+def thin_out(ledger: Ledger, mode: str, number: int) -> None:
+    """Keep only the retained runs in a ledger, each as its latest event.
+
+    The run with the highest key always stays, so that no key is ever given out again.
+    """
+    base = ledger.table.version()
+    runs = run_states(ledger.table.read(base))
+    retained = retained_runs(runs, mode, number, ledger.clock()).drop("kept_for")
+    kept = retained.unionByName(runs.orderBy(F.desc("etl_runs_key")).limit(1)).distinct()
+    ledger.table.publish(ledger.table.draft(kept, base=base))

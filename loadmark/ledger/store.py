@@ -6,7 +6,7 @@ it where it was.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,6 @@ from loadmark import __version__
 from loadmark.errors import ConcurrentWriteError
 from loadmark.functions.dates import as_utc, utc_now
 from loadmark.operators.dedupe import last_per_key
-from loadmark.session import small_frame
 from loadmark.sources.table import TableSpec, Version
 from loadmark.sources.warehouse import Warehouse, split_name
 from loadmark.sources.window import LoadWindow
@@ -200,9 +199,9 @@ class Ledger:
         raise ConcurrentWriteError("the ledger is too busy to open a run")
 
     def _try_append(self, event: Run, base: Version, progress: dict[str, int]) -> bool:
-        row = small_frame(self.table.spark, [asdict(event)], LEDGER.columns)
+        draft = self.table.draft([vars(event)], base=base, dropping=(), properties=progress)
         try:
-            self.table.publish(self.table.draft(row, base=base, dropping=(), properties=progress))
+            self.table.publish(draft)
         except ConcurrentWriteError:
             return False
         return True

@@ -17,7 +17,7 @@ from loadmark.operators.ordered import KeyOrder, position, total
 
 
 def each_period(instant: Column | str) -> Column:
-    """A generator of the ``grain`` and ``period_start`` of the four UTC periods around an instant."""
+    """A generator of the ``grain`` and ``period_start`` of an instant's four UTC periods."""
     day = utc_date(instant)
     starts = {
         "hour": hour_start(instant),
@@ -37,7 +37,9 @@ def size_bucket(amount: Column, upper_limits: Mapping[str, Decimal], top: str) -
 
     Other amounts are ``missing``, ``negative`` or ``zero``.
     """
-    bucket = F.when(amount.isNull(), "missing").when(amount < 0, "negative").when(amount == 0, "zero")
+    bucket = (
+        F.when(amount.isNull(), "missing").when(amount < 0, "negative").when(amount == 0, "zero")
+    )
     for name, limit in upper_limits.items():
         bucket = bucket.when(amount < limit, name)
     return bucket.otherwise(top)
@@ -53,14 +55,15 @@ def running_totals(rows: DataFrame, key: str, order: Sequence[str], amount: str)
 def cumulative_by_day(entries: DataFrame, source: str, day: str, amount: str) -> DataFrame:
     """Per source and day the sum, the source's total to date and all sources' total to date."""
     daily = (
-        entries.dropna(subset=[day, amount])
-        .groupBy(source, day)
+        entries.groupBy(source, day)
         .agg(F.sum(amount).cast(WIDE_REVENUE).alias(amount))
+        .dropna(subset=[day, amount])
     )
     daily = daily.withColumn(
         "source_to_date", F.sum(amount).over(Window.partitionBy(source).orderBy(day))
     )
-    # The default frame ends with the row's peers, so all sources of a day see the same total.
+    # There is one row per source and calendar day, however many entries there were. The default
+    # frame ends with the row's peers, so all sources of a day see the same total.
     return daily.withColumn("total_to_date", F.sum(amount).over(Window.orderBy(day)))
 
 

@@ -39,7 +39,7 @@ def learn_value_ranges(rows: DataFrame, key: str, value: str, least_rows: int) -
 
 
 def count_outside(rows: DataFrame, limits: DataFrame, key: str, value: str) -> DataFrame:
-    """The ``limits``, each with its key's ``checked_rows`` and those ``too_low`` or ``too_high``."""
+    """The ``limits``, with each key's ``checked_rows`` and those ``too_low`` or ``too_high``."""
     counts = rows.dropna(subset=[key, value]).groupBy(key, value).count()
     checked = lookup_join(counts, limits, [key], "inner", sampled_from=rows)
 
@@ -65,6 +65,7 @@ def trailing_outliers(
     before = Window.partitionBy(key).orderBy(day).rowsBetween(-days, -1)
     # Measured from the day's own volume, the numbers stay small enough to be squared exactly.
     offsets = F.transform("_baseline", lambda other: (other - F.col(volume)).cast("decimal(17,0)"))
+    squares = F.transform(offsets, lambda offset: offset * offset)
 
     def sum_of(terms: Column, digits: int) -> Column:
         exact = f"decimal({digits},0)"
@@ -73,9 +74,7 @@ def trailing_outliers(
     sums = (
         daily.withColumn("_baseline", F.collect_list(volume).over(before))
         .where(F.size("_baseline") == days)
-        .withColumns(
-            {"_sum": sum_of(offsets, 19), "_squares": sum_of(F.transform(offsets, lambda x: x * x), 38)}
-        )
+        .withColumns({"_sum": sum_of(offsets, 19), "_squares": sum_of(squares, 38)})
     )
     offset_sum = F.col("_sum")
     spread = F.col("_squares") * days - offset_sum * offset_sum
@@ -101,7 +100,7 @@ def learn_volumes(daily: DataFrame, key: str, day: str, volume: str, least_days:
     history = Window.partitionBy(key)
     size, time = F.col("_size"), F.col("_time")
     distance = F.abs(size - F.col("_typical"))
-    allowed = OUTLIER_DEVIATIONS * F.greatest(F.median(distance).over(history), F.lit(LEAST_DEVIATION))
+    deviation = F.greatest(F.median(distance).over(history), F.lit(LEAST_DEVIATION))
     usual_days = (
         daily.withColumns(
             {
@@ -117,7 +116,7 @@ def learn_volumes(daily: DataFrame, key: str, day: str, volume: str, least_days:
                 "_typical": F.median(size).over(history),
             }
         )
-        .withColumn("_is_usual", distance <= allowed)
+        .withColumn("_is_usual", distance <= OUTLIER_DEVIATIONS * deviation)
         .where((F.col("training_days") >= least_days) & F.col("_is_usual"))
     )
     weekdays = usual_days.groupBy(key, "training_days", "mean_volume", "weekday").agg(
@@ -126,8 +125,9 @@ def learn_volumes(daily: DataFrame, key: str, day: str, volume: str, least_days:
         F.regr_sxy(size, time).alias("sxy"),
         F.regr_sxx(size, time).alias("sxx"),
     )
+    slope = F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0))
     return weekdays.groupBy(key, "training_days", "mean_volume").agg(
-        F.round(F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)), 10).alias("trend"),
+        F.round(slope, 10).alias("trend"),
         F.struct(F.avg("time").alias("time"), F.avg("size").alias("size")).alias("overall"),
         F.map_from_entries(F.collect_list(F.struct("weekday", F.struct("time", "size")))).alias(
             "by_weekday"

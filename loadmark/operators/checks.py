@@ -18,7 +18,7 @@ from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
 from loadmark.errors import QualityError, require_columns
 from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.text import matches_whole
-from loadmark.operators.skew import union_all
+from loadmark.operators.combine import union_all
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -148,8 +148,8 @@ class InRange(ValueRule):
 
     def broken(self, rows: DataFrame) -> Column:
         value = F.col(self.column)
-        limits = (operator.lt, self.at_least), (operator.gt, self.at_most), (operator.ge, self.below)
-        breaches = (breaks(value, limit) for breaks, limit in limits if limit is not None)
+        limits = {operator.lt: self.at_least, operator.gt: self.at_most, operator.ge: self.below}
+        breaches = (breaks(value, limit) for breaks, limit in limits.items() if limit is not None)
         return reduce(operator.or_, breaches, F.lit(False))
 
 
@@ -283,6 +283,16 @@ def require_passed(results: DataFrame, subject: str) -> int:
     return outcomes[0].rows_checked if outcomes else 0
 
 
+def primary_key(columns: Sequence[str]) -> Check:
+    """The check that the columns are never null and never repeat together."""
+    return UniqueConstraint(f"null or repeated {', '.join(columns)}", columns, primary=True)
+
+
+def require_key(rows: DataFrame, columns: Sequence[str], subject: str) -> int:
+    """The number of rows, or a ``QualityError`` if the columns are not a key of them."""
+    return require_passed(run_checks(rows, [primary_key(columns)]), subject)
+
+
 def require_unique(rows: DataFrame, columns: Sequence[str]) -> None:
     """Fail with the key's columns and the number of excess rows if the key repeats."""
     check = NoDuplicates(f"excess rows by {', '.join(columns)}", columns)

@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadmark.errors import require_columns
-from loadmark.operators.skew import lookup_join, union_all
+from loadmark.operators.combine import union_all
+from loadmark.operators.skew import key_hash, lookup_join
+from loadmark.session import materialize
 
 
 def last_per_key(
@@ -46,6 +48,23 @@ def key_uniqueness(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) ->
     return union_all(profiles).withColumn("is_unique", F.col("excess_rows") == 0)
 
 
+def flag_shared_keys(
+    rows: DataFrame, keys: Sequence[str], flag: str, folder: str | None = None
+) -> DataFrame:
+    """Add the column ``flag``: true for every row whose key repeats, and for hardly any other.
+
+    Only a hash of the key is counted, so where repeats are rare the rows themselves are not
+    shuffled, and costly work on groups can be limited to the flagged ones.
+
+    Args:
+        folder: Where to keep the hashes that repeat; by default in the shared folder.
+    """
+    hashed = rows.withColumn("_key_hash", key_hash(keys))
+    shared = hashed.groupBy("_key_hash").agg((F.count("*") > 1).alias(flag)).where(flag)
+    flagged = lookup_join(hashed, materialize(shared, folder), ["_key_hash"])
+    return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
+
+
 def repeated_rows(
     rows: DataFrame, keys: Sequence[str], row_id: str, compared: Sequence[str]
 ) -> DataFrame:
@@ -54,8 +73,9 @@ def repeated_rows(
     ``kind`` is ``copy`` if the whole group has one ``row_id``, ``conflict`` if its rows differ
     in the ``compared`` columns, and ``reimport`` if only their ids differ.
     """
+    suspects = materialize(flag_shared_keys(rows, keys, "_shared").where("_shared"))
     content = F.struct(*compared)
-    variants = rows.groupBy(*keys, row_id, *compared).count()
+    variants = suspects.groupBy(*keys, row_id, *compared).count()
     groups = (
         variants.groupBy(*keys)
         .agg(
@@ -67,7 +87,7 @@ def repeated_rows(
     )
     kind = F.when(F.col("group_ids") == 1, "copy").when(F.col("differs"), "conflict")
     groups = groups.withColumn("kind", kind.otherwise("reimport")).drop("differs")
-    described = lookup_join(rows, groups, keys, "inner", null_is_key=True)
+    described = lookup_join(suspects, groups, keys, "inner", null_is_key=True)
     return described.select(*rows.columns, "group_rows", "group_ids", "kind")
 
 

@@ -61,7 +61,7 @@ def schema_changes(snapshots: DataFrame) -> DataFrame:
     first = F.struct("ordinal", "column_name")
     compared = (
         sides.dropna(subset=["newer", "older"])
-        .groupBy("target_table", "newer", ascii_lower(F.col("column_name")).alias("name"), "older")
+        .groupBy("newer", "target_table", ascii_lower(F.col("column_name")).alias("name"), "older")
         .agg(
             F.min_by("data_type", F.when(~F.col("is_new"), first)).alias("old_type"),
             F.min_by("data_type", F.when(F.col("is_new"), first)).alias("new_type"),

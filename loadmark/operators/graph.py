@@ -4,31 +4,35 @@ Each pass is written to the shared folder, so plans stay short and a lost execut
 the pass that was running.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from loadmark.session import materialize
 
+# The reach is doubled only while there are at most this many longest paths per link.
+NARROW_FRONT = 8
+
 
 def all_upstreams(links: DataFrame) -> DataFrame:
     """Every node with everything that it reaches, and the least number of ``hops`` to it.
 
-    The reach doubles with each pass: a shortest path of up to twice the known length is one of
-    exactly that length followed by a known one. So a chain of n links takes log n passes.
+    A shortest path of up to twice the known length is one of exactly that length followed by a
+    known one, so a chain of n links takes log n passes. In a densely linked graph that would
+    find each path many times over, so there the paths grow by one link at a time.
     """
-    paths = materialize(links.select("node", "upstream").distinct().withColumn("hops", F.lit(1)))
-    reach = 1
-    while not (longest := paths.where(F.col("hops") == reach)).isEmpty():
-        onward = paths.toDF("via", "upstream", "hops")
+    direct = links.select("node", "upstream", F.lit(1).alias("hops"))
+    links, link_count = _shortest(direct, reach=1)
+    paths, reach, front = links, 1, link_count
+    while front:
+        onward, gain = (paths, reach) if front <= NARROW_FRONT * link_count else (links, 1)
         extended = (
-            longest.select("node", F.col("upstream").alias("via"))
-            .join(onward, "via")
+            paths.where(F.col("hops") == reach)
+            .select("node", F.col("upstream").alias("via"))
+            .join(onward.toDF("via", "upstream", "hops"), "via")
             .select("node", "upstream", (F.col("hops") + reach).alias("hops"))
         )
-        paths = materialize(
-            paths.union(extended).groupBy("node", "upstream").agg(F.min("hops").alias("hops"))
-        )
-        reach *= 2
+        reach += gain
+        paths, front = _shortest(paths.union(extended), reach)
     return paths
 
 
@@ -43,11 +47,24 @@ def least_upstream(links: DataFrame, labels: DataFrame) -> DataFrame:
     shortcuts = links.groupBy("node").agg(F.min("upstream").alias("shortcut"))
     state = materialize(labels.join(shortcuts, "node", "full").withColumn("improved", F.lit(True)))
     while True:
-        state = materialize(_pass_labels_down(links, state))
-        if state.where("improved").isEmpty():
+        state, improved = _store_pass(_pass_labels_down(links, state), F.col("improved"))
+        if not improved:
             return state.select("node", "label").dropna(subset="label")
 
 
+def _shortest(paths: DataFrame, reach: int) -> tuple[DataFrame, int]:
+    """The shortest of the paths between each two nodes, and how many are ``reach`` links long."""
+    shortest = paths.groupBy("node", "upstream").agg(F.min("hops").alias("hops"))
+    return _store_pass(shortest, F.col("hops") == reach)
+
+
+def _store_pass(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
+    """Write the result of a pass, counting on the way the rows that meet a condition."""
+    seen = Observation()
+    stored = materialize(rows.observe(seen, F.count_if(counted).alias("rows")))
+    return stored, seen.get["rows"]
+
+
 def _pass_labels_down(links: DataFrame, state: DataFrame) -> DataFrame:
     ancestors = state.toDF(*(f"{name}_above" for name in state.columns))
     label, label_above = F.col("label"), F.col("label_above")

@@ -1,86 +1,21 @@
 """Questions about stretches of time, answered without pairing rows with stretches.
 
-A range join compares every row of a key with every stretch of that key. Here the borders of
-the stretches are put in line with the rows instead, and one ordered pass gives the answers.
+A range join compares every row with every stretch. Here the borders of the stretches are put
+in order instead, and running values along that order give the answers.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.dates import seconds_between
-from loadmark.operators.ordered import (
-    KeyOrder,
-    following,
-    highest,
-    highest_before,
-    last_known,
-    lowest,
-    rank_among,
-    total,
-)
-from loadmark.operators.skew import union_all
+from loadmark.functions.integers import shift_right
+from loadmark.operators.combine import union_all
+from loadmark.operators.ordered import KeyOrder, highest, highest_before, lowest, rank_among, total
 from loadmark.session import materialize
 
-# Stands for the end of a version that has none, in microseconds.
-OPEN_END = 1 << 62
 # Up to this many window borders travel to the tasks as a constant.
-MAX_CONSTANT_BORDERS = 50_000
-
-
-def version_timeline(
-    versions: DataFrame, key: str, version_key: str, values: Sequence[str] = ()
-) -> DataFrame:
-    """Prepare versions with ``valid_from`` and ``valid_to`` for any number of lookups.
-
-    The timeline has a row for each start and each end of a version. Where versions overlap,
-    an older one takes over again when a newer one ends; such an instant gets a row too.
-    """
-    spans = versions.select(
-        key,
-        version_key,
-        *values,
-        F.unix_micros("valid_from").alias("_start"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(OPEN_END)).alias("_end"),
-    ).where(F.col(key).isNotNull() & (F.col("_start") < F.col("_end")))
-    version = F.struct("_start", version_key, "_end", *values)
-
-    def border(at: str, step: int) -> list[Column]:
-        tie = F.col(version_key).cast("bigint")
-        return [F.col(key), F.col(at).alias("_at"), tie.alias("_tie"), F.lit(step).alias("_step")]
-
-    starts = spans.select(*border("_start", 1), version.alias("_started"))
-    ends = spans.where(F.col("_end") < OPEN_END).select(*border("_end", -1))
-    return materialize(union_all([starts, ends, _takeovers(spans, key, version_key, version)]))
-
-
-def point_in_time(
-    rows: DataFrame, timeline: DataFrame, key: str, at: str, row_id: Sequence[str]
-) -> DataFrame:
-    """Give each row the version of its key that was valid ``at`` its time.
-
-    Adds ``fitting_versions`` and the struct ``version``: of several that fit the one that
-    started last, and null if none does. No row is dropped or multiplied.
-
-    Args:
-        row_id: Columns that tell apart the rows of one key and instant, to spread them out.
-    """
-    probes = rows.withColumns({"_at": F.unix_micros(at), "_tie": F.xxhash64(*row_id)})
-    events = union_all(
-        [probes.withColumn("_is_row", F.lit(True)), timeline.withColumn("_is_row", F.lit(False))]
-    )
-    passed = KeyOrder(events, [key], ["_at", "_is_row", "_tie"]).extend(
-        events,
-        fitting_versions=total(F.col("_step")),
-        _newest=last_known(F.col("_started")),
-        _older=last_known(F.col("_took_over")),
-    )
-    version = F.coalesce(
-        *(F.when(F.col(f"{name}._end") > F.col("_at"), F.col(name)) for name in ("_newest", "_older"))
-    )
-    return passed.where("_is_row").select(*rows.columns, version.alias("version"), "fitting_versions")
+MAX_CONSTANT_BORDERS = 20_000
 
 
 def uncovered_stretches(spans: DataFrame, key: str, start: str, end: str) -> DataFrame:
@@ -96,16 +31,21 @@ def uncovered_stretches(spans: DataFrame, key: str, start: str, end: str) -> Dat
 
 
 def rows_per_window(
-    rows: DataFrame, stamps: tuple[str, str], windows: DataFrame, window_id: str, start: str, end: str
+    rows: DataFrame, stamps: tuple[str, str], windows: DataFrame, name: str, start: str, end: str
 ) -> DataFrame:
     """For each window that holds one of a row's two stamps: the ``rows``, ``first`` and ``last``.
 
     ``first`` and ``last`` are the extremes of both stamps of those rows. Windows include both
     ends and may overlap at will; those without rows are left out. The rows are read once and
     reduced to counts per pair of cells, a cell being the time between two adjacent borders.
+
+    Args:
+        name: The column that identifies a window.
     """
-    spans = windows.where(F.col(start) <= F.col(end)).select(
-        window_id, F.unix_micros(start).alias("low"), (F.unix_micros(end) + 1).alias("high")
+    spans = materialize(
+        windows.where(F.col(start) <= F.col(end)).select(
+            name, F.unix_micros(start).alias("low"), (F.unix_micros(end) + 1).alias("high")
+        )
     )
     cells = _Cells(spans.select(F.explode(F.array("low", "high")).alias("border")).distinct())
     first, last = F.least(*stamps), F.greatest(*stamps)
@@ -120,14 +60,15 @@ def rows_per_window(
         .groupBy("low", "high")
         .agg(F.count("*").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last"))
     )
+
+    def term(low: str, high: str, sign: int) -> Column:
+        count = (F.col("rows") * sign).alias("rows")
+        return F.struct(F.col(low).alias("low"), F.col(high).alias("high"), count)
+
     # Rows with either stamp inside = those with the first + those with the last - those with both.
-    terms = [("low", "low", 1), ("high", "high", 1), ("low", "high", -1)]
-    signed = [
-        F.struct(F.col(a).alias("low"), F.col(b).alias("high"), (F.col("rows") * sign).alias("rows"))
-        for a, b, sign in terms
-    ]
-    items = pairs.select(F.inline(F.array(*signed)), "first", "last")
-    return _totals_inside(items, cells.locate(spans, "low", "high"), window_id, cells.count)
+    terms = F.array(term("low", "low", 1), term("high", "high", 1), term("low", "high", -1))
+    items = pairs.select(F.inline(terms), "first", "last")
+    return _totals_inside(items, cells.locate(spans, "low", "high"), name, cells.count)
 
 
 class _Cells:
@@ -151,14 +92,9 @@ class _Cells:
         return rows
 
     def _locate_by_sorting(self, rows: DataFrame, name: str) -> DataFrame:
-        line = materialize(
-            union_all(
-                [
-                    rows.withColumn("_tie", F.monotonically_increasing_id()),
-                    self._borders.select(F.col("border").alias(name), F.lit(1).alias("_border")),
-                ]
-            )
-        )
+        borders = self._borders.select(F.col("border").alias(name), F.lit(1).alias("_border"))
+        numbered = rows.withColumn("_tie", F.monotonically_increasing_id())
+        line = materialize(union_all([numbered, borders]))
         located = KeyOrder(line, [], [name, "_tie"]).extend(line, _cell=total(F.col("_border")))
         is_row = F.col("_border").isNull()
         return located.where(is_row).withColumn(name, F.col("_cell")).select(*rows.columns)
@@ -174,7 +110,7 @@ def _totals_inside(items: DataFrame, ranges: DataFrame, range_id: str, limit: in
 
     def by_bit(side: DataFrame, bit_value: int) -> DataFrame:
         bits = F.explode(F.sequence(F.lit(0), F.lit(limit.bit_length() - 1)))
-        above = _shift_right(F.col("high").cast("bigint"), F.col("bit"))
+        above = shift_right(F.col("high").cast("bigint"), F.col("bit"))
         return (
             side.withColumn("bit", bits)
             .where(above % 2 == bit_value)
@@ -198,43 +134,3 @@ def _totals_inside(items: DataFrame, ranges: DataFrame, range_id: str, limit: in
         )
         .where(F.col("rows") > 0)
     )
-
-
-def _takeovers(spans: DataFrame, key: str, version_key: str, version: Column) -> DataFrame:
-    """At each instant where a version ends inside an older one, the version that then holds.
-
-    Only a version that outlasts its successor can take over, and a sound history has none.
-    Those there are get cut into aligned blocks of 2^level microseconds, at most two per level,
-    so that each instant finds the versions around it by an equi-join on its own blocks.
-    """
-    end = F.col("_end")
-    spans = KeyOrder(spans, [key], ["_start", version_key]).extend(
-        spans, _next_end=following(end), _earlier_end=highest_before(end)
-    )
-    level = F.col("_level")
-    levels = F.explode(F.sequence(F.lit(0), F.lit(OPEN_END.bit_length() - 1)))
-    first_block, last_block = _shift_right(F.col("_start") - 1, level) + 1, _shift_right(end, level) - 1
-    blocks = (
-        spans.where(end > F.col("_next_end"))
-        .withColumn("_level", levels)
-        .where(first_block <= last_block)
-        .withColumn("_block", F.explode(F.array(first_block, last_block)))
-        .groupBy(key, "_level", "_block")
-        .agg(F.max(version).alias("_took_over"))
-    )
-    instants = (
-        spans.where(end < F.col("_earlier_end"))
-        .select(key, end.alias("_at"))
-        .distinct()
-        .withColumn("_level", levels)
-        .withColumn("_block", _shift_right(F.col("_at"), level))
-    )
-    return (
-        instants.join(blocks, [key, "_level", "_block"])
-        .groupBy(key, "_at")
-        .agg(F.max("_took_over").alias("_took_over"))
-    )
-
-
-def _shift_right(number: Column, bits: Column) -> Column:
-    return F.call_function("shiftright", number, bits)

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # New rows are dealt into this many lanes, and lane n takes every LANES-th number from n on.
-LANES = 8192
+LANES = 65_536
 
 
 def highest_key(rows: DataFrame, name: str) -> int:
@@ -20,7 +20,7 @@ def fill_new_keys(
     """Give the rows whose column ``name`` is null or absent distinct numbers above ``above``.
 
     A number depends only on the natural keys of the new rows, so a retried task or a repeated
-    run gives the same ones. No task has to know the others' counts; the price is that a few
+    run gives the same ones. No task has to know the others' counts; the price is that some
     numbers are left unused, as in any database sequence.
     """
     if name not in rows.columns:

@@ -1,23 +1,26 @@
-"""Merging batches into stored tables.
+"""Merging batches into stored tables, all or nothing.
 
 A merge first reads only the keys of the table to learn which files hold a row of the batch.
-Those files alone are written again, so its cost follows the batch rather than the table.
+Those files alone are written again; all others stay as they are.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadmark.errors import QualityError, require_columns
-from loadmark.operators.checks import any_null
+from loadmark.operators.checks import require_key
+from loadmark.operators.combine import join_on
+from loadmark.operators.dedupe import last_per_key
 from loadmark.operators.keys import fill_new_keys
-from loadmark.operators.skew import join_on, lookup_join
-from loadmark.sources.table import FILE_COLUMN, Table, Version, files_named
+from loadmark.operators.skew import lookup_join
+from loadmark.sources.table import FILE_COLUMN, Table, Version
 
 # Up to this many files, writing all of them again is cheaper than searching them first.
-FEW_FILES = 8
+FEW_FILES = 16
+
+Step = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -30,66 +33,71 @@ class MergeCounts:
 
 @dataclass(frozen=True)
 class _Overlap:
-    files: list[str]
-    counts: MergeCounts
+    touched: Version
+    matched: int
     highest_key: int
 
 
 def upsert(
-    table: Table,
-    batch: DataFrame,
-    *,
-    keep: Sequence[str] = (),
-    newer_by: Sequence[str] = (),
-    batch_no: int | None = None,
+    table: Table, batch: DataFrame, *, keep: Sequence[str] = (), checked_rows: int | None = None
 ) -> MergeCounts:
-    """Update the rows that have a natural key of the batch and insert the others, all or nothing.
+    """Update the rows that have a natural key of the batch and insert the others.
 
     A match takes all values of the batch, nulls too, but never another surrogate key. Nothing
-    is deleted.
+    is deleted. The batch is read more than once, so it should come from files.
 
     Args:
         keep: Further columns that an update leaves as they are.
-        newer_by: If given, a stored row is updated only by one that is greater in these columns.
-        batch_no: A rising number, with which a retried batch is recognized and skipped.
+        checked_rows: The size of the batch, if the caller has checked its keys already.
 
     Raises:
         QualityError: A key of the batch is null or occurs twice. Nothing has been written.
     """
-    if table.has_batch(batch_no):
-        return MergeCounts()
     key, surrogate = list(table.spec.key), table.spec.surrogate_key
-    require_columns(batch, key, f"the key of {table.spec.name}")
+    if checked_rows is None:
+        checked_rows = require_key(batch, key, f"the batch for {table.spec.name}")
     base = table.version()
     overlap = _find_overlap(table, base, batch)
-    touched = table.read(replace(base, files=overlap.files))
-
-    fixed = [*keep, surrogate] if surrogate else list(keep)
-    incoming = batch.withColumn(surrogate, F.lit(None).cast("bigint")) if surrogate else batch
-    if fixed or newer_by:
-        stored = F.col("_stored")
-        before = touched.select(*key, F.struct(*fixed, *newer_by).alias("_stored"))
-        incoming = incoming.join(before, key, "left")
-        if newer_by:
-            is_newer = F.struct(*newer_by) > F.struct(*(stored[name] for name in newer_by))
-            incoming = incoming.where(stored.isNull() | is_newer)
-        incoming = incoming.withColumns(
-            {name: F.when(stored.isNull(), F.col(name)).otherwise(stored[name]) for name in fixed}
-        )
-    untouched = touched.join((incoming if newer_by else batch).select(*key), key, "left_anti")
-    incoming = incoming.select(*touched.columns)
-    if surrogate and overlap.counts.inserted:
+    counts = MergeCounts(overlap.matched, checked_rows - overlap.matched)
+    stored = table.read(overlap.touched)
+
+    incoming, fixed = batch, list(keep)
+    if surrogate:
+        incoming = incoming.withColumn(surrogate, F.lit(None).cast("bigint"))
+        fixed.append(surrogate)
+    if fixed and counts.matched:
+        incoming = _with_stored_values(incoming, stored, key, fixed)
+    if surrogate and counts.inserted:
         incoming = fill_new_keys(incoming, surrogate, key, overlap.highest_key)
 
-    merged = untouched.unionByName(incoming)
-    table.publish(table.draft(merged, base=base, dropping=overlap.files, batch=batch_no))
-    return overlap.counts
+    merged = _plus(stored.join(batch.select(*key), key, "left_anti"), incoming)
+    table.publish(table.draft(merged, base=base, dropping=overlap.touched.files))
+    return counts
+
+
+def keep_newest(
+    table: Table, batch: DataFrame, order: Sequence[str], *, batch_no: int | None = None
+) -> None:
+    """Let each natural key's row be its greatest in ``order``, whether stored or in the batch.
+
+    The batch may repeat keys, and the order in which batches are merged does not matter.
+
+    Args:
+        batch_no: A rising number, with which a retried batch is recognized and skipped.
+    """
+    key = list(table.spec.key)
+    _rewrite(
+        table,
+        lambda stored: stored.join(batch.select(*key).distinct(), key, "left_semi"),
+        lambda stored: last_per_key(_plus(stored, batch), key, order),
+        batch_no,
+    )
 
 
 def replace_groups(
     table: Table, groups: DataFrame, rows: DataFrame, *, batch_no: int | None = None
 ) -> None:
-    """Delete all stored rows of some groups and insert ``rows`` instead, all or nothing.
+    """Delete all stored rows of some groups and insert ``rows`` instead.
 
     Args:
         groups: One row for each group, with just the columns that identify it. Null is a value.
@@ -97,77 +105,69 @@ def replace_groups(
     keys = groups.columns
     is_one_row_each = table.spec.key and set(keys) >= set(table.spec.key)
 
-    def doomed(stored: DataFrame) -> DataFrame:
-        places = stored.select(*keys, FILE_COLUMN).distinct()
+    def affected(stored: DataFrame) -> DataFrame:
+        places = stored if is_one_row_each else stored.select(*keys, FILE_COLUMN).distinct()
         return join_on(places, groups, keys, "left_semi", null_is_key=True)
 
-    def spared(stored: DataFrame) -> DataFrame:
+    def rewritten(stored: DataFrame) -> DataFrame:
         join = join_on if is_one_row_each else lookup_join
-        return join(stored, groups, keys, "left_anti", null_is_key=True)
+        return _plus(join(stored, groups, keys, "left_anti", null_is_key=True), rows)
 
-    _replace(table, doomed, spared, rows, batch_no)
+    _rewrite(table, affected, rewritten, batch_no)
 
 
 def replace_where(
     table: Table, condition: Column, rows: DataFrame, *, batch_no: int | None = None
 ) -> None:
-    """Delete the stored rows that meet a condition and insert ``rows`` instead, all or nothing."""
+    """Delete the stored rows that meet a condition and insert ``rows`` instead."""
     is_spared = ~F.coalesce(condition, F.lit(False))
-    _replace(
+    _rewrite(
         table,
         lambda stored: stored.where(condition),
-        lambda stored: stored.where(is_spared),
-        rows,
+        lambda stored: _plus(stored.where(is_spared), rows),
         batch_no,
     )
 
 
-def _replace(
-    table: Table,
-    doomed: Callable[[DataFrame], DataFrame],
-    spared: Callable[[DataFrame], DataFrame],
-    rows: DataFrame,
-    batch_no: int | None,
-) -> None:
+def _rewrite(table: Table, affected: Step, rewritten: Step, batch_no: int | None) -> None:
+    """Replace the files that hold ``affected`` rows by what ``rewritten`` makes of them."""
     if table.has_batch(batch_no):
         return
-    base = table.version()
-    files, merged = base.files, rows.select(*base.schema.names)
-    if len(files) > FEW_FILES:
-        hits = doomed(table.read(base, with_file=True)).select(FILE_COLUMN).distinct()
-        files = files_named(base, [row[FILE_COLUMN] for row in hits.collect()])
-    if files:
-        merged = spared(table.read(replace(base, files=files))).unionByName(merged)
-    table.publish(table.draft(merged, base=base, dropping=files, batch=batch_no))
+    base = touched = table.version()
+    if len(base.files) > FEW_FILES:
+        hits = affected(table.read(base, with_file=True)).select(FILE_COLUMN).distinct()
+        touched = base.only(row[FILE_COLUMN] for row in hits.collect())
+    rows = rewritten(table.read(touched))
+    table.publish(table.draft(rows, base=base, dropping=touched.files, batch=batch_no))
+
+
+def _plus(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.union(rows.select(*stored.columns))
+
+
+def _with_stored_values(
+    batch: DataFrame, stored: DataFrame, key: list[str], columns: Sequence[str]
+) -> DataFrame:
+    old = F.col("_stored")
+    paired = batch.join(stored.select(*key, F.struct(*columns).alias("_stored")), key, "left")
+    values = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in columns}
+    return paired.withColumns(values).drop("_stored")
 
 
 def _find_overlap(table: Table, base: Version, batch: DataFrame) -> _Overlap:
-    """Check the batch's keys and search the table for them; one row per file comes back."""
+    """Search the table for the batch's keys; one row per file comes back."""
+    if not base.files:
+        return _Overlap(base, matched=0, highest_key=0)
     key, surrogate = list(table.spec.key), table.spec.surrogate_key
-    keys = batch.groupBy(*key).agg(F.count("*").alias("_copies"))
-    copies = F.col("_copies")
-    of_batch = keys.agg(
-        F.count("*").alias("rows"),
-        F.count_if(any_null(key)).alias("null_keys"),
-        F.count_if(copies > 1).alias("repeated_keys"),
-    )
-    of_files = (
+    files = (
         table.read(base, with_file=True)
-        .join(keys, key, "left")
+        .join(batch.select(*key, F.lit(True).alias("_in_batch")), key, "left")
         .groupBy(FILE_COLUMN)
-        .agg(F.count(copies).alias("rows"), F.max(surrogate or F.lit(0)).alias("highest_key"))
+        .agg(F.count("_in_batch").alias("matched"), F.max(surrogate or F.lit(0)).alias("highest"))
+        .collect()
     )
-    found = of_batch.unionByName(of_files, allowMissingColumns=True).collect()
-    files = [row for row in found if row[FILE_COLUMN] is not None]
-    (whole,) = [row for row in found if row[FILE_COLUMN] is None]
-    if whole.null_keys or whole.repeated_keys:
-        raise QualityError(
-            f"cannot merge into {table.spec.name} by {', '.join(key)}: "
-            f"{whole.null_keys} null and {whole.repeated_keys} repeated key(s)"
-        )
-    matched = sum(row.rows for row in files)
     return _Overlap(
-        files=files_named(base, [row[FILE_COLUMN] for row in files if row.rows]),
-        counts=MergeCounts(matched, whole.rows - matched),
-        highest_key=max([0, *(row.highest_key or 0 for row in files)]),
+        touched=base.only(file[FILE_COLUMN] for file in files if file.matched),
+        matched=sum(file.matched for file in files),
+        highest_key=max([0, *(file.highest or 0 for file in files)]),
     )

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from loadmark.operators.skew import BUSY_FROM, MAX_SAMPLE, join_on, key_hash, rows_per_piece
+from loadmark.operators.combine import join_on
+from loadmark.operators.skew import BUSY_FROM, MAX_SAMPLE, key_hash, rows_per_piece
 
 _PIECE = "_piece"
 _TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}

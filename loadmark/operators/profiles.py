@@ -71,9 +71,8 @@ def day_coverage(rows: DataFrame, dated_by: str, stamp: str, first: date, last:
         .when(F.col("row_count").isNull(), "missing")
         .otherwise("ok")
     )
-    return found.join(expected, "source_date", "full").select(
-        day, F.coalesce("row_count", F.lit(0)).alias("row_count"), "last_stamp", finding.alias("finding")
-    )
+    days = found.join(expected, "source_date", "full")
+    return days.withColumn("finding", finding).fillna({"row_count": 0})
 
 
 def is_up_to_date(coverage: DataFrame, last: date) -> bool:

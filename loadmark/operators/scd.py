@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from loadmark.operators.combine import union_all
 from loadmark.operators.dedupe import first_per_key, last_per_key
-from loadmark.operators.intervals import OPEN_END
 from loadmark.operators.keys import fill_new_keys
 from loadmark.operators.ordered import (
     KeyOrder,
@@ -21,7 +21,8 @@ from loadmark.operators.ordered import (
     position,
     previous,
 )
-from loadmark.operators.skew import lookup_join, union_all
+from loadmark.operators.skew import lookup_join
+from loadmark.operators.versions import OPEN_END, span_in_micros
 
 UNKNOWN_MEMBER = -1
 
@@ -66,7 +67,8 @@ def versions_from_changes(
         .withColumns({name: F.col("_last_image")[name] for name in dimension.overwritten})
         .drop(*running)
     )
-    versions = order.extend(openings, valid_to=following(F.col("valid_from")), version_no=position())
+    next_start = following(F.col("valid_from"))
+    versions = order.extend(openings, valid_to=next_start, version_no=position())
     return versions.withColumn("is_current", F.col("valid_to").isNull())
 
 
@@ -81,11 +83,9 @@ def apply_images(
     """
     key, attributes = dimension.key, [*dimension.overwritten, *dimension.tracked]
     state = F.struct(*dimension.tracked)
-    last_versions = last_per_key(
-        versions.select(key, dimension.surrogate_key, "valid_from", "valid_to", state.alias("_state")),
-        [key],
-        ["valid_from", dimension.surrogate_key],
-    )
+    order = ["valid_from", dimension.surrogate_key]
+    states = versions.select(key, *order, "valid_to", state.alias("_state"))
+    last_versions = last_per_key(states, [key], order)
     is_new = F.col("valid_from").isNull()
     opens = is_new | F.col("valid_to").isNotNull() | (state != F.col("_state"))
     accepted = (
@@ -186,6 +186,16 @@ def inferred_members(
     )
 
 
+def chained_ranges(versions: DataFrame, dimension: Dimension) -> DataFrame:
+    """The same versions, each ending where its member's next begins, and the last one current.
+
+    Of versions that begin together, all but that with the greatest key end up covering no time.
+    """
+    order = KeyOrder(versions, [dimension.key], ["valid_from", dimension.surrogate_key])
+    chained = order.extend(versions.drop("valid_to"), valid_to=following(F.col("valid_from")))
+    return chained.withColumn("is_current", F.col("valid_to").isNull()).select(*versions.columns)
+
+
 def range_defects(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Each version once for every ``defect`` of its range or its flag; a sound history has none.
 
@@ -194,14 +204,7 @@ def range_defects(versions: DataFrame, dimension: Dimension) -> DataFrame:
     """
     key, surrogate = dimension.key, dimension.surrogate_key
     start, end = F.col("_start"), F.col("_end")
-    spans = versions.select(
-        surrogate,
-        key,
-        "valid_from",
-        "is_current",
-        F.unix_micros("valid_from").alias("_start"),
-        F.coalesce(F.unix_micros("valid_to"), F.lit(OPEN_END)).alias("_end"),
-    )
+    spans = versions.select(surrogate, key, "valid_from", "is_current", *span_in_micros())
     reached = KeyOrder(spans, [key], ["_start"]).extend(
         spans, _reach=highest_before(F.when(start < end, end), skip_ties=True)
     )

@@ -4,17 +4,18 @@ Adaptive execution splits a skewed join only if both sides come straight from a
 side that a job looks values up in is nearly always an aggregate, so that help never comes.
 """
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loadmark.operators.combine import join_on, union_all
+
 ROWS_PER_PIECE_SETTING = "spark.loadmark.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 20_000
 
 # A sample never holds more rows than this, which bounds everything that is broadcast from it.
+# Samples decide only how the work is spread, never what it results in.
 MAX_SAMPLE = 8192
 # A key is busy once it turns up this often in a sample.
 BUSY_FROM = 3
@@ -42,6 +43,12 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in busy.collect()]
 
 
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within its limit for broadcasts."""
+    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -53,39 +60,25 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``rows`` to a ``lookup`` that has at most one row per key.
 
-    The rows of busy keys stay where they are and get their lookup rows by broadcast. There is
-    one such row for each busy key, so at most ``MAX_SAMPLE / BUSY_FROM``. All other rows take
-    whatever join Spark chooses.
+    While the lookup is small, Spark broadcasts it and no key matters. Beyond that, the rows of
+    busy keys stay where they are and get just their own lookup rows by broadcast: one for each
+    busy key, so at most ``MAX_SAMPLE / BUSY_FROM``. All other rows take a shuffled join.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
         null_is_key: Whether a null finds the lookup row with a null.
         sampled_from: Where to look for the busy keys, if ``rows`` are costly to compute twice.
     """
-    busy = busy_keys(rows if sampled_from is None else sampled_from, keys)
+    sampled = rows if sampled_from is None else sampled_from
+    busy = [] if is_broadcastable(lookup) else busy_keys(sampled, keys)
     if not busy:
         return join_on(rows, lookup, keys, how, null_is_key=null_is_key)
     # Equal keys hash alike only if their types are equal too.
-    lookup = lookup.withColumns({key: F.col(key).cast(rows.schema[key].dataType) for key in keys})
+    types = {key: rows.schema[key].dataType for key in keys}
+    lookup = lookup.withColumns({key: F.col(key).cast(types[key]) for key in keys})
     is_busy = key_hash(keys).isin(busy)
     sides = [
         (rows.where(~is_busy), lookup),
         (rows.where(is_busy), F.broadcast(lookup.where(is_busy))),
     ]
     return union_all([join_on(*side, keys, how, null_is_key=null_is_key) for side in sides])
-
-
-def join_on(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, *, null_is_key: bool
-) -> DataFrame:
-    """An equi-join that keeps the key columns of ``left`` and can let null equal null."""
-    if not null_is_key:
-        return left.join(right, list(keys), how)
-    names = {key: f"_other_{key}" for key in keys}
-    equal = reduce(operator.and_, (F.col(key).eqNullSafe(F.col(names[key])) for key in keys))
-    return left.join(right.withColumnsRenamed(names), equal, how).drop(*names.values())
-
-
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all parts, with columns aligned by name; a column that a part lacks is null."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

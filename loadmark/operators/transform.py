@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
-from typing import Any
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,8 +71,8 @@ class Transform:
             )
 
     @classmethod
-    def from_settings(cls, settings: Mapping[str, Any]) -> "Transform":
-        """A transform from a parsed JSON or YAML document with the attributes as its keys."""
+    def from_settings(cls, settings: Mapping[str, Any]) -> Self:
+        """A transform from a parsed TOML, JSON or YAML table with the attributes as its keys."""
         unknown = sorted(set(settings) - {step.name for step in fields(cls)})
         if unknown:
             raise SettingsError(f"unknown transform setting(s): {', '.join(unknown)}")
@@ -81,24 +81,27 @@ class Transform:
     def apply(self, rows: DataFrame) -> DataFrame:
         """The transformed rows; raises ``QualityError`` if one is bad or a key repeats."""
         flagged = self.flag(rows)
-        faults = flagged.where(F.col(FAULT).isNotNull()).groupBy(FAULT).count().collect()
-        if faults:
-            found = "; ".join(f"{fault} in {count} row(s)" for fault, count in sorted(faults))
-            raise QualityError(found)
-        clean = flagged.drop(FAULT)
+        if problems := describe_faults(dict(flagged.groupBy(FAULT).count().collect())):
+            raise QualityError("; ".join(problems))
+        return self.deduplicate(flagged.drop(FAULT))
+
+    def deduplicate(self, rows: DataFrame) -> DataFrame:
+        """The last step alone: transformed rows in which ``unique`` does not repeat."""
         if not self.unique:
-            return clean
-        if self.on_duplicates == "drop":
-            order = self.first_by or [name for name in clean.columns if name not in self.unique]
-            return first_per_key(clean, self.unique, order) if order else clean.distinct()
-        require_unique(clean, self.unique)
-        return clean
+            return rows
+        if self.on_duplicates == "raise":
+            require_unique(rows, self.unique)
+            return rows
+        others = [name for name in rows.columns if name not in self.unique]
+        if not others:
+            return rows.distinct()
+        return first_per_key(rows, self.unique, self.first_by or others)
 
     def flag(self, rows: DataFrame, *, raw_as: str | None = None) -> DataFrame:
         """Transform all rows in one projection, bad ones too.
 
-        The added column ``FAULT`` names the first fault of a bad row, and is null for a sound
-        one. A value that cannot be converted becomes null.
+        The added column ``FAULT`` names one fault of a bad row, and is null for a sound one.
+        A value that cannot be converted becomes null.
 
         Args:
             raw_as: The name for a further column that holds the untouched row as a struct.
@@ -125,7 +128,10 @@ class Transform:
             faults.append(F.when(is_missing(values[name], types[name]), f"null {name}"))
 
         raw = [F.struct("*").alias(raw_as)] if raw_as else []
-        fault = F.coalesce(*faults, F.lit(None).cast("string")).alias(FAULT)
+        # Unlike coalesce, least evaluates all its arguments, so Spark shares each conversion
+        # between the value and the fault. It takes two arguments or more.
+        sound = F.lit(None).cast("string")
+        fault = F.least(*faults, sound, sound).alias(FAULT)
         return rows.select(*(value.alias(name) for name, value in values.items()), fault, *raw)
 
     def new_name(self, column: str) -> str:
@@ -178,3 +184,8 @@ class Transform:
             for name, integer_type in self.integers.items()
         ]
         return conversions + [(name, convert.to_float(as_text(name))) for name in self.floats]
+
+
+def describe_faults(rows_by_fault: Mapping[str | None, int]) -> list[str]:
+    """A line for each value of ``FAULT`` that was counted, other than that of sound rows."""
+    return sorted(f"{fault} in {rows} row(s)" for fault, rows in rows_by_fault.items() if fault)

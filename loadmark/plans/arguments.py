@@ -34,6 +34,9 @@ class LoadRequest:
     project: str | None = None
 
 
+NEXT_WINDOW = LoadRequest()
+
+
 def parse_arguments(arguments: Iterable[str]) -> LoadRequest:
     """Read arguments such as ``sdt=2025-11-01 config=F45``, in any order.
 

@@ -10,7 +10,6 @@ from loadmark.operators.dedupe import last_per_key
 from loadmark.plans.arguments import LoadRequest
 from loadmark.plans.load import LoadJob
 from loadmark.plans.windows import backfill_days
-from loadmark.session import small_frame
 from loadmark.sources.table import TableSpec
 
 PROGRESS = TableSpec(
@@ -46,5 +45,5 @@ def backfill(
             continue
         run = job.run(LoadRequest(FULL, first, load_days, last)).run
         figures = {"backfill": name, "window_no": number, "target_rows": job.target.read().count()}
-        progress.append(small_frame(progress.spark, [vars(run) | figures], PROGRESS.columns))
+        progress.append([vars(run) | figures])
     return last_per_key(ended(), ["window_no"], ["etl_runs_key"]).drop("backfill", "etl_runs_key")

@@ -15,8 +15,7 @@ from pyspark.sql.types import StructType
 
 from loadmark.errors import SettingsError, TableError, require_columns
 from loadmark.operators.checks import Check, require_filled, require_passed, run_checks
-from loadmark.session import small_frame
-from loadmark.sources.table import Table, TableSpec, Version
+from loadmark.sources.table import MOVED_TO, Table, TableSpec, Version
 from loadmark.sources.warehouse import Warehouse, split_name
 
 HISTORY = TableSpec(
@@ -173,7 +172,7 @@ def evolve(warehouse: Warehouse, name: str, history: Sequence[Change], now: date
     rows. Returns the table under its present name.
     """
     table = warehouse.table(name)
-    while moved_to := table.version().properties.get("moved_to"):
+    while moved_to := table.moved_to():
         table = warehouse.table(moved_to)
     applied = table.version().properties.get("changes", [])
     described = [repr(change) for change in history]
@@ -214,7 +213,7 @@ def _apply(
         publish_to(moved, replace(changed, number=-1))
     elif moved.version().properties.get("changes") != described:
         raise TableError(f"cannot move {table.spec.name}: {shape.name} exists")
-    signpost = replace(base, number=base.number + 1, files=[], properties={"moved_to": shape.name})
+    signpost = replace(base, number=base.number + 1, files={}, properties={MOVED_TO: shape.name})
     table.publish(signpost)
     return moved
 
@@ -227,7 +226,7 @@ def _record(history: Table, name: str, described: Sequence[str], now: datetime)
         if number > recorded
     ]
     if records:
-        history.append(small_frame(history.spark, records, HISTORY.columns))
+        history.append(records)
 
 
 def _require_free(shape: Shape, column: str) -> None:

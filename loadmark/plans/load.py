@@ -7,70 +7,30 @@ followed by one with the same window, and merging that window again does no harm
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass, field, replace
-from datetime import datetime
+from dataclasses import dataclass, replace
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadmark.errors import QualityError
-from loadmark.functions.dates import as_utc, utc
-from loadmark.ledger.store import COMPLETE, ERROR, FULL, INCREMENTAL, Ledger, Run
-from loadmark.operators.dedupe import last_per_key
+from loadmark.functions.dates import EPOCH
+from loadmark.ledger.store import COMPLETE, ERROR, FULL, DataDates, Ledger, Position, Run
+from loadmark.operators.checks import ForeignKey, require_passed, run_checks
 from loadmark.operators.merge import MergeCounts, upsert
-from loadmark.operators.transform import FAULT, Transform
-from loadmark.plans.arguments import LoadRequest
-from loadmark.plans.quarantine import RAW, RIVALS, quarantine_rest
-from loadmark.plans.windows import WindowRules
-from loadmark.sources.files import Source
+from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest
+from loadmark.plans.batches import Batch, stage_all, stage_sound
+from loadmark.plans.settings import LoadSettings
+from loadmark.sources.database import DatabaseTable
+from loadmark.sources.stage_file import write_stage_files
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import Table, TableSpec, Version
+from loadmark.sources.table import Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 from loadmark.sources.window import LoadWindow
 
 log = logging.getLogger(__name__)
 
-# The columns with which a target tells which run wrote a row, and when.
-AUDIT_COLUMNS = "etl_runs_key bigint, created_at timestamp, modified_at timestamp"
-BEGINNING = utc(1970, 1, 1)
-
-
-@dataclass(frozen=True)
-class LoadSettings:
-    """All that tells one load job from another.
-
-    Attributes:
-        target: Has the transformed columns, the ``AUDIT_COLUMNS`` and a natural key.
-        change_stamps: The source's columns that tell when a row was created or changed.
-        drop_copies: Count rows that are equal in every column once.
-        newest_by: Normally a bad row or a repeated key fails the run. With these columns, each
-            key's greatest sound row is loaded and all others go to ``<target>_quarantine``.
-        reported: If given, ``<target>_actions`` tells for each loaded row whether it was
-            inserted, changed in one of these columns, or the same.
-    """
-
-    source: Source
-    target: TableSpec
-    change_stamps: tuple[str, ...]
-    transform: Transform = field(default_factory=Transform)
-    windows: WindowRules = field(default_factory=WindowRules)
-    drop_copies: bool = False
-    newest_by: tuple[str, ...] = ()
-    reported: tuple[str, ...] = ()
-    script_version: str = "1.0"
-
-    @property
-    def loaded_stamps(self) -> list[str]:
-        """The change stamps under their names in the target."""
-        return [self.transform.new_name(name) for name in self.change_stamps]
-
-    def clean(self, rows: DataFrame, *, raw_as: str | None = None) -> DataFrame:
-        """Source rows with the target's columns and their fault; keys and stamps are required."""
-        required = [*self.target.key, *self.loaded_stamps, *self.transform.required]
-        return replace(self.transform, required=required).flag(rows, raw_as=raw_as)
-
 
 @dataclass(frozen=True)
 class Outcome:
@@ -80,6 +40,21 @@ class Outcome:
     counts: MergeCounts = MergeCounts()
     error: QualityError | None = None
 
+    @property
+    def moved_mark(self) -> bool:
+        """Whether the run got beyond both its window's start and, if incremental, the old mark."""
+        run = self.run
+        before = run.start_load_date if run.load_type == FULL else run.prev_max_date
+        return not self.error and run.data_max_date > max(before, run.start_load_date)
+
+    def __str__(self) -> str:
+        run, counts = self.run, self.counts
+        done = f"{counts.inserted} inserted, {counts.matched} updated, mark {run.data_max_date}"
+        return (
+            f"run {run.etl_runs_key} of {run.target_table} from {run.start_load_date} to "
+            f"{run.end_load_date}: {run.status}, {self.error or done}"
+        )
+
 
 class LoadJob:
     """Loads one target. Constructing it creates the target where it is absent."""
@@ -88,7 +63,11 @@ class LoadJob:
         self.warehouse = warehouse
         self.ledger = ledger
         self.settings = settings
-        self.target = warehouse.create(settings.target)
+        self.target: Table | DatabaseTable = (
+            DatabaseTable(warehouse.spark, settings.database, settings.target).create()
+            if settings.database
+            else warehouse.create(settings.target)
+        )
 
     @cached_property
     def actions(self) -> Table:
@@ -99,7 +78,7 @@ class LoadJob:
         columns = [*keys, *findings, *(schema[name] for name in self.settings.reported)]
         return self.warehouse.create(TableSpec(f"{spec.name}_actions", StructType(columns)))
 
-    def run(self, request: LoadRequest = LoadRequest()) -> Outcome:
+    def run(self, request: LoadRequest = NEXT_WINDOW) -> Outcome:
         """Do one run. Bad data ends it as ``Error``; any other trouble is recorded and raised.
 
         Raises:
@@ -109,31 +88,29 @@ class LoadJob:
 
     def run_whole_source(self) -> Outcome:
         """Do one full run over every row of the source, whatever its stamps."""
-        position = self.ledger.position(self.target.spec.name)
-        window = LoadWindow(BEGINNING, self.ledger.clock())
-        run = self.ledger.open(position, *self._origin(FULL, window))
+        position = self.ledger.position(self.settings.target.name)
+        run = self._open(position, FULL, LoadWindow(EPOCH, self.ledger.clock()))
         return LoadAttempt(self, run, whole_source=True).finish()
 
-    def start(self, request: LoadRequest = LoadRequest()) -> "LoadAttempt":
+    def start(self, request: LoadRequest = NEXT_WINDOW) -> "LoadAttempt":
         """Work out the window from the ledger and open a run for it."""
-        position = self.ledger.position(self.target.spec.name)
+        position = self.ledger.position(self.settings.target.name)
         window = self.settings.windows.next_window(request, position, self.ledger.clock())
-        return LoadAttempt(self, self.ledger.open(position, *self._origin(request.load_type, window)))
+        return LoadAttempt(self, self._open(position, request.load_type, window))
 
-    def catch_up(self, first: LoadRequest = LoadRequest()) -> Iterator[Outcome]:
+    def catch_up(self, first: LoadRequest = NEXT_WINDOW) -> Iterator[Outcome]:
         """Run ``first``, then incremental runs until one fails or leaves the mark where it was."""
         request = first
         while True:
             outcome = self.run(request)
             yield outcome
-            run = outcome.run
-            before = run.prev_max_date if run.load_type == INCREMENTAL else run.start_load_date
-            if outcome.error or run.data_max_date <= max(before, run.start_load_date):
+            if not (outcome.moved_mark and self.settings.change_stamps):
                 return
-            request = LoadRequest()
+            request = NEXT_WINDOW
 
-    def _origin(self, load_type: str, window: LoadWindow) -> tuple[list[str], str, LoadWindow, str]:
-        return [self.settings.source.name], load_type, window, self.settings.script_version
+    def _open(self, position: Position, load_type: str, window: LoadWindow) -> Run:
+        sources, version = [self.settings.source.name], self.settings.script_version
+        return self.ledger.open(position, sources, load_type, window, version)
 
 
 class LoadAttempt:
@@ -141,114 +118,85 @@ class LoadAttempt:
 
     def __init__(self, job: LoadJob, run: Run, *, whole_source: bool = False):
         self._job, self._settings, self._run = job, job.settings, run
-        self._spark = job.warehouse.spark
         self._window = LoadWindow(run.start_load_date, run.end_load_date)
         self._whole_source = whole_source
-        self._stage = WorkFolder(self._spark, f"{job.warehouse.root}/_stages", str(run.etl_runs_key))
-        self._staged: DataFrame | None = None
+        self._stage = WorkFolder(job.warehouse.spark, f"stage-{run.etl_runs_key}")
         self._records: int | None = None
-        self._stamp_range: tuple[datetime | None, datetime | None] = (None, None)
 
     def finish(self) -> Outcome:
         """Stage, publish and close; the stage is dropped however that ends."""
         ledger = self._job.ledger
         try:
-            self.stage()
-            counts = self.publish()
+            with self._stage:
+                batch = self.stage()
+                counts = self.publish(batch)
         except QualityError as error:
-            log.warning("run %d of %s: %s", self._run.etl_runs_key, self._run.target_table, error)
-            return Outcome(ledger.close(self._run, ERROR, self._records), error=error)
+            outcome = Outcome(ledger.close(self._run, ERROR, self._records), error=error)
         except Exception:
             ledger.close(self._run, ERROR, self._records)
             raise
-        finally:
-            self._stage.drop()
-        return Outcome(ledger.close(self._run, COMPLETE, self._records, self._data_dates()), counts)
-
-    def stage(self) -> None:
-        """Extract and validate the batch, and write it to this run's own stage unless it is empty."""
-        if self._settings.newest_by:
-            self._stage_sound_rows()
         else:
-            self._stage_all_or_fail()
+            run = ledger.close(self._run, COMPLETE, batch.records, self._data_dates(batch))
+            outcome = Outcome(run, counts)
+        log.log(logging.WARNING if outcome.error else logging.INFO, "%s", outcome)
+        return outcome
 
-    def publish(self) -> MergeCounts:
-        """Merge the stage into the target, all or nothing."""
-        if not self._records:
-            return MergeCounts()
-        now = F.lit(self._job.ledger.clock())
-        key = F.lit(self._run.etl_runs_key).cast("bigint")
-        batch = self._staged.withColumns({"etl_runs_key": key, "created_at": now, "modified_at": now})
-        before = self._job.target.version()
-        counts = upsert(self._job.target, batch, keep=["created_at"])
-        if self._settings.reported:
-            self._job.actions.append(self._actions(batch, before))
-        return counts
+    def stage(self) -> Batch:
+        """Extract and validate the batch, and write it to this run's own stage unless it is empty.
 
-    @cached_property
-    def _extract(self) -> DataFrame:
-        source, stamps = self._settings.source, self._settings.change_stamps
-        if self._whole_source:
-            rows = source.read(self._spark)
+        Raises:
+            QualityError: The batch must not be loaded.
+        """
+        settings, warehouse, extract = self._settings, self._job.warehouse, self._extract()
+        if settings.newest_by:
+            batch = stage_sound(extract, settings, self._stage, warehouse, self._run.etl_runs_key)
         else:
-            rows = source.read_changes(self._spark, stamps, self._window)
-        return rows.distinct() if self._settings.drop_copies else rows
-
-    def _stage_all_or_fail(self) -> None:
-        batch = self._settings.clean(self._extract)
-        self._validate(batch)
-        if not self._records:
-            return
-        written = Observation()
-        counts = F.count("*").alias("rows"), F.count(FAULT).alias("faults")
-        self._write_stage(batch.observe(written, *counts).drop(FAULT))
-        if written.get != {"rows": self._records, "faults": 0}:
-            raise QualityError("the source changed between validating and staging the batch")
-
-    def _validate(self, batch: DataFrame) -> None:
-        """Count rows, faults and repeated keys and find the stamps' range, all in one query."""
-        key = self._settings.target.key
-        per_key = batch.groupBy(FAULT, *key).agg(F.count("*").alias("rows"), *self._stamp_extremes())
-        per_fault = per_key.groupBy(FAULT).agg(
-            F.sum("rows").alias("rows"),
-            F.count_if(F.col("rows") > 1).alias("repeated"),
-            F.min("first").alias("first"),
-            F.max("last").alias("last"),
+            batch = stage_all(extract, settings, self._stage)
+        self._records = batch.records
+        if batch.problems:
+            raise QualityError("; ".join(batch.problems))
+        if batch.records and settings.checks:
+            names = {check.parent for check in settings.checks if isinstance(check, ForeignKey)}
+            parents = {name: warehouse.read(name) for name in names}
+            require_passed(run_checks(batch.staged, settings.checks, parents), "the batch")
+        return batch
+
+    def publish(self, batch: Batch) -> MergeCounts:
+        """Merge a staged batch into the target, all or nothing."""
+        if not batch.records:
+            return MergeCounts()
+        settings, key, now = self._settings, self._run.etl_runs_key, F.lit(self._job.ledger.clock())
+        rows = batch.staged.withColumns(
+            {"etl_runs_key": F.lit(key).cast("bigint"), "created_at": now, "modified_at": now}
         )
-        found = {row[FAULT]: row for row in per_fault.collect()}
-        self._records = sum(row.rows for row in found.values())
-        sound = found.pop(None, None)
-        problems = [f"{fault} in {row.rows} row(s)" for fault, row in sorted(found.items())]
-        if sound and sound.repeated:
-            problems.append(f"{sound.repeated} value(s) of {', '.join(key)} repeat")
-        if problems:
-            raise QualityError("; ".join(problems))
-        if sound:
-            self._stamp_range = as_utc(sound.first), as_utc(sound.last)
-
-    def _stage_sound_rows(self) -> None:
-        key, newest_by = self._settings.target.key, self._settings.newest_by
-        batch = self._settings.clean(self._extract, raw_as=RAW)
-        sound = batch.where(F.col(FAULT).isNull()).drop(FAULT, RAW)
-        self._write_stage(last_per_key(sound, key, newest_by, count_as=RIVALS))
-        kept, first, last = self._staged.agg(F.count("*"), *self._stamp_extremes()).first()
-        self._records, self._stamp_range = kept, (as_utc(first), as_utc(last))
-        quarantine_rest(self._job.warehouse, self._run, batch, self._staged, key, newest_by)
-
-    def _write_stage(self, rows: DataFrame) -> None:
-        rows.write.parquet(self._stage.path)
-        self._staged = self._spark.read.schema(rows.schema).parquet(self._stage.path)
+        if settings.export_to:
+            write_stage_files(rows, f"{settings.export_to}/{key}")
+        actions = None
+        if settings.reported:
+            actions = self._job.actions.draft(self._actions(rows), dropping=())
+
+        merge = DatabaseTable.upsert if settings.database else upsert
+        counts = merge(self._job.target, rows, keep=["created_at"], checked_rows=batch.records)
+        if actions:
+            self._job.actions.publish(actions)
+        return counts
 
-    def _stamp_extremes(self) -> tuple[Column, Column]:
-        # The null stands in for a second argument where there is only one stamp.
-        stamps = [*self._settings.loaded_stamps, F.lit(None)]
-        return F.min(F.least(*stamps)).alias("first"), F.max(F.greatest(*stamps)).alias("last")
+    def _extract(self) -> DataFrame:
+        window = None if self._whole_source else self._window
+        rows = self._settings.extract(self._job.warehouse.spark, window)
+        # What was validated must be what is staged, so a live source is asked only once.
+        return self._stage.keep(rows) if self._settings.source.is_live else rows
 
-    def _data_dates(self) -> tuple[datetime, datetime]:
+    def _data_dates(self, batch: Batch) -> DataDates:
         run, window = self._run, self._window
-        first, last = window.clamp(*self._stamp_range)
+        if not self._settings.change_stamps:
+            return window.start, window.end
+        first, last = window.clamp(batch.first, batch.last)
         if run.load_type == FULL:
             return first, last
+        if window.end < window.start:
+            # A run that is not due yet must not carry the mark into the future.
+            return run.prev_max_date, run.prev_max_date
         # Looking back must not set the mark back.
         last = max(last, run.prev_max_date)
         is_quiet = last <= max(window.start, run.prev_max_date)
@@ -257,13 +205,14 @@ class LoadAttempt:
             last = max(last, window.end)
         return first, last
 
-    def _actions(self, batch: DataFrame, before: Version) -> DataFrame:
+    def _actions(self, rows: DataFrame) -> DataFrame:
+        """What merging ``rows`` into the target, as it is now, does with each of them."""
         key, reported = list(self._settings.target.key), self._settings.reported
-        values, stored = F.struct(*reported), F.col("_stored")
-        old = self._job.target.read(before).select(*key, values.alias("_stored"))
-        action = F.when(stored.isNull(), "inserted").when(stored != values, "changed").otherwise("same")
+        new, old = F.struct(*reported), F.col("_stored")
+        stored = self._job.target.read().select(*key, new.alias("_stored"))
+        action = F.when(old.isNull(), "inserted").when(old != new, "changed").otherwise("same")
         since_mark = replace(self._window, start=self._run.prev_max_date or self._window.start)
-        return batch.join(old, key, "left").select(
+        return rows.join(stored, key, "left").select(
             "etl_runs_key",
             *key,
             action.alias("action"),

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loadmark.errors import TableError
+from loadmark.functions.dates import EPOCH
 from loadmark.ledger.store import COMPLETE, ERROR, FULL, Ledger, is_complete
-from loadmark.operators.checks import Check, NoDuplicates, NotNull, require_passed, run_checks
-from loadmark.plans.load import BEGINNING
+from loadmark.operators.checks import Check, primary_key, require_passed, run_checks
 from loadmark.sources.table import Table
 from loadmark.sources.window import LoadWindow
 
@@ -36,9 +36,8 @@ def refill(
     The table's key is always checked for nulls and repeats. The checks read what was written,
     so the rows are computed once and exactly what passed is published.
     """
-    key = table.spec.key
     draft = table.draft(rows)
-    all_checks = [NotNull("null keys", key), NoDuplicates("repeated keys", key), *checks]
+    all_checks = [primary_key(table.spec.key), *checks]
     count = require_passed(run_checks(table.read(draft), all_checks, parents), table.spec.name)
     table.publish(draft)
     return count
@@ -58,7 +57,7 @@ def run_stages(ledger: Ledger, stages: Sequence[Stage], as_of: datetime) -> None
     The first stage that fails halts the chain. Called again for the same time, the refresh
     goes on at that stage.
     """
-    window = LoadWindow(BEGINNING, as_of)
+    window = LoadWindow(EPOCH, as_of)
     of_this_refresh = is_complete() & (F.col("end_load_date") == as_of)
     ours = F.col("target_table").isin([stage.target for stage in stages])
     finished = ledger.events().where(of_this_refresh & ours).select("target_table").distinct()

@@ -2,14 +2,14 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import AMOUNT, add_amounts, subtract_amounts
+from loadmark.operators.combine import join_on
 from loadmark.operators.dedupe import last_per_key
-from loadmark.operators.merge import replace_groups, upsert
-from loadmark.operators.skew import join_on
-from loadmark.session import materialize
+from loadmark.operators.merge import replace_groups
+from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import TableSpec
 from loadmark.sources.warehouse import Warehouse
 
@@ -52,21 +52,32 @@ class Summary:
         columns = f"{self.group} {group_type}, transactions bigint, total_amount {AMOUNT}"
         summary = warehouse.create(TableSpec(self.name, columns, key=(self.group,)))
 
-        newest = materialize(last_per_key(messages, [self.item], self.newest_by))
-        changes = self._changes(self._deltas(newest, states.read()), summary.read(), batch_no)
-        warehouse.append(self.changes_table, changes, batch=batch_no)
-        changed = warehouse.read(self.changes_table).where(F.col("batch_no") == batch_no)
-        remaining = changed.where(F.col("transactions") > 0)
-        replace_groups(summary, changed.select(self.group), remaining, batch_no=batch_no)
-        upsert(states, newest, newer_by=self.newest_by, batch_no=batch_no)
-
-    def _deltas(self, newest: DataFrame, states: DataFrame) -> DataFrame:
-        rank, share = F.struct(*self.newest_by), F.struct(self.group, self.amount)
-        old = states.select(self.item, rank.alias("old_rank"), share.alias("old_share"))
-        superseding = newest.join(old, self.item, "left").where(
-            F.col("old_rank").isNull() | (rank > F.col("old_rank"))
+        with WorkFolder(warehouse.spark, "summary") as work:
+            newer = work.keep(self._newer_states(messages, states.read()))
+            changes = self._changes(self._deltas(newer), summary.read(), batch_no)
+            warehouse.append(self.changes_table, changes, batch=batch_no)
+            changed = warehouse.read(self.changes_table).where(F.col("batch_no") == batch_no)
+            remaining = changed.where(F.col("transactions") > 0)
+            replace_groups(summary, changed.select(self.group), remaining, batch_no=batch_no)
+            replace_groups(states, newer.select(self.item), newer, batch_no=batch_no)
+
+    @property
+    def _share(self) -> Column:
+        return F.struct(self.group, self.amount)
+
+    def _newer_states(self, messages: DataFrame, states: DataFrame) -> DataFrame:
+        """The messages that supersede their item's state, each with that state's ``old_share``."""
+        rank = F.struct(*self.newest_by)
+        old = states.select(self.item, rank.alias("old_rank"), self._share.alias("old_share"))
+        return (
+            last_per_key(messages, [self.item], self.newest_by)
+            .join(old, self.item, "left")
+            .where(F.col("old_rank").isNull() | (rank > F.col("old_rank")))
+            .drop("old_rank")
         )
-        moves = superseding.select(F.posexplode(F.array(share, "old_share")).alias("side", "share"))
+
+    def _deltas(self, newer: DataFrame) -> DataFrame:
+        moves = newer.select(F.posexplode(F.array(self._share, "old_share")).alias("side", "share"))
         is_added, amount = F.col("side") == 0, F.col("share")[self.amount]
         added, taken_back = F.sum(F.when(is_added, amount)), F.sum(F.when(~is_added, amount))
         return (

@@ -7,16 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loadmark.errors import NoMarkError, SettingsError
-from loadmark.functions.dates import (
-    MICROS_PER_DAY,
-    micros_between,
-    midnight,
-    plus_days,
-    start_of,
-    whole_division,
-)
+from loadmark.functions.dates import MICROS_PER_DAY, micros_between, midnight, plus_days, start_of
+from loadmark.functions.integers import whole_division
 from loadmark.ledger.store import FULL, INCREMENTAL, Position, is_complete, last_complete_runs
-from loadmark.operators.skew import lookup_join, union_all
+from loadmark.operators.combine import union_all
+from loadmark.operators.skew import lookup_join
 from loadmark.plans.arguments import LoadRequest
 from loadmark.sources.window import LoadWindow
 
@@ -95,7 +90,7 @@ def backfill_days(start: date, end: date, load_days: int) -> list[tuple[date, da
 
 
 def backfill_coverage(targets: DataFrame, runs: DataFrame, start: date, end: date) -> DataFrame:
-    """``backfill_days`` for a table of settings, with the ``complete_runs`` that overlap each window.
+    """``backfill_days`` for all targets, with the ``complete_runs`` that overlap each window.
 
     A target's ``forced_sdt`` replaces ``start``. A run adds 1 at the first window that it
     overlaps and takes it back after the last, so runs are never paired with windows.
@@ -106,9 +101,8 @@ def backfill_coverage(targets: DataFrame, runs: DataFrame, start: date, end: dat
         "target_table", days, midnight(F.coalesce("forced_sdt", F.lit(start))).alias("begin")
     ).where((days >= 1) & (begin < finish))
     # No window outlasts the period, and this keeps the arithmetic within 64 bits.
-    periods = periods.withColumn(
-        "max_days_to_load", F.least(days, whole_division(micros_between(begin, finish), MICROS_PER_DAY))
-    )
+    all_days = whole_division(micros_between(begin, finish), MICROS_PER_DAY)
+    periods = periods.withColumn("max_days_to_load", F.least(days, all_days))
 
     def window_at(micros_in: Column) -> Column:
         return (whole_division(micros_in, days * MICROS_PER_DAY) + 1).cast("int")

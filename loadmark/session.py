@@ -3,7 +3,8 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from typing import Any
 
 import pyarrow as pa
@@ -14,16 +15,21 @@ from pyspark.sql.types import StructType
 from loadmark.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # These tune speed and display only: no result of the library depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, this type has file statistics, so change windows skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # The JVM never compiles a longer method, which a transform of many columns can generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+Records = Sequence[Mapping[str, Any]]
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -35,9 +41,25 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session's owner chose for shuffles."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -60,19 +82,26 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and continue from the written files.
+def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+    """Compute ``rows`` once into a new folder and continue from the written files.
 
     This cuts the lineage, survives lost executors and tells the optimizer the true size.
+
+    Args:
+        parent: Where to make the folder; by default in the shared folder.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "step")
+    folder = f"{parent or shared_folder(spark)}/step-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def small_frame(spark: SparkSession, records: Sequence[Mapping[str, Any]], ddl: str) -> DataFrame:
+def as_arrow(records: Records, schema: StructType) -> pa.Table:
+    """A few bookkeeping records in the given columns; a value that a record lacks is null."""
+    return pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+
+
+def small_frame(spark: SparkSession, records: Records, ddl: str) -> DataFrame:
     """Turn a few bookkeeping records into a DataFrame without starting Python workers."""
     schema = StructType.fromDDL(ddl)
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema).coalesce(1)
+    return spark.createDataFrame(as_arrow(records, schema), schema).coalesce(1)

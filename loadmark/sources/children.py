@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadmark.operators.skew import union_all
+from loadmark.operators.combine import union_all
 
 
 def parent_view(name: str, children: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,57 +5,83 @@ the executors in parallel; only the short statements that merge them are sent fr
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
+from typing import ClassVar, Self
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 
-from loadmark.errors import QualityError, SettingsError
-from loadmark.operators.checks import NoDuplicates, NotNull, require_passed, run_checks
+from loadmark.errors import SettingsError, TableError, require_columns
+from loadmark.operators.checks import require_key
+from loadmark.operators.keys import fill_new_keys
+from loadmark.operators.merge import MergeCounts
+from loadmark.sources.table import TableSpec
+from loadmark.sources.warehouse import split_name
 from loadmark.sources.window import LoadWindow
 
+ROWS_PER_TRIP = 10_000
+STAGE_ATTEMPTS = 3
+# Spark would choose a large text type for a key, which some engines cannot compare or index.
+TEXT_KEY_TYPE = "VARCHAR(450)"
+
 
 @dataclass(frozen=True)
 class Engine:
-    """What differs from one kind of database to the next."""
+    """What differs from one kind of database to the next.
+
+    Attributes:
+        creates_schemas: Whether it knows ``CREATE SCHEMA IF NOT EXISTS``.
+    """
 
     jdbc_class: str
     quote: str = '"'
     has_merge: bool = True
+    creates_schemas: bool = False
     statement_end: str = ""
 
+    def each(self, names: Sequence[str], template: str = "{0}", separator: str = ", ") -> str:
+        """``template`` once for each of the column names, which is put into it in quotes."""
+        mark = self.quote
+        quoted = (mark + name.replace(mark, mark * 2) + mark for name in names)
+        return separator.join(map(template.format, quoted))
+
+    def matching(self, key: Sequence[str]) -> str:
+        """The condition under which a row ``fresh`` has the key of a row ``held``."""
+        return self.each(key, "held.{0} = fresh.{0}", " AND ")
+
     def merge_statement(
-        self, table: str, stage: str, key: Sequence[str], updated: Sequence[str], kept: Sequence[str]
+        self,
+        table: str,
+        stage: str,
+        key: Sequence[str],
+        changed: Sequence[str],
+        kept: Sequence[str],
     ) -> str:
         """The statement that merges ``stage`` into ``table``; ``kept`` is only ever inserted."""
-
-        def each(names: Sequence[str], template: str, separator: str = ", ") -> str:
-            mark = self.quote
-            quoted = (mark + name.replace(mark, mark * 2) + mark for name in names)
-            return separator.join(template.format(name) for name in quoted)
-
-        columns = [*key, *updated, *kept]
-        names, values = each(columns, "{}"), each(columns, "fresh.{}")
-        assignments = each(updated or key, "{0} = fresh.{0}")
+        columns = [*key, *changed, *kept]
+        names, values = self.each(columns), self.each(columns, "fresh.{0}")
+        assignments = self.each(changed or key, "{0} = fresh.{0}")
         if not self.has_merge:
             return (
                 f"INSERT INTO {table} ({names}) SELECT {values} FROM {stage} fresh "
                 f"ON DUPLICATE KEY UPDATE {assignments}"
             )
-        matching = each(key, "held.{0} = fresh.{0}", " AND ")
-        update = f"WHEN MATCHED THEN UPDATE SET {assignments} " if updated else ""
+        update = f"WHEN MATCHED THEN UPDATE SET {assignments} " if changed else ""
         return (
-            f"MERGE INTO {table} held USING {stage} fresh ON ({matching}) {update}"
+            f"MERGE INTO {table} held USING {stage} fresh ON ({self.matching(key)}) {update}"
             f"WHEN NOT MATCHED THEN INSERT ({names}) VALUES ({values}){self.statement_end}"
         )
 
 
 ENGINES = {
-    "postgresql": Engine("org.postgresql.Driver"),
-    "mysql": Engine("com.mysql.cj.jdbc.Driver", quote="`", has_merge=False),
+    "postgresql": Engine("org.postgresql.Driver", creates_schemas=True),
+    "mysql": Engine("com.mysql.cj.jdbc.Driver", quote="`", has_merge=False, creates_schemas=True),
     "sqlserver": Engine("com.microsoft.sqlserver.jdbc.SQLServerDriver", statement_end=";"),
     "oracle": Engine("oracle.jdbc.OracleDriver"),
-    "snowflake": Engine("net.snowflake.client.jdbc.SnowflakeDriver"),
+    "snowflake": Engine("net.snowflake.client.jdbc.SnowflakeDriver", creates_schemas=True),
     "derby": Engine("org.apache.derby.jdbc.EmbeddedDriver"),
 }
 
@@ -67,12 +93,14 @@ class Database:
     Attributes:
         properties: Connection properties, such as ``user`` and ``password``.
         connections: The most that Spark opens at the same time.
+        column_types: Spark types to store some columns as, because the engine lacks their own.
     """
 
     engine: str
     url: str = field(repr=False)
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
+    column_types: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if self.engine not in ENGINES:
@@ -80,14 +108,21 @@ class Database:
 
     def reader(self, spark: SparkSession, table: str) -> DataFrameReader:
         """A reader for a table, or for a query in parentheses with an alias."""
-        return spark.read.format("jdbc").options(**self._options(table), fetchsize=10_000)
+        return spark.read.format("jdbc").options(**self._options(table), fetchsize=ROWS_PER_TRIP)
+
+    def query(self, spark: SparkSession, statement: str) -> DataFrame:
+        """The result of a SELECT that the database runs itself."""
+        return self.reader(spark, f"({statement}) answer").load()
 
-    def write(self, rows: DataFrame, table: str, *, mode: str = "error", types: str = "") -> None:
-        """Insert ``rows`` in batches; ``types`` overrides column types if the table is created."""
-        options = {"batchsize": 10_000, "numPartitions": self.connections}
-        if types:
-            options["createTableColumnTypes"] = types
-        rows.write.format("jdbc").options(**self._options(table), **options).mode(mode).save()
+    def write(self, rows: DataFrame, table: str, key: Sequence[str] = ()) -> None:
+        """Insert ``rows`` in batches, into a table that is created if it is absent."""
+        types = {name: kind for name, kind in self.column_types.items() if name in rows.columns}
+        rows = rows.withColumns({name: F.col(name).cast(kind) for name, kind in types.items()})
+        options = {"batchsize": ROWS_PER_TRIP, "numPartitions": self.connections}
+        text_keys = [f"{name} {TEXT_KEY_TYPE}" for name in key if (name, "string") in rows.dtypes]
+        if text_keys:
+            options["createTableColumnTypes"] = ", ".join(text_keys)
+        rows.write.format("jdbc").options(**self._options(table), **options).mode("append").save()
 
     def execute(self, spark: SparkSession, *statements: str) -> None:
         """Run statements in one transaction: all of them take effect, or none."""
@@ -109,42 +144,6 @@ class Database:
         finally:
             connection.close()
 
-    def merge(
-        self,
-        batch: DataFrame,
-        table: str,
-        key: Sequence[str],
-        *,
-        keep: Sequence[str] = (),
-        types: str = "",
-    ) -> int:
-        """Update and insert the rows of ``batch`` in one transaction, and return their number.
-
-        The executors fill a stage table of this call's own, which is dropped afterwards.
-
-        Args:
-            keep: Columns that an update leaves as they are.
-            types: Column types for the stage, where Spark's choice cannot be compared as a key.
-        """
-        spark = batch.sparkSession
-        checks = [NotNull("null keys", key), NoDuplicates("repeated keys", key)]
-        count = require_passed(run_checks(batch, checks), f"the batch for {table}")
-        stage = f"stage_{uuid.uuid4().hex[:20]}"
-        updated = [name for name in batch.columns if name not in (*key, *keep)]
-        self.write(batch.limit(0), stage, types=types)
-        try:
-            self.write(batch, stage, mode="append")
-            # A task that is lost after its commit runs again, and inserts its rows twice.
-            counting = f"(SELECT COUNT(*) AS staged FROM {stage}) counted"
-            staged = self.reader(spark, counting).load().first()[0]
-            if staged != count:
-                raise QualityError(f"{staged} rows were staged for {table} instead of {count}")
-            engine = ENGINES[self.engine]
-            self.execute(spark, engine.merge_statement(table, stage, key, updated, keep))
-        finally:
-            self.execute(spark, f"DROP TABLE {stage}")
-        return count
-
     def _options(self, table: str) -> dict[str, str]:
         jdbc_class = ENGINES[self.engine].jdbc_class
         return {**self.properties, "url": self.url, "driver": jdbc_class, "dbtable": table}
@@ -155,17 +154,20 @@ class DatabaseSource:
     """A table of a database as the source of a load.
 
     Attributes:
+        table: Its name, or a query in parentheses with an alias.
         columns: The columns to read; by default all.
     """
 
+    is_live: ClassVar[bool] = True
+
     name: str
     database: Database
     table: str
-    columns: tuple[str, ...] = ("*",)
+    columns: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows, through one connection. Large tables are better read window by window."""
-        return self.database.reader(spark, self.table).load().select(*self.columns)
+        return self._declared(self.database.reader(spark, self.table).load())
 
     def read_changes(
         self, spark: SparkSession, stamps: Sequence[str], window: LoadWindow
@@ -183,4 +185,87 @@ class DatabaseSource:
                 upperBound=window.end.isoformat(),
                 numPartitions=self.database.connections,
             )
-        return reader.load().where(window.holds_any(stamps)).select(*self.columns)
+        return self._declared(reader.load().where(window.holds_any(stamps)))
+
+    def _declared(self, rows: DataFrame) -> DataFrame:
+        require_columns(rows, self.columns, f"source {self.name}")
+        return rows.select(*self.columns) if self.columns else rows
+
+
+class DatabaseTable:
+    """A table of a database as the target of a load."""
+
+    def __init__(self, spark: SparkSession, database: Database, spec: TableSpec):
+        self.spark = spark
+        self.spec = spec
+        self._database, self._engine = database, ENGINES[database.engine]
+
+    def exists(self) -> bool:
+        """Whether the database lets the table be queried."""
+        try:
+            self._database.execute(self.spark, f"SELECT 1 FROM {self.spec.name} WHERE 1 = 0")
+        except Py4JJavaError:
+            return False
+        return True
+
+    def create(self) -> Self:
+        """Create the table, with a unique index on its natural key, unless it exists."""
+        if self.exists():
+            return self
+        spark, spec = self.spark, self.spec
+        schema, table = split_name(spec.name)
+        if self._engine.creates_schemas:
+            self._database.execute(spark, f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        self._database.write(spark.createDataFrame([], spec.schema).limit(0), spec.name, spec.key)
+        key = self._engine.each(spec.key)
+        self._database.execute(spark, f"CREATE UNIQUE INDEX {table}_key ON {spec.name} ({key})")
+        return self
+
+    def read(self) -> DataFrame:
+        """All rows, in the declared columns and types."""
+        rows = self._database.reader(self.spark, self.spec.name).load()
+        return rows.select(*(rows[c.name].cast(c.dataType) for c in self.spec.schema))
+
+    def upsert(
+        self, batch: DataFrame, *, keep: Sequence[str] = (), checked_rows: int | None = None
+    ) -> MergeCounts:
+        """Do in one transaction what ``operators.merge.upsert`` does for a warehouse's table.
+
+        The executors fill a stage table, and the database merges that into this one.
+        """
+        table, key, surrogate = self.spec.name, self.spec.key, self.spec.surrogate_key
+        if checked_rows is None:
+            checked_rows = require_key(batch, key, f"the batch for {table}")
+        if surrogate:
+            column = self._engine.each([surrogate])
+            (highest,) = self._numbers(f"SELECT MAX({column}) AS highest FROM {table}")
+            batch, keep = fill_new_keys(batch, surrogate, key, max(highest, 0)), [*keep, surrogate]
+        batch = batch.select(*self.spec.schema.names)
+        changed = [name for name in batch.columns if name not in (*key, *keep)]
+
+        # A task that is lost after its commit runs again, and then its rows are staged twice.
+        for _ in range(STAGE_ATTEMPTS):
+            with self._staged(batch) as stage:
+                staged, matched = self._numbers(
+                    f"SELECT COUNT(*) AS staged, COUNT(held.{self._engine.each(key[:1])}) AS known "
+                    f"FROM {stage} fresh LEFT JOIN {table} held ON {self._engine.matching(key)}"
+                )
+                if staged == checked_rows:
+                    merge = self._engine.merge_statement(table, stage, key, changed, keep)
+                    self._database.execute(self.spark, merge)
+                    return MergeCounts(matched, staged - matched)
+        raise TableError(f"{staged} rows were staged for {table} instead of {checked_rows}")
+
+    @contextmanager
+    def _staged(self, batch: DataFrame) -> Iterator[str]:
+        """A table under a fresh name that holds the batch until the ``with`` block ends."""
+        stage = f"{split_name(self.spec.name)[0]}.stage_{uuid.uuid4().hex[:20]}"
+        self._database.write(batch.limit(0), stage, self.spec.key)
+        try:
+            self._database.write(batch, stage)
+            yield stage
+        finally:
+            self._database.execute(self.spark, f"DROP TABLE {stage}")
+
+    def _numbers(self, statement: str) -> list[int]:
+        return [int(value or 0) for value in self._database.query(self.spark, statement).first()]

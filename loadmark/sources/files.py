@@ -4,39 +4,56 @@ A location is any path that Hadoop can open: a local or HDFS folder, an object s
 (``s3a://``, ``abfss://``, ``gs://``) or a file server (``sftp://``, ``ftp://``).
 """
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
 from loadmark.errors import SettingsError, require_columns
 from loadmark.sources.window import LoadWindow
 
-_EXACT_TEXT = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "mode": "FAILFAST"}
-
-# The options with which each format gives back exactly what was written.
-FORMAT_OPTIONS = {
-    "parquet": {},
-    "orc": {},
-    "json": _EXACT_TEXT,
-    "csv": {
-        **_EXACT_TEXT,
-        "header": "true",
-        "enforceSchema": "false",
-        "escape": '"',
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "nullValue": "\\N",
-    },
+
+@dataclass(frozen=True)
+class Format:
+    """The options with which a file format gives back exactly what was written."""
+
+    names_its_types: bool
+    read_options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+
+
+_STRICTLY = {"mode": "FAILFAST"}
+_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+_CSV = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+# Spark reads a bare empty field as this text, and the text as null. With its default, the empty
+# text, a quoted empty field would become null too.
+_CSV_NULL = uuid.uuid4().hex
+_CSV_AS_WRITTEN = {"enforceSchema": "false", "multiLine": "true", "nullValue": _CSV_NULL}
+
+FORMATS = {
+    "parquet": Format(names_its_types=True),
+    "orc": Format(names_its_types=True),
+    "json": Format(False, _STRICTLY, _TO_THE_MICROSECOND),
+    "csv": Format(False, _CSV | _CSV_AS_WRITTEN | _STRICTLY, _CSV | _TO_THE_MICROSECOND),
 }
-_SELF_DESCRIBING = ("parquet", "orc")
 
 
 class Source(Protocol):
-    """What a load needs of the place that it reads from."""
+    """What a load needs of the place that it reads from.
+
+    Attributes:
+        is_live: Whether the rows of a DataFrame can change between two uses of it.
+    """
 
     name: str
+    is_live: bool
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
@@ -57,6 +74,8 @@ class FileSource:
         options: Reader options on top of those of the format.
     """
 
+    is_live: ClassVar[bool] = False
+
     name: str
     location: str
     format: str = "parquet"
@@ -65,15 +84,12 @@ class FileSource:
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
-        if self.format not in FORMAT_OPTIONS:
-            known = ", ".join(FORMAT_OPTIONS)
-            raise SettingsError(f"source {self.name} has format {self.format!r}; known: {known}")
-        if self.schema is None and self.format not in _SELF_DESCRIBING:
+        if not _format(self.format).names_its_types and self.schema is None:
             raise SettingsError(f"source {self.name} needs a declared schema")
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All rows."""
-        options = {**FORMAT_OPTIONS[self.format], **self.options}
+        options = {**_format(self.format).read_options, **self.options}
         rows = spark.read.load(self.location, self.format, self.schema, **options)
         require_columns(rows, self.columns, f"source {self.name}")
         return rows.select(*self.columns) if self.columns else rows
@@ -89,6 +105,10 @@ class FileSource:
 
 def export(rows: DataFrame, location: str, file_format: str) -> None:
     """Write a new folder that a ``FileSource`` of the same format reads back unchanged."""
-    if file_format not in FORMAT_OPTIONS:
-        raise SettingsError(f"cannot export to format {file_format!r}")
-    rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).save(location)
+    rows.write.format(file_format).options(**_format(file_format).write_options).save(location)
+
+
+def _format(name: str) -> Format:
+    if name not in FORMATS:
+        raise SettingsError(f"unknown format {name!r}; known: {', '.join(FORMATS)}")
+    return FORMATS[name]

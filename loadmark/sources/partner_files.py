@@ -11,7 +11,7 @@ from loadmark.functions.text import ascii_lower, matches_whole
 from loadmark.operators.dedupe import last_per_key
 from loadmark.operators.merge import replace_groups
 from loadmark.operators.skew import lookup_join
-from loadmark.session import materialize
+from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import TableSpec
 from loadmark.sources.warehouse import Warehouse
 
@@ -50,7 +50,10 @@ def newest_files(lines: DataFrame) -> DataFrame:
 
 
 def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines after the headers of ``files`` as entries; ``reason`` says why one is invalid."""
+    """The lines after the headers of ``files`` as entries.
+
+    An invalid one has no ``amount``, and a ``reason`` that says why.
+    """
     names = F.transform(_split(F.col("header")), lambda name: ascii_lower(_unescape(name)))
     places = [
         (F.array_position("names", name) - 1).cast("int").alias(f"{name}_at")
@@ -76,9 +79,9 @@ def parse_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
         .when(F.col("entry_id").isNull(), "empty entry_id")
         .when(~matches_whole(F.col("amount"), AMOUNT_PATTERN), "unreadable amount")
     )
-    amount = F.col("amount").try_cast("decimal(18,2)").alias("amount")
-    return entries.select(
-        "file_name", "line_no", *_DAY, "entry_id", amount, "memo", "line", reason.alias("reason")
+    amount = F.when(F.col("reason").isNull(), F.col("amount").try_cast("decimal(18,2)"))
+    return entries.withColumn("reason", reason).select(
+        "file_name", "line_no", *_DAY, "entry_id", amount.alias("amount"), "memo", "line", "reason"
     )
 
 
@@ -91,15 +94,17 @@ def load_partner_files(warehouse: Warehouse, lines: DataFrame) -> None:
     rank, loaded_rank = F.struct(*_NEWEST_BY), F.col("loaded_rank")
     loaded = deliveries.read().select(*_DAY, rank.alias("loaded_rank"))
     is_newer = loaded_rank.isNull() | (rank > loaded_rank)
-    files = materialize(newest_files(lines).join(loaded, _DAY, "left").where(is_newer))
-    parsed, days = parse_lines(lines, files), files.select(*_DAY)
-    replace_groups(entries, days, parsed.where(F.col("reason").isNull()))
-    replace_groups(rejects, days, parsed.where(F.col("reason").isNotNull()))
-    replace_groups(deliveries, days, files)
+    with WorkFolder(warehouse.spark, "partner-files") as work:
+        files = work.keep(newest_files(lines).join(loaded, _DAY, "left").where(is_newer))
+        parsed, days = work.keep(parse_lines(lines, files)), files.select(*_DAY)
+        replace_groups(entries, days, parsed.where(F.col("reason").isNull()))
+        replace_groups(rejects, days, parsed.where(F.col("reason").isNotNull()))
+        replace_groups(deliveries, days, files)
 
 
 def _split(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
+    with_escapes = F.regexp_extract_all(F.concat(F.lit(";"), line), F.lit(_FIELD), 1)
+    return F.when(line.contains("\\"), with_escapes).otherwise(F.split(line, ";"))
 
 
 def _unescape(field: Column) -> Column:

@@ -1,8 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
 import uuid
+from typing import Self
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from loadmark.session import materialize, scratch_folder
 
 
 class Storage:
@@ -20,6 +24,21 @@ class Storage:
         """Create a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(path))
 
+    def data_files(self, path: str) -> dict[str, int]:
+        """The URI and size of each file at or below ``path`` that Spark would read, by name."""
+        found, folders = {}, [self._path(path)]
+        while folders:
+            for entry in self._files.listStatus(folders.pop()):
+                place = entry.getPath()
+                uri = place.toUri().toString()
+                if uri.rpartition("/")[2].startswith(("_", ".")):
+                    continue
+                if entry.isDirectory():
+                    folders.append(place)
+                else:
+                    found[uri] = entry.getLen()
+        return dict(sorted(found.items()))
+
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._path(path))
@@ -28,34 +47,43 @@ class Storage:
         finally:
             stream.close()
 
-    def create_once(self, path: str, text: str) -> bool:
-        """Make a file appear with all its content at once; false if it is there already."""
-        target = self._path(path)
-        pending = self._path(target.getParent(), f".{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
+    def write(self, path: str, content: bytes) -> None:
+        """Create a small file, which must not exist yet."""
+        stream = self._files.create(self._path(path), False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
-        if not self._files.exists(target) and self._files.rename(pending, target):
+
+    def create_once(self, path: str, text: str) -> bool:
+        """Make a file appear with all its content at once; false if it is there already."""
+        pending, target = f"{path}.{uuid.uuid4().hex}.pending", self._path(path)
+        self.write(pending, text.encode())
+        if not self._files.exists(target) and self._files.rename(self._path(pending), target):
             return True
-        self._files.delete(pending, False)
+        self._files.delete(self._path(pending), False)
         return False
 
-    def set_modified(self, path: str, millis: int) -> bool:
+    def set_modified(self, uri: str, millis: int) -> bool:
         """Set a file's modification time; false if the file system ignores the request."""
-        file = self._path(path)
+        file = self._path(unquote(uri))
         self._files.setTimes(file, millis, -1)
         return self._files.getFileStatus(file).getModificationTime() == millis
 
 
 class WorkFolder(Storage):
-    """A folder under a fresh name, which the run that made it can drop again."""
+    """A folder under a fresh name in the shared folder, dropped when its ``with`` block ends."""
 
-    def __init__(self, spark: SparkSession, parent: str, label: str):
-        super().__init__(spark, parent)
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, purpose: str):
+        self.path = scratch_folder(spark, purpose)
+        super().__init__(spark, self.path)
 
-    def drop(self) -> None:
-        """Remove the folder with everything that this run wrote into it."""
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
         self._files.delete(self._path(self.path), True)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute ``rows`` once into this folder. They can be read for as long as it exists."""
+        return materialize(rows, self.path)

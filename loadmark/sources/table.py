@@ -1,29 +1,38 @@
 """Parquet tables that change all or nothing.
 
 Plain Parquet has no transactions, and overwriting a folder shows readers half a table. So
-rows are always written to new files, and a small numbered list then says which files make up
-the table. Until that list appears nothing has changed; after a stop, the unlisted files are
-simply never read.
+Spark always writes to new files, and a small numbered list then says which files make up the
+table. Until that list appears nothing has changed; after a stop, the unlisted files are simply
+never read.
 """
 
 import json
+import math
 import uuid
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field, replace
-from typing import Any
+from collections.abc import Collection, Iterable, Mapping
+from contextlib import suppress
+from dataclasses import dataclass, field, replace
+from io import BytesIO
+from typing import Any, Self
 from urllib.parse import unquote, urlsplit
 
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadmark.errors import ConcurrentWriteError, TableError, require_columns
-from loadmark.session import shuffle_partitions
+from loadmark.session import Records, as_arrow, shuffle_partitions
 from loadmark.sources.storage import Storage
 
 FILE_COLUMN = "_file"
+MOVED_TO = "moved_to"
 _LAST_BATCH = "last_batch"
 
+# Once more than this many writes have left small files, these are put together into full ones.
+MOST_SMALL_WRITES = 24
+SMALL_FILE_BYTES, FULL_FILE_BYTES = 8 << 20, 128 << 20
+
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -34,7 +43,8 @@ class TableSpec:
         columns: The columns as DDL, which may hold ``NOT NULL`` and ``COMMENT``.
         key: The natural key, by which batches are merged.
         surrogate_key: A column that numbers the rows as they are inserted.
-        partition_by: An integer column, such as a date key, with a folder for each value.
+        partition_by: An integer column that is never null, such as a date key, with a folder
+            for each value.
     """
 
     name: str
@@ -53,11 +63,16 @@ class TableSpec:
 
 @dataclass(frozen=True)
 class Version:
-    """One published state of a table. ``properties`` change together with the rows."""
+    """One published state of a table.
+
+    Attributes:
+        files: The URI and size of each file with rows of the table.
+        properties: Whatever has to change together with the rows.
+    """
 
     number: int
     columns: dict[str, Any]
-    files: list[str]
+    files: dict[str, int]
     partition_by: str | None = None
     properties: dict[str, Any] = field(default_factory=dict)
 
@@ -66,6 +81,12 @@ class Version:
         """The columns that the table has in this state."""
         return StructType.fromJson(self.columns)
 
+    def only(self, uris: Iterable[str]) -> Self:
+        """The part of this state that lies in some files, spelled as here or as FILE_COLUMN."""
+        places = {urlsplit(uri)[1:3] for uri in uris}
+        files = {uri: size for uri, size in self.files.items() if urlsplit(uri)[1:3] in places}
+        return replace(self, files=files)
+
 
 class Table:
     """A table in ``folder``. It keeps no state of its own: every call asks the storage."""
@@ -80,7 +101,7 @@ class Table:
         """Whether the table has been created."""
         return self._storage.exists(self._version_path(0))
 
-    def create(self, existing_rows: str | None = None) -> "Table":
+    def create(self, existing_rows: str | None = None) -> Self:
         """Create the table unless it exists.
 
         Args:
@@ -88,10 +109,10 @@ class Table:
                 starts with, if it has no partitions. It is neither copied nor ever changed.
         """
         if not self.exists():
-            schema = self.spec.schema
-            files = self._files_in(existing_rows, schema) if existing_rows else []
-            properties = {"comment": self.spec.comment}
-            self.publish(Version(0, schema.jsonValue(), files, self.spec.partition_by, properties))
+            files = self._storage.data_files(existing_rows) if existing_rows else {}
+            columns, properties = self.spec.schema.jsonValue(), {"comment": self.spec.comment}
+            with suppress(ConcurrentWriteError):
+                self.publish(Version(0, columns, files, self.spec.partition_by, properties))
         return self
 
     def is_new(self) -> bool:
@@ -100,10 +121,14 @@ class Table:
 
     def version(self) -> Version:
         """The state that readers see now."""
-        if not self.exists():
-            raise TableError(f"table {self.spec.name} does not exist")
-        path = self._version_path(self._latest_number())
-        return Version(**json.loads(self._storage.read_text(path)))
+        version = self._latest()
+        if MOVED_TO in version.properties:
+            raise TableError(f"table {self.spec.name} is now {version.properties[MOVED_TO]}")
+        return version
+
+    def moved_to(self) -> str | None:
+        """The table's next name, if it has been renamed."""
+        return self._latest().properties.get(MOVED_TO)
 
     def read(self, version: Version | None = None, *, with_file: bool = False) -> DataFrame:
         """The rows of a version, by default the current one. Later writes do not affect them."""
@@ -113,14 +138,14 @@ class Table:
         if version.partition_by and version.files:
             with_write = StructType([*schema, StructField("write", StringType())])
             reader = self.spark.read.schema(with_write).option("basePath", f"{self.folder}/data")
-        rows = reader.parquet(*(_as_literal_path(file) for file in version.files))
+        rows = reader.parquet(*map(_as_literal_path, version.files))
         origin = [F.col("_metadata.file_path").alias(FILE_COLUMN)] if with_file else []
-        rows = rows.select(*schema.names, *origin)
+        rows = rows.select(*(schema.names if version.partition_by else ["*"]), *origin)
         return rows if version.files else rows.limit(0)
 
     def draft(
         self,
-        rows: DataFrame,
+        rows: DataFrame | Records,
         *,
         base: Version | None = None,
         dropping: Collection[str] | None = None,
@@ -130,37 +155,45 @@ class Table:
         """Write the next version without publishing it, so that it can be checked first.
 
         Args:
+            rows: A DataFrame, or a few bookkeeping records, which are not worth a Spark job.
             base: The version from which ``rows`` were computed; by default the current one.
             dropping: The files of ``base`` that ``rows`` replace; by default all.
             batch: The rising number of the batch that this version takes in.
         """
         base = base or self.version()
+        folder = f"{self.folder}/data/write={uuid.uuid4().hex}"
+        if isinstance(rows, DataFrame):
+            self._conformed(rows, base).write.parquet(folder, partitionBy=base.partition_by)
+        else:
+            self._storage.write(f"{folder}/records.parquet", _as_parquet(rows, base.schema))
+
         dropped = set(base.files if dropping is None else dropping)
-        kept = [file for file in base.files if file not in dropped]
+        kept = {uri: size for uri, size in base.files.items() if uri not in dropped}
         progress = {} if batch is None else {_LAST_BATCH: batch}
         return replace(
             base,
             number=base.number + 1,
-            files=kept + self._write(rows, base.schema, base.partition_by),
+            files=kept | self._storage.data_files(folder),
             properties={**base.properties, **progress, **(properties or {})},
         )
 
     def publish(self, version: Version) -> None:
         """Make a version the current one, unless another writer has come in between."""
         path = self._version_path(version.number)
-        if not self._storage.create_once(path, json.dumps(asdict(version))):
+        if not self._storage.create_once(path, json.dumps(vars(version))):
             raise ConcurrentWriteError(f"table {self.spec.name} was changed by another writer")
+        self._compact(version)
 
     def has_batch(self, batch: int | None) -> bool:
         """Whether the batch with this number has been taken in, so that a retry must skip it."""
         return batch is not None and batch <= self.version().properties.get(_LAST_BATCH, -1)
 
-    def replace(self, rows: DataFrame, *, batch: int | None = None) -> None:
+    def replace(self, rows: DataFrame | Records, *, batch: int | None = None) -> None:
         """Truncate and load in one step."""
         if not self.has_batch(batch):
             self.publish(self.draft(rows, batch=batch))
 
-    def append(self, rows: DataFrame, *, batch: int | None = None) -> None:
+    def append(self, rows: DataFrame | Records, *, batch: int | None = None) -> None:
         """Add rows. With a batch number they are added once, however often this is retried."""
         if not self.has_batch(batch):
             self.publish(self.draft(rows, dropping=(), batch=batch))
@@ -185,49 +218,64 @@ class Table:
         column = base.partition_by
         if column is None:
             raise TableError(f"table {self.spec.name} has no partitions")
-        values = {file: file.split("/")[-2].removeprefix(f"{column}=") for file in base.files}
-        doomed = [file for file, value in values.items() if first <= int(value) <= last]
+        doomed = [uri for uri in base.files if first <= int(_folder_value(uri, column)) <= last]
         refill = rows.where(F.col(column).between(first, last))
         self.publish(self.draft(refill, base=base, dropping=doomed))
 
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:012d}.json"
 
-    def _latest_number(self) -> int:
+    def _latest(self) -> Version:
         """Versions have no gaps, so a search finds the last without listing all of them."""
+        if not self.exists():
+            raise TableError(f"table {self.spec.name} does not exist")
         number, stride = 0, 1
         while stride:
             if self._storage.exists(self._version_path(number + stride)):
                 number, stride = number + stride, stride * 2
             else:
                 stride //= 2
-        return number
+        return Version(**json.loads(self._storage.read_text(self._version_path(number))))
 
-    def _write(self, rows: DataFrame, schema: StructType, partition_by: str | None) -> list[str]:
+    def _conformed(self, rows: DataFrame, version: Version) -> DataFrame:
+        schema, partition_by = version.schema, version.partition_by
         require_columns(rows, schema.names, f"table {self.spec.name}")
-        folder = f"{self.folder}/data/write={uuid.uuid4().hex}"
         rows = rows.to(schema.toNullable()).withColumns(
-            {column.name: self._never_null(column) for column in schema if not column.nullable}
+            {
+                column.name: self._never_null(column)
+                for column in schema
+                if not column.nullable or column.name == partition_by
+            }
         )
-        if partition_by:
-            # Ranges keep a partition in few files, yet spread a busy one over several tasks.
-            spread = F.xxhash64(*(self.spec.key or schema.names))
-            rows = rows.repartitionByRange(shuffle_partitions(self.spark), partition_by, spread)
-        rows.write.parquet(folder, partitionBy=partition_by)
-        return self._files_in(folder, schema)
+        if not partition_by:
+            return rows
+        # Ranges keep a partition in few files, yet spread a busy one over several tasks.
+        spread = F.xxhash64(*(self.spec.key or schema.names))
+        return rows.repartitionByRange(shuffle_partitions(self.spark), partition_by, spread)
 
     def _never_null(self, column: StructField) -> Column:
         refusal = F.raise_error(f"column {column.name} of {self.spec.name} must not be null")
         return F.coalesce(column.name, refusal.cast(column.dataType))
 
-    def _files_in(self, path: str, schema: StructType) -> list[str]:
-        return sorted(self.spark.read.schema(schema).parquet(path).inputFiles())
+    def _compact(self, version: Version) -> None:
+        small = version.only(uri for uri, size in version.files.items() if size < SMALL_FILE_BYTES)
+        if len({_folder_value(uri, "write") for uri in small.files}) <= MOST_SMALL_WRITES:
+            return
+        rows = self.read(small).coalesce(math.ceil(sum(small.files.values()) / FULL_FILE_BYTES))
+        # If another writer is faster, it finds the same small files after its own write.
+        with suppress(ConcurrentWriteError):
+            self.publish(self.draft(rows, base=version, dropping=small.files))
+
+
+def _as_parquet(records: Records, schema: StructType) -> bytes:
+    file = BytesIO()
+    pq.write_table(as_arrow(records, schema), file)
+    return file.getvalue()
 
 
-def files_named(version: Version, origins: Collection[str]) -> list[str]:
-    """The files of a version that these values of ``FILE_COLUMN`` stand for."""
-    by_place = {urlsplit(file)[1:3]: file for file in version.files}
-    return [by_place[urlsplit(origin)[1:3]] for origin in origins]
+def _folder_value(uri: str, name: str) -> str:
+    """The value in the folder ``name=value`` on the way to a file."""
+    return uri.rpartition(f"/{name}=")[2].partition("/")[0]
 
 
 def _as_literal_path(uri: str) -> str:

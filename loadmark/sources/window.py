@@ -19,7 +19,8 @@ class LoadWindow:
 
     def holds_any(self, stamps: Sequence[str]) -> Column:
         """Whether one of a row's change stamps lies in the window."""
-        return reduce(operator.or_, (F.col(name).between(self.start, self.end) for name in stamps))
+        inside = (F.col(name).between(self.start, self.end) for name in stamps)
+        return reduce(operator.or_, inside, F.lit(False))
 
     def clamp(self, first: datetime | None, last: datetime | None) -> tuple[datetime, datetime]:
         """The data dates of a batch whose change stamps run from ``first`` to ``last``.

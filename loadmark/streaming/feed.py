@@ -3,17 +3,21 @@
 import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from urllib.parse import unquote
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from loadmark.errors import SettingsError
+from loadmark.session import SHUFFLE_PARTITIONS_SETTING, overridden, shuffle_partitions
 from loadmark.sources.storage import Storage
 from loadmark.sources.warehouse import Warehouse
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# A replay has this many batches, or more if a task would otherwise get too many bytes in one.
+LEAST_BATCHES = 3
+LEAST_BYTES_PER_TASK, MOST_BYTES_PER_TASK = 512 << 10, 128 << 20
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -22,12 +26,15 @@ class Feed:
     Attributes:
         every: An interval such as ``1 minute`` at which to go on for ever. Without one, a run
             takes what has arrived and returns, and the next run resumes from there.
+        partitions: Among how many tasks the stream's state is divided, if not as the session
+            says. Spark cannot adapt this, and keeps the number of the first run.
     """
 
     rows: DataFrame
     every: str | None = None
+    partitions: int | None = None
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Feed":
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
         """The same feed with ``step`` applied to its rows."""
         return replace(self, rows=step(self.rows))
 
@@ -49,14 +56,18 @@ class Feed:
             finally:
                 batch.unpersist()
 
+        spark = self.rows.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        query = (
+        writer = (
             self.rows.writeStream.foreachBatch(on_batch)
             .outputMode(output_mode)
             .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
             .trigger(**trigger)
-            .start()
         )
+        # A stream keeps the settings that its session has when it starts.
+        partitions = self.partitions or shuffle_partitions(spark)
+        with overridden(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)}):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -71,22 +82,34 @@ def file_feed(
     return Feed(reader.parquet(folder), every)
 
 
-def replay(rows: DataFrame, folder: str, declared: str, arrived: str, batches: int) -> Feed:
-    """Stored rows as a feed that delivers them in order of ``arrived``, in about so many batches.
+def replay(
+    spark: SparkSession, location: str, declared: str, arrived: str, copy: str, *, in_order: bool
+) -> Feed:
+    """The Parquet table at ``location`` as a feed of several batches.
 
-    The rows are sorted into files in ``folder``, more of them as the table grows. If the folder
-    has its files already, they are used as they are, so that a stream can resume.
+    Unless the rows have to come ``in_order`` of ``arrived``, a table of enough files is streamed
+    from where it lies. Otherwise it is first sorted into the new folder ``copy``; if an earlier
+    run has done that, its files are used as they are, so that the stream can resume.
     """
-    spark = rows.sparkSession
-    storage = Storage(spark, folder)
-    if not storage.exists(f"{folder}/_SUCCESS"):
-        ranges = batches * max(rows.rdd.getNumPartitions(), 1)
-        in_order = rows.repartitionByRange(ranges, arrived, F.monotonically_increasing_id())
-        in_order.write.mode("append").parquet(folder)
+    files, most_tasks = Storage(spark, location).data_files(location), shuffle_partitions(spark)
+    size = sum(files.values())
+    batches = max(LEAST_BATCHES, math.ceil(size / (most_tasks * MOST_BYTES_PER_TASK)))
+    if not in_order and len(files) >= batches:
+        return file_feed(spark, location, declared, math.ceil(len(files) / batches))
+
+    tasks = min(most_tasks, size // (batches * LEAST_BYTES_PER_TASK) + 1)
+    storage = Storage(spark, copy)
+    if not storage.exists(f"{copy}/_SUCCESS"):
+        rows = spark.read.schema(declared).parquet(location)
+        # The place in the file spreads rows of one instant, and is the same if a task is retried.
+        placed = rows.withColumn("_place", rows.metadataColumn("_metadata")["row_index"])
+        ranges = placed.repartitionByRange(batches * tasks, arrived, "_place").drop("_place")
+        ranges.write.mode("append").parquet(copy)
 
     # A file stream goes by modification time, and the files' names are in the rows' order.
-    files = sorted(spark.read.schema(declared).parquet(folder).inputFiles())
+    files = storage.data_files(copy)
     for second, file in enumerate(files, start=1):
-        if not storage.set_modified(unquote(file), second * 1000):
-            raise SettingsError(f"cannot replay in order: {folder} ignores modification times")
-    return file_feed(spark, folder, declared, max(math.ceil(len(files) / batches), 1))
+        if not storage.set_modified(file, second * 1000) and in_order:
+            raise SettingsError(f"cannot replay in order: {copy} ignores modification times")
+    feed = file_feed(spark, copy, declared, math.ceil(len(files) / batches))
+    return replace(feed, partitions=tasks) if in_order else feed

@@ -13,12 +13,13 @@ from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.dates import as_utc, utc_date
 from loadmark.ledger.store import Ledger
 from loadmark.operators.checks import any_null
-from loadmark.operators.dedupe import last_per_key
-from loadmark.operators.merge import replace_groups, upsert
+from loadmark.operators.combine import union_all
+from loadmark.operators.merge import keep_newest, replace_groups
 from loadmark.operators.scd import Dimension, versions_from_changes
-from loadmark.operators.skew import lookup_join, union_all
-from loadmark.session import materialize
-from loadmark.sources.table import Table
+from loadmark.operators.skew import lookup_join
+from loadmark.sources.storage import WorkFolder
+from loadmark.sources.table import Table, TableSpec
+from loadmark.sources.warehouse import Warehouse
 from loadmark.sources.window import LoadWindow
 from loadmark.streaming.delivery import Deliveries
 from loadmark.streaming.feed import BatchHandler
@@ -29,14 +30,12 @@ def merge_newest(
     table: Table, rejects: Table, ledger: Ledger, source: str, timing: Timing
 ) -> BatchHandler:
     """Let each key's newest message be its row; a late, older one never replaces a newer one."""
-    key, order = list(table.spec.key), [timing.happened, timing.message_id]
-    is_rejected = any_null([*key, timing.happened])
+    is_rejected = any_null([*table.spec.key, timing.happened])
 
     def handle(batch: DataFrame, batch_no: int) -> None:
         Deliveries(batch, timing.message_id).route({rejects: is_rejected}, batch_no)
-        accepted = batch.where(~is_rejected).select(*table.spec.schema.names)
-        newest = materialize(last_per_key(accepted, key, order))
-        upsert(table, newest, newer_by=order, batch_no=batch_no)
+        order = [timing.happened, timing.message_id]
+        keep_newest(table, batch.where(~is_rejected), order, batch_no=batch_no)
         figures = F.min(timing.arrived), F.max(timing.arrived), F.count_if(~is_rejected)
         first, last, records = batch.agg(*figures).first()
         window = LoadWindow(as_utc(first), as_utc(last))
@@ -53,43 +52,54 @@ def maintain_history(
     A late change can turn a change that had no effect into a version, so all accepted changes
     are kept in ``log``, and the members that a batch names are rebuilt from it.
     """
-    key = dimension.key
+    key, order = dimension.key, (timing.happened, [timing.message_id])
     is_rejected = any_null([key, timing.happened])
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        outputs = {rejects: is_rejected, log: ~is_rejected}
-        Deliveries(batch, timing.message_id).route(outputs, batch_no)
-        members = batch.where(~is_rejected).select(key).distinct()
-        changes = lookup_join(log.read(), members, [key], "left_semi")
-        history = versions_from_changes(changes, dimension, timing.happened, [timing.message_id])
-        replace_groups(versions, members, history, batch_no=batch_no)
+        Deliveries(batch, timing.message_id).route({rejects: is_rejected}, batch_no)
+        accepted = batch.where(~is_rejected)
+        # A change that is logged twice makes no other history than if it were logged once.
+        log.append(accepted, batch=batch_no)
+        members = accepted.select(key).distinct()
+        with WorkFolder(versions.spark, "history") as work:
+            changes = work.keep(lookup_join(log.read(), members, [key], "left_semi"))
+            history = versions_from_changes(changes, dimension, *order)
+            replace_groups(versions, members, history, batch_no=batch_no)
 
     return handle
 
 
 def count_daily(
-    metrics: Table, seen: Table, timing: Timing, symptoms: Mapping[str, Column]
+    warehouse: Warehouse, metrics: Table, timing: Timing, symptoms: Mapping[str, Column]
 ) -> BatchHandler:
-    """Count per day of arrival the deliveries, the repeats and the messages with each symptom."""
-    (day,) = metrics.spec.key
-    arrival_day, one = utc_date(timing.arrived).alias(day), F.lit(1)
+    """Count per day of arrival the deliveries, the repeats and the messages with each symptom.
+
+    ``<metrics>_seen`` has a row for each message, with its symptoms and the batch that brought it.
+    """
+    (day,), message_id = metrics.spec.key, timing.message_id
+    flags = "".join(f", {name} int" for name in symptoms)
+    columns = f"{message_id} bigint, batch_no bigint, {day} date, newest_change timestamp{flags}"
+    seen = warehouse.create(TableSpec(f"{metrics.spec.name}_seen", columns))
 
     def handle(batch: DataFrame, batch_no: int) -> None:
-        fresh = Deliveries(batch, timing.message_id).unseen(seen)
-        delivered = batch.select(arrival_day, one.alias("deliveries"), one.alias("repeats"))
-        first_deliveries = fresh.select(
-            arrival_day,
-            (-one).alias("repeats"),
-            *(symptom.cast("int").alias(name) for name, symptom in symptoms.items()),
+        described = batch.select(
+            message_id,
+            F.lit(batch_no).alias("batch_no"),
+            utc_date(timing.arrived).alias(day),
             F.col(timing.happened).alias("newest_change"),
+            *(symptom.cast("int").alias(name) for name, symptom in symptoms.items()),
         )
+        seen.append(Deliveries(described, message_id).unseen(seen), batch=batch_no)
+
+        # Every delivery counts as a repeat, and each message's first one takes that back.
+        deliveries = described.select(day, F.lit(1).alias("deliveries"), F.lit(1).alias("repeats"))
+        firsts = seen.read().where(F.col("batch_no") == batch_no).withColumn("repeats", F.lit(-1))
         counts = [sum_or_zero(name).alias(name) for name in ("deliveries", "repeats", *symptoms)]
         updated = (
-            union_all([metrics.read(), delivered, first_deliveries])
+            union_all([metrics.read(), deliveries, firsts])
             .groupBy(day)
             .agg(*counts, F.max("newest_change").alias("newest_change"))
         )
         metrics.replace(updated, batch=batch_no)
-        seen.append(fresh, batch=batch_no)
 
     return handle
