@@ -12,13 +12,13 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadmark import __version__
 from loadmark.errors import ConcurrentWriteError
 from loadmark.functions.dates import as_utc, utc_now
 from loadmark.operators.dedupe import last_per_key
 from loadmark.sources.table import TableSpec, Version
 from loadmark.sources.warehouse import Warehouse, split_name
 from loadmark.sources.window import LoadWindow
+from loadmark.version import __version__
 
 IN_PROGRESS, COMPLETE, ERROR = "In Progress", "Complete", "Error"
 INCREMENTAL, FULL = "I", "F"

@@ -12,7 +12,14 @@ from pyspark.sql import functions as F
 
 from loadmark.functions.integers import shift_right
 from loadmark.operators.combine import union_all
-from loadmark.operators.ordered import KeyOrder, following, highest_before, last_known, total
+from loadmark.operators.ordered import (
+    KeyOrder,
+    following,
+    highest,
+    highest_before,
+    last_known,
+    total,
+)
 from loadmark.operators.skew import lookup_join
 from loadmark.session import materialize
 
@@ -90,7 +97,7 @@ class VersionLookup:
         passed = KeyOrder(events, [self._key], ["_at", "_is_row", "_tie"]).extend(
             events,
             fitting_versions=total(F.col("_step")),
-            _newest=last_known(F.col("_started")),
+            _newest=highest(F.col("_started")),
             _older=last_known(F.col("_took_over")),
         )
 

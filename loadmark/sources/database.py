@@ -8,10 +8,10 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import ClassVar, Self
+from typing import Any, ClassVar, Self
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadmark.errors import SettingsError, TableError, require_columns
@@ -106,13 +106,32 @@ class Database:
         if self.engine not in ENGINES:
             raise SettingsError(f"unknown engine {self.engine!r}; known: {', '.join(ENGINES)}")
 
-    def reader(self, spark: SparkSession, table: str) -> DataFrameReader:
-        """A reader for a table, or for a query in parentheses with an alias."""
-        return spark.read.format("jdbc").options(**self._options(table), fetchsize=ROWS_PER_TRIP)
+    def read(
+        self,
+        spark: SparkSession,
+        table: str,
+        split_by: str | None = None,
+        between: tuple[Any, Any] | None = None,
+    ) -> DataFrame:
+        """A table, or a query in parentheses with an alias.
+
+        Args:
+            split_by: A number or time by whose slices several connections read at once. The outer
+                slices are open-ended, so they only divide the rows and never lose any.
+            between: The range to slice; by default all of that column's.
+        """
+        reader = spark.read.format("jdbc").options(**self._options(table), fetchsize=ROWS_PER_TRIP)
+        if split_by:
+            ends = ENGINES[self.engine].each([split_by], "MIN({0}) AS lowest, MAX({0}) AS highest")
+            low, high = between or self.query(spark, f"SELECT {ends} FROM {table}").first()
+            if low is not None and low < high:
+                bounds = {"lowerBound": str(low), "upperBound": str(high)}
+                reader.options(partitionColumn=split_by, numPartitions=self.connections, **bounds)
+        return reader.load()
 
     def query(self, spark: SparkSession, statement: str) -> DataFrame:
         """The result of a SELECT that the database runs itself."""
-        return self.reader(spark, f"({statement}) answer").load()
+        return self.read(spark, f"({statement}) answer")
 
     def write(self, rows: DataFrame, table: str, key: Sequence[str] = ()) -> None:
         """Insert ``rows`` in batches, into a table that is created if it is absent."""
@@ -156,6 +175,7 @@ class DatabaseSource:
     Attributes:
         table: Its name, or a query in parentheses with an alias.
         columns: The columns to read; by default all.
+        split_by: An evenly spread integer or time, to read all rows through several connections.
     """
 
     is_live: ClassVar[bool] = True
@@ -164,10 +184,11 @@ class DatabaseSource:
     database: Database
     table: str
     columns: tuple[str, ...] = ()
+    split_by: str | None = None
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """All rows, through one connection. Large tables are better read window by window."""
-        return self._declared(self.database.reader(spark, self.table).load())
+        """All rows."""
+        return self._declared(self.database.read(spark, self.table, self.split_by))
 
     def read_changes(
         self, spark: SparkSession, stamps: Sequence[str], window: LoadWindow
@@ -175,17 +196,10 @@ class DatabaseSource:
         """The rows with one of the change ``stamps`` in ``window``.
 
         The database does the filtering, for several slices of the window at the same time.
-        The outer slices are open-ended, so they only divide the rows and never lose any.
         """
-        reader = self.database.reader(spark, self.table)
-        if window.start < window.end:
-            reader = reader.options(
-                partitionColumn=stamps[-1],
-                lowerBound=window.start.isoformat(),
-                upperBound=window.end.isoformat(),
-                numPartitions=self.database.connections,
-            )
-        return self._declared(reader.load().where(window.holds_any(stamps)))
+        rows = self.database.read(spark, self.table, stamps[-1], (window.start, window.end))
+        require_columns(rows, stamps, f"source {self.name}")
+        return self._declared(rows.where(window.holds_any(stamps)))
 
     def _declared(self, rows: DataFrame) -> DataFrame:
         require_columns(rows, self.columns, f"source {self.name}")
@@ -222,8 +236,8 @@ class DatabaseTable:
         return self
 
     def read(self) -> DataFrame:
-        """All rows, in the declared columns and types."""
-        rows = self._database.reader(self.spark, self.spec.name).load()
+        """All rows, in the declared columns and types, read in slices of the surrogate key."""
+        rows = self._database.read(self.spark, self.spec.name, self.spec.surrogate_key)
         return rows.select(*(rows[c.name].cast(c.dataType) for c in self.spec.schema))
 
     def upsert(

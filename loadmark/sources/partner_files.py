@@ -108,4 +108,5 @@ def _split(line: Column) -> Column:
 
 
 def _unescape(field: Column) -> Column:
-    return F.regexp_replace(field, r"(?s)\\(.?)", "$1")
+    without_escapes = F.regexp_replace(field, r"(?s)\\(.?)", "$1")
+    return F.when(field.contains("\\"), without_escapes).otherwise(field)
