@@ -1,6 +1,6 @@
 """The command line, for a scheduler to call.
 
-The exit code is 0 after success, 1 if data failed a check, and 2 if the command was refused.
+The exit code is 0 after success, 1 if the run failed, and 2 if its settings were refused.
 """
 
 import argparse
@@ -12,7 +12,7 @@ from datetime import UTC, date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadmark.errors import LoadmarkError, QualityError, SettingsError
+from loadmark.errors import LoadmarkError, NoMarkError, QualityError, SettingsError
 from loadmark.functions.dates import utc_now
 from loadmark.jobs.catalog import all_jobs
 from loadmark.jobs.loads import continued_job
@@ -43,7 +43,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         options.command(options)
     except LoadmarkError as error:
         log.error("%s", error)
-        return FAILED if isinstance(error, QualityError) else REFUSED
+        return REFUSED if isinstance(error, SettingsError | NoMarkError) else FAILED
     return SUCCEEDED
 
 

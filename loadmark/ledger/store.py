@@ -23,6 +23,7 @@ from loadmark.version import __version__
 IN_PROGRESS, COMPLETE, ERROR = "In Progress", "Complete", "Error"
 INCREMENTAL, FULL = "I", "F"
 SOURCE_SEPARATOR = ", "
+ENVIRONMENT_SETTING = "spark.loadmark.environment"
 
 LEDGER = TableSpec(
     "audit.etl_runs",
@@ -83,16 +84,10 @@ class Ledger:
         clock: Tells the time of each event.
     """
 
-    def __init__(
-        self,
-        warehouse: Warehouse,
-        history: str | None = None,
-        clock: Clock = utc_now,
-        environment: str = "PRODUCTION",
-    ):
+    def __init__(self, warehouse: Warehouse, history: str | None = None, clock: Clock = utc_now):
         self.table = warehouse.create(LEDGER, history)
         self.clock = clock
-        self._environment = environment
+        self._environment = warehouse.spark.conf.get(ENVIRONMENT_SETTING, "PRODUCTION")
 
     def events(self) -> DataFrame:
         """Everything that was ever appended."""

@@ -4,6 +4,7 @@ Everything here is an aggregate rather than a ranking window, so each task reduc
 one per key before the shuffle and a key with very many rows costs no more than any other.
 """
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -20,16 +21,17 @@ def last_per_key(
 ) -> DataFrame:
     """Each key's row with the greatest ``order``, and as ``count_as`` how many rows it had.
 
-    Null is a key like any other, and sorts before every value.
+    Null is a key like any other, and sorts before every value. The other columns break ties, so
+    a retried task chooses the same row, unless they hold maps, which have no order.
     """
-    return _one_per_key(rows, keys, order, F.max_by, count_as)
+    return _one_per_key(rows, keys, order, F.max, F.max_by, count_as)
 
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], *, count_as: str | None = None
 ) -> DataFrame:
     """Like ``last_per_key``, for the row with the least ``order``."""
-    return _one_per_key(rows, keys, order, F.min_by, count_as)
+    return _one_per_key(rows, keys, order, F.min, F.min_by, count_as)
 
 
 def key_uniqueness(rows: DataFrame, candidates: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -95,13 +97,14 @@ def _one_per_key(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    choose: Callable[[Column, Column], Column],
+    choose: Callable[[Column], Column],
+    choose_by: Callable[[Column, Column], Column],
     count_as: str | None,
 ) -> DataFrame:
     require_columns(rows, [*keys, *order], "choosing one row per key")
-    others = [name for name in rows.columns if name not in keys]
-    chosen = rows.groupBy(*keys).agg(
-        choose(F.struct(*others), F.struct(*order)).alias("_chosen"), F.count("*").alias("_rows")
-    )
+    row = F.struct(*order, *(name for name in rows.columns if name not in (*keys, *order)))
+    has_order = not re.search(r"\b(map<|variant\b)", rows.schema.simpleString())
+    choice = choose(row) if has_order else choose_by(row, F.struct(*order))
+    chosen = rows.groupBy(*keys).agg(choice.alias("_chosen"), F.count("*").alias("_rows"))
     columns = [name if name in keys else f"_chosen.{name}" for name in rows.columns]
     return chosen.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))

@@ -43,8 +43,9 @@ def upsert(
 ) -> MergeCounts:
     """Update the rows that have a natural key of the batch and insert the others.
 
-    A match takes all values of the batch, nulls too, but never another surrogate key. Nothing
-    is deleted. The batch is read more than once, so it should come from files.
+    A match takes all values of the batch, nulls too, but never another surrogate key. A column
+    that the batch lacks keeps its value, or gets its default in a new row. Nothing is deleted.
+    The batch is read more than once, so it should come from files.
 
     Args:
         keep: Further columns that an update leaves as they are.
@@ -61,10 +62,8 @@ def upsert(
     counts = MergeCounts(overlap.matched, checked_rows - overlap.matched)
     stored = table.read(overlap.touched)
 
-    incoming, fixed = batch, list(keep)
-    if surrogate:
-        incoming = incoming.withColumn(surrogate, F.lit(None).cast("bigint"))
-        fixed.append(surrogate)
+    absent = base.fillers(batch.drop(surrogate) if surrogate else batch)
+    incoming, fixed = batch.withColumns(absent), sorted({*keep, *absent})
     if fixed and counts.matched:
         incoming = _with_stored_values(incoming, stored, key, fixed)
     if surrogate and counts.inserted:

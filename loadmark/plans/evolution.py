@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from loadmark.errors import SettingsError, TableError, require_columns
 from loadmark.operators.checks import Check, require_filled, require_passed, run_checks
-from loadmark.sources.table import MOVED_TO, Table, TableSpec, Version
+from loadmark.sources.table import DEFAULTS, MOVED_TO, Table, TableSpec, Version
 from loadmark.sources.warehouse import Warehouse, split_name
 
 HISTORY = TableSpec(
@@ -190,14 +190,14 @@ def _apply(
     base = table.version()
     stored = table.read(base)
     not_null = frozenset(column.name for column in base.schema if not column.nullable)
-    shape = Shape(table.spec.name, stored, base.properties.get("defaults", {}), not_null)
+    shape = Shape(table.spec.name, stored, base.properties.get(DEFAULTS, {}), not_null)
     for change in pending:
         shape = change.apply(shape)
 
     schema = StructType()
     for column in shape.rows.schema:
         schema.add(column.name, column.dataType, column.name not in shape.not_null, column.metadata)
-    properties = {**base.properties, "defaults": dict(shape.defaults), "changes": described}
+    properties = {**base.properties, DEFAULTS: dict(shape.defaults), "changes": described}
     changed = replace(base, columns=schema.jsonValue(), properties=properties)
 
     def publish_to(destination: Table, after: Version) -> None:

@@ -1,22 +1,25 @@
 """All that tells one load job from another, given in code or in a TOML file."""
 
 import os
+import re
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 from pathlib import Path
-from string import Template
+from pkgutil import resolve_name
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from loadmark.errors import SettingsError
+from loadmark.errors import SettingsError, require_columns
 from loadmark.operators import checks
 from loadmark.operators.checks import Check
 from loadmark.operators.transform import Transform
 from loadmark.plans.windows import WindowRules
 from loadmark.sources.database import Database, DatabaseSource
-from loadmark.sources.files import FileSource, Source
+from loadmark.sources.files import FileSource
+from loadmark.sources.source import ConnectorSource, Source
 from loadmark.sources.table import TableSpec
 from loadmark.sources.window import LoadWindow
 
@@ -45,6 +48,7 @@ class LoadSettings:
         target: Has the transformed columns, the ``AUDIT_COLUMNS`` and a natural key.
         change_stamps: The source's columns that tell when a row was created or changed.
             Without any, every run loads the whole source.
+        prepare: The project's own code, which gets the extracted rows before the transform.
         checks: What a batch with rows must pass beside the transform. The parent of a foreign
             key is a table of the warehouse.
         database: If given, the target is a table of this database and not of the warehouse.
@@ -60,6 +64,7 @@ class LoadSettings:
     target: TableSpec
     change_stamps: tuple[str, ...] = ()
     transform: Transform = field(default_factory=Transform)
+    prepare: Callable[[DataFrame], DataFrame] | None = None
     checks: tuple[Check, ...] = ()
     windows: WindowRules = field(default_factory=WindowRules)
     database: Database | None = None
@@ -86,54 +91,69 @@ class LoadSettings:
             rows = self.source.read_changes(spark, self.change_stamps, window)
         else:
             rows = self.source.read(spark)
-        return rows.distinct() if self.drop_copies else rows
+        if self.drop_copies:
+            rows = rows.distinct()
+        return rows.transform(self.prepare) if self.prepare else rows
 
     def clean(self, rows: DataFrame, *, raw_as: str | None = None) -> DataFrame:
         """Source rows with the target's columns and their fault; keys and stamps are required."""
         required = [*self.target.key, *self.loaded_stamps, *self.transform.required]
-        return replace(self.transform, required=required).flag(rows, raw_as=raw_as)
+        cleaned = replace(self.transform, required=required).flag(rows, raw_as=raw_as)
+        given_later = {self.target.surrogate_key, *StructType.fromDDL(AUDIT_COLUMNS).names}
+        loaded = [name for name in self.target.schema.names if name not in given_later]
+        require_columns(cleaned, loaded, f"target {self.target.name}")
+        return cleaned
 
 
 def read_settings(path: str | Path) -> LoadSettings:
     """The settings in a TOML file, whose keys and tables are the attributes of ``LoadSettings``.
 
-    The target gets the ``AUDIT_COLUMNS`` without naming them. In the ``url`` and ``properties``
-    of a database, ``${NAME}`` stands for an environment variable, to keep secrets out of the file.
+    The target gets the ``AUDIT_COLUMNS`` without naming them, and ``prepare`` is given as
+    ``module:function``. In any text, ``${NAME}`` stands for an environment variable, which keeps
+    secrets out of the file.
     """
     try:
-        return _from_document(tomllib.loads(Path(path).read_text(encoding="utf-8")))
+        return _from_document(_expanded(tomllib.loads(Path(path).read_text(encoding="utf-8"))))
     except KeyError as error:
         raise SettingsError(f"{path}: {error} is missing or unknown") from error
-    except (OSError, TypeError, ValueError) as error:
+    except (AttributeError, ImportError, OSError, TypeError, ValueError) as error:
         raise SettingsError(f"{path}: {error}") from error
 
 
-def _from_document(document: Mapping[str, Any]) -> LoadSettings:
-    source, target = _frozen(document["source"]), _frozen(document["target"])
-    if "database" in source:
-        source["database"] = _database(source["database"])
-    parts = {
-        "source": (DatabaseSource if "database" in source else FileSource)(**source),
-        "target": TableSpec(**target | {"columns": f"{target['columns']}, {AUDIT_COLUMNS}"}),
-        "transform": Transform.from_settings(document.get("transform", {})),
-        "checks": tuple(_check(**check) for check in document.get("checks", [])),
-        "windows": WindowRules(**document.get("windows", {})),
-        "database": _database(document["database"]) if "database" in document else None,
+def _expanded(value: Any) -> Any:
+    """A part of a document with its environment variables filled in and its lists as tuples."""
+    if isinstance(value, dict):
+        return {key: _expanded(part) for key, part in value.items()}
+    if isinstance(value, list):
+        return tuple(map(_expanded, value))
+    if isinstance(value, str):
+        return re.sub(r"\$\{(\w+)\}", lambda variable: os.environ[variable[1]], value)
+    return value
+
+
+def _from_document(document: dict[str, Any]) -> LoadSettings:
+    readers = {
+        "source": _source,
+        "target": _target,
+        "transform": Transform.from_settings,
+        "prepare": resolve_name,
+        "checks": lambda tables: tuple(_check(**table) for table in tables),
+        "windows": lambda table: WindowRules(**table),
+        "database": lambda table: Database(**table),
     }
-    return LoadSettings(**_frozen(document) | parts)
+    parts = {name: read(document[name]) for name, read in readers.items() if name in document}
+    return LoadSettings(**document | parts)
 
 
-def _check(kind: str, **attributes: Any) -> Check:
-    return CHECK_KINDS[kind](**{"name": kind, **attributes})
-
+def _source(table: dict[str, Any]) -> Source:
+    if "database" in table:
+        return DatabaseSource(**table | {"database": Database(**table["database"])})
+    return ConnectorSource(**table) if "connector" in table else FileSource(**table)
 
-def _database(table: Mapping[str, Any]) -> Database:
-    def expanded(text: str) -> str:
-        return Template(text).substitute(os.environ)
 
-    properties = {name: expanded(value) for name, value in table.get("properties", {}).items()}
-    return Database(**{**table, "url": expanded(table["url"]), "properties": properties})
+def _target(table: dict[str, Any]) -> TableSpec:
+    return TableSpec(**table | {"columns": f"{table['columns']}, {AUDIT_COLUMNS}"})
 
 
-def _frozen(table: Mapping[str, Any]) -> dict[str, Any]:
-    return {key: tuple(value) if isinstance(value, list) else value for key, value in table.items()}
+def _check(kind: str, **attributes: Any) -> Check:
+    return CHECK_KINDS[kind](**{"name": kind} | attributes)

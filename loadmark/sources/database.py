@@ -8,16 +8,17 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
-from typing import Any, ClassVar, Self
+from typing import Any, Self
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loadmark.errors import SettingsError, TableError, require_columns
+from loadmark.errors import SettingsError, TableError
 from loadmark.operators.checks import require_key
 from loadmark.operators.keys import fill_new_keys
 from loadmark.operators.merge import MergeCounts
+from loadmark.sources.source import Source
 from loadmark.sources.table import TableSpec
 from loadmark.sources.warehouse import split_name
 from loadmark.sources.window import LoadWindow
@@ -169,41 +170,25 @@ class Database:
 
 
 @dataclass(frozen=True)
-class DatabaseSource:
-    """A table of a database as the source of a load.
+class DatabaseSource(Source):
+    """A table of a database. Several connections read the slices of a window at the same time.
 
     Attributes:
         table: Its name, or a query in parentheses with an alias.
-        columns: The columns to read; by default all.
-        split_by: An evenly spread integer or time, to read all rows through several connections.
+        split_by: An evenly spread integer or time, by which to slice a read of all rows.
     """
 
-    is_live: ClassVar[bool] = True
-
-    name: str
     database: Database
     table: str
-    columns: tuple[str, ...] = ()
     split_by: str | None = None
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
-        return self._declared(self.database.read(spark, self.table, self.split_by))
+    def _scan(self, spark: SparkSession) -> DataFrame:
+        return self.database.read(spark, self.table, self.split_by)
 
-    def read_changes(
+    def _scan_for_window(
         self, spark: SparkSession, stamps: Sequence[str], window: LoadWindow
     ) -> DataFrame:
-        """The rows with one of the change ``stamps`` in ``window``.
-
-        The database does the filtering, for several slices of the window at the same time.
-        """
-        rows = self.database.read(spark, self.table, stamps[-1], (window.start, window.end))
-        require_columns(rows, stamps, f"source {self.name}")
-        return self._declared(rows.where(window.holds_any(stamps)))
-
-    def _declared(self, rows: DataFrame) -> DataFrame:
-        require_columns(rows, self.columns, f"source {self.name}")
-        return rows.select(*self.columns) if self.columns else rows
+        return self.database.read(spark, self.table, stamps[-1], (window.start, window.end))
 
 
 class DatabaseTable:

@@ -5,14 +5,14 @@ A location is any path that Hadoop can open: a local or HDFS folder, an object s
 """
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar, Protocol
+from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loadmark.errors import SettingsError, require_columns
-from loadmark.sources.window import LoadWindow
+from loadmark.errors import SettingsError
+from loadmark.sources.source import Source
 
 
 @dataclass(frozen=True)
@@ -24,7 +24,7 @@ class Format:
     write_options: Mapping[str, str] = field(default_factory=dict)
 
 
-_STRICTLY = {"mode": "FAILFAST"}
+_STRICTLY = {"mode": "FAILFAST", "timeZone": "UTC"}
 _TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 _CSV = {
     "header": "true",
@@ -35,6 +35,7 @@ _CSV = {
 # Spark reads a bare empty field as this text, and the text as null. With its default, the empty
 # text, a quoted empty field would become null too.
 _CSV_NULL = uuid.uuid4().hex
+# A file whose values may hold line breaks cannot be split: turn multiLine off for huge ones.
 _CSV_AS_WRITTEN = {"enforceSchema": "false", "multiLine": "true", "nullValue": _CSV_NULL}
 
 FORMATS = {
@@ -45,62 +46,29 @@ FORMATS = {
 }
 
 
-class Source(Protocol):
-    """What a load needs of the place that it reads from.
-
-    Attributes:
-        is_live: Whether the rows of a DataFrame can change between two uses of it.
-    """
-
-    name: str
-    is_live: bool
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
-
-    def read_changes(
-        self, spark: SparkSession, stamps: Sequence[str], window: LoadWindow
-    ) -> DataFrame:
-        """The rows with one of the change ``stamps`` in ``window``."""
-
-
 @dataclass(frozen=True)
-class FileSource:
+class FileSource(Source):
     """A folder or file of rows.
 
     Attributes:
         schema: The declared columns as DDL. Text formats need it, as types are never guessed.
-        columns: The columns to read; by default all.
         options: Reader options on top of those of the format.
     """
 
     is_live: ClassVar[bool] = False
 
-    name: str
     location: str
     format: str = "parquet"
     schema: str | None = None
-    columns: tuple[str, ...] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         if not _format(self.format).names_its_types and self.schema is None:
             raise SettingsError(f"source {self.name} needs a declared schema")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
+    def _scan(self, spark: SparkSession) -> DataFrame:
         options = {**_format(self.format).read_options, **self.options}
-        rows = spark.read.load(self.location, self.format, self.schema, **options)
-        require_columns(rows, self.columns, f"source {self.name}")
-        return rows.select(*self.columns) if self.columns else rows
-
-    def read_changes(
-        self, spark: SparkSession, stamps: Sequence[str], window: LoadWindow
-    ) -> DataFrame:
-        """The rows with one of the change ``stamps`` in ``window``; the scan does the filtering."""
-        rows = self.read(spark)
-        require_columns(rows, stamps, f"source {self.name}")
-        return rows.where(window.holds_any(stamps))
+        return spark.read.load(self.location, self.format, self.schema, **options)
 
 
 def export(rows: DataFrame, location: str, file_format: str) -> None:

@@ -61,7 +61,9 @@ def land_pages(
     table = warehouse.create(TableSpec(name, RAW_PAGES))
     answered = table.read().where(F.col("error").isNull()).select("url")
     wanted = urls.select("url").distinct().join(answered, "url", "left_anti")
-    table.append(fetch(wanted.repartition(connections, "url"), dict(headers or {}), attempts))
+    # Spark would skip a second shuffle by the url itself, and give so few bytes to a single task.
+    dealt = wanted.repartition(connections, F.xxhash64("url"))
+    table.append(fetch(dealt, dict(headers or {}), attempts))
 
 
 def fetch(

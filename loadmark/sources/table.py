@@ -26,8 +26,8 @@ from loadmark.session import Records, as_arrow, shuffle_partitions
 from loadmark.sources.storage import Storage
 
 FILE_COLUMN = "_file"
-MOVED_TO = "moved_to"
-_LAST_BATCH = "last_batch"
+# The names of properties of a version.
+DEFAULTS, MOVED_TO, _LAST_BATCH = "defaults", "moved_to", "last_batch"
 
 # Once more than this many writes have left small files, these are put together into full ones.
 MOST_SMALL_WRITES = 24
@@ -87,6 +87,15 @@ class Version:
         files = {uri: size for uri, size in self.files.items() if urlsplit(uri)[1:3] in places}
         return replace(self, files=files)
 
+    def fillers(self, rows: DataFrame) -> dict[str, Column]:
+        """For each column that ``rows`` lack, its default or else null."""
+        defaults = self.properties.get(DEFAULTS, {})
+        return {
+            column.name: F.lit(defaults.get(column.name)).cast(column.dataType)
+            for column in self.schema
+            if column.name not in rows.columns
+        }
+
 
 class Table:
     """A table in ``folder``. It keeps no state of its own: every call asks the storage."""
@@ -200,14 +209,8 @@ class Table:
 
     def insert(self, rows: DataFrame) -> None:
         """Append rows that may lack columns; these take their default, or else null."""
-        version = self.version()
-        defaults = version.properties.get("defaults", {})
-        absent = {
-            column.name: F.lit(defaults.get(column.name)).cast(column.dataType)
-            for column in version.schema
-            if column.name not in rows.columns
-        }
-        self.publish(self.draft(rows.withColumns(absent), base=version, dropping=()))
+        base = self.version()
+        self.publish(self.draft(rows.withColumns(base.fillers(rows)), base=base, dropping=()))
 
     def replace_partitions(self, rows: DataFrame, first: int, last: int) -> None:
         """Delete the partitions from ``first`` through ``last``, and refill them from ``rows``.

@@ -1,6 +1,7 @@
 """Running a stream batch by batch, and replaying a stored table as one."""
 
 import math
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 from typing import Self
@@ -56,7 +57,6 @@ class Feed:
             finally:
                 batch.unpersist()
 
-        spark = self.rows.sparkSession
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = (
             self.rows.writeStream.foreachBatch(on_batch)
@@ -65,8 +65,8 @@ class Feed:
             .trigger(**trigger)
         )
         # A stream keeps the settings that its session has when it starts.
-        partitions = self.partitions or shuffle_partitions(spark)
-        with overridden(spark, {SHUFFLE_PARTITIONS_SETTING: str(partitions)}):
+        settings = {SHUFFLE_PARTITIONS_SETTING: str(self.partitions)} if self.partitions else {}
+        with overridden(self.rows.sparkSession, settings):
             query = writer.start()
         try:
             query.awaitTermination()
@@ -98,18 +98,21 @@ def replay(
         return file_feed(spark, location, declared, math.ceil(len(files) / batches))
 
     tasks = min(most_tasks, size // (batches * LEAST_BYTES_PER_TASK) + 1)
-    storage = Storage(spark, copy)
-    if not storage.exists(f"{copy}/_SUCCESS"):
+    storage, pointer = Storage(spark, copy), f"{copy}/finished"
+    if not storage.exists(pointer):
         rows = spark.read.schema(declared).parquet(location)
         # The place in the file spreads rows of one instant, and is the same if a task is retried.
         placed = rows.withColumn("_place", rows.metadataColumn("_metadata")["row_index"])
         ranges = placed.repartitionByRange(batches * tasks, arrived, "_place").drop("_place")
-        ranges.write.mode("append").parquet(copy)
+        attempt = f"{copy}/{uuid.uuid4().hex}"
+        ranges.write.parquet(attempt)
+        storage.create_once(pointer, attempt)
 
     # A file stream goes by modification time, and the files' names are in the rows' order.
-    files = storage.data_files(copy)
+    folder = storage.read_text(pointer)
+    files = storage.data_files(folder)
     for second, file in enumerate(files, start=1):
         if not storage.set_modified(file, second * 1000) and in_order:
             raise SettingsError(f"cannot replay in order: {copy} ignores modification times")
-    feed = file_feed(spark, copy, declared, math.ceil(len(files) / batches))
+    feed = file_feed(spark, folder, declared, math.ceil(len(files) / batches))
     return replace(feed, partitions=tasks) if in_order else feed

@@ -19,7 +19,7 @@ def spark(tmp_path_factory):
         SHARED_FOLDER_SETTING: str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/St_Johns",
-        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
         # Queries over a few rows end before the optimizing compiler would pay off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
@@ -70,8 +70,12 @@ def awkward_dir(tmp_path_factory):
 
 @pytest.fixture
 def uncoalesced(spark):
-    """Shuffles keep all their partitions, however few rows these have."""
-    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    """Shuffles have eight partitions, however few rows these get."""
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with overridden(spark, settings):
         yield
 
 

@@ -65,6 +65,14 @@ def test_keys_that_merely_hash_alike_are_no_duplicates(frame):
     assert rows_of(repeated, "id", "kind") == bag((3, "copy"), (3, "copy"))
 
 
+def test_one_row_per_key_breaks_ties_and_copes_with_maps(frame):
+    values = [(None, 1, "a", {}), (None, 1, "b", {}), (1, None, "c", {}), (1, 0, "d", {2: 3})]
+    rows = frame("k int, at int, v string, extra map<int,int>", values)
+    last = dedupe.last_per_key(rows.drop("extra"), ["k"], ["at"], count_as="n")
+    assert rows_of(last) == bag((None, 1, "b", 2), (1, 0, "d", 2))
+    assert dedupe.last_per_key(rows, ["k"], ["at"]).where("k = 1").first().extra == {2: 3}
+
+
 def test_drift_between_the_snapshots_of_two_frames(frame):
     old = drift.schema_snapshot(frame("a int, b int, c int", []), "t", utc(2025, 1, 1))
     new = drift.schema_snapshot(frame("d date, B bigint, A int", []), "t", utc(2025, 1, 2))

@@ -79,6 +79,7 @@ def test_secrets_come_from_the_environment_and_are_never_shown(monkeypatch):
     "old, new, complaint",
     [
         ("drop_copies", "drop_twins", "drop_twins"),
+        ("drop_copies = true", 'prepare = "os:unheard_of"', "unheard_of"),
         ('"one_of"', '"none_of"', "none_of"),
         ('key = ["trade_id"]', "", "natural key"),
         ("[target]", "[target", "project.toml"),

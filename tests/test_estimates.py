@@ -1,15 +1,17 @@
 """Estimates stay within their bounds of the exact figures, and forecasts beat the mean."""
 
 import math
-from datetime import date
+from datetime import date, timedelta
 from statistics import median
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from loadmark.jobs import estimates
 from loadmark.jobs.sql import definition
-from tests.support import ask_duckdb, rows_of
+from loadmark.operators import baselines, sketches
+from tests.support import ask_duckdb, bag, rows_of
 
 
 @pytest.fixture(params=["large_dir", "awkward_dir"])
@@ -114,3 +116,50 @@ def test_the_forecast_never_sees_the_held_out_days(spark, awkward_dir, tmp_path)
     )
     assert plain == tampered and plain.total() == len(exactly(awkward_dir, HELD_OUT_DAYS)) > 0
     assert all(0 <= predicted < math.inf for *_, predicted in plain)
+
+
+def day(number):
+    return date(2025, 1, 1) + timedelta(days=number)
+
+
+def test_a_few_values_are_counted_exactly_and_null_is_none(frame):
+    rows = frame("text string, nothing int", [(text, None) for text in ("", " ", "a", "a", None)])
+    estimated = sketches.distinct_estimates(rows, rows.columns)
+    assert rows_of(estimated) == bag(("text", 4, 3), ("nothing", 0, 0))
+
+
+def test_a_trailing_count_reaches_back_by_the_calendar(frame):
+    sent = [(day(0), "a"), (day(0), "a"), (day(29), "b"), (day(30), "b")]
+    sent += [(day(31), None), (None, "c")]
+    daily = sketches.daily_sketches(frame("sent date, who string", sent), F.col("sent"), "who")
+    assert rows_of(sketches.trailing_distinct(daily, days=30)) == bag(
+        (day(0), 2, 1, 1), (day(29), 1, 1, 2), (day(30), 1, 1, 1)
+    )
+
+
+def test_trend_and_rhythm_are_learned_in_spite_of_gaps_and_outliers(frame):
+    def usual(number):
+        return round(10_000 * 1.01**number * (0.7 if day(number).weekday() > 4 else 1))
+
+    odd = {10: 0, 20: 10**12, 30: -5}
+    history = [("t", day(n), odd.get(n, usual(n))) for n in range(56) if n % 9]
+    history += [("idle", day(n), 0) for n in range(14)] + [("young", day(0), 1)]
+    volumes = frame("key string, day date, volume bigint", history)
+    models = baselines.learn_volumes(volumes, "key", "day", "volume", least_days=14)
+
+    ahead = range(60, 67)
+    forecast = F.array(*(baselines.expected_volume(F.lit(day(number))) for number in ahead))
+    assert dict(models.select("key", forecast).collect()) == {
+        "t": pytest.approx([usual(number) for number in ahead], rel=0.01),
+        "idle": [0] * 7,
+    }
+
+
+def test_a_day_exactly_on_the_limit_is_no_outlier(frame):
+    # These seven days have the mean 100 and the standard deviation 1.
+    baseline = [99, 99, 99, 100, 101, 101, 101]
+    lasts = {103: "normal", 104: "spike", 97: "normal", 96: "drop"}
+    days = [(last, day(n), volume) for last in lasts for n, volume in enumerate([*baseline, last])]
+    volumes = frame("key int, day date, volume bigint", days)
+    judged = baselines.trailing_outliers(volumes, "key", "day", "volume", days=7, deviations=3)
+    assert rows_of(judged, "key", "finding") == bag(*lasts.items())

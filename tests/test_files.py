@@ -5,9 +5,11 @@ from decimal import Decimal
 from itertools import product
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from loadmark.errors import MissingColumnError, QualityError, SettingsError
 from loadmark.functions.dates import utc
+from loadmark.session import shuffle_partitions
 from loadmark.sources import partner_files, remote
 from loadmark.sources.children import parent_view
 from loadmark.sources.files import FORMATS, FileSource, export
@@ -135,6 +137,17 @@ def test_only_pages_without_an_answer_are_fetched_again(warehouse, frame, tmp_pa
     assert rows_of(pages) == bag(("early", True), (None, False), ("late", True))
 
 
+def test_pages_are_fetched_through_all_connections(spark, warehouse, frame):
+    urls = frame("url string", [(f"data:,{number}",) for number in range(40)])
+    remote.land_pages(warehouse, "raw.pages", urls, connections=shuffle_partitions(spark))
+    assert len(warehouse.table("raw.pages").version().files) == shuffle_partitions(spark)
+
+
+def test_a_broker_needs_its_package(spark):
+    with pytest.raises(AnalysisException, match="Failed to find data source: kafka"):
+        remote.kafka_feed(spark, "broker.invalid:9092", "topic")
+
+
 def test_records_of_a_broker_are_landed_once(spark, warehouse, tmp_path):
     records = [("topic", 0, offset, INSTANT, None, b"\xff") for offset in range(2)]
     for number, record in enumerate(records):

@@ -15,12 +15,14 @@ from loadmark.operators.merge import MergeCounts
 from loadmark.operators.transform import Transform
 from loadmark.plans.arguments import LoadRequest
 from loadmark.plans.backfill import backfill
+from loadmark.plans.evolution import AddColumn, SetDefault, evolve
 from loadmark.plans.load import LoadJob
 from loadmark.plans.preview import preview
 from loadmark.plans.settings import AUDIT_COLUMNS, LoadSettings
 from loadmark.plans.windows import WindowRules
 from loadmark.session import shared_folder
 from loadmark.sources.files import FileSource
+from loadmark.sources.source import ConnectorSource
 from loadmark.sources.stage_file import read_stage_files
 from loadmark.sources.table import TableSpec
 from tests.support import bag, rows_of, write_rows
@@ -123,6 +125,28 @@ def test_other_trouble_is_recorded_and_raised(job_over):
     assert rows_of(job.ledger.runs(), "status") == bag((ERROR,))
 
 
+def test_a_declared_column_that_nothing_fills_is_named(job_over):
+    wider = replace(ORDERS, columns=f"{ORDERS.columns}, forgotten int")
+    with pytest.raises(MissingColumnError, match="forgotten"):
+        job_over(order("a", "1", 2), target=wider).run(FIRST_TEN_DAYS)
+
+
+def test_loading_goes_on_after_a_column_was_added(job_over, warehouse):
+    job_over(order("a", "1", 2)).run(FIRST_TEN_DAYS)
+    changes = [AddColumn("tag", "string", "old"), SetDefault("tag", "new")]
+    evolve(warehouse, ORDERS.name, changes, NOW)
+    job = job_over(order("a", "2", 2, 3), order("b", "3", 4))
+    job.run()
+    assert rows_of(job.target.read(), "amount", "tag") == bag((2, "old"), (3, "new"))
+
+
+def test_a_project_can_bring_its_own_connector_and_code(job_over, tmp_path):
+    source = ConnectorSource("shop.raw", "parquet", {"path": f"{tmp_path}/orders.parquet"})
+    job = job_over(order("a", "one", 2), source=source, prepare=lambda r: r.replace("one", "1"))
+    job.run(FIRST_TEN_DAYS)
+    assert rows_of(job.target.read(), "code", "amount") == bag(("a", 1))
+
+
 def test_a_lenient_load_accounts_for_every_row(job_over, warehouse, no_stage_is_left):
     old, new, bad = order("a", "1", 2), order("a", "2", 2, 4), order("a", "x", 2, 9)
     job = job_over(old, old, new, new, new, bad, order("b", "3", 3), newest_by=("changed",))
