@@ -1,7 +1,7 @@
 """Typed access to JSON objects whose members are not known in advance.
 
 Spark's JSON readers ignore whatever follows the first value, and hand back ``"1"`` and ``1``
-alike. So before parsing, every JSON string gets a marker as its first character. Afterwards
+alike. So before parsing, every JSON string gets a space as its first character. Afterwards
 the first character of a member's text tells its type, and a payload cannot imitate the
 unmarked end sign that is put behind it.
 """
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from loadmark.functions.text import matches_whole
 
-_MARKER = "s"
+_MARKER = " "
 _STRING_TOKEN = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT_SYNTAX = {
     "allowSingleQuotes": "false",
@@ -31,7 +31,10 @@ def parse_object(payload: Column) -> Column:
 
     Read the result with the other functions of this module.
     """
-    marked = F.regexp_replace(payload, _STRING_TOKEN, f'"{_MARKER}$1')
+    after_openings = F.regexp_replace(payload, _STRING_TOKEN, f'"{_MARKER}$1')
+    # A space after a closing quote does no harm, so only escaped quotes call for the pattern.
+    after_all_quotes = F.replace(payload, F.lit('"'), F.lit(f'"{_MARKER}'))
+    marked = F.when(payload.contains('\\"'), after_openings).otherwise(after_all_quotes)
     document = F.concat(F.lit('{"values":['), marked, F.lit(',{"end":0}]}'))
     parsed = F.from_json(document, f"values array<{_MEMBERS}>, unreadable string", _STRICT_SYNTAX)
 
@@ -49,14 +52,12 @@ def member(members: Column, name: str) -> Column:
     return members[_MARKER + name]
 
 
-def member_types(members: Column) -> Column:
-    """An array with the ``field_name`` and ``json_type`` of each member of a parsed object."""
-    return F.transform(
-        F.array_distinct(F.map_keys(members)),
-        lambda name: F.struct(
-            _unmarked(name).alias("field_name"), json_type(members[name]).alias("json_type")
-        ),
-    )
+def each_member(members: Column) -> Column:
+    """A generator of the ``key`` and ``value`` of each member; ``as_string`` reads the key."""
+    entries, names = F.map_entries(members), F.map_keys(members)
+    firsts = F.filter(entries, lambda entry, at: F.array_position(names, entry["key"]) == at + 1)
+    has_repeats = F.size(F.array_distinct(names)) < F.size(names)
+    return F.inline(F.when(has_repeats, firsts).otherwise(entries))
 
 
 def json_type(value: Column) -> Column:

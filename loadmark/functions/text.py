@@ -42,7 +42,9 @@ def sanitize(text: Column, placeholder: str = " ") -> Column:
 
 def ascii_lower(text: Column) -> Column:
     """Put the letters A to Z in lower case, and leave all other characters alone."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    translated = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # Translating is slow, and most texts do not need it.
+    return F.when(F.lower(text) == text, text).otherwise(translated)
 
 
 def matches_whole(text: Column, pattern: str) -> Column:

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loadmark.functions.payloads import member_types, parse_object
+from loadmark.functions.payloads import as_string, each_member, json_type, parse_object
 from loadmark.functions.text import ascii_lower
 from loadmark.operators.ordered import KeyOrder, following, previous
 from loadmark.operators.skew import lookup_join
@@ -99,9 +99,10 @@ def current_columns(snapshots: DataFrame) -> DataFrame:
 def payload_fields(messages: DataFrame, payload: str, arrived: str) -> DataFrame:
     """Which top-level members the JSON objects hold, with which types, from when until when."""
     members = messages.select(arrived, parse_object(F.col(payload)).alias("members"))
+    name = as_string(F.col("key"))
     fields = (
-        members.select(arrived, F.inline(member_types(F.col("members"))))
-        .groupBy("field_name", "json_type")
+        members.select(arrived, each_member(F.col("members")))
+        .groupBy(name.alias("field_name"), json_type(F.col("value")).alias("json_type"))
         .agg(
             F.count("*").alias("messages"),
             F.min(arrived).alias("first_seen"),

@@ -6,12 +6,13 @@ in order instead, and running values along that order give the answers.
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.dates import seconds_between
 from loadmark.functions.integers import shift_right
 from loadmark.operators.combine import union_all
-from loadmark.operators.ordered import KeyOrder, highest, highest_before, lowest, rank_among, total
+from loadmark.operators.ordered import Cuts, KeyOrder, highest, highest_before, lowest, total
 from loadmark.session import materialize
 
 # Up to this many window borders travel to the tasks as a constant.
@@ -76,19 +77,18 @@ class _Cells:
 
     def __init__(self, borders: DataFrame):
         self._borders = borders
-        self._few = [row.border for row in borders.limit(MAX_CONSTANT_BORDERS + 1).collect()]
-        self._is_few = len(self._few) <= MAX_CONSTANT_BORDERS
-        self.count = 1 + (len(self._few) if self._is_few else borders.count())
+        few = sorted(row.border for row in borders.limit(MAX_CONSTANT_BORDERS + 1).collect())
+        is_all = len(few) <= MAX_CONSTANT_BORDERS
+        self._cuts = Cuts([str(border) for border in few], LongType()) if is_all else None
+        self.count = 1 + (len(few) if is_all else borders.count())
 
     def locate(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Replace the values of ``columns`` by the numbers of their cells."""
-        if self._is_few:
-            borders = F.from_json(F.lit(str(sorted(self._few))), "array<bigint>")
-            return rows.withColumns(
-                {name: rank_among(F.col(name), borders, len(self._few)) for name in columns}
-            )
         for name in columns:
-            rows = self._locate_by_sorting(rows, name)
+            if self._cuts:
+                rows = self._cuts.number(rows, F.col(name), name)
+            else:
+                rows = self._locate_by_sorting(rows, name)
         return rows
 
     def _locate_by_sorting(self, rows: DataFrame, name: str) -> DataFrame:

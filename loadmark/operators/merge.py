@@ -14,11 +14,13 @@ from loadmark.operators.checks import require_key
 from loadmark.operators.combine import join_on
 from loadmark.operators.dedupe import last_per_key
 from loadmark.operators.keys import fill_new_keys
-from loadmark.operators.skew import lookup_join
-from loadmark.sources.table import FILE_COLUMN, Table, Version
+from loadmark.operators.skew import broadcast_limit, lookup_join
+from loadmark.sources.storage import WorkFolder
+from loadmark.sources.table import FILE_COLUMN, Table, TableSpec
 
 # Up to this many files, writing all of them again is cheaper than searching them first.
 FEW_FILES = 16
+_BYTES_PER_NUMBER = 8
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -31,13 +33,6 @@ class MergeCounts:
     inserted: int = 0
 
 
-@dataclass(frozen=True)
-class _Overlap:
-    touched: Version
-    matched: int
-    highest_key: int
-
-
 def upsert(
     table: Table, batch: DataFrame, *, keep: Sequence[str] = (), checked_rows: int | None = None
 ) -> MergeCounts:
@@ -58,20 +53,26 @@ def upsert(
     if checked_rows is None:
         checked_rows = require_key(batch, key, f"the batch for {table.spec.name}")
     base = table.version()
-    overlap = _find_overlap(table, base, batch)
-    counts = MergeCounts(overlap.matched, checked_rows - overlap.matched)
-    stored = table.read(overlap.touched)
-
     absent = base.fillers(batch.drop(surrogate) if surrogate else batch)
-    incoming, fixed = batch.withColumns(absent), sorted({*keep, *absent})
-    if fixed and counts.matched:
-        incoming = _with_stored_values(incoming, stored, key, fixed)
-    if surrogate and counts.inserted:
-        incoming = fill_new_keys(incoming, surrogate, key, overlap.highest_key)
-
-    merged = _plus(stored.join(batch.select(*key), key, "left_anti"), incoming)
-    table.publish(table.draft(merged, base=base, dropping=overlap.touched.files))
-    return counts
+    rows, fixed = batch.withColumns(absent), sorted({*keep, *absent})
+
+    with WorkFolder(table.spark, "matches") as work:
+        stored = table.read(base, with_file=True).select(*key, *fixed, FILE_COLUMN)
+        matches = stored.join(batch.select(*key), key, "left_semi")
+        if base.files:
+            matches = work.keep(matches)
+        matched_by_file, highest_key = _take_stock(matches, stored, surrogate)
+        matched, touched = sum(matched_by_file.values()), base.only(matched_by_file)
+
+        if matched and fixed:
+            rows = _with_stored_values(rows, matches, key, fixed)
+        if matched < checked_rows and surrogate:
+            rows = fill_new_keys(rows, surrogate, key, highest_key)
+        if matched:
+            replaced = _identifiers(matches, matched, table.spec)
+            rows = _plus(table.read(touched).join(replaced, replaced.columns, "left_anti"), rows)
+        table.publish(table.draft(rows, base=base, dropping=touched.files))
+    return MergeCounts(matched, checked_rows - matched)
 
 
 def keep_newest(
@@ -153,20 +154,23 @@ def _with_stored_values(
     return paired.withColumns(values).drop("_stored")
 
 
-def _find_overlap(table: Table, base: Version, batch: DataFrame) -> _Overlap:
-    """Search the table for the batch's keys; one row per file comes back."""
-    if not base.files:
-        return _Overlap(base, matched=0, highest_key=0)
-    key, surrogate = list(table.spec.key), table.spec.surrogate_key
-    files = (
-        table.read(base, with_file=True)
-        .join(batch.select(*key, F.lit(True).alias("_in_batch")), key, "left")
-        .groupBy(FILE_COLUMN)
-        .agg(F.count("_in_batch").alias("matched"), F.max(surrogate or F.lit(0)).alias("highest"))
-        .collect()
-    )
-    return _Overlap(
-        touched=base.only(file[FILE_COLUMN] for file in files if file.matched),
-        matched=sum(file.matched for file in files),
-        highest_key=max([0, *(file.highest or 0 for file in files)]),
-    )
+def _take_stock(
+    matches: DataFrame, stored: DataFrame, surrogate: str | None
+) -> tuple[dict[str, int], int]:
+    """From one query, the number of matches in each file and the highest surrogate key in use."""
+    figures = matches.groupBy(FILE_COLUMN).count()
+    if surrogate:
+        figures = figures.union(stored.agg(F.lit(None), F.max(surrogate)))
+    by_file = dict(figures.collect())
+    highest_key = by_file.pop(None, None) or 0
+    return by_file, max(highest_key, 0)
+
+
+def _identifiers(matches: DataFrame, count: int, spec: TableSpec) -> DataFrame:
+    """The narrowest key of the matched rows. While it is broadcast, the table is not shuffled."""
+    if not spec.surrogate_key:
+        return matches.select(*spec.key)
+    # Spark could only guess at the size of one column, but here it is known.
+    numbers = matches.select(spec.surrogate_key)
+    fits = count * _BYTES_PER_NUMBER <= broadcast_limit(matches.sparkSession)
+    return F.broadcast(numbers) if fits else numbers

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, DataType
 
 from loadmark.operators.combine import join_on
 from loadmark.operators.skew import BUSY_FROM, MAX_SAMPLE, key_hash, rows_per_piece
 
 _PIECE = "_piece"
-_TO_THE_MICROSECOND = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+_EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
 @dataclass(frozen=True)
@@ -126,6 +126,27 @@ def final(value: Column) -> Running:
     )
 
 
+@dataclass(frozen=True)
+class Cuts:
+    """Ascending values of one type, each as JSON text, that cut all such values into pieces."""
+
+    values: Sequence[str]
+    data_type: DataType
+
+    def number(self, rows: DataFrame, value: Column, name: str) -> DataFrame:
+        """Set column ``name`` to the number of cuts that are at most ``value``; 0 if it is null.
+
+        This is a binary search. Each step is a projection, so Spark compiles it with its stage.
+        """
+        searching = rows.withColumns({"_sought": value, name: F.lit(0)})
+        for bit in reversed(range(len(self.values).bit_length())):
+            middles = ",".join(self.values[2**bit - 1 :: 2 ** (bit + 1)])
+            level = F.from_json(F.lit(f"[{middles}]"), ArrayType(self.data_type), _EXACT_JSON)
+            upper_half = F.when(F.get(level, F.col(name)) <= F.col("_sought"), 1).otherwise(0)
+            searching = searching.withColumn(name, F.col(name) * 2 + upper_half)
+        return searching.drop("_sought")
+
+
 class KeyOrder:
     """The ascending order of the rows of each key, with the places where busy keys are cut.
 
@@ -137,7 +158,7 @@ class KeyOrder:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self._keys, self._order = list(keys), list(order)
         self._place = F.struct(key_hash(keys).alias("key_hash"), *order)
-        self._busy, self._cuts, self._cut_count = self._sample_cuts(rows)
+        self._busy, self._cuts = self._sample_cuts(rows)
 
     def extend(self, rows: DataFrame, **columns: Running) -> DataFrame:
         """Add the named running values to ``rows``."""
@@ -146,8 +167,7 @@ class KeyOrder:
             return rows.withColumns({name: value.within(window) for name, value in columns.items()})
 
         is_busy = key_hash(self._keys).isin(self._busy)
-        piece = F.when(is_busy, rank_among(self._place, self._cuts, self._cut_count)).otherwise(0)
-        rows = rows.withColumn(_PIECE, piece)
+        rows = self._cuts.number(rows, F.when(is_busy, self._place), _PIECE)
         window = Window.partitionBy(*self._keys, _PIECE).orderBy(*self._order)
         within = rows.withColumns(
             {f"_within_{name}": value.within(window) for name, value in columns.items()}
@@ -174,7 +194,7 @@ class KeyOrder:
         ]
         return summaries.select(*self._keys, _PIECE, *carried)
 
-    def _sample_cuts(self, rows: DataFrame) -> tuple[list[int], Column, int]:
+    def _sample_cuts(self, rows: DataFrame) -> tuple[list[int], Cuts]:
         # Sampling by hash is a filter, which Spark moves below any aggregate that made the rows.
         draw = F.xxhash64(F.lit(1), *self._keys, *self._order)
         sample = (
@@ -183,30 +203,16 @@ class KeyOrder:
             .limit(MAX_SAMPLE)
             .select(self._place.alias("place"))
         )
+        as_json = F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON))
         found = (
             sample.groupBy("place.key_hash")
             .agg(F.array_sort(F.collect_set("place")).alias("cuts"))
             .where(F.size("cuts") >= BUSY_FROM)
-            .select("key_hash", F.size("cuts"), F.to_json("cuts", _TO_THE_MICROSECOND))
+            .select("key_hash", as_json)
         )
-        busy = sorted(found.collect())
-        cuts = "[" + ",".join(listed[1:-1] for _, _, listed in busy) + "]"
-        cut_type = ArrayType(sample.schema["place"].dataType)
-        return (
-            [key for key, _, _ in busy],
-            F.from_json(F.lit(cuts), cut_type, _TO_THE_MICROSECOND),
-            sum(count for _, count, _ in busy),
-        )
-
-
-def rank_among(value: Column, ascending: Column, size: int) -> Column:
-    """How many of the ``size`` elements of a sorted array are at most ``value``."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
-
-    def advance(rank: Column, stride: Column) -> Column:
-        return F.when(F.get(ascending, rank + stride - 1) <= value, rank + stride).otherwise(rank)
-
-    return F.aggregate(strides, F.lit(0), advance)
+        busy = dict(sorted(found.collect()))
+        cuts = [cut for of_key in busy.values() for cut in of_key]
+        return list(busy), Cuts(cuts, sample.schema["place"].dataType)
 
 
 def _extreme(

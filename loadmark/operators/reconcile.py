@@ -101,22 +101,27 @@ def group_changes(old: DataFrame, new: DataFrame, key: str, group: str, amount:
 
     Both snapshots must have one row per key. A key that moves counts in both of its groups.
     """
-    rows, is_old = _stack(old, new)
-    members = rows.groupBy(key, group).agg(
-        F.bool_or(is_old).alias("was"),
-        F.bool_or(~is_old).alias("is"),
-        F.max(F.when(is_old, F.col(amount))).alias("old"),
-        F.max(F.when(~is_old, F.col(amount))).alias("new"),
+    before, after = F.col("before"), F.col("after")
+    state = F.struct(group, amount)
+    pairs = old.select(key, state.alias("before")).join(
+        new.select(key, state.alias("after")), key, "full"
     )
-    stays = F.col("was") & F.col("is")
+    stays = before.isNotNull() & after.isNotNull() & before[group].eqNullSafe(after[group])
+    sides = pairs.select(
+        stays.alias("stays"),
+        (before != after).alias("differs"),
+        F.posexplode(F.array(before, after)).alias("side", "state"),
+    )
+    is_old, value = F.col("side") == 0, F.col("state")[amount]
     return (
-        members.groupBy(group)
+        sides.dropna(subset="state")
+        .groupBy(F.col("state")[group].alias(group))
         .agg(
-            F.count_if(~F.col("was")).alias("added"),
-            F.count_if(~F.col("is")).alias("removed"),
-            F.count_if(stays & ~F.col("old").eqNullSafe(F.col("new"))).alias("changed"),
-            sum_or_zero("old").alias("old_amount"),
-            sum_or_zero("new").alias("new_amount"),
+            F.count_if(~is_old & ~F.col("stays")).alias("added"),
+            F.count_if(is_old & ~F.col("stays")).alias("removed"),
+            F.count_if(is_old & F.col("stays") & F.col("differs")).alias("changed"),
+            sum_or_zero(F.when(is_old, value)).alias("old_amount"),
+            sum_or_zero(F.when(~is_old, value)).alias("new_amount"),
         )
         .where(F.greatest("added", "removed", "changed") > 0)
         .withColumn("delta", subtract_amounts(F.col("new_amount"), F.col("old_amount")))

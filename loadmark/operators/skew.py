@@ -43,10 +43,15 @@ def busy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [row.key_hash for row in busy.collect()]
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark's estimate of the size of ``rows`` is within its limit for broadcasts."""
-    limit = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= broadcast_limit(rows.sparkSession)
 
 
 def lookup_join(

@@ -22,6 +22,7 @@ from loadmark.operators.merge import MergeCounts, upsert
 from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest
 from loadmark.plans.batches import Batch, stage_all, stage_sound
 from loadmark.plans.settings import LoadSettings
+from loadmark.session import overridden
 from loadmark.sources.database import DatabaseTable
 from loadmark.sources.stage_file import write_stage_files
 from loadmark.sources.storage import WorkFolder
@@ -31,6 +32,9 @@ from loadmark.sources.window import LoadWindow
 
 log = logging.getLogger(__name__)
 
+# A window's rows lie close together. With one slice of the source per core, most would be idle.
+SCAN_SLICES_PER_CORE = 6
+
 
 @dataclass(frozen=True)
 class Outcome:
@@ -147,11 +151,10 @@ class LoadAttempt:
         Raises:
             QualityError: The batch must not be loaded.
         """
-        settings, warehouse, extract = self._settings, self._job.warehouse, self._extract()
-        if settings.newest_by:
-            batch = stage_sound(extract, settings, self._stage, warehouse, self._run.etl_runs_key)
-        else:
-            batch = stage_all(extract, settings, self._stage)
+        settings, warehouse = self._settings, self._job.warehouse
+        slices = SCAN_SLICES_PER_CORE * warehouse.spark.sparkContext.defaultParallelism
+        with overridden(warehouse.spark, {"spark.sql.files.minPartitionNum": str(slices)}):
+            batch = self._extract_and_stage()
         self._records = batch.records
         if batch.problems:
             raise QualityError("; ".join(batch.problems))
@@ -181,11 +184,15 @@ class LoadAttempt:
             self._job.actions.publish(actions)
         return counts
 
-    def _extract(self) -> DataFrame:
-        window = None if self._whole_source else self._window
-        rows = self._settings.extract(self._job.warehouse.spark, window)
-        # What was validated must be what is staged, so a live source is asked only once.
-        return self._stage.keep(rows) if self._settings.source.is_live else rows
+    def _extract_and_stage(self) -> Batch:
+        settings, warehouse = self._settings, self._job.warehouse
+        extract = settings.extract(warehouse.spark, None if self._whole_source else self._window)
+        if settings.source.is_live or settings.prepare:
+            # What was validated must be what is staged, so such rows are computed only once.
+            extract = self._stage.keep(extract)
+        if settings.newest_by:
+            return stage_sound(extract, settings, self._stage, warehouse, self._run.etl_runs_key)
+        return stage_all(extract, settings, self._stage)
 
     def _data_dates(self, batch: Batch) -> DataDates:
         run, window = self._run, self._window

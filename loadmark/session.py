@@ -20,8 +20,6 @@ SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 # These tune speed and display only: no result of the library depends on them.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the default INT96, this type has file statistics, so change windows skip files.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The JVM never compiles a longer method, which a transform of many columns can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -82,6 +80,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+    """Write a new folder of Parquet files."""
+    # Unlike the default INT96, this type has statistics, by which a filter on time skips files.
+    timestamps = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    with overridden(rows.sparkSession, timestamps):
+        rows.write.parquet(folder, partitionBy=partition_by)
+
+
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """Compute ``rows`` once into a new folder and continue from the written files.
 
@@ -92,7 +98,7 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{parent or shared_folder(spark)}/step-{uuid.uuid4().hex}"
-    rows.write.parquet(folder)
+    write_parquet(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -5,9 +5,20 @@ backslash starts an escape: ``\\``, ``\;``, ``\n``, ``\r``, ``\t`` and ``\0`` st
 character each, a field ``\N`` is null, and ``\e`` stands for nothing.
 """
 
+import operator
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType, TimestampType
+from pyspark.sql.types import (
+    ArrayType,
+    MapType,
+    NumericType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from loadmark.errors import QualityError
 from loadmark.functions.amounts import sum_or_zero
@@ -22,6 +33,10 @@ _ESCAPES = {"\\": r"\\", SEPARATOR: r"\;", "\n": r"\n", "\r": r"\r", "\t": r"\t"
 _NOTHING = r"\e"
 # While a line is taken apart, these escapes are spelled without the character they stand for.
 _RESPELLED = {r"\\": r"\b", r"\;": r"\s"}
+# The backslash comes back last, so that it cannot start another escape.
+_UNESCAPES = {_NOTHING: ""} | {
+    _RESPELLED.get(escape, escape): character for character, escape in reversed(_ESCAPES.items())
+}
 _NESTED = (StructType, ArrayType, MapType)
 
 
@@ -60,13 +75,10 @@ def read_stage_files(
             fields, or the rows are not as many as expected.
     """
     schema = StructType.fromDDL(declared)
-    respelled = F.col("value")
-    for escape, spelling in _RESPELLED.items():
-        respelled = F.replace(respelled, F.lit(escape), F.lit(spelling))
     lines = spark.read.text(folder, lineSep="\n").select(
         F.col("_metadata.file_path").alias("file"),
         (F.col("value") == SEPARATOR.join(schema.names)).alias("is_header"),
-        F.split(respelled, SEPARATOR).alias("fields"),
+        F.split(_replace_all(F.col("value"), _RESPELLED), SEPARATOR).alias("fields"),
     )
     _verify(lines, len(schema), expected_rows)
     values = (_decode(F.get("fields", place), column) for place, column in enumerate(schema))
@@ -93,18 +105,26 @@ def _encode(column: StructField) -> Column:
     value = F.col(f"`{column.name}`")
     if isinstance(column.dataType, TimestampType):
         text = strftime(value, TIMESTAMP_PATTERN)
+    elif isinstance(column.dataType, _NESTED):
+        text = _replace_all(to_json_text(value), _ESCAPES)
+    elif isinstance(column.dataType, NumericType):
+        text = value.cast("string")
     else:
-        text = to_json_text(value) if isinstance(column.dataType, _NESTED) else value.cast("string")
-        for character, escape in _ESCAPES.items():
-            text = F.replace(text, F.lit(character), F.lit(escape))
+        text = _replace_all(value.cast("string"), _ESCAPES)
     return F.coalesce(text, F.lit(NULL))
 
 
 def _decode(field: Column, column: StructField) -> Column:
-    text = F.replace(F.nullif(field, F.lit(NULL)), F.lit(_NOTHING), F.lit(""))
-    # The backslash comes back last, so that it cannot start another escape.
-    for character, escape in reversed(_ESCAPES.items()):
-        text = F.replace(text, F.lit(_RESPELLED.get(escape, escape)), F.lit(character))
+    text = F.when(field != NULL, _replace_all(field, _UNESCAPES))
     is_nested = isinstance(column.dataType, _NESTED)
     value = F.from_json(text, column.dataType) if is_nested else text.cast(column.dataType)
     return value.alias(column.name)
+
+
+def _replace_all(text: Column, replacements: Mapping[str, str]) -> Column:
+    """Make the replacements in turn; a quick look spares the many texts that need none."""
+    replaced = text
+    for old, new in replacements.items():
+        replaced = F.replace(replaced, F.lit(old), F.lit(new))
+    initials = sorted({old[0] for old in replacements})
+    return F.when(reduce(operator.or_, map(text.contains, initials)), replaced).otherwise(text)

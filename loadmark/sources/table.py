@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadmark.errors import ConcurrentWriteError, TableError, require_columns
-from loadmark.session import Records, as_arrow, shuffle_partitions
+from loadmark.session import Records, as_arrow, shuffle_partitions, write_parquet
 from loadmark.sources.storage import Storage
 
 FILE_COLUMN = "_file"
@@ -172,7 +172,7 @@ class Table:
         base = base or self.version()
         folder = f"{self.folder}/data/write={uuid.uuid4().hex}"
         if isinstance(rows, DataFrame):
-            self._conformed(rows, base).write.parquet(folder, partitionBy=base.partition_by)
+            write_parquet(self._conformed(rows, base), folder, base.partition_by)
         else:
             self._storage.write(f"{folder}/records.parquet", _as_parquet(rows, base.schema))
 

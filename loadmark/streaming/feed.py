@@ -9,7 +9,12 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from loadmark.errors import SettingsError
-from loadmark.session import SHUFFLE_PARTITIONS_SETTING, overridden, shuffle_partitions
+from loadmark.session import (
+    SHUFFLE_PARTITIONS_SETTING,
+    overridden,
+    shuffle_partitions,
+    write_parquet,
+)
 from loadmark.sources.storage import Storage
 from loadmark.sources.warehouse import Warehouse
 
@@ -105,7 +110,7 @@ def replay(
         placed = rows.withColumn("_place", rows.metadataColumn("_metadata")["row_index"])
         ranges = placed.repartitionByRange(batches * tasks, arrived, "_place").drop("_place")
         attempt = f"{copy}/{uuid.uuid4().hex}"
-        ranges.write.parquet(attempt)
+        write_parquet(ranges, attempt)
         storage.create_once(pointer, attempt)
 
     # A file stream goes by modification time, and the files' names are in the rows' order.

@@ -189,13 +189,14 @@ def test_members_are_read_only_as_the_type_that_they_have(spark):
     assert found == [expected(value) for value in values]
 
 
-def test_member_types_tell_digits_in_quotes_from_numbers(spark):
+def test_each_member_comes_once_and_digits_in_quotes_are_no_number(frame):
     payload = '{"n":1e3,"s":"1","\\u0062":false,"z":null,"a":[],"o":{},"":"{","n":2}'
-
-    def types(column):
-        return F.map_from_entries(payloads.member_types(payloads.parse_object(column)))
-
-    assert dict(evaluate(spark, "string", [payload], types)[0]) == {
+    members = frame("payload string", [(payload,)]).select(
+        payloads.each_member(payloads.parse_object(F.col("payload")))
+    )
+    types = members.select(payloads.as_string(members.key), payloads.json_type(members.value))
+    assert types.count() == 7
+    assert dict(types.collect()) == {
         "n": "number",
         "s": "string",
         "b": "boolean",
