@@ -19,7 +19,7 @@ from loadmark.jobs.loads import continued_job
 from loadmark.jobs.projects import project_settings
 from loadmark.ledger.health import run_health
 from loadmark.ledger.retention import BY_AGE, BY_COUNT, thin_out
-from loadmark.ledger.store import ERROR, Clock, Ledger
+from loadmark.ledger.store import ERROR, LEDGER, Clock, Ledger
 from loadmark.plans.arguments import parse_arguments
 from loadmark.plans.backfill import backfill
 from loadmark.plans.load import LoadJob
@@ -36,7 +36,12 @@ SHOWN_ROWS = 50
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
-    options = _parser().parse_args(argv)
+    parser = _parser()
+    options, stray = parser.parse_known_args(argv)
+    if options.command is _load:
+        options.arguments += stray
+    elif stray:
+        parser.error(f"unrecognized arguments: {' '.join(stray)}")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("loadmark").setLevel(logging.INFO)
     try:
@@ -69,13 +74,13 @@ def _backfill(options: argparse.Namespace) -> None:
 
 def _status(options: argparse.Namespace) -> None:
     """Show how the runs of the warehouse's targets went, those in trouble first."""
-    health = run_health(Ledger(_warehouse(options)).runs())
+    health = run_health(_existing_ledger(options).runs())
     _show(health.orderBy(F.desc("errors_since_success"), "target_table"))
 
 
 def _thin(options: argparse.Namespace) -> None:
     """Thin out the ledger to so many runs per target (mode N) or so many days (mode R)."""
-    thin_out(Ledger(_warehouse(options), clock=_clock(options)), options.mode, options.number)
+    thin_out(_existing_ledger(options), options.mode, options.number)
 
 
 def _run(options: argparse.Namespace) -> None:
@@ -83,11 +88,12 @@ def _run(options: argparse.Namespace) -> None:
     job, warehouse = all_jobs()[options.job], _warehouse(options)
     offered = {"warehouse": warehouse, "now": _clock(options)(), "strict": options.strict}
     taken = {name: offered[name] for name in inspect.signature(job).parameters if name in offered}
-    result = job(warehouse.spark, options.data, **taken)
-    if options.output:
-        export(result, options.output, options.format)
-    else:
-        _show(result)
+    _deliver(job(warehouse.spark, options.data, **taken), options)
+
+
+def _table(options: argparse.Namespace) -> None:
+    """Show or export a table of the warehouse."""
+    _deliver(_warehouse(options).read(options.name), options)
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -106,6 +112,13 @@ def _load_job(options: argparse.Namespace, project: str | None) -> LoadJob:
     return LoadJob(warehouse, Ledger(warehouse, clock=_clock(options)), settings)
 
 
+def _existing_ledger(options: argparse.Namespace) -> Ledger:
+    warehouse = _warehouse(options)
+    if not warehouse.table(LEDGER).exists():
+        raise SettingsError(f"there is no ledger in {warehouse.root}")
+    return Ledger(warehouse, clock=_clock(options))
+
+
 def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(SparkSession.getActiveSession() or build_session(), options.warehouse)
 
@@ -114,6 +127,13 @@ def _clock(options: argparse.Namespace) -> Clock:
     return (lambda: options.now) if options.now else utc_now
 
 
+def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        export(rows, options.output, options.format)
+    else:
+        _show(rows)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=40)
 
@@ -127,18 +147,21 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadmark", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in _load, _backfill, _status, _thin, _run, _jobs:
+    for command in _load, _backfill, _status, _thin, _table, _run, _jobs:
         name, summary = command.__name__.removeprefix("_"), command.__doc__
         commands[name] = subparsers.add_parser(name, help=summary, description=summary)
         commands[name].set_defaults(command=command)
 
-    for name in "load", "backfill", "status", "thin", "run":
+    for name in "load", "backfill", "status", "thin", "table", "run":
         commands[name].add_argument("--warehouse", required=name != "run", help="its root folder")
         commands[name].add_argument("--now", type=_instant, help="run as if at this ISO time")
     for name in "load", "backfill":
         project = commands[name].add_mutually_exclusive_group(required=True)
         project.add_argument("--settings", help="a TOML file that declares the project")
         project.add_argument("--data", help="the input folder of a built-in project")
+    for name in "table", "run":
+        commands[name].add_argument("--output", help="a new folder for all rows")
+        commands[name].add_argument("--format", choices=FORMATS, default="parquet")
 
     commands["load"].add_argument("arguments", nargs="*", metavar="name=value")
     commands["load"].add_argument("--catch-up", action="store_true", help="repeat until up to date")
@@ -152,9 +175,9 @@ def _parser() -> argparse.ArgumentParser:
     commands["thin"].add_argument("mode", choices=[BY_COUNT, BY_AGE])
     commands["thin"].add_argument("number", type=int)
 
+    commands["table"].add_argument("name", metavar="schema.table")
+
     commands["run"].add_argument("job", choices=all_jobs(), metavar="job")
     commands["run"].add_argument("--data", required=True, help="the folder of the input tables")
     commands["run"].add_argument("--strict", action="store_true", help="let a failed check fail")
-    commands["run"].add_argument("--output", help="a new folder for the whole result")
-    commands["run"].add_argument("--format", choices=FORMATS, default="parquet")
     return parser

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, TimestampType
 
 from loadmark.functions.text import WHITE_SPACE, matches_whole
 
@@ -75,3 +76,10 @@ def to_instant(text: Column) -> Conversion:
         .when(matches_whole(text, DAY + TIME + FRACTION + ZONE), text)
     )
     return Conversion(with_zone.try_cast("timestamp"), has_content=text != "")
+
+
+def instant_of(value: Column, data_type: DataType) -> Conversion:
+    """A timestamp as it is, and a day, a time without a zone or a text by ``to_instant``."""
+    if isinstance(data_type, TimestampType):
+        return Conversion(value, has_content=F.lit(False))
+    return to_instant(value.cast("string"))

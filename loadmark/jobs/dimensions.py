@@ -1,5 +1,6 @@
 """The account and transaction dimensions: staging, loading, repairing and looking up."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -27,6 +28,8 @@ from loadmark.plans.refresh import Stage, read_filled, refill, run_stages
 from loadmark.sources.table import Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 ACCOUNTS = Dimension(
     "account_id",
     "account_key",
@@ -88,10 +91,12 @@ def account_stages(warehouse: Warehouse, data_dir: str) -> list[Stage]:
 def stage_accounts(warehouse: Warehouse, changes: DataFrame) -> int:
     """Refill the staging table with each account's newest image, and return its row count.
 
-    ``staging.account_findings`` lists the changes that were rejected or lack an attribute.
+    Changes without an account or a time go to ``staging.account_rejects``.
     """
     changes = changes.drop("received_at").distinct()
     is_rejected = any_null(["account_id", "changed_at"])
+    warehouse.store("staging.account_rejects", changes.where(is_rejected))
+
     newest_by = ["changed_at", "change_id"]
     images = (
         last_per_key(changes.where(~is_rejected), ["account_id"], newest_by, count_as="num_changes")
@@ -100,13 +105,8 @@ def stage_accounts(warehouse: Warehouse, changes: DataFrame) -> int:
     )
     staging = warehouse.create(ACCOUNT_STAGING)
     count = refill(staging, images, [RowCount("not empty", at_least=1)])
-
-    def findings(rows: DataFrame, finding: str) -> DataFrame:
-        return rows.select("change_id", "account_id", F.lit(finding).alias("finding"))
-
-    rejected = findings(changes.where(is_rejected), "rejected")
-    incomplete = findings(staging.read().where("has_missing_data"), "missing data")
-    warehouse.store("staging.account_findings", rejected.union(incomplete))
+    incomplete = staging.read().where("has_missing_data").count()
+    log.info("%d of %d staged account(s) have missing data", incomplete, count)
     return count
 
 
@@ -172,8 +172,8 @@ def load_transaction_dim(
     messages = distinct_messages(spark, data_dir, *MESSAGE_STAGING.schema.names[1:])
     placed_by = ["tx_hash", "changed_at"]
     staging, dimension = warehouse.create(MESSAGE_STAGING), warehouse.create(TRANSACTION_DIM)
-    refill(staging, messages.dropna(subset=placed_by), [NotNull("no hash or time", placed_by)])
     warehouse.store("staging.tx_message_rejects", messages.where(any_null(placed_by)))
+    refill(staging, messages.dropna(subset=placed_by), [NotNull("no hash or time", placed_by)])
 
     accepted = staging.read().drop("received_at")
     versions = scd.versions_from_changes(accepted, TRANSACTION_STATUS, "changed_at", ["message_id"])

@@ -82,11 +82,10 @@ def stage_revenue(warehouse: Warehouse, trades: DataFrame) -> int:
 
     The trades that were left out go to ``staging.trade_rejects``.
     """
+    warehouse.store("staging.trade_rejects", trades.where(any_null(GRAIN_SOURCES)).distinct())
     count, revenue = accepted_trades(trades).agg(F.count("*"), sum_or_zero("commission")).first()
     checks = [AddsUpTo("trade count", "trades", count), AddsUpTo("revenue", "revenue", revenue)]
-    staged = refill(warehouse.create(REVENUE_STAGING), daily_revenue(trades), checks)
-    warehouse.store("staging.trade_rejects", trades.where(any_null(GRAIN_SOURCES)).distinct())
-    return staged
+    return refill(warehouse.create(REVENUE_STAGING), daily_revenue(trades), checks)
 
 
 def load_revenue(staging: Table, dimension: Table, fact: Table) -> int:

@@ -83,14 +83,19 @@ def incremental_load(
     warehouse: Warehouse | None = None,
     arguments: Sequence[str] = (),
     now: datetime = AS_OF,
+    strict: bool = False,
 ) -> DataFrame:
     """The scheduled job: merge what changed since the mark, and return the stored target.
 
-    With ``name=value`` arguments it loads another project or another window instead.
+    With ``name=value`` arguments it loads another project or another window instead. A run that
+    is refused or fails leaves the target as it was; that is logged or, if ``strict``, raised.
     """
     request = parse_arguments(arguments)
     job = _job_at(now, spark, data_dir, warehouse, project_settings(request.project, data_dir))
-    _try_run(job, request)
+    if not strict:
+        _try_run(job, request)
+    elif error := job.run(request).error:
+        raise error
     return job.target.read()
 
 
@@ -100,9 +105,10 @@ def full_load(
     warehouse: Warehouse | None = None,
     arguments: Sequence[str] = ("sdt=2025-11-01", "config=F45"),
     now: datetime = AS_OF,
+    strict: bool = False,
 ) -> DataFrame:
     """Load a chosen period again, whatever the mark is, and return the stored target."""
-    return incremental_load(spark, data_dir, warehouse, arguments, now)
+    return incremental_load(spark, data_dir, warehouse, arguments, now, strict)
 
 
 def first_load(

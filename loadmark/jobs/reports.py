@@ -26,6 +26,7 @@ from loadmark.sources.warehouse import Warehouse
 
 UNKNOWN = "unknown"
 REVENUE_VIEW = "monthly_revenue"
+MOST_BROADCAST_SHARES = 100_000
 
 # Each bucket holds the positive amounts below its limit that no earlier one took.
 SIZE_LIMITS = {"small": Decimal("0.1"), "medium": Decimal(1), "large": Decimal(10)}
@@ -40,8 +41,10 @@ SENDER_SUMMARY = Summary(
 
 
 def with_sector(trades: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the sector of each trade's share. Spark broadcasts the list while it is small."""
+    """Add the sector of each trade's share. The trades may be a stream."""
     sectors = instruments.select("symbol", "sector")
+    if sectors.count() <= MOST_BROADCAST_SHARES:
+        sectors = F.broadcast(sectors)
     return trades.join(sectors, "symbol", "left").fillna({"sector": UNKNOWN})
 
 

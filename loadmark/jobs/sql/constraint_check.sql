@@ -15,4 +15,6 @@ WITH judged AS (
 breaking_keys AS (SELECT if(COLUMNS(* EXCLUDE tx_key), tx_key, NULL) FROM judged)
 SELECT name AS constraint_name, len(value) AS violations, list_min(value) AS first_tx_key,
     violations = 0 AS can_add
-FROM (UNPIVOT (SELECT list_distinct(list(COLUMNS(*))) FROM breaking_keys) ON COLUMNS(*))
+FROM (
+    UNPIVOT (SELECT coalesce(list_distinct(list(COLUMNS(*))), []) FROM breaking_keys) ON COLUMNS(*)
+)

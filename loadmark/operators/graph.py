@@ -7,6 +7,7 @@ the pass that was running.
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadmark.operators.skew import lookup_join, salted_join
 from loadmark.session import materialize
 
 # The reach is doubled only while there are at most this many longest paths per link.
@@ -25,12 +26,9 @@ def all_upstreams(links: DataFrame) -> DataFrame:
     paths, reach, front = links, 1, link_count
     while front:
         onward, gain = (paths, reach) if front <= NARROW_FRONT * link_count else (links, 1)
-        extended = (
-            paths.where(F.col("hops") == reach)
-            .select("node", F.col("upstream").alias("via"))
-            .join(onward.toDF("via", "upstream", "hops"), "via")
-            .select("node", "upstream", (F.col("hops") + reach).alias("hops"))
-        )
+        longest = paths.where(F.col("hops") == reach).select("node", F.col("upstream").alias("via"))
+        joined = salted_join(longest, onward.withColumnRenamed("node", "via"), "via", "node")
+        extended = joined.select("node", "upstream", (F.col("hops") + reach).alias("hops"))
         reach += gain
         paths, front = _shortest(paths.union(extended), reach)
     return paths
@@ -66,13 +64,14 @@ def _store_pass(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:
 
 
 def _pass_labels_down(links: DataFrame, state: DataFrame) -> DataFrame:
-    ancestors = state.toDF(*(f"{name}_above" for name in state.columns))
+    above = state.toDF(*("upstream" if c == "node" else f"{c}_above" for c in state.columns))
     label, label_above = F.col("label"), F.col("label_above")
-    by_link = links.join(
-        ancestors.where("improved_above"), F.col("upstream") == F.col("node_above")
-    ).select("node", label_above)
-    by_shortcut = state.join(ancestors, F.col("shortcut") == F.col("node_above"), "left").select(
-        "node", "label", label_above, F.coalesce("shortcut_above", "shortcut").alias("shortcut")
+    by_link = lookup_join(links, above.where("improved_above"), ["upstream"], "inner").select(
+        "node", label_above
+    )
+    leaps = state.withColumnRenamed("shortcut", "upstream")
+    by_shortcut = lookup_join(leaps, above, ["upstream"]).select(
+        "node", "label", label_above, F.coalesce("shortcut_above", "upstream").alias("shortcut")
     )
     offered = (
         by_shortcut.unionByName(by_link, allowMissingColumns=True)

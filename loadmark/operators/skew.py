@@ -10,15 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadmark.operators.combine import join_on, union_all
+from loadmark.session import shuffle_partitions
 
 ROWS_PER_PIECE_SETTING = "spark.loadmark.rowsPerPiece"
-DEFAULT_ROWS_PER_PIECE = 20_000
+DEFAULT_ROWS_PER_PIECE = 5_000
 
 # A sample never holds more rows than this, which bounds everything that is broadcast from it.
 # Samples decide only how the work is spread, never what it results in.
 MAX_SAMPLE = 8192
 # A key is busy once it turns up this often in a sample.
-BUSY_FROM = 3
+BUSY_FROM = 4
 
 
 def rows_per_piece(spark: SparkSession) -> int:
@@ -87,3 +88,18 @@ def lookup_join(
         (rows.where(is_busy), F.broadcast(lookup.where(is_busy))),
     ]
     return union_all([join_on(*side, keys, how, null_is_key=null_is_key) for side in sides])
+
+
+def salted_join(rows: DataFrame, partners: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """An inner join in which a key may have any number of ``partners``.
+
+    The rows of a busy key are dealt to all tasks by their column ``spread_by``, and each task
+    gets a copy of that key's partners.
+    """
+    busy = [] if is_broadcastable(partners) else busy_keys(rows, [key])
+    if not busy:
+        return rows.join(partners, key)
+    salts = F.when(key_hash([key]).isin(busy), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), salts))
+    copied = partners.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"]).drop("_salt")

@@ -7,7 +7,7 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, TimestampType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from loadmark.errors import QualityError, SettingsError, require_columns
 from loadmark.functions import convert, text
@@ -36,6 +36,7 @@ class Transform:
         escape_backslashes: Have every backslash doubled.
         sanitize: Get ``placeholder`` for every run of CR, LF and tab.
         format_dates: Become UTC text, each by its strftime pattern.
+        timestamps: Become timestamps; a value that names no zone is in UTC.
         dates: Become dates.
         integers: Become whole numbers, each of its integer type.
         floats: Become finite doubles.
@@ -54,6 +55,7 @@ class Transform:
     sanitize: Sequence[str] = ()
     placeholder: str = " "
     format_dates: Mapping[str, str] = field(default_factory=dict)
+    timestamps: Sequence[str] = ()
     dates: Sequence[str] = ()
     integers: Mapping[str, str] = field(default_factory=dict)
     floats: Sequence[str] = ()
@@ -128,10 +130,10 @@ class Transform:
             faults.append(F.when(is_missing(values[name], types[name]), f"null {name}"))
 
         raw = [F.struct("*").alias(raw_as)] if raw_as else []
-        # Unlike coalesce, least evaluates all its arguments, so Spark shares each conversion
+        # Unlike coalesce, greatest evaluates all its arguments, so Spark shares each conversion
         # between the value and the fault. It takes two arguments or more.
         sound = F.lit(None).cast("string")
-        fault = F.least(*faults, sound, sound).alias(FAULT)
+        fault = F.greatest(*faults, sound, sound).alias(FAULT)
         return rows.select(*(value.alias(name) for name, value in values.items()), fault, *raw)
 
     def new_name(self, column: str) -> str:
@@ -149,7 +151,8 @@ class Transform:
 
     def _configured_columns(self) -> list[str]:
         cleaned = [*self.strip, *self.replace_backslashes, *self.escape_backslashes, *self.sanitize]
-        converted = [*self.format_dates, *self.dates, *self.integers, *self.floats, *self.json]
+        times = [*self.format_dates, *self.timestamps, *self.dates]
+        converted = [*times, *self.integers, *self.floats, *self.json]
         return [*cleaned, *converted, *self.required, *self.unique, *self.first_by]
 
     def _text_steps(
@@ -171,13 +174,14 @@ class Transform:
         def as_text(name: str) -> Column:
             return values[name].cast("string")
 
+        def as_instant(name: str) -> Conversion:
+            return convert.instant_of(values[name], types[name])
+
         conversions = []
         for name, pattern in self.format_dates.items():
-            if isinstance(types[name], TimestampType):
-                instant = Conversion(values[name], values[name].isNotNull())
-            else:
-                instant = convert.to_instant(as_text(name))
+            instant = as_instant(name)
             conversions.append((name, replace(instant, value=strftime(instant.value, pattern))))
+        conversions += [(name, as_instant(name)) for name in self.timestamps]
         conversions += [(name, convert.to_date(as_text(name))) for name in self.dates]
         conversions += [
             (name, convert.to_integer(as_text(name), integer_type))

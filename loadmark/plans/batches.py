@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import sum_or_zero
+from loadmark.functions.convert import instant_of
 from loadmark.functions.dates import as_utc
 from loadmark.operators.combine import union_all
 from loadmark.operators.dedupe import flag_shared_keys, last_per_key
@@ -46,7 +47,7 @@ class Batch:
 def key_profile(cleaned: DataFrame, settings: LoadSettings) -> DataFrame:
     """Per key and fault, the number of ``rows`` and their ``first`` and ``last`` change stamp."""
     per_key = cleaned.groupBy(FAULT, *settings.target.key)
-    return per_key.agg(F.count("*").alias("rows"), *_stamp_range(settings))
+    return per_key.agg(F.count("*").alias("rows"), *_stamp_range(cleaned, settings))
 
 
 def stage_all(extract: DataFrame, settings: LoadSettings, stage: WorkFolder) -> Batch:
@@ -105,7 +106,7 @@ def stage_sound(
         quarantine.read(draft).where(F.col("etl_runs_key") == run).select("copies"),
         extract.select(F.lit(-1).alias("copies")),
     ]
-    figures = sum_or_zero("copies"), F.count("kept"), *_stamp_range(settings)
+    figures = sum_or_zero("copies"), F.count("kept"), *_stamp_range(kept, settings)
     excess, records, first, last = union_all(balance).agg(*figures).first()
     if excess:
         problem = f"kept and quarantined rows differ from the extract by {excess}"
@@ -130,7 +131,9 @@ def _losers(doubtful: DataFrame, winners: DataFrame, run: int) -> DataFrame:
     )
 
 
-def _stamp_range(settings: LoadSettings) -> tuple[Column, Column]:
+def _stamp_range(rows: DataFrame, settings: LoadSettings) -> tuple[Column, Column]:
+    columns = (rows.schema[name] for name in settings.loaded_stamps)
+    stamps = [instant_of(F.col(column.name), column.dataType).value for column in columns]
     # The nulls make up the two arguments that least and greatest take.
-    stamps = [*settings.loaded_stamps, F.lit(None), F.lit(None).cast("timestamp")]
+    stamps += [F.lit(None), F.lit(None).cast("timestamp")]
     return F.min(F.least(*stamps)).alias("first"), F.max(F.greatest(*stamps)).alias("last")

@@ -8,7 +8,7 @@ followed by one with the same window, and merging that window again does no harm
 import logging
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -67,11 +67,13 @@ class LoadJob:
         self.warehouse = warehouse
         self.ledger = ledger
         self.settings = settings
-        self.target: Table | DatabaseTable = (
-            DatabaseTable(warehouse.spark, settings.database, settings.target).create()
-            if settings.database
-            else warehouse.create(settings.target)
-        )
+        self.target: Table | DatabaseTable
+        if settings.database:
+            self.target = DatabaseTable(warehouse.spark, settings.database, settings.target)
+            self.upsert = self.target.create().upsert
+        else:
+            self.target = warehouse.create(settings.target)
+            self.upsert = partial(upsert, self.target)
 
     @cached_property
     def actions(self) -> Table:
@@ -177,9 +179,7 @@ class LoadAttempt:
         actions = None
         if settings.reported:
             actions = self._job.actions.draft(self._actions(rows), dropping=())
-
-        merge = DatabaseTable.upsert if settings.database else upsert
-        counts = merge(self._job.target, rows, keep=["created_at"], checked_rows=batch.records)
+        counts = self._job.upsert(rows, keep=["created_at"], checked_rows=batch.records)
         if actions:
             self._job.actions.publish(actions)
         return counts
@@ -223,6 +223,6 @@ class LoadAttempt:
             "etl_runs_key",
             *key,
             action.alias("action"),
-            (~since_mark.holds_any(self._settings.loaded_stamps)).alias("behind_mark"),
+            (~since_mark.holds_any(rows, self._settings.loaded_stamps)).alias("behind_mark"),
             *reported,
         )

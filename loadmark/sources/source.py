@@ -36,7 +36,7 @@ class Source(ABC):
         """The rows with one of the change ``stamps`` in ``window``; the scan does the filtering."""
         rows = self._scan_for_window(spark, stamps, window)
         require_columns(rows, stamps, f"source {self.name}")
-        return self._declared(rows.where(window.holds_any(stamps)))
+        return self._declared(rows.where(window.holds_any(rows, stamps)))
 
     @abstractmethod
     def _scan(self, spark: SparkSession) -> DataFrame:

@@ -1,9 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import os
 import uuid
+from contextlib import suppress
 from typing import Self
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 from loadmark.session import materialize, scratch_folder
@@ -57,12 +60,12 @@ class Storage:
 
     def create_once(self, path: str, text: str) -> bool:
         """Make a file appear with all its content at once; false if it is there already."""
-        pending, target = f"{path}.{uuid.uuid4().hex}.pending", self._path(path)
+        pending = f"{path}.{uuid.uuid4().hex}.pending"
         self.write(pending, text.encode())
-        if not self._files.exists(target) and self._files.rename(self._path(pending), target):
-            return True
-        self._files.delete(self._path(pending), False)
-        return False
+        try:
+            return self._claim(self._path(pending), self._path(path))
+        finally:
+            self._files.delete(self._path(pending), False)
 
     def set_modified(self, uri: str, millis: int) -> bool:
         """Set a file's modification time; false if the file system ignores the request."""
@@ -70,6 +73,15 @@ class Storage:
         self._files.setTimes(file, millis, -1)
         return self._files.getFileStatus(file).getModificationTime() == millis
 
+    def _claim(self, file: JavaObject, name: JavaObject) -> bool:
+        """Give a file a name, unless another file has that name."""
+        if self._files.getUri().getScheme() == "file":
+            # A local rename would replace a file that has just appeared, but a link never does.
+            with suppress(OSError):
+                os.link(file.toUri().getPath(), name.toUri().getPath())
+                return True
+        return not self._files.exists(name) and self._files.rename(file, name)
+
 
 class WorkFolder(Storage):
     """A folder under a fresh name in the shared folder, dropped when its ``with`` block ends."""

@@ -143,14 +143,16 @@ class Table:
         """The rows of a version, by default the current one. Later writes do not affect them."""
         version = version or self.version()
         schema = version.schema
+        if not version.files:
+            nothing = self.spark.createDataFrame([], schema.toNullable()).limit(0)
+            return nothing.withColumn(FILE_COLUMN, F.lit("")) if with_file else nothing
         reader = self.spark.read.schema(schema)
-        if version.partition_by and version.files:
+        if version.partition_by:
             with_write = StructType([*schema, StructField("write", StringType())])
             reader = self.spark.read.schema(with_write).option("basePath", f"{self.folder}/data")
         rows = reader.parquet(*map(_as_literal_path, version.files))
         origin = [F.col("_metadata.file_path").alias(FILE_COLUMN)] if with_file else []
-        rows = rows.select(*(schema.names if version.partition_by else ["*"]), *origin)
-        return rows if version.files else rows.limit(0)
+        return rows.select(*(schema.names if version.partition_by else ["*"]), *origin)
 
     def draft(
         self,

@@ -3,11 +3,14 @@
 import operator
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import UTC, datetime
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, TimestampNTZType
+
+from loadmark.functions.convert import instant_of
 
 
 @dataclass(frozen=True)
@@ -17,9 +20,9 @@ class LoadWindow:
     start: datetime
     end: datetime
 
-    def holds_any(self, stamps: Sequence[str]) -> Column:
-        """Whether one of a row's change stamps lies in the window."""
-        inside = (F.col(name).between(self.start, self.end) for name in stamps)
+    def holds_any(self, rows: DataFrame, stamps: Sequence[str]) -> Column:
+        """Whether one of a row's change stamps lies in the window. Those without a zone are UTC."""
+        inside = (self._holds(rows.schema[name]) for name in stamps)
         return reduce(operator.or_, inside, F.lit(False))
 
     def clamp(self, first: datetime | None, last: datetime | None) -> tuple[datetime, datetime]:
@@ -32,3 +35,11 @@ class LoadWindow:
         if first is None or last is None:
             return self.start, self.start
         return max(first, self.start), min(last, self.end)
+
+    def _holds(self, stamp: StructField) -> Column:
+        value, ends = F.col(stamp.name), (self.start, self.end)
+        if isinstance(stamp.dataType, DateType | TimestampNTZType):
+            # Converting the ends rather than the column lets the scan do the filtering.
+            texts = (f"{end.astimezone(UTC):%Y-%m-%d %H:%M:%S.%f}" for end in ends)
+            return value.between(*(F.lit(text).cast("timestamp_ntz") for text in texts))
+        return instant_of(value, stamp.dataType).value.between(*ends)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from loadmark.operators import ordered
 from loadmark.operators.keys import fill_new_keys
-from loadmark.operators.skew import busy_keys, lookup_join
+from loadmark.operators.skew import busy_keys, lookup_join, salted_join
 from tests.support import rows_of
 
 SIZE = 1200
@@ -76,6 +76,13 @@ def test_a_lookup_join_equals_a_plain_one(frame, rows, as_if_large, how, null_is
     assert rows_of(joined) == rows_of(plain)
 
 
+def test_a_salted_join_gives_each_row_all_its_partners(frame, rows, as_if_large, uncoalesced):
+    partners = frame("key string, label int", [("busy", 1), ("busy", 2), (None, 3), ("rare 7", 4)])
+    joined = salted_join(rows, partners, "key", spread_by="place")
+    assert rows_of(joined) == rows_of(rows.join(partners, "key"))
+    assert largest_share_of_a_task(joined) < 0.5
+
+
 def test_only_a_few_keys_count_as_busy(rows, as_if_large):
     assert 2 <= len(busy_keys(rows, ["key"])) <= 5
 

@@ -38,18 +38,22 @@ def test_a_project_from_a_file_is_loaded_watched_and_thinned(
     assert warehouse.read("datastore.trades").count() == len(ask_duckdb(data_dir, due))
 
     assert loadmark("status") == SUCCEEDED and "datastore.trades" in capsys.readouterr().out
+    assert loadmark("table datastore.trades") == SUCCEEDED and "revenue" in capsys.readouterr().out
     assert loadmark("thin N 1") == SUCCEEDED and warehouse.read("audit.etl_runs").count() == 1
 
 
 def test_bad_data_gives_a_failing_exit_code(loadmark, awkward_dir):
-    assert loadmark(f"load sdt=2025-09-01 config=F60 --data {awkward_dir}") == FAILED
+    assert loadmark(f"load sdt=2025-09-01 --data {awkward_dir} config=F60") == FAILED
     assert loadmark(f"backfill 2025-09-01 2025-10-01 30 --data {awkward_dir}") == FAILED
-    assert loadmark(f"run null_check --strict --data {awkward_dir}") == FAILED
+    for job in "null_check", "full_load":
+        assert loadmark(f"run {job} --strict --data {awkward_dir}") == FAILED
 
 
-@pytest.mark.parametrize("arguments", ["config=F", "project=unheard_of"])
-def test_odd_arguments_are_refused_before_anything_is_written(loadmark, warehouse, arguments):
-    assert loadmark(f"load {arguments} --data nowhere") == REFUSED
+@pytest.mark.parametrize(
+    "line", ["load --data x config=F", "load --data x project=unheard_of", "status", "thin N 1"]
+)
+def test_odd_commands_are_refused_before_anything_is_written(loadmark, warehouse, line):
+    assert loadmark(line) == REFUSED
     assert not Path(warehouse.root).exists()
 
 

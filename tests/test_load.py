@@ -1,7 +1,7 @@
 """The load job over a few orders. Their unreadable amounts are made up for the tests."""
 
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -147,6 +147,23 @@ def test_a_project_can_bring_its_own_connector_and_code(job_over, tmp_path):
     assert rows_of(job.target.read(), "code", "amount") == bag(("a", 1))
 
 
+@pytest.mark.parametrize(
+    "kind, stamps",
+    [
+        ("string", ["2025-03-01T01:00:00+02:00", "2025-03-11", "soon"]),
+        ("date", [date(2025, 2, 28), date(2025, 3, 11), None]),
+        ("timestamp_ntz", [datetime(2025, 2, 28, 23), datetime(2025, 3, 11), None]),
+    ],
+)
+def test_stamps_without_a_zone_are_in_utc(job_over, tmp_path, kind, stamps):
+    rows = [(str(number), "1", stamp, stamp) for number, stamp in enumerate(stamps)]
+    columns = f"code string, amount string, made {kind}, changed {kind}"
+    source = FileSource("shop.raw", write_rows(tmp_path / "other.parquet", columns, rows))
+    job = job_over(source=source, transform=replace(AMOUNTS, timestamps=["made", "changed"]))
+    assert job.run(FIRST_TEN_DAYS).run.data_max_date == march(11)
+    assert rows_of(job.target.read(), "code", "changed") == bag(("1", march(11)))
+
+
 def test_a_lenient_load_accounts_for_every_row(job_over, warehouse, no_stage_is_left):
     old, new, bad = order("a", "1", 2), order("a", "2", 2, 4), order("a", "x", 2, 9)
     job = job_over(old, old, new, new, new, bad, order("b", "3", 3), newest_by=("changed",))

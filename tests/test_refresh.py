@@ -43,12 +43,12 @@ def test_staging_keeps_its_old_content_if_the_new_one_fails(spark, awkward_dir,
         read_filled(warehouse.create(dimensions.ACCOUNT_STAGING))
     staged = dimensions.stage_accounts(warehouse, changes)
     with pytest.raises(QualityError, match="not empty"):
-        dimensions.stage_accounts(warehouse, changes.limit(0))
+        dimensions.stage_accounts(warehouse, changes.where("account_id IS NULL"))
     assert warehouse.read(dimensions.ACCOUNT_STAGING).count() == staged
 
-    unusable = "SELECT DISTINCT * FROM account_changes WHERE account_id + epoch(changed_at) IS NULL"
-    findings = rows_of(warehouse.read("staging.account_findings"), "finding")
-    assert findings["rejected",] == len(ask_duckdb(awkward_dir, unusable)) > 0
+    unusable = "SELECT DISTINCT * FROM account_changes WHERE account_id IS NULL"
+    rejects = warehouse.read("staging.account_rejects")
+    assert rejects.count() == len(ask_duckdb(awkward_dir, unusable)) > 0
 
 
 def test_a_second_refresh_changes_neither_dimension_nor_report(spark, awkward_dir, warehouse):

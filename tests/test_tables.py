@@ -1,5 +1,7 @@
 """Tables change all or nothing, and merges touch only what they must."""
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from loadmark.errors import ConcurrentWriteError, QualityError, SettingsError, TableError
 from loadmark.operators import merge
 from loadmark.operators.merge import MergeCounts
-from loadmark.sources.storage import WorkFolder
+from loadmark.sources.storage import Storage, WorkFolder
 from loadmark.sources.table import MOST_SMALL_WRITES, TableSpec
 from loadmark.sources.warehouse import Warehouse
 from tests.support import bag, rows_of, write_rows
@@ -52,6 +54,15 @@ def test_the_slower_of_two_writers_is_refused(warehouse):
     assert rows_of(table.read()) == bag((2, None))
 
 
+def test_of_many_racing_writers_exactly_one_wins(spark, tmp_path):
+    storage = Storage(spark, str(tmp_path))
+    with ThreadPoolExecutor(8) as writers:
+        for race in range(20):
+            claim = partial(storage.create_once, f"{tmp_path}/{race}")
+            winners = [text for text, won in zip("abcdefgh", writers.map(claim, "abcdefgh")) if won]
+            assert winners == [storage.read_text(f"{tmp_path}/{race}")]
+
+
 def test_a_write_that_fails_midway_changes_nothing(warehouse, frame):
     table = warehouse.create(TableSpec("test.strict", "k int NOT NULL, v string"))
     table.append([{"k": 1}])
