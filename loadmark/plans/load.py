@@ -18,6 +18,7 @@ from loadmark.errors import QualityError
 from loadmark.functions.dates import EPOCH
 from loadmark.ledger.store import COMPLETE, ERROR, FULL, DataDates, Ledger, Position, Run
 from loadmark.operators.checks import ForeignKey, require_passed, run_checks
+from loadmark.operators.drift import schema_snapshot
 from loadmark.operators.merge import MergeCounts, upsert
 from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest
 from loadmark.plans.batches import Batch, stage_all, stage_sound
@@ -32,6 +33,7 @@ from loadmark.sources.window import LoadWindow
 
 log = logging.getLogger(__name__)
 
+SOURCE_COLUMNS = "audit.source_columns"
 # A window's rows lie close together. With one slice of the source per core, most would be idle.
 SCAN_SLICES_PER_CORE = 6
 
@@ -154,6 +156,8 @@ class LoadAttempt:
             QualityError: The batch must not be loaded.
         """
         settings, warehouse = self._settings, self._job.warehouse
+        if settings.watch_schema:
+            self._note_source_columns()
         slices = SCAN_SLICES_PER_CORE * warehouse.spark.sparkContext.defaultParallelism
         with overridden(warehouse.spark, {"spark.sql.files.minPartitionNum": str(slices)}):
             batch = self._extract_and_stage()
@@ -184,6 +188,11 @@ class LoadAttempt:
             self._job.actions.publish(actions)
         return counts
 
+    def _note_source_columns(self) -> None:
+        run, warehouse = self._run, self._job.warehouse
+        rows = replace(self._settings.source, columns=()).read(warehouse.spark)
+        warehouse.append(SOURCE_COLUMNS, schema_snapshot(rows, run.target_table, run.created_at))
+
     def _extract_and_stage(self) -> Batch:
         settings, warehouse = self._settings, self._job.warehouse
         extract = settings.extract(warehouse.spark, None if self._whole_source else self._window)

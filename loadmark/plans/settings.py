@@ -58,6 +58,8 @@ class LoadSettings:
         reported: If given, ``<target>_actions`` tells for each loaded row whether it was
             inserted, changed in one of these columns, or the same.
         export_to: A folder in which each run leaves its batch as stage files, under its key.
+        watch_schema: Add a snapshot of all the source's columns to ``audit.source_columns`` in
+            each run, in which ``operators.drift`` finds what changed.
     """
 
     source: Source
@@ -72,6 +74,7 @@ class LoadSettings:
     newest_by: tuple[str, ...] = ()
     reported: tuple[str, ...] = ()
     export_to: str | None = None
+    watch_schema: bool = False
     script_version: str = "1.0"
 
     def __post_init__(self) -> None:

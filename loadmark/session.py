@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The JVM never compiles a longer method, which a transform of many columns can generate.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Runs and batches repeat the same plans, so more compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -1,6 +1,7 @@
 """A warehouse: a folder of schemas, each a folder of tables."""
 
 import re
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -38,9 +39,10 @@ class Warehouse:
         return self.table(spec).create(existing_rows)
 
     def store(self, name: str, rows: DataFrame) -> DataFrame:
-        """Replace the content of a report table, and return it as it is stored."""
-        table = self.create(TableSpec(name, rows.schema.toNullable()))
-        table.replace(rows)
+        """Replace the rows and columns of a report table, and return it as it is stored."""
+        schema = rows.schema.toNullable()
+        table = self.create(TableSpec(name, schema))
+        table.publish(table.draft(rows, base=replace(table.version(), columns=schema.jsonValue())))
         return table.read()
 
     def append(self, name: str, rows: DataFrame, *, batch: int | None = None) -> None:

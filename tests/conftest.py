@@ -11,6 +11,18 @@ from loadmark.sources.table import Table
 from loadmark.sources.warehouse import Warehouse
 from tests.support import Stopped, make_frame, write_awkward_copy
 
+# Over a few rows nearly all time goes into compiling, bookkeeping and starting chmod processes.
+FOR_MANY_SMALL_QUERIES = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.showConsoleProgress": "false",
+}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +32,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.shuffle.partitions": "4",
-        "spark.driver.memory": "4g",
-        # Queries over a few rows end before the optimizing compiler would pay off.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-        "spark.ui.showConsoleProgress": "false",
+        **FOR_MANY_SMALL_QUERIES,
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -11,12 +11,13 @@ from loadmark.functions.dates import utc
 from loadmark.jobs import loads
 from loadmark.ledger.store import COMPLETE, ERROR, FULL, IN_PROGRESS, Ledger
 from loadmark.operators.checks import ForeignKey, InRange
+from loadmark.operators.drift import schema_changes
 from loadmark.operators.merge import MergeCounts
 from loadmark.operators.transform import Transform
 from loadmark.plans.arguments import LoadRequest
 from loadmark.plans.backfill import backfill
 from loadmark.plans.evolution import AddColumn, SetDefault, evolve
-from loadmark.plans.load import LoadJob
+from loadmark.plans.load import SOURCE_COLUMNS, LoadJob
 from loadmark.plans.preview import preview
 from loadmark.plans.settings import AUDIT_COLUMNS, LoadSettings
 from loadmark.plans.windows import WindowRules
@@ -164,6 +165,16 @@ def test_stamps_without_a_zone_are_in_utc(job_over, tmp_path, kind, stamps):
     assert rows_of(job.target.read(), "code", "changed") == bag(("1", march(11)))
 
 
+def test_watched_runs_show_how_their_source_drifted(job_over, warehouse, tmp_path):
+    job_over(now=march(20), watch_schema=True).run(FIRST_TEN_DAYS)
+    columns = "code string, amount int, made timestamp, changed timestamp, unread date"
+    path = write_rows(tmp_path / "other.parquet", columns, [])
+    source = FileSource("shop.raw", path, columns=("code", "amount", "made", "changed"))
+    job_over(source=source, watch_schema=True).run()
+    drift = schema_changes(warehouse.read(SOURCE_COLUMNS))
+    assert rows_of(drift, "column_name", "drift") == bag(("amount", "retyped"), ("unread", "added"))
+
+
 def test_a_lenient_load_accounts_for_every_row(job_over, warehouse, no_stage_is_left):
     old, new, bad = order("a", "1", 2), order("a", "2", 2, 4), order("a", "x", 2, 9)
     job = job_over(old, old, new, new, new, bad, order("b", "3", 3), newest_by=("changed",))

@@ -29,6 +29,11 @@ def test_creating_twice_keeps_rows_and_comments(warehouse, frame):
     assert comments == bag((None, "Things."), ("k", "The key."), ("v", None))
 
 
+def test_a_report_table_follows_the_columns_of_its_report(warehouse, frame):
+    warehouse.store("test.report", frame("k int", [(1,)]))
+    assert rows_of(warehouse.store("test.report", frame(COLUMNS, [(2, "b")]))) == bag((2, "b"))
+
+
 def test_absent_tables_and_odd_names_are_refused(warehouse):
     with pytest.raises(TableError, match="test.plain does not exist"):
         warehouse.read(PLAIN)
