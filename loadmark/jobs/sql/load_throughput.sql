@@ -5,8 +5,9 @@ WITH timed AS (
 weeks AS (
     SELECT target_database, date_trunc('week', script_execution_start_time)::DATE AS week_start,
         count(*) AS runs, coalesce(sum(num_of_records), 0)::BIGINT AS records,
-        sum(num_of_records) FILTER (took > 0) * 1e6
-            / sum(took) FILTER (took > 0 AND num_of_records IS NOT NULL) AS records_per_second
+        sum(num_of_records) FILTER (took > 0)
+            / (sum(took) FILTER (took > 0 AND num_of_records IS NOT NULL) / 1e6)
+            AS records_per_second
     FROM timed GROUP BY ALL
 )
 SELECT *,

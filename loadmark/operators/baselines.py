@@ -57,7 +57,7 @@ def count_outside(rows: DataFrame, limits: DataFrame, key: str, value: str) -> D
 def trailing_outliers(
     daily: DataFrame, key: str, day: str, volume: str, days: int, deviations: int
 ) -> DataFrame:
-    """Judge each day by the mean and standard deviation of its key's preceding ``days`` rows.
+    """Rate each day by the mean and standard deviation of its key's preceding ``days`` rows.
 
     ``finding`` is ``spike``, ``drop`` or ``normal``. It is decided in whole numbers, so a day
     exactly on the limit is normal whatever the floats say.

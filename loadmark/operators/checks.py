@@ -64,10 +64,10 @@ class RowRule(TotalCheck):
 
 
 class KeyCheck(Check):
-    """A check that judges the rows with equal values in some columns together."""
+    """A check that looks at the rows with equal values in some columns together."""
 
     @abstractmethod
-    def judge(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    def assess(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         """Add ``violations`` to ``groups``, which have the needed columns and their ``rows``."""
 
 
@@ -197,7 +197,7 @@ class NoDuplicates(KeyCheck):
     def needs(self) -> Sequence[str]:
         return self.columns
 
-    def judge(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    def assess(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         return groups.withColumn("violations", F.col("rows") - 1)
 
 
@@ -210,7 +210,7 @@ class UniqueConstraint(NoDuplicates):
 
     primary: bool = False
 
-    def judge(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    def assess(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         broken = F.when(any_null(self.columns), self.primary).otherwise(F.col("rows") > 1)
         return groups.withColumn("violations", F.when(broken, F.col("rows")).otherwise(0))
 
@@ -227,7 +227,7 @@ class ForeignKey(KeyCheck):
     def needs(self) -> Sequence[str]:
         return (self.column,)
 
-    def judge(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
+    def assess(self, groups: DataFrame, parents: Mapping[str, DataFrame]) -> DataFrame:
         parent = parents[self.parent]
         require_columns(parent, [self.parent_column], f"check {self.name}")
         known = parent.select(F.col(self.parent_column).alias("_parent")).distinct()
@@ -259,7 +259,7 @@ def run_checks(
     sample = F.col(witness) if witness else F.lit(None).cast("bigint")
 
     results = [
-        _judge_keys(checked, check, parents or {}, sample)
+        _assess_keys(checked, check, parents or {}, sample)
         for check in checks
         if isinstance(check, KeyCheck)
     ]
@@ -319,7 +319,7 @@ def orphans(child: DataFrame, relation: ForeignKey, parents: Mapping[str, DataFr
     require_columns(child, relation.needs, f"relation {relation.name}")
     groups = child.groupBy(relation.column).agg(F.count("*").alias("rows"))
     return (
-        relation.judge(groups, parents)
+        relation.assess(groups, parents)
         .where(F.col("violations") > 0)
         .select(
             F.lit(relation.name).alias("relation"),
@@ -350,13 +350,13 @@ def _outcome(check: TotalCheck, rows: DataFrame, sample: Column) -> Column:
     )
 
 
-def _judge_keys(
+def _assess_keys(
     rows: DataFrame, check: KeyCheck, parents: Mapping[str, DataFrame], sample: Column
 ) -> DataFrame:
     groups = rows.groupBy(*check.needs).agg(
         F.count("*").alias("rows"), F.min(sample).alias("witness")
     )
-    return check.judge(groups, parents).agg(
+    return check.assess(groups, parents).agg(
         F.lit(check.name).alias("check_name"),
         sum_or_zero("rows").alias("rows_checked"),
         sum_or_zero("violations").alias("violations"),

@@ -101,7 +101,7 @@ def missing_stretches(rows: DataFrame, sender: str, day: str, through: date) ->
 def arrival_delays(rows: DataFrame, happened: str, arrived: str, allowed: timedelta) -> DataFrame:
     """Per UTC ``day`` of ``happened``, how long its ``records`` took to arrive."""
     micros = micros_between(happened, arrived)
-    seconds = F.when(micros >= 0, micros / MICROS_PER_SECOND)
+    delay = F.when(micros >= 0, micros)
     return (
         rows.where(F.col(happened).isNotNull())
         .groupBy(utc_date(happened).alias("day"))
@@ -110,8 +110,8 @@ def arrival_delays(rows: DataFrame, happened: str, arrived: str, allowed: timede
             F.count_if(micros < 0).alias("early"),
             F.count_if(micros > allowed // timedelta(microseconds=1)).alias("late"),
             F.count_if(utc_date(arrived) > utc_date(happened)).alias("next_day"),
-            F.avg(seconds).alias("mean_delay_s"),
-            F.max(seconds).alias("max_delay_s"),
+            (F.avg(delay) / MICROS_PER_SECOND).alias("mean_delay_s"),
+            (F.max(delay) / MICROS_PER_SECOND).alias("max_delay_s"),
         )
         .withColumn("late_share", F.col("late") / F.col("records"))
     )

@@ -85,8 +85,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
     """Write a new folder of Parquet files."""
     # Unlike the default INT96, this type has statistics, by which a filter on time skips files.
-    timestamps = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    with overridden(rows.sparkSession, timestamps):
+    settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+    if partition_by:
+        # Even a few rows can make many files, which one task would create one after the other.
+        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "4k"
+    with overridden(rows.sparkSession, settings):
         rows.write.parquet(folder, partitionBy=partition_by)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from loadmark.errors import ConcurrentWriteError, TableError, require_columns
-from loadmark.session import Records, as_arrow, shuffle_partitions, write_parquet
+from loadmark.session import Records, as_arrow, write_parquet
 from loadmark.sources.storage import Storage
 
 FILE_COLUMN = "_file"
@@ -256,7 +256,7 @@ class Table:
             return rows
         # Ranges keep a partition in few files, yet spread a busy one over several tasks.
         spread = F.xxhash64(*(self.spec.key or schema.names))
-        return rows.repartitionByRange(shuffle_partitions(self.spark), partition_by, spread)
+        return rows.repartitionByRange(partition_by, spread)
 
     def _never_null(self, column: StructField) -> Column:
         refusal = F.raise_error(f"column {column.name} of {self.spec.name} must not be null")
