@@ -27,6 +27,7 @@ ROWS_PER_TRIP = 10_000
 STAGE_ATTEMPTS = 3
 # Spark would choose a large text type for a key, which some engines cannot compare or index.
 TEXT_KEY_TYPE = "VARCHAR(450)"
+_EMPTY_COPY = "CREATE TABLE {stage} AS SELECT {columns} FROM {table} WHERE 1 = 0"
 
 
 @dataclass(frozen=True)
@@ -35,12 +36,14 @@ class Engine:
 
     Attributes:
         creates_schemas: Whether it knows ``CREATE SCHEMA IF NOT EXISTS``.
+        empty_copy: The statement that makes an empty ``stage`` with some ``columns`` of ``table``.
     """
 
     jdbc_class: str
     quote: str = '"'
     has_merge: bool = True
     creates_schemas: bool = False
+    empty_copy: str = _EMPTY_COPY
     statement_end: str = ""
 
     def each(self, names: Sequence[str], template: str = "{0}", separator: str = ", ") -> str:
@@ -80,10 +83,16 @@ class Engine:
 ENGINES = {
     "postgresql": Engine("org.postgresql.Driver", creates_schemas=True),
     "mysql": Engine("com.mysql.cj.jdbc.Driver", quote="`", has_merge=False, creates_schemas=True),
-    "sqlserver": Engine("com.microsoft.sqlserver.jdbc.SQLServerDriver", statement_end=";"),
+    "sqlserver": Engine(
+        "com.microsoft.sqlserver.jdbc.SQLServerDriver",
+        empty_copy="SELECT {columns} INTO {stage} FROM {table} WHERE 1 = 0",
+        statement_end=";",
+    ),
     "oracle": Engine("oracle.jdbc.OracleDriver"),
     "snowflake": Engine("net.snowflake.client.jdbc.SnowflakeDriver", creates_schemas=True),
-    "derby": Engine("org.apache.derby.jdbc.EmbeddedDriver"),
+    "derby": Engine(
+        "org.apache.derby.jdbc.EmbeddedDriver", empty_copy=f"{_EMPTY_COPY} WITH NO DATA"
+    ),
 }
 
 
@@ -192,7 +201,10 @@ class DatabaseSource(Source):
 
 
 class DatabaseTable:
-    """A table of a database as the target of a load."""
+    """A table of a database as the target of a load.
+
+    Columns that ``spec`` does not declare, such as an identity, are left to the database.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, spec: TableSpec):
         self.spark = spark
@@ -259,7 +271,9 @@ class DatabaseTable:
     def _staged(self, batch: DataFrame) -> Iterator[str]:
         """A table under a fresh name that holds the batch until the ``with`` block ends."""
         stage = f"{split_name(self.spec.name)[0]}.stage_{uuid.uuid4().hex[:20]}"
-        self._database.write(batch.limit(0), stage, self.spec.key)
+        columns = self._engine.each(batch.columns)
+        create = self._engine.empty_copy.format(stage=stage, table=self.spec.name, columns=columns)
+        self._database.execute(self.spark, create)
         try:
             self._database.write(batch, stage)
             yield stage
