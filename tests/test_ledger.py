@@ -8,9 +8,18 @@ from loadmark.errors import NoMarkError, SettingsError
 from loadmark.functions.dates import utc
 from loadmark.jobs.monitoring import ledger_retention
 from loadmark.ledger.retention import BY_AGE, BY_COUNT, thin_out
-from loadmark.ledger.store import COMPLETE, ERROR, FULL, IN_PROGRESS, Ledger, Position
+from loadmark.ledger.store import (
+    COMPLETE,
+    ENVIRONMENT_SETTING,
+    ERROR,
+    FULL,
+    IN_PROGRESS,
+    Ledger,
+    Position,
+)
 from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest, parse_arguments
 from loadmark.plans.windows import WindowRules, backfill_days
+from loadmark.session import overridden
 from loadmark.sources.window import LoadWindow
 from tests.support import ask_duckdb, bag, rows_of
 
@@ -54,6 +63,12 @@ def test_the_ledger_can_be_read_as_of_any_time(warehouse):
     assert states == [bag(), bag((IN_PROGRESS,)), bag((COMPLETE,))]
 
 
+def test_runs_name_the_environment_of_their_session(spark, warehouse):
+    with overridden(spark, {ENVIRONMENT_SETTING: "DEVELOPMENT"}):
+        assert record(Ledger(warehouse), "s.t", IN_PROGRESS, None).environment == "DEVELOPMENT"
+    assert record(Ledger(warehouse), "s.t", IN_PROGRESS, None).environment == "PRODUCTION"
+
+
 def test_a_batch_of_a_stream_is_logged_once(warehouse):
     ledger = Ledger(warehouse)
     for target, batch_no in ("s.a", 0), ("s.a", 0), ("s.b", 0), ("s.a", 1):

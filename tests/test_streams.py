@@ -2,11 +2,13 @@
 
 import os
 import random
+from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from loadmark.functions.dates import utc
 from loadmark.jobs import streams
@@ -14,7 +16,7 @@ from loadmark.jobs.inputs import MESSAGE_COLUMNS, input_path
 from loadmark.jobs.sql import definition
 from loadmark.ledger.store import Ledger
 from loadmark.streaming.feed import file_feed, replay
-from tests.support import arrow_table, assert_matches_sql, bag, rows_of, until_done
+from tests.support import Stopped, arrow_table, assert_matches_sql, bag, rows_of, until_done
 
 # Each job with its feed, and whether that has to come in order of arrival.
 STREAMS = {
@@ -97,6 +99,21 @@ def test_a_message_exactly_a_day_late_still_counts(spark, warehouse, feed_of):
     assert rows_of(left_out, "messages") == bag((2,))
 
 
+def test_a_continuous_feed_takes_files_that_arrive_while_it_runs(warehouse, feed_of):
+    seen = []
+
+    def handle(batch, batch_no):
+        seen.extend(rows_of(batch, "message_id"))
+        if batch_no:
+            raise Stopped(Stopped.__doc__)
+        feed_of(MESSAGE_COLUMNS, messages((2, 2, 2)))
+
+    feed = replace(feed_of(MESSAGE_COLUMNS, messages((1, 1, 1))), every="100 milliseconds")
+    with pytest.raises(StreamingQueryException, match=Stopped.__doc__):
+        feed.run(warehouse, "test", handle)
+    assert seen == [(1,), (2,)]
+
+
 def test_each_batch_has_a_ledger_row_and_each_reject_is_kept_once(
     spark, awkward_dir, warehouse, feed_of
 ):
