@@ -40,7 +40,17 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The documents whose ``doc_id`` is in ``ids``. While these are few, no text is shuffled."""
-    return docs.join(broadcast_if_few(ids.select("doc_id")), "doc_id", "left_semi")
+    return _filtered(docs, ids, "left_semi")
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The documents that ``only_ids`` leaves out."""
+    return _filtered(docs, ids, "left_anti")
+
+
+def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
+    listed = broadcast_if_few(ids.select("doc_id")).alias("listed")
+    return docs.alias("docs").join(listed, F.col("docs.doc_id") == F.col("listed.doc_id"), how)
 
 
 def text_partitions(docs: DataFrame) -> int:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from loadmark.errors import SettingsError
 from loadmark.llm.arrays import Ragged, ranges
 from loadmark.llm.components import connected_components
-from loadmark.llm.corpus import broadcast_if_few, one_per_id, only_ids, texts_by_id
+from loadmark.llm.corpus import one_per_id, only_ids, texts_by_id, without_ids
 from loadmark.llm.tasks import map_texts
 from loadmark.llm.tiles import similar_sets
 from loadmark.llm.words import SHINGLE_WORDS, shingle_hashes, sorted_set
@@ -94,9 +94,8 @@ class JaccardJoin:
 
     def drop_near_duplicates(self, docs: DataFrame) -> DataFrame:
         """Of each component the document with the least id, with all its columns."""
-        later = self.components(docs).where("doc_id != component_id").select("doc_id")
-        kept = one_per_id(docs).join(broadcast_if_few(later), "doc_id", "left_anti")
-        return kept.to(docs.schema)
+        later = self.components(docs).where("doc_id != component_id")
+        return without_ids(one_per_id(docs), later)
 
     def _least_overlap(self, size: np.ndarray) -> np.ndarray:
         return -(-self.percent * size // 100)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loadmark.errors import SettingsError
 from loadmark.llm.arrays import Ragged, ranges, scrambled
-from loadmark.llm.corpus import broadcast_if_few, one_per_id, only_ids, texts_by_id
+from loadmark.llm.corpus import broadcast_if_few, one_per_id, only_ids, texts_by_id, without_ids
 from loadmark.llm.tasks import map_texts
 from loadmark.llm.windows import compact_windows
 from loadmark.llm.words import SHINGLE_WORDS, found_in, shingle_hashes, token_spans
@@ -92,12 +92,10 @@ class PassageDedup:
         repeats = self.repeats(docs)
         added = repeats.columns[1:]
         docs = one_per_id(docs).drop(*added)
-        ids = broadcast_if_few(repeats.select("doc_id"))
-        touched = docs.join(ids, "doc_id", "left_semi").join(repeats, "doc_id")
+        touched = only_ids(docs, repeats).join(repeats, "doc_id")
         cut = map_texts(touched, _with_spans_cut, touched.schema.toDDL())
         nothing = {"removed_words": F.lit(0), "spans": F.array(), "source_ids": F.array()}
-        whole = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
-        return whole.withColumns(nothing).unionByName(cut)
+        return without_ids(docs, repeats).withColumns(nothing).unionByName(cut)
 
     @property
     def _width(self) -> int:
