@@ -1,30 +1,46 @@
-"""Exact sums and differences of money."""
+"""Exact sums and differences of money. One that does not fit fails, with ANSI mode on or off."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 AMOUNT = "decimal(38,18)"
 REVENUE = "decimal(22,2)"
 WIDE_REVENUE = "decimal(38,2)"
 
-# Spark gives up the last decimal when it adds two values of 38 digits. With 37 it keeps all.
-_ADDABLE_AMOUNT = "decimal(37,18)"
+_DECIMALS = 18
+_OVERFLOW = "a sum of amounts is too large for its type"
 
 
-def sum_or_zero(value: Column | str) -> Column:
-    """An aggregate sum to which nulls add nothing, and which is 0 if nothing is added."""
-    return F.coalesce(F.sum(value), F.lit(0))
+def sum_or_zero(value: Column | str, over: WindowSpec | None = None) -> Column:
+    """A sum, as an aggregate or over a window, to which nulls add nothing; 0 if all are null."""
+    total, terms = F.sum(value), F.count(value)
+    if over is not None:
+        total, terms = total.over(over), terms.over(over)
+    return F.coalesce(total, F.when(terms > 0, F.raise_error(_OVERFLOW)).otherwise(0))
 
 
 def add_amounts(left: Column, right: Column) -> Column:
-    """``left + right`` to all 18 decimals; null counts as 0."""
-    return _addable(left) + _addable(right)
+    """``left + right`` to all 38 digits; null counts as 0."""
+    return _from_units(_in_units(left) + _in_units(right))
 
 
 def subtract_amounts(left: Column, right: Column) -> Column:
-    """``left - right`` to all 18 decimals; null counts as 0."""
-    return _addable(left) - _addable(right)
+    """``left - right`` to all 38 digits; null counts as 0."""
+    return _from_units(_in_units(left) - _in_units(right))
 
 
-def _addable(amount: Column) -> Column:
-    return F.coalesce(amount.cast(_ADDABLE_AMOUNT), F.lit(0).cast(_ADDABLE_AMOUNT))
+def _in_units(amount: Column) -> Column:
+    """An amount as a whole number of its last decimal.
+
+    Spark rounds a decimal away when it adds two values of 38 digits, unless they have none.
+    """
+    amount = F.coalesce(amount.cast(AMOUNT), F.lit(0))
+    whole = F.when(amount < 0, F.ceil(amount)).otherwise(F.floor(amount))
+    fraction = (amount % 1).cast(f"decimal({_DECIMALS},{_DECIMALS})")
+    return whole * 10**_DECIMALS + (fraction * 10**_DECIMALS).cast("bigint")
+
+
+def _from_units(units: Column) -> Column:
+    # Dividing would round as well, but reading the digits with an exponent does not.
+    amount = F.concat(units.cast("string"), F.lit(f"E-{_DECIMALS}")).cast(AMOUNT)
+    return F.coalesce(amount, F.raise_error(_OVERFLOW).cast(AMOUNT))

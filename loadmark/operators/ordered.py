@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
 
+from loadmark.functions.amounts import sum_or_zero
 from loadmark.operators.combine import join_on
-from loadmark.operators.skew import BUSY_FROM, MAX_SAMPLE, key_hash, rows_per_piece
+from loadmark.operators.skew import BUSY_FROM, key_hash, most_pieces, rows_per_piece
 
 _PIECE = "_piece"
 _EXACT_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -39,9 +40,9 @@ class Running:
 def total(value: Column, add: Callable[[Column, Column], Column] | None = None) -> Running:
     """The sum up to and including the row, to which nulls add nothing."""
     return Running(
-        lambda rows: F.coalesce(F.sum(value).over(_so_far(rows)), F.lit(0)),
-        lambda order: F.sum(value),
-        lambda summary, pieces: F.sum(summary).over(_before(pieces)),
+        lambda rows: sum_or_zero(value, _so_far(rows)),
+        lambda order: sum_or_zero(value),
+        lambda summary, pieces: sum_or_zero(summary, _before(pieces)),
         add or (lambda within, carried: within + F.coalesce(carried, F.lit(0))),
     )
 
@@ -172,7 +173,7 @@ class KeyOrder:
         within = rows.withColumns(
             {f"_within_{name}": value.within(window) for name, value in columns.items()}
         )
-        # There is one carry for each piece of a busy key: fewer than twice MAX_SAMPLE.
+        # There is one carry for each piece of a busy key, so about most_pieces in all.
         carries = F.broadcast(self._carries(rows.where(is_busy), columns))
         joined = join_on(within, carries, [*self._keys, _PIECE], "left", null_is_key=True)
         combined = {
@@ -197,12 +198,12 @@ class KeyOrder:
     def _sample_cuts(self, rows: DataFrame) -> tuple[list[int], Cuts]:
         # Sampling by hash is a filter, which Spark moves below any aggregate that made the rows.
         draw = F.xxhash64(F.lit(1), *self._keys, *self._order)
-        sample = (
-            rows.where(F.pmod(draw, F.lit(rows_per_piece(rows.sparkSession))) == 0)
-            .orderBy(draw)
-            .limit(MAX_SAMPLE)
-            .select(self._place.alias("place"))
-        )
+        spark = rows.sparkSession
+        drawn = rows.where(F.pmod(draw, F.lit(rows_per_piece(spark))) == 0)
+        places = drawn.select(self._place.alias("place")).distinct()
+        # Both uses read the same shuffle. The tasks thin the sample, so no single one gets it all.
+        one_in = F.floor(places.agg(F.count("*")).scalar() / most_pieces(spark)) + 1
+        sample = places.where(F.floor(F.rand(seed=1) * one_in) == 0)
         as_json = F.transform("cuts", lambda cut: F.to_json(cut, _EXACT_JSON))
         found = (
             sample.groupBy("place.key_hash")

@@ -24,14 +24,13 @@ def count_differences(
 ) -> DataFrame:
     """Per ``group``, the rows of either side and how far counts and amounts are apart."""
     rows, is_source = _stack(source, target)
+    totals = (sum_or_zero(F.when(side, F.col(amount))) for side in (is_source, ~is_source))
     differences = rows.groupBy(group).agg(
         F.count_if(is_source).alias("source_rows"),
         F.count_distinct(F.when(is_source, F.col(key))).alias("source_keys"),
         F.count_if(~is_source).alias("target_rows"),
         (F.count_if(is_source) - F.count_if(~is_source)).alias("row_difference"),
-        subtract_amounts(
-            F.sum(F.when(is_source, F.col(amount))), F.sum(F.when(~is_source, F.col(amount)))
-        ).alias("amount_difference"),
+        subtract_amounts(*totals).alias("amount_difference"),
     )
     agree = (F.col("row_difference") == 0) & (F.col("amount_difference") == 0)
     return differences.withColumn("matches", agree)

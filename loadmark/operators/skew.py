@@ -15,15 +15,18 @@ from loadmark.session import shuffle_partitions
 ROWS_PER_PIECE_SETTING = "spark.loadmark.rowsPerPiece"
 DEFAULT_ROWS_PER_PIECE = 5_000
 
-# A sample never holds more rows than this, which bounds everything that is broadcast from it.
-# Samples decide only how the work is spread, never what it results in.
-MAX_SAMPLE = 8192
-# A key is busy once it turns up this often in a sample.
+# On a large input, a piece is instead this fraction of an average shuffle partition. That bounds
+# all that is collected or broadcast by the parallelism, whatever the number of rows.
+PIECES_PER_TASK = 16
+# A key is busy once it holds this many pieces.
 BUSY_FROM = 4
 
 
 def rows_per_piece(spark: SparkSession) -> int:
-    """How many rows of one key a task should get; samples take one row in so many."""
+    """The least size of a piece of a busy key; samples take one row in so many.
+
+    Samples decide only how the work is spread, never what it results in.
+    """
     return int(spark.conf.get(ROWS_PER_PIECE_SETTING, str(DEFAULT_ROWS_PER_PIECE)))
 
 
@@ -32,16 +35,18 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(F.lit(0), *keys)
 
 
+def most_pieces(spark: SparkSession) -> int:
+    """Into about how many pieces all rows of a large input are cut."""
+    return PIECES_PER_TASK * shuffle_partitions(spark)
+
+
 def busy_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The hashes of the keys that hold many rows, from one narrow pass over ``rows``."""
-    sample = (
-        rows.select(key_hash(keys).alias("key_hash"))
-        .sample(1 / rows_per_piece(rows.sparkSession), seed=1)
-        .orderBy(F.rand(seed=2))
-        .limit(MAX_SAMPLE)
-    )
-    busy = sample.groupBy("key_hash").count().where(F.col("count") >= BUSY_FROM)
-    return [row.key_hash for row in busy.collect()]
+    """The hashes of the keys that hold several pieces, from one narrow pass over ``rows``."""
+    spark = rows.sparkSession
+    sample = rows.select(key_hash(keys).alias("key_hash")).sample(1 / rows_per_piece(spark), seed=1)
+    counts = sample.groupBy("key_hash").count()
+    piece = F.greatest(counts.agg(F.sum("count")).scalar() / most_pieces(spark), F.lit(1))
+    return [row.key_hash for row in counts.where(F.col("count") >= BUSY_FROM * piece).collect()]
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -68,7 +73,7 @@ def lookup_join(
 
     While the lookup is small, Spark broadcasts it and no key matters. Beyond that, the rows of
     busy keys stay where they are and get just their own lookup rows by broadcast: one for each
-    busy key, so at most ``MAX_SAMPLE / BUSY_FROM``. All other rows take a shuffled join.
+    busy key, so at most ``most_pieces / BUSY_FROM``. All other rows take a shuffled join.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.
