@@ -7,13 +7,13 @@ needs a shuffle of its own, of those columns only and after counting within each
 import operator
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, FloatType, StructType
+from pyspark.sql.types import AtomicType, DataType, DoubleType, FloatType, StructType
 
 from loadmark.errors import QualityError, require_columns
 from loadmark.functions.amounts import sum_or_zero
@@ -247,13 +247,15 @@ def run_checks(
 ) -> DataFrame:
     """One row for each check: ``check_name``, ``rows_checked``, ``violations`` and ``passed``.
 
-    A column whose absence a ``HasColumns`` check reports counts as all null for the others.
+    What a ``HasColumns`` check reports does not stop the others. An absent column is all null
+    for them. One of another type is read as the declared type, and is null where that fails; only
+    the checks for nulls and repeats, which suit any type, see it as it is.
 
     Args:
         parents: The tables that foreign keys name.
         witness: A column whose least value among the violating rows is added as ``witness``.
     """
-    checked = _with_declared_columns(rows, checks)
+    checked, checks = _with_declared_columns(rows, checks)
     for check in checks:
         require_columns(checked, check.needs, f"check {check.name}")
     sample = F.col(witness) if witness else F.lit(None).cast("bigint")
@@ -329,15 +331,28 @@ def orphans(child: DataFrame, relation: ForeignKey, parents: Mapping[str, DataFr
     )
 
 
-def _with_declared_columns(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    absent = {
-        column.name: F.lit(None).cast(column.dataType)
-        for check in checks
-        if isinstance(check, HasColumns)
-        for column in StructType.fromDDL(check.declared)
-        if column.name not in rows.columns
-    }
-    return rows.withColumns(absent)
+def _with_declared_columns(
+    rows: DataFrame, checks: Sequence[Check]
+) -> tuple[DataFrame, list[Check]]:
+    """The rows with all declared columns in their types, and the checks to run on these rows."""
+    schemas = (StructType.fromDDL(c.declared) for c in checks if isinstance(c, HasColumns))
+    declared = {column.name: column.dataType for schema in schemas for column in schema}
+    found, values, untouched = dict(rows.dtypes), {}, {}
+    for name, data_type in declared.items():
+        if found.get(name) != data_type.simpleString():
+            is_readable = name in found and isinstance(data_type, AtomicType)
+            text = F.col(name).cast("string") if is_readable else F.lit(None)
+            values[name] = text.try_cast(data_type)
+            if name in found:
+                untouched[name] = f"_untouched_{name}"
+                values[untouched[name]] = F.col(name)
+
+    def on_untouched(check: Check) -> Check:
+        if not isinstance(check, NotNull | NoDuplicates):
+            return check
+        return replace(check, columns=[untouched.get(name, name) for name in check.columns])
+
+    return rows.withColumns(values), list(map(on_untouched, checks))
 
 
 def _outcome(check: TotalCheck, rows: DataFrame, sample: Column) -> Column:

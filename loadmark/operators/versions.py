@@ -1,8 +1,8 @@
 """Point-in-time lookup: which version of its key was valid when a row happened.
 
 A range join would pair every row with every version of its key. Here a short history travels
-to its rows as one array, and long histories are put in line with the rows, so that one ordered
-pass gives the answers. Either way no row is dropped or multiplied.
+to its rows as one array. Only the rows of a key with a long history are put in line with its
+versions, so that one ordered pass gives their answers. No row is dropped or multiplied.
 """
 
 from collections.abc import Sequence
@@ -45,9 +45,15 @@ class VersionLookup:
         spans = versions.select(key, version_key, *values, *span_in_micros()).where(
             F.col(key).isNotNull() & (F.col("_start") < F.col("_end"))
         )
-        self._all_short = spans.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).isEmpty()
-        prepare = self._histories if self._all_short else self._timeline
-        self._prepared = materialize(prepare(spans))
+        counts = spans.groupBy(key).count().where(F.col("count") > SHORT_HISTORY)
+        long_keys = materialize(counts.select(key, F.lit(True).alias("_is_long")))
+        self._long_timelines = None
+        if not long_keys.isEmpty():
+            long_spans = materialize(lookup_join(spans, long_keys, [key], "left_semi"))
+            self._long_timelines = materialize(self._timeline(long_spans))
+            spans = lookup_join(spans, long_keys, [key], "left_anti")
+        histories = spans.groupBy(key).agg(F.collect_list(self._version).alias("_history"))
+        self._histories = materialize(union_all([histories, long_keys]))
 
     def attach(
         self, rows: DataFrame, at: str, row_id: str, *, sampled_from: DataFrame | None = None
@@ -61,24 +67,20 @@ class VersionLookup:
             sampled_from: Where to look for busy keys, if ``rows`` are costly to compute twice.
         """
         probes = rows.withColumn("_at", F.unix_micros(at))
-        if self._all_short:
-            found = self._search_histories(probes, sampled_from)
-        else:
-            found = self._pass_timeline(probes.withColumn("_tie", F.xxhash64(row_id)))
-        return found.select(*rows.columns, "version", "fitting_versions")
-
-    def _histories(self, spans: DataFrame) -> DataFrame:
-        return spans.groupBy(self._key).agg(F.collect_list(self._version).alias("_history"))
-
-    def _search_histories(self, probes: DataFrame, sampled_from: DataFrame | None) -> DataFrame:
+        probes = lookup_join(probes, self._histories, [self._key], sampled_from=sampled_from)
+        shown = *rows.columns, "version", "fitting_versions"
+        found = self._search_histories(probes.where(F.col("_is_long").isNull())).select(*shown)
+        if self._long_timelines is None:
+            return found
+        waiting = materialize(probes.where("_is_long").drop("_history"))
+        return found.union(self._pass_timeline(waiting, row_id).select(*shown))
+
+    def _search_histories(self, probes: DataFrame) -> DataFrame:
         at = F.col("_at")
         fitting = F.filter("_history", lambda span: (span["_start"] <= at) & (at < span["_end"]))
         count = F.coalesce(F.array_size("_fitting"), F.lit(0)).cast("bigint")
-        return (
-            lookup_join(probes, self._prepared, [self._key], sampled_from=sampled_from)
-            .withColumn("_fitting", fitting)
-            .withColumns({"version": F.array_max("_fitting"), "fitting_versions": count})
-        )
+        found = {"version": F.array_max("_fitting"), "fitting_versions": count}
+        return probes.withColumn("_fitting", fitting).withColumns(found)
 
     def _timeline(self, spans: DataFrame) -> DataFrame:
         """A row for each start and each end of a version, and each return of an older one."""
@@ -91,9 +93,10 @@ class VersionLookup:
         ends = spans.where(F.col("_end") < OPEN_END).select(*border("_end", -1))
         return union_all([starts, ends, self._takeovers(spans)])
 
-    def _pass_timeline(self, probes: DataFrame) -> DataFrame:
-        borders = self._prepared.withColumn("_is_row", F.lit(False))
-        events = union_all([probes.withColumn("_is_row", F.lit(True)), borders])
+    def _pass_timeline(self, probes: DataFrame, row_id: str) -> DataFrame:
+        borders = self._long_timelines.withColumn("_is_row", F.lit(False))
+        probes = probes.withColumns({"_is_row": F.lit(True), "_tie": F.xxhash64(row_id)})
+        events = union_all([probes, borders])
         passed = KeyOrder(events, [self._key], ["_at", "_is_row", "_tie"]).extend(
             events,
             fitting_versions=total(F.col("_step")),

@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 from typing import Any, Self
 
+from py4j.java_gateway import is_instance_of
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -200,6 +201,11 @@ class DatabaseSource(Source):
         return self.database.read(spark, self.table, stamps[-1], (window.start, window.end))
 
 
+# The SQL states for an unknown table or schema: those of PostgreSQL, of MySQL and Snowflake, of
+# SQL Server, of Oracle, and of Derby.
+NO_SUCH_TABLE = {"42P01", "3F000", "42S02", "02000", "S0002", "42000", "42X05", "42Y07"}
+
+
 class DatabaseTable:
     """A table of a database as the target of a load.
 
@@ -212,11 +218,15 @@ class DatabaseTable:
         self._database, self._engine = database, ENGINES[database.engine]
 
     def exists(self) -> bool:
-        """Whether the database lets the table be queried."""
+        """Whether the database has the table. Other trouble, such as a bad password, is raised."""
         try:
             self._database.execute(self.spark, f"SELECT 1 FROM {self.spec.name} WHERE 1 = 0")
-        except Py4JJavaError:
-            return False
+        except Py4JJavaError as error:
+            gateway, cause = self.spark.sparkContext._gateway, error.java_exception
+            is_from_database = is_instance_of(gateway, cause, "java.sql.SQLException")
+            if is_from_database and cause.getSQLState() in NO_SUCH_TABLE:
+                return False
+            raise
         return True
 
     def create(self) -> Self:
