@@ -19,9 +19,11 @@ from loadmark.jobs.loads import continued_job
 from loadmark.jobs.projects import project_settings
 from loadmark.ledger.health import run_health
 from loadmark.ledger.retention import BY_AGE, BY_COUNT, thin_out
-from loadmark.ledger.store import ERROR, LEDGER, Clock, Ledger
+from loadmark.ledger.store import ARCHIVE, ERROR, LEDGER, Clock, Ledger
 from loadmark.plans.arguments import parse_arguments
 from loadmark.plans.backfill import backfill
+from loadmark.plans.continuous import load_continuously
+from loadmark.plans.deletes import flag_deleted_rows
 from loadmark.plans.load import LoadJob
 from loadmark.plans.settings import read_settings
 from loadmark.session import build_session
@@ -55,7 +57,12 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _load(options: argparse.Namespace) -> None:
     """Load a project's next window, or the one that sdt=yyyy-mm-dd config=F<days> name."""
     request = parse_arguments(options.arguments)
+    if options.feed and request.start:
+        raise SettingsError("a continuous load takes no window")
     job = _load_job(options, request.project)
+    if options.feed:
+        load_continuously(job, until_loaded=options.catch_up)
+        return
     outcomes = job.catch_up(request) if options.catch_up else [job.run(request)]
     for outcome in outcomes:
         if outcome.error:
@@ -72,6 +79,16 @@ def _backfill(options: argparse.Namespace) -> None:
         raise QualityError(f"{failed} window(s) failed")
 
 
+def _deletes(options: argparse.Namespace) -> None:
+    """Flag the rows of a project's target that its source no longer has."""
+    flag_deleted_rows(_load_job(options, options.project))
+
+
+def _compact(options: argparse.Namespace) -> None:
+    """Put together the partitions of a table that many small writes have scattered."""
+    _warehouse(options).table(options.name).compact()
+
+
 def _status(options: argparse.Namespace) -> None:
     """Show how the runs of the warehouse's targets went, those in trouble first."""
     health = run_health(_existing_ledger(options).runs())
@@ -93,7 +110,9 @@ def _run(options: argparse.Namespace) -> None:
 
 def _table(options: argparse.Namespace) -> None:
     """Show or export a table of the warehouse."""
-    _deliver(_warehouse(options).read(options.name), options)
+    is_ledger = options.name == LEDGER
+    rows = _existing_ledger(options).runs() if is_ledger else _warehouse(options).read(options.name)
+    _deliver(rows, options)
 
 
 def _jobs(options: argparse.Namespace) -> None:
@@ -114,7 +133,7 @@ def _load_job(options: argparse.Namespace, project: str | None) -> LoadJob:
 
 def _existing_ledger(options: argparse.Namespace) -> Ledger:
     warehouse = _warehouse(options)
-    if not warehouse.table(LEDGER).exists():
+    if not warehouse.table(ARCHIVE).exists():
         raise SettingsError(f"there is no ledger in {warehouse.root}")
     return Ledger(warehouse, clock=_clock(options))
 
@@ -147,36 +166,40 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="loadmark", description=__doc__)
     subparsers = parser.add_subparsers(required=True)
     commands = {}
-    for command in _load, _backfill, _status, _thin, _table, _run, _jobs:
+    for command in _load, _backfill, _deletes, _status, _thin, _table, _compact, _run, _jobs:
         name, summary = command.__name__.removeprefix("_"), command.__doc__
         commands[name] = subparsers.add_parser(name, help=summary, description=summary)
         commands[name].set_defaults(command=command)
 
-    for name in "load", "backfill", "status", "thin", "table", "run":
+    for name in commands.keys() - {"jobs"}:
         commands[name].add_argument("--warehouse", required=name != "run", help="its root folder")
         commands[name].add_argument("--now", type=_instant, help="run as if at this ISO time")
-    for name in "load", "backfill":
+    for name in "load", "backfill", "deletes":
         project = commands[name].add_mutually_exclusive_group(required=True)
         project.add_argument("--settings", help="a TOML file that declares the project")
         project.add_argument("--data", help="the input folder of a built-in project")
+    for name in "backfill", "deletes":
+        commands[name].add_argument("--project", help="the name of a built-in project")
+    for name in "table", "compact":
+        commands[name].add_argument("name", metavar="schema.table")
     for name in "table", "run":
         commands[name].add_argument("--output", help="a new folder for all rows")
         commands[name].add_argument("--format", choices=FORMATS, default="parquet")
 
     commands["load"].add_argument("arguments", nargs="*", metavar="name=value")
     commands["load"].add_argument("--catch-up", action="store_true", help="repeat until up to date")
+    commands["load"].add_argument(
+        "--feed", action="store_true", help="load the project's feed, for ever without --catch-up"
+    )
 
     commands["backfill"].add_argument("start", type=date.fromisoformat)
     commands["backfill"].add_argument("end", type=date.fromisoformat)
     commands["backfill"].add_argument("load_days", type=int)
-    commands["backfill"].add_argument("--project", help="the name of a built-in project")
     commands["backfill"].add_argument("--retry-failed", action="store_true")
 
     commands["thin"].add_argument("mode", choices=[BY_COUNT, BY_AGE])
     commands["thin"].add_argument("number", type=int)
 
-    commands["table"].add_argument("name", metavar="schema.table")
-
     commands["run"].add_argument("job", choices=all_jobs(), metavar="job")
     commands["run"].add_argument("--data", required=True, help="the folder of the input tables")
     commands["run"].add_argument("--strict", action="store_true", help="let a failed check fail")

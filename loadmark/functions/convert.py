@@ -4,12 +4,16 @@ Spark's casts are too forgiving for a load: they read ``2.5f`` and ``nan`` as fl
 as a date, and refuse ``7.0`` as an integer. Here a text converts only if nothing is lost.
 """
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, TimestampType
 
+from loadmark.errors import SettingsError
+from loadmark.functions.dates import midnight
 from loadmark.functions.text import WHITE_SPACE, matches_whole
 
 NUMBER = r" *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+"
@@ -18,6 +22,14 @@ TIME = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 FRACTION = r"(?:\.[0-9]{1,9})?"
 ZONE = r"(?:Z|[+-][0-9]{2}:?[0-9]{2})"
 
+# The fields of a date format, each with the digits that it stands for.
+_DATE_FIELDS = {
+    "yyyy": "(?!0000)[0-9]{4}",
+    "MM": "[0-9]{2}",
+    "M": "[0-9]{1,2}",
+    "dd": "[0-9]{2}",
+    "d": "[0-9]{1,2}",
+}
 _PLAIN_INTEGER = r"-?[0-9]{1,18}"
 _ZERO = rf"(?![^eE]*[1-9]){NUMBER}"
 
@@ -61,25 +73,44 @@ def to_float(text: Column) -> Conversion:
     return Conversion(value, has_content=F.btrim(text, F.lit(WHITE_SPACE)) != "")
 
 
-def to_date(text: Column) -> Conversion:
-    """Read a real yyyy-MM-dd date. A valid time of day may follow, and is dropped."""
+def to_date(text: Column, formats: Sequence[str] = ()) -> Conversion:
+    """Read a real yyyy-MM-dd date, after which a valid time of day is dropped.
+
+    Args:
+        formats: Patterns of ``yyyy``, ``MM`` or ``M`` and ``dd`` or ``d`` to try next, in order.
+    """
     day = F.substring(text, 1, 10).try_cast("date")
-    value = F.when(matches_whole(text, f"{DAY}(?:{TIME})?"), day)
-    return Conversion(value, has_content=text != "")
+    iso = F.when(matches_whole(text, f"{DAY}(?:{TIME})?"), day)
+    others = (_day_in_format(text, pattern) for pattern in formats)
+    return Conversion(F.coalesce(iso, *others), has_content=text != "")
 
 
-def to_instant(text: Column) -> Conversion:
-    """Read an ISO 8601 day or time. One that names no zone is in UTC."""
+def to_instant(text: Column, formats: Sequence[str] = ()) -> Conversion:
+    """Read an ISO 8601 day or time, or a day in one of ``formats``. Without a zone it is UTC."""
     with_zone = (
         F.when(matches_whole(text, DAY), F.concat(text, F.lit("T00:00:00Z")))
         .when(matches_whole(text, DAY + TIME + FRACTION), F.concat(text, F.lit("Z")))
         .when(matches_whole(text, DAY + TIME + FRACTION + ZONE), text)
     )
-    return Conversion(with_zone.try_cast("timestamp"), has_content=text != "")
+    others = (midnight(_day_in_format(text, pattern)) for pattern in formats)
+    return Conversion(F.coalesce(with_zone.try_cast("timestamp"), *others), has_content=text != "")
 
 
-def instant_of(value: Column, data_type: DataType) -> Conversion:
+def instant_of(value: Column, data_type: DataType, formats: Sequence[str] = ()) -> Conversion:
     """A timestamp as it is, and a day, a time without a zone or a text by ``to_instant``."""
     if isinstance(data_type, TimestampType):
         return Conversion(value, has_content=F.lit(False))
-    return to_instant(value.cast("string"))
+    return to_instant(value.cast("string"), formats)
+
+
+def _day_in_format(text: Column, pattern: str) -> Column:
+    """Spark's own parsing depends on the session's settings, so the digits are picked out here."""
+    parts = re.split("(y+|M+|d+)", pattern)
+    between, fields = parts[::2], parts[1::2]
+    letters = [name[0] for name in fields]
+    if sorted(letters) != sorted("yMd") or not _DATE_FIELDS.keys() >= set(fields):
+        raise SettingsError(f"date format {pattern!r} must hold yyyy, MM or M, and dd or d")
+    groups = [*(f"({_DATE_FIELDS[name]})" for name in fields), r"\z"]
+    regex = "".join(re.escape(literal) + group for literal, group in zip(between, groups))
+    iso = "-".join(f"${letters.index(letter) + 1}" for letter in "yMd")
+    return F.when(matches_whole(text, regex), F.regexp_replace(text, regex, iso)).try_cast("date")

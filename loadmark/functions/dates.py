@@ -61,14 +61,14 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / SECONDS_PER_DAY).cast("int"))
 
 
-def today() -> Column:
-    """The current UTC day, the same for all rows of a query."""
-    return utc_date(F.current_timestamp())
+def today(now: datetime | None = None) -> Column:
+    """The UTC day of a run's time or else of the present, the same for all rows of a query."""
+    return utc_date(F.lit(now) if now else F.current_timestamp())
 
 
-def yesterday() -> Column:
-    """The UTC day before today."""
-    return F.date_sub(today(), 1)
+def yesterday(now: datetime | None = None) -> Column:
+    """The UTC day before ``today``."""
+    return F.date_sub(today(now), 1)
 
 
 def midnight(day: Column | str) -> Column:

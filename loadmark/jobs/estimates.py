@@ -1,15 +1,19 @@
 """Figures that are estimated or learned, for monitoring that has to stay cheap."""
 
+from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadmark.functions.dates import seconds_between, start_of, utc, utc_date
-from loadmark.jobs.inputs import distinct_messages, distinct_trades, read_input
+from loadmark.jobs.inputs import AS_OF, distinct_messages, distinct_trades, read_input
 from loadmark.ledger.health import daily_volumes
 from loadmark.operators import baselines, sketches
+from loadmark.operators.combine import union_all
 from loadmark.operators.merge import replace_where
+from loadmark.plans import lookback
+from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import TableSpec
 from loadmark.sources.warehouse import Warehouse
 
@@ -26,6 +30,12 @@ PROFILED_COLUMNS = (
     "source_created_at",
 )
 DELAY_QUANTILES = {"p50_s": 0.5, "p90_s": 0.9, "p99_s": 0.99}
+# The sources that say when a row arrived, each with its id and its change stamp.
+ARRIVING_SOURCES = {
+    "share_trades": ("trade_id", "traded_at"),
+    "tx_feed": ("message_id", "changed_at"),
+    "account_changes": ("change_id", "changed_at"),
+}
 
 SENDER_SKETCHES = TableSpec(
     "quality.daily_sender_sketches", "day date, rows bigint, sketch binary", key=("day",)
@@ -144,3 +154,26 @@ def learned_value_ranges(
     return findings.withColumnsRenamed(
         {"training_rows": "training_trades", "checked_rows": "checked_trades"}
     )
+
+
+def learned_lookback(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    goals_permille: Sequence[int] = (950, 990, 999, 1000),
+    checked_from: date = date(2025, 12, 18),
+    last_night: date = AS_OF.date(),
+) -> DataFrame:
+    """Learn how many days a nightly load must look back, and what that misses and costs later.
+
+    The result is stored as settings, which ``plans.lookback.learned_rules`` hands to a load.
+    """
+    arrivals = []
+    for name, (row_id, stamp) in ARRIVING_SOURCES.items():
+        rows = read_input(spark, data_dir, name).select(row_id, stamp, "received_at").distinct()
+        by_day = lookback.arrivals_by_day(rows, stamp, "received_at")
+        arrivals.append(by_day.withColumn("source", F.lit(name)))
+    with WorkFolder(spark, "arrivals") as work:
+        counted = work.keep(union_all(arrivals))
+        learned = lookback.learn_lookbacks(counted, goals_permille, checked_from, last_night)
+        return (warehouse or Warehouse(spark)).store(lookback.LOOKBACKS, learned)

@@ -10,6 +10,7 @@ from loadmark.functions.amounts import REVENUE, sum_or_zero
 from loadmark.functions.dates import EPOCH, date_key, month_of_date_key, start_of, utc, utc_date
 from loadmark.jobs.dimensions import (
     ACCOUNT_DIM,
+    ACCOUNT_HISTORY,
     ACCOUNTS,
     account_dimension,
     account_lookup,
@@ -19,10 +20,12 @@ from loadmark.jobs.dimensions import (
 )
 from loadmark.jobs.inputs import AS_OF, LAST_DAY, distinct_trades, read_input
 from loadmark.ledger.store import Ledger
-from loadmark.operators.checks import AddsUpTo, ForeignKey, any_null
+from loadmark.operators.checks import AddsUpTo, ForeignKey, any_null, require_passed, run_checks
 from loadmark.operators.scd import UNKNOWN_MEMBER
+from loadmark.operators.skew import lookup_join
 from loadmark.plans.refresh import Stage, read_filled, refill, run_stages
 from loadmark.session import materialize, small_frame
+from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 
@@ -52,9 +55,11 @@ RELOADED_FACT = TableSpec(
     key=("date_key", "account_id", "symbol"),
     partition_by="date_key",
 )
+REKEYED_ROWS = "warehouse.revenue_fact_rekeyed"
 
 # A trade without one of these has no place in the grain.
 GRAIN_SOURCES = ("traded_at", "account_id", "symbol")
+HAS_VERSION = ForeignKey("orphaned keys", "account_key", "accounts", "account_key")
 
 
 def accepted_trades(trades: DataFrame) -> DataFrame:
@@ -63,17 +68,13 @@ def accepted_trades(trades: DataFrame) -> DataFrame:
     return needed.where(~any_null(GRAIN_SOURCES)).distinct()
 
 
-def daily_revenue(trades: DataFrame) -> DataFrame:
-    """The trades added up to the grain, in the columns of the staging table."""
-    return (
-        accepted_trades(trades)
-        .groupBy(utc_date("traded_at").alias("trade_date"), "account_id", "symbol")
-        .agg(
-            F.count("*").alias("trades"),
-            sum_or_zero("quantity").alias("shares"),
-            sum_or_zero("commission").alias("revenue"),
-            F.max("traded_at").alias("last_traded_at"),
-        )
+def daily_revenue(accepted: DataFrame) -> DataFrame:
+    """Accepted trades added up to the grain, in the columns of the staging table."""
+    return accepted.groupBy(utc_date("traded_at").alias("trade_date"), "account_id", "symbol").agg(
+        F.count("*").alias("trades"),
+        sum_or_zero("quantity").alias("shares"),
+        sum_or_zero("commission").alias("revenue"),
+        F.max("traded_at").alias("last_traded_at"),
     )
 
 
@@ -83,9 +84,11 @@ def stage_revenue(warehouse: Warehouse, trades: DataFrame) -> int:
     The trades that were left out go to ``staging.trade_rejects``.
     """
     warehouse.store("staging.trade_rejects", trades.where(any_null(GRAIN_SOURCES)).distinct())
-    count, revenue = accepted_trades(trades).agg(F.count("*"), sum_or_zero("commission")).first()
-    checks = [AddsUpTo("trade count", "trades", count), AddsUpTo("revenue", "revenue", revenue)]
-    return refill(warehouse.create(REVENUE_STAGING), daily_revenue(trades), checks)
+    with WorkFolder(warehouse.spark, "trades") as work:
+        accepted = work.keep(accepted_trades(trades))
+        count, revenue = accepted.agg(F.count("*"), sum_or_zero("commission")).first()
+        checks = [AddsUpTo("trade count", "trades", count), AddsUpTo("revenue", "revenue", revenue)]
+        return refill(warehouse.create(REVENUE_STAGING), daily_revenue(accepted), checks)
 
 
 def load_revenue(staging: Table, dimension: Table, fact: Table) -> int:
@@ -94,9 +97,35 @@ def load_revenue(staging: Table, dimension: Table, fact: Table) -> int:
     accounts = account_lookup(read_filled(dimension))
     provide_unknown_member(dimension)
     rows = with_account_key(accounts.attach(staged, "last_traded_at", "symbol"))
-    has_version = ForeignKey("orphaned keys", "account_key", "accounts", "account_key")
     keyed = rows.withColumn("date_key", date_key("trade_date"))
-    return refill(fact, keyed, [has_version], {"accounts": dimension.read()})
+    return refill(fact, keyed, [HAS_VERSION], {"accounts": dimension.read()})
+
+
+def rekey_revenue(warehouse: Warehouse, dimension: Table) -> int:
+    """Give the fact's rows the keys of a rebuilt dimension, and return how many got another.
+
+    These rows are listed in ``REKEYED_ROWS``, and only their dates are written again.
+    """
+    fact, grain = warehouse.table(REVENUE_FACT), list(REVENUE_FACT.key)
+    base = fact.version()
+    staged = warehouse.read(REVENUE_STAGING).withColumn("date_key", date_key("trade_date"))
+    accounts = account_lookup(dimension.read())
+    due = accounts.attach(staged.select(*grain, "last_traded_at"), "last_traded_at", "symbol")
+    booked = fact.read(base).select(*grain, F.col("account_key").alias("old_account_key"))
+    differing = booked.join(with_account_key(due), grain).where("old_account_key != account_key")
+    new_key = F.col("account_key").alias("new_account_key")
+    rekeyed = warehouse.store(REKEYED_ROWS, differing.select(*grain, "old_account_key", new_key))
+
+    draft = base
+    if dates := base.layout.partitions_of(rekeyed):
+        rows = fact.read(base, dates).join(rekeyed, grain, "left")
+        rows = rows.withColumn("account_key", F.coalesce("new_account_key", "account_key"))
+        draft = fact.draft(rows, base=base, dropping=dates)
+    results = run_checks(fact.read(draft), [HAS_VERSION], {"accounts": dimension.read()})
+    require_passed(results, REVENUE_FACT.name)
+    if dates:
+        fact.publish(draft)
+    return rekeyed.count()
 
 
 def provide_unknown_member(dimension: Table) -> None:
@@ -123,8 +152,8 @@ def reload_dates(fact: Table, trades: DataFrame, first: date, last: date, load_n
     """Delete the fact's dates from ``first`` through ``last`` and refill them, all or nothing."""
     traded_at = F.col("traded_at")
     in_range = (traded_at >= start_of(first)) & (traded_at < start_of(last + timedelta(days=1)))
-    keys = (int(f"{day:%Y%m%d}") for day in (first, last))
-    fact.replace_partitions(_numbered_load(trades.where(in_range), load_no), *keys)
+    dates = {f"{first + timedelta(days=n):%Y%m%d}" for n in range((last - first).days + 1)}
+    fact.replace_partitions(_numbered_load(trades.where(in_range), load_no), dates)
 
 
 def stage_revenue_fact(
@@ -222,7 +251,48 @@ def dates_to_restate(
     )
 
 
+def rekey_revenue_fact(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, now: datetime = AS_OF
+) -> DataFrame:
+    """Carry late account changes into the stored fact, so that no row keeps a wrong key.
+
+    A new warehouse loads the fact first. Each row is returned with the key that it had before,
+    and with the version that it refers to now.
+    """
+    warehouse = warehouse or Warehouse(spark)
+    if warehouse.create(REVENUE_FACT).is_new():
+        load_revenue_fact(spark, data_dir, warehouse, now)
+    history = warehouse.table(ACCOUNT_HISTORY)
+
+    def rebuild() -> int:
+        versions = scd2_late_changes(spark, data_dir, warehouse).count()
+        provide_unknown_member(history)
+        return versions
+
+    rekey = partial(rekey_revenue, warehouse, history)
+    stages = [
+        Stage(ACCOUNT_HISTORY.name, (ACCOUNT_DIM.name, "origin.account_changes"), rebuild),
+        Stage(REVENUE_FACT.name, (REVENUE_STAGING.name, ACCOUNT_HISTORY.name), rekey),
+    ]
+    run_stages(Ledger(warehouse, clock=lambda: now), stages, now)
+
+    grain, shown = list(REVENUE_FACT.key), ("valid_from", *ACCOUNTS.tracked)
+    versions = history.read().where(F.col("account_key") != UNKNOWN_MEMBER)
+    fact = warehouse.read(REVENUE_FACT)
+    rows = lookup_join(fact, versions.select("account_key", *shown), ["account_key"])
+    return rows.join(warehouse.read(REKEYED_ROWS), grain, "left").select(
+        *grain,
+        F.coalesce("old_account_key", "account_key").alias("old_account_key"),
+        "account_key",
+        F.col("old_account_key").isNotNull().alias("is_rekeyed"),
+        *shown,
+        "trades",
+        "shares",
+        "revenue",
+    )
+
+
 def _numbered_load(trades: DataFrame, load_no: int) -> DataFrame:
-    return daily_revenue(trades).withColumns(
+    return daily_revenue(accepted_trades(trades)).withColumns(
         {"date_key": date_key("trade_date"), "load_no": F.lit(load_no)}
     )

@@ -5,6 +5,7 @@ copying or changing their files.
 """
 
 import logging
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from contextlib import suppress
 from dataclasses import replace
@@ -15,22 +16,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from loadmark.errors import NoMarkError, QualityError
+from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.dates import utc
 from loadmark.jobs import projects
 from loadmark.jobs.inputs import AS_OF, FIRST_DAY, existing_input, read_input
 from loadmark.jobs.projects import NEWEST_BY, TRANSACTIONS, project_settings
 from loadmark.ledger.store import FULL, Clock, Ledger
+from loadmark.operators.combine import union_all
 from loadmark.operators.dedupe import last_per_key
-from loadmark.operators.merge import upsert
+from loadmark.operators.merge import MergeCounts, upsert
+from loadmark.operators.skew import lookup_join
 from loadmark.operators.transform import FAULT
 from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest, parse_arguments
 from loadmark.plans.backfill import backfill
+from loadmark.plans.batches import quarantine_name
+from loadmark.plans.deletes import flag_deleted_rows
 from loadmark.plans.load import LoadJob, Outcome
 from loadmark.plans.preview import preview
+from loadmark.plans.quarantine import Release, latest_corrections
 from loadmark.plans.settings import LoadSettings
-from loadmark.plans.windows import WindowRules
+from loadmark.plans.windows import WindowRules, backfill_days
+from loadmark.session import small_frame
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import TableSpec
+from loadmark.sources.table import Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,6 +57,29 @@ CATCH_UP_RUNS = TableSpec(
     num_of_records bigint, inserted bigint, data_min_date timestamp, data_max_date timestamp
     """,
 )
+MERGED_DATES = TableSpec(
+    "audit.merged_dates",
+    """
+    load_no int, confirmed_date date, inserted bigint, updated bigint, moved_in bigint,
+    moved_out bigint, rows_after bigint, amount_after decimal(38,18)
+    """,
+)
+# What the report on repaired rows shows of the target's row.
+RELEASE_SHOWS = (
+    "tx_key",
+    "etl_runs_key",
+    "raw_number_value",
+    "ethereum_amount",
+    "transaction_index",
+    "sender_address",
+    "event_date",
+    "raw_id_str",
+    "raw_value_float",
+    "source_created_at",
+    "source_updated_at",
+    "created_at",
+    "modified_at",
+)
 LAST_TRADES = TableSpec(
     "datastore.last_trades",
     """
@@ -269,6 +300,108 @@ def upsert_composite_key(
     return table.read()
 
 
+def release_quarantined_rows(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    now: datetime = AS_OF + timedelta(days=1),
+) -> DataFrame:
+    """Load the quarantined rows that ``tx_repairs`` has mended, and tell what became of each.
+
+    A warehouse without a quarantine first gets one from a lenient load of the day before.
+    """
+    warehouse, settings = warehouse or Warehouse(spark), projects.live_transactions(data_dir)
+    job = _job_at(now, spark, data_dir, warehouse, settings)
+    if job.target.is_new() or not warehouse.table(quarantine_name(settings)).exists():
+        quarantine_load(spark, data_dir, warehouse, now - timedelta(days=1))
+    repairs = read_input(spark, data_dir, "tx_repairs")
+    release = Release(job, latest_corrections(repairs, "id", ["repaired_at", "repair_id"]), "id")
+    release.run()
+
+    outcomes = warehouse.store("reports.quarantine_outcomes", release.outcomes())
+    stored = job.target.read().select("tax_hash", F.col("id").alias("stored_id"), *RELEASE_SHOWS)
+    stored = stored.join(outcomes.select("tax_hash").distinct(), "tax_hash", "left_semi")
+    shown = *outcomes.columns, "stored_id", *RELEASE_SHOWS
+    return lookup_join(outcomes, stored, ["tax_hash"]).select(*shown)
+
+
+def propagate_source_deletes(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    now: datetime = AS_OF,
+    nights: int = 2,
+) -> DataFrame:
+    """Flag the target's rows whose hash the source no longer has, on several nights in a row."""
+    warehouse = warehouse or Warehouse(spark)
+    for night in range(nights):
+        flag_deleted_rows(_job_at(now + timedelta(days=night), spark, data_dir, warehouse))
+    return warehouse.read(TRANSACTIONS)
+
+
+def custom_project_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    runs: Sequence[Sequence[str]] = (("sdt=2025-07-01", "config=F90"), ()),
+    now: datetime = utc(2025, 12, 31, 12),
+) -> DataFrame:
+    """Run a project with its own step and date formats, once for each list of arguments.
+
+    Without arguments it does a full load from its mark. ``run_no`` tells which of these runs
+    last wrote a row.
+    """
+    job = _new_job(now, warehouse or Warehouse(spark), projects.recent_transactions(data_dir))
+    keys = [job.run(parse_arguments(arguments)).run.etl_runs_key for arguments in runs]
+    run_no = F.array_position(F.lit(keys).cast("array<bigint>"), F.col("etl_runs_key"))
+    numbered = job.target.read().withColumn("run_no", F.nullif(run_no.cast("int"), F.lit(0)))
+    return numbered.drop("etl_runs_key", "created_at", "modified_at")
+
+
+def partitioned_merge(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    start: date = date(2025, 12, 1),
+    end: date = AS_OF.date(),
+    load_days: int = 3,
+    now: datetime = AS_OF,
+) -> DataFrame:
+    """Keep a target that is partitioned by day current, and report what each load did to a day.
+
+    A load writes only the days that a row of its batch has or leaves.
+    """
+    job = _new_job(now, warehouse or Warehouse(spark), projects.confirmed_transactions(data_dir))
+    if job.target.is_new():
+        job.target.replace(projects.with_confirmed_date(read_input(spark, data_dir, "tx_target")))
+    report = job.warehouse.create(MERGED_DATES)
+    report.replace([])
+    for number, (first, last) in enumerate(backfill_days(start, end, load_days), start=1):
+        if (counts := job.run(LoadRequest(FULL, first, load_days, last)).counts).moves:
+            report.append(_merged_dates(job.target, counts).withColumn("load_no", F.lit(number)))
+    return report.read()
+
+
+def _merged_dates(target: Table, counts: MergeCounts) -> DataFrame:
+    """What a merge did to each day, and what that day holds now."""
+    per_day = defaultdict(Counter)
+    for (left, entered), rows in counts.moves.items():
+        if left in (None, entered):
+            per_day[entered]["updated" if left else "inserted"] += rows
+        else:
+            per_day[entered]["moved_in"] += rows
+            per_day[left]["moved_out"] += rows
+    actions = "inserted", "updated", "moved_in", "moved_out"
+    columns = ", ".join(["day string", *(f"{action} bigint" for action in actions)])
+    done = small_frame(target.spark, [{"day": day, **own} for day, own in per_day.items()], columns)
+    held = target.read(partitions=per_day.keys()).selectExpr(
+        "confirmed_date", "1 AS rows_after", "ethereum_amount AS amount_after"
+    )
+    both = union_all([done.withColumn("confirmed_date", F.col("day").try_cast("date")), held])
+    sums = (sum_or_zero(name).alias(name) for name in (*actions, "rows_after", "amount_after"))
+    return both.groupBy("confirmed_date").agg(*sums)
+
+
 def _take_over_target(warehouse: Warehouse, data_dir: str, settings: LoadSettings) -> None:
     if settings.target == TRANSACTIONS:
         warehouse.create(TRANSACTIONS, existing_input(warehouse.spark, data_dir, "tx_target"))

@@ -111,6 +111,11 @@ def upstream_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return lineage.effective_marks(_runs(spark, data_dir))
 
 
+def plan_run_order(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wave in which each target can load, and the unsuccessful run upstream that blocks it."""
+    return lineage.run_order(_runs(spark, data_dir))
+
+
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "etl_runs")
 

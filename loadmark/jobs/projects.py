@@ -1,12 +1,21 @@
 """The settings of the load jobs. A new project is one more function in ``PROJECTS``."""
 
 from collections.abc import Callable
+from dataclasses import replace
+from datetime import datetime
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from loadmark.errors import SettingsError
+from loadmark.functions.dates import today, utc_date, yesterday
 from loadmark.jobs.inputs import TRADE_COLUMNS, input_path
+from loadmark.ledger.store import FULL
 from loadmark.operators.transform import Transform
-from loadmark.plans.settings import AUDIT_COLUMNS, LoadSettings
+from loadmark.plans.settings import AUDIT_COLUMNS, FeedSettings, LoadSettings
+from loadmark.plans.windows import WindowRules
 from loadmark.sources.files import FileSource
+from loadmark.sources.layout import Layout
 from loadmark.sources.table import TableSpec
 
 # The columns that the extract takes from the operational table of transactions.
@@ -72,12 +81,30 @@ TRANSACTIONS = TableSpec(
     """,
     key=("tax_hash",),
     surrogate_key="tx_key",
+    partition_by=Layout("source_created_at", days=1),
     comment="Chain transactions in their latest known state, one row per hash.",
 )
+CONFIRMED_TRANSACTIONS = replace(
+    TRANSACTIONS,
+    name="datastore.tx_by_confirmation",
+    columns=f"{TRANSACTIONS.columns}, confirmed_date date",
+    partition_by="confirmed_date",
+)
+RECENT_TRANSACTIONS = TableSpec(
+    "datastore.recent_transactions",
+    f"""
+    id string, tx_hash string, eth_amt_001 decimal(38,18), event_date date,
+    source_created_at timestamp, source_updated_at timestamp, recency string, {AUDIT_COLUMNS}
+    """,
+    key=("id",),
+    partition_by=Layout("source_created_at", days=7),
+    comment="Source rows with how recently they had changed when they were loaded.",
+)
 TRADES = TableSpec(
     "datastore.share_trades",
     f"{TRADE_COLUMNS}, {AUDIT_COLUMNS}",
     key=("trade_id",),
+    partition_by=Layout("received_at", days=7),
     comment="Executed share trades, one row per trade.",
 )
 
@@ -89,6 +116,53 @@ def transactions(data_dir: str) -> LoadSettings:
     return LoadSettings(source, TRANSACTIONS, CHANGE_STAMPS, TRANSACTION_TRANSFORM)
 
 
+def live_transactions(data_dir: str) -> LoadSettings:
+    """The transactions with a quarantine for bad rows, and with the source's folder as a feed."""
+    feed = FeedSettings(input_path(data_dir, "tx_source"))
+    return replace(transactions(data_dir), newest_by=NEWEST_BY, feed=feed)
+
+
+def confirmed_transactions(data_dir: str) -> LoadSettings:
+    """The transactions by the day of their confirmation, which a later change may move."""
+    settings = replace(transactions(data_dir), target=CONFIRMED_TRANSACTIONS, newest_by=NEWEST_BY)
+    return replace(settings, prepare=lambda rows, now: with_confirmed_date(rows))
+
+
+def with_confirmed_date(rows: DataFrame) -> DataFrame:
+    """Add the UTC day of ``confirmed_at``."""
+    return rows.withColumn("confirmed_date", utc_date("confirmed_at"))
+
+
+def recent_transactions(data_dir: str) -> LoadSettings:
+    """Source rows labelled by recency, loaded in full a year at a time, with dates of any form."""
+    columns = "id", "tx_hash", "eth_amt_001", "event_date", *CHANGE_STAMPS
+    dates = Transform(
+        dates=["event_date"],
+        date_formats=["MM/dd/yyyy", "dd/MM/yyyy"],
+        null_if_unreadable=["event_date"],
+    )
+    return LoadSettings(
+        FileSource("origin.tx_source", input_path(data_dir, "tx_source"), columns=columns),
+        RECENT_TRANSACTIONS,
+        CHANGE_STAMPS,
+        dates,
+        prepare=label_recency,
+        windows=WindowRules(365, load_type=FULL),
+    )
+
+
+def label_recency(rows: DataFrame, now: datetime) -> DataFrame:
+    """Drop repeats and rows that lack a stamp, and say on which day the others last changed."""
+    day = utc_date("source_updated_at")
+    recency = (
+        F.when(day < yesterday(now), "earlier")
+        .when(day == yesterday(now), "yesterday")
+        .when(day == today(now), "today")
+        .otherwise("later")
+    )
+    return rows.dropna(subset=CHANGE_STAMPS).distinct().withColumn("recency", recency)
+
+
 def trades(data_dir: str) -> LoadSettings:
     """Share trades, which never change but may be delivered twice."""
     source = FileSource("origin.share_trades", input_path(data_dir, "share_trades"))
@@ -97,6 +171,9 @@ def trades(data_dir: str) -> LoadSettings:
 
 PROJECTS: dict[str, Callable[[str], LoadSettings]] = {
     "transactions": transactions,
+    "live_transactions": live_transactions,
+    "confirmed_transactions": confirmed_transactions,
+    "recent_transactions": recent_transactions,
     "trades": trades,
 }
 

@@ -1,14 +1,14 @@
 """Aggregates for analysts: revenue, volumes, buckets, running totals and changes."""
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import REVENUE, WIDE_REVENUE, sum_or_zero
-from loadmark.functions.dates import hour_start, month_start, utc, utc_date
+from loadmark.functions.dates import hour_start, month_start, start_of, utc, utc_date
 from loadmark.jobs.inputs import (
     FIRST_DAY,
     LAST_DAY,
@@ -20,13 +20,14 @@ from loadmark.operators import aggregates
 from loadmark.operators.combine import union_all
 from loadmark.operators.dedupe import last_per_key
 from loadmark.operators.reconcile import group_changes
+from loadmark.operators.skew import lookup_join
 from loadmark.plans.summary import Summary
+from loadmark.sources.layout import Layout
 from loadmark.sources.partner_files import newest_files, parse_lines
 from loadmark.sources.warehouse import Warehouse
 
 UNKNOWN = "unknown"
 REVENUE_VIEW = "monthly_revenue"
-MOST_BROADCAST_SHARES = 100_000
 
 # Each bucket holds the positive amounts below its limit that no earlier one took.
 SIZE_LIMITS = {"small": Decimal("0.1"), "medium": Decimal(1), "large": Decimal(10)}
@@ -37,15 +38,14 @@ SENDER_SUMMARY = Summary(
     group="sender_address",
     amount="amount",
     newest_by=("changed_at", "message_id"),
+    states_by=Layout("changed_at", days=28),
 )
 
 
 def with_sector(trades: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Add the sector of each trade's share. The trades may be a stream."""
+    """Add the sector of each trade's share."""
     sectors = instruments.select("symbol", "sector")
-    if sectors.count() <= MOST_BROADCAST_SHARES:
-        sectors = F.broadcast(sectors)
-    return trades.join(sectors, "symbol", "left").fillna({"sector": UNKNOWN})
+    return lookup_join(trades, sectors, ["symbol"]).fillna({"sector": UNKNOWN})
 
 
 def cumulative_revenue(
@@ -77,8 +77,9 @@ def cumulative_revenue(
 def revenue_view(spark: SparkSession, data_dir: str, name: str = REVENUE_VIEW) -> DataFrame:
     """Register a view of revenue by month and sector, with totals per month and overall."""
     trades = distinct_trades(spark, data_dir, "account_id", "symbol", "commission", "traded_at")
+    dated = trades.dropna(subset="traded_at")
     per_account = (
-        with_sector(trades.dropna(subset="traded_at"), read_input(spark, data_dir, "instruments"))
+        with_sector(dated, read_input(spark, data_dir, "instruments"))
         .groupBy(month_start("traded_at").alias("month_start"), "sector", "account_id")
         .agg(F.count("*").alias("trades"), F.sum("commission").alias("revenue"))
     )
@@ -87,12 +88,13 @@ def revenue_view(spark: SparkSession, data_dir: str, name: str = REVENUE_VIEW) -
         F.count_distinct("account_id").alias("accounts"),
         sum_or_zero("revenue").cast(REVENUE).alias("revenue"),
     ]
-    levels = {"sector": ["month_start", "sector"], "month": ["month_start"], "all": []}
-    parts = [
-        per_account.groupBy(*keys).agg(*totals).select(F.lit(level).alias("level"), "*")
-        for level, keys in levels.items()
-    ]
-    union_all(parts).createOrReplaceTempView(name)
+    level = F.when(F.grouping("month_start") == 1, "all").when(F.grouping("sector") == 1, "month")
+    keys = "month_start", "sector"
+    rolled_up = per_account.rollup(*keys).agg(level.otherwise("sector").alias("level"), *totals)
+    # A rollup of no rows has no row for the overall total either.
+    nothing = per_account.limit(0).agg(F.lit("all").alias("level"), *totals)
+    rows = union_all([rolled_up, nothing.where(~dated.exists())])
+    rows.select("level", *keys, "trades", "accounts", "revenue").createOrReplaceTempView(name)
     return spark.table(name)
 
 
@@ -124,8 +126,11 @@ def moving_revenue(
     spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Each listed share's revenue on every day, over the last seven days and the month so far."""
+    # A month before the first day covers both the week and the month that it belongs to.
+    since, until = start_of(first - timedelta(days=31)), start_of(last + timedelta(days=1))
     daily = (
         distinct_trades(spark, data_dir, "symbol", "traded_at", "commission")
+        .where(F.col("traded_at").between(since, until))
         .groupBy("symbol", utc_date("traded_at").alias("revenue_date"))
         .agg(F.sum("commission").alias("revenue"))
     )

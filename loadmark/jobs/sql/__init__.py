@@ -9,6 +9,10 @@ from importlib.resources import files
 
 
 def definition(name: str) -> str:
-    """The statement in ``<name>.sql``, with each ``{{other}}`` replaced by that file's text."""
-    text = files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return re.sub(r"\{\{([\w/]+)\}\}", lambda other: definition(other[1]), text)
+    """The statement in ``<name>.sql``, expanded."""
+    return expanded(files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def expanded(statement: str) -> str:
+    """A statement with each ``{{other}}`` replaced by the text of that file here."""
+    return re.sub(r"\{\{([\w/]+)\}\}", lambda other: definition(other[1]), statement)

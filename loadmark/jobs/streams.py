@@ -1,11 +1,12 @@
 """Loads and aggregates that run continuously.
 
 Each job takes a ``feed``, such as a folder of arriving files or a parsed Kafka topic. Without
-one it replays its input table in order of arrival. Run again on the same warehouse, a job
-resumes where it stopped.
+one it streams its input table from where that lies, in order of arrival. Run again on the same
+warehouse, a job resumes where it stopped, and takes the files that have arrived since.
 """
 
 import logging
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import timedelta
 
@@ -21,13 +22,14 @@ from loadmark.ledger.health import SERVICE_LEVEL
 from loadmark.ledger.store import Ledger
 from loadmark.operators.checks import any_null
 from loadmark.operators.combine import union_all
+from loadmark.sources.layout import Layout
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import TableSpec
+from loadmark.sources.table import BatchId, Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 from loadmark.streaming import loads
-from loadmark.streaming.delivery import Deliveries
-from loadmark.streaming.feed import Feed, replay
-from loadmark.streaming.windows import Timing, extend_sessions, store_windows
+from loadmark.streaming.delivery import SeenMessages, route, unseen
+from loadmark.streaming.feed import BatchHandler, Feed, file_feed
+from loadmark.streaming.windows import Timing, add_to_windows, extend_sessions
 
 log = logging.getLogger(__name__)
 
@@ -51,6 +53,9 @@ FEED_COLUMNS = {
     """,
 }
 
+BY_ARRIVAL = Layout("received_at", days=7)
+BY_ACCOUNT = Layout("account_id", buckets=16)
+
 _WINDOW = "window_start timestamp, window_end timestamp"
 TRANSACTION_STATES = TableSpec(
     "streams.transaction_states",
@@ -59,16 +64,19 @@ TRANSACTION_STATES = TableSpec(
     amount decimal(38,18), status string
     """,
     key=("tx_hash",),
+    partition_by=Layout("changed_at", days=7),
 )
 HOURLY_VOLUME = TableSpec(
     "streams.hourly_volume",
     f"{_WINDOW}, status string, messages bigint, total_amount decimal(38,18), is_left_out boolean",
     key=("window_start", "status", "is_left_out"),
+    partition_by=Layout("window_start", days=28),
 )
 SLIDING_REVENUE = TableSpec(
     "streams.sliding_revenue",
     f"{_WINDOW}, sector string, trades bigint, revenue decimal(22,2)",
     key=("window_start", "sector"),
+    partition_by=Layout("window_start", days=28),
 )
 SESSIONS = TableSpec(
     "streams.sender_sessions",
@@ -77,6 +85,7 @@ SESSIONS = TableSpec(
     total_amount decimal(38,18)
     """,
     key=("sender_address", "session_start"),
+    partition_by=Layout("session_end", days=7),
 )
 TRADE_FACT = TableSpec(
     "streams.trade_fact",
@@ -102,6 +111,7 @@ ACCOUNT_VERSIONS = TableSpec(
     change_id bigint, tier string, country string
     """,
     key=("account_id", "valid_from"),
+    partition_by=BY_ACCOUNT,
 )
 
 
@@ -119,9 +129,9 @@ def stream_upsert_load(
             "sender_address",
         )
         states.insert(loaded)
-    rejects = warehouse.create(TableSpec(f"{states.spec.name}_rejects", MESSAGE_COLUMNS))
+    rejects = _output(warehouse, f"{states.spec.name}_rejects", "tx_feed")
     handle = loads.merge_newest(states, rejects, Ledger(warehouse), "origin.tx_feed", MESSAGES)
-    (feed or _replay(warehouse, data_dir, "tx_feed")).run(warehouse, states.spec.name, handle)
+    (feed or _stream(warehouse, data_dir, "tx_feed")).run(warehouse, states.spec.name, handle)
     return states.read()
 
 
@@ -130,21 +140,21 @@ def stream_dedupe_and_route(
 ) -> DataFrame:
     """Deliver each message once, to the output for timely, late or invalid ones."""
     warehouse = warehouse or Warehouse(spark)
-    route = (
+    chosen = (
         F.when(any_null(["tx_hash", "changed_at"]) | (MESSAGES.delay < 0), "invalid")
         .when(MESSAGES.is_timely, "on_time")
         .otherwise("late")
     )
     outputs = {
-        name: warehouse.create(TableSpec(f"streams.messages_{name}", MESSAGE_COLUMNS))
+        name: _output(warehouse, f"streams.messages_{name}", "tx_feed")
         for name in ("on_time", "late", "invalid")
     }
-    conditions = {table: route == name for name, table in outputs.items()}
+    conditions = {table: chosen == name for name, table in outputs.items()}
 
-    def deliver(batch: DataFrame, batch_no: int) -> None:
-        Deliveries(batch, "message_id").route(conditions, batch_no)
+    def deliver(batch: DataFrame, batch_id: BatchId) -> None:
+        route(batch, conditions, "message_id", batch_id)
 
-    (feed or _replay(warehouse, data_dir, "tx_feed")).run(warehouse, "streams.messages", deliver)
+    (feed or _stream(warehouse, data_dir, "tx_feed")).run(warehouse, "streams.messages", deliver)
     routed = [table.read().withColumn("route", F.lit(name)) for name, table in outputs.items()]
     return union_all(routed).select(
         "message_id", "route", "received_at", "changed_at", "tx_hash", "amount"
@@ -160,11 +170,16 @@ def stream_hourly_volume(
     """
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.create(HOURLY_VOLUME)
-    messages = (feed or _replay(warehouse, data_dir, "tx_feed", in_order=True)).transform(
-        lambda rows: MESSAGES.once_each(rows).withColumn("is_left_out", ~MESSAGES.is_timely)
-    )
-    totals = F.count("*").alias("messages"), sum_or_zero("amount").alias("total_amount")
-    store_windows(messages, warehouse, table, totals, "1 hour")
+    totals = {"messages": F.count("*"), "total_amount": sum_or_zero("amount")}
+
+    def marked(batch: DataFrame) -> DataFrame:
+        return MESSAGES.with_event_time(batch).withColumn("is_left_out", ~MESSAGES.is_timely)
+
+    def add(messages: DataFrame, batch_id: BatchId) -> None:
+        add_to_windows(table, messages, totals, batch_id, "1 hour")
+
+    handle = _once_each(warehouse, table, MESSAGES, marked, add)
+    (feed or _stream(warehouse, data_dir, "tx_feed")).run(warehouse, table.spec.name, handle)
     windows = table.read()
     left_out = windows.where("is_left_out").agg(sum_or_zero("messages")).first()[0]
     log.info("%d undated, early or late message(s) were left out", left_out)
@@ -178,11 +193,17 @@ def stream_sliding_revenue(
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.create(SLIDING_REVENUE)
     instruments = read_input(spark, data_dir, "instruments")
-    trades = (feed or _replay(warehouse, data_dir, "share_trades", in_order=True)).transform(
-        lambda rows: with_sector(TRADES.once_each(rows.where(TRADES.is_timely)), instruments)
-    )
-    totals = F.count("*").alias("trades"), sum_or_zero("commission").alias("revenue")
-    store_windows(trades, warehouse, table, totals, "1 hour", slide="15 minutes")
+    totals = {"trades": F.count("*"), "revenue": sum_or_zero("commission")}
+
+    def timely(batch: DataFrame) -> DataFrame:
+        return TRADES.with_event_time(batch.where(TRADES.is_timely))
+
+    def add(trades: DataFrame, batch_id: BatchId) -> None:
+        sectors = with_sector(trades, instruments)
+        add_to_windows(table, sectors, totals, batch_id, "1 hour", slide="15 minutes")
+
+    handle = _once_each(warehouse, table, TRADES, timely, add)
+    (feed or _stream(warehouse, data_dir, "share_trades")).run(warehouse, table.spec.name, handle)
     return table.read()
 
 
@@ -193,14 +214,15 @@ def stream_sender_sessions(
     warehouse = warehouse or Warehouse(spark)
     table = warehouse.create(SESSIONS)
     counts = MESSAGES.is_timely & F.col("sender_address").isNotNull()
-    messages = (feed or _replay(warehouse, data_dir, "tx_feed", in_order=True)).transform(
-        lambda rows: MESSAGES.once_each(rows.where(counts).drop("tx_hash", "status"))
-    )
 
-    def extend(batch: DataFrame, batch_no: int) -> None:
-        extend_sessions(table, batch, "sender_address", "amount", SESSION_GAP, batch_no)
+    def counted(batch: DataFrame) -> DataFrame:
+        return MESSAGES.with_event_time(batch.where(counts).drop("tx_hash", "status"))
+
+    def extend(messages: DataFrame, batch_id: BatchId) -> None:
+        extend_sessions(table, messages, "sender_address", "amount", SESSION_GAP, batch_id)
 
-    messages.run(warehouse, table.spec.name, extend)
+    handle = _once_each(warehouse, table, MESSAGES, counted, extend)
+    (feed or _stream(warehouse, data_dir, "tx_feed")).run(warehouse, table.spec.name, handle)
     return table.read()
 
 
@@ -210,20 +232,19 @@ def stream_fact_load(
     """Append each trade once to a fact partitioned by day, with the account key of its time."""
     warehouse = warehouse or Warehouse(spark)
     fact = warehouse.create(TRADE_FACT)
-    rejects = warehouse.create(TableSpec(f"{fact.spec.name}_rejects", FEED_COLUMNS["share_trades"]))
+    rejects = _output(warehouse, f"{fact.spec.name}_rejects", "share_trades")
     accounts = account_lookup(read_input(spark, data_dir, "account_dim"))
     is_rejected = F.col("traded_at").isNull()
 
-    def append(batch: DataFrame, batch_no: int) -> None:
-        dated = batch.withColumn("date_key", date_key(utc_date("traded_at")))
-        trades = Deliveries(dated, "trade_id", near=["date_key"])
-        trades.route({rejects: is_rejected}, batch_no)
+    def append(batch: DataFrame, batch_id: BatchId) -> None:
+        route(batch, {rejects: is_rejected}, "trade_id", batch_id)
+        dated = batch.where(~is_rejected).withColumn("date_key", date_key(utc_date("traded_at")))
         with WorkFolder(spark, "trades") as work:
-            fresh = work.keep(trades.unseen(fact, ~is_rejected))
+            fresh = work.keep(unseen(dated, fact, "trade_id"))
             rows = with_account_key(accounts.attach(fresh, "traded_at", "trade_id"))
-            fact.append(rows.withColumnRenamed("commission", "revenue"), batch=batch_no)
+            fact.append(rows.withColumnRenamed("commission", "revenue"), batch=batch_id)
 
-    (feed or _replay(warehouse, data_dir, "share_trades")).run(warehouse, fact.spec.name, append)
+    (feed or _stream(warehouse, data_dir, "share_trades")).run(warehouse, fact.spec.name, append)
     return fact.read()
 
 
@@ -240,8 +261,9 @@ def stream_quality_metrics(
         "late": MESSAGES.is_later_than(SERVICE_LEVEL),
         "bad_status": F.col("status").isNull() | ~F.col("status").isin(*STATUSES),
     }
-    handle = loads.count_daily(warehouse, metrics, MESSAGES, symptoms)
-    (feed or _replay(warehouse, data_dir, "tx_feed")).run(warehouse, metrics.spec.name, handle)
+    seen = SeenMessages(warehouse, metrics.spec.name, MESSAGES.message_id, BY_ARRIVAL)
+    handle = loads.count_daily(metrics, seen, MESSAGES, symptoms)
+    (feed or _stream(warehouse, data_dir, "tx_feed")).run(warehouse, metrics.spec.name, handle)
     return metrics.read()
 
 
@@ -251,18 +273,36 @@ def stream_scd2_dim(
     """Keep the history of the accounts' tier and country from changes that come out of order."""
     warehouse = warehouse or Warehouse(spark)
     versions = warehouse.create(ACCOUNT_VERSIONS)
-    changes, rejects = (
-        warehouse.create(TableSpec(f"{versions.spec.name}_{part}", FEED_COLUMNS["account_changes"]))
-        for part in ("changes", "rejects")
-    )
+    changes = _output(warehouse, f"{versions.spec.name}_changes", "account_changes", BY_ACCOUNT)
+    rejects = _output(warehouse, f"{versions.spec.name}_rejects", "account_changes")
     tracked_only = replace(ACCOUNTS, overwritten=())
     handle = loads.maintain_history(versions, changes, rejects, tracked_only, CHANGES)
-    feed = feed or _replay(warehouse, data_dir, "account_changes")
+    feed = feed or _stream(warehouse, data_dir, "account_changes")
     feed.run(warehouse, versions.spec.name, handle)
     return versions.read()
 
 
-def _replay(warehouse: Warehouse, data_dir: str, name: str, *, in_order: bool = False) -> Feed:
-    location, copy = input_path(data_dir, name), f"{warehouse.root}/_replays/{name}"
-    declared = FEED_COLUMNS[name]
-    return replay(warehouse.spark, location, declared, "received_at", copy, in_order=in_order)
+def _stream(warehouse: Warehouse, data_dir: str, name: str) -> Feed:
+    location = input_path(data_dir, name)
+    return file_feed(warehouse.spark, location, FEED_COLUMNS[name], arrived="received_at")
+
+
+def _output(warehouse: Warehouse, name: str, feed: str, layout: Layout = BY_ARRIVAL) -> Table:
+    return warehouse.create(TableSpec(name, FEED_COLUMNS[feed], partition_by=layout))
+
+
+def _once_each(
+    warehouse: Warehouse,
+    table: Table,
+    timing: Timing,
+    select: Callable[[DataFrame], DataFrame],
+    handle: BatchHandler,
+) -> BatchHandler:
+    """Let ``handle`` have each message that ``select`` keeps once, however often it arrives."""
+    seen = SeenMessages(warehouse, table.spec.name, timing.message_id, BY_ARRIVAL)
+
+    def handle_new(batch: DataFrame, batch_id: BatchId) -> None:
+        with seen.new_in(select(batch), batch_id) as fresh:
+            handle(fresh, batch_id)
+
+    return handle_new

@@ -1,11 +1,13 @@
-"""Which tables feed which, by the sources that each target's last successful run read."""
+"""Which tables feed which, by the sources that the targets' runs have read."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadmark.ledger.store import SOURCE_SEPARATOR, last_complete_runs
-from loadmark.operators.graph import all_upstreams, least_upstream
+from loadmark.ledger.store import COMPLETE, SOURCE_SEPARATOR, last_complete_runs
+from loadmark.operators.dedupe import last_per_key
+from loadmark.operators.graph import all_upstreams, cycle_groups, depths, least_upstream
 from loadmark.operators.skew import lookup_join
+from loadmark.session import materialize
 
 
 def source_links(runs: DataFrame) -> DataFrame:
@@ -46,3 +48,62 @@ def effective_marks(runs: DataFrame) -> DataFrame:
         F.col("label.mark").alias("effective_mark"),
         F.when(is_own, F.col("node")).otherwise(F.col("label.holder")).alias("held_back_by"),
     )
+
+
+def run_order(runs: DataFrame) -> DataFrame:
+    """The ``wave`` in which each target can load, by the sources and the status of its last run.
+
+    Targets that feed each other form a ``run_group`` and share a wave. ``blocked_by`` is the first
+    by name of the other targets upstream whose last run did not complete.
+    """
+    needed = runs.selectExpr("target_table AS node", "etl_runs_key", "status", "sources")
+    targets = materialize(last_per_key(needed, ["node"], ["etl_runs_key"]))
+    sources = F.split("sources", SOURCE_SEPARATOR)
+    named = targets.select("node", F.explode(sources).alias("upstream"))
+    names = targets.selectExpr("node AS upstream")
+    links = materialize(lookup_join(named, names, ["upstream"], "left_semi"))
+
+    node, failed = F.col("node"), F.when(F.col("status") != COMPLETE, F.col("node"))
+    members = materialize(
+        targets.join(cycle_groups(links), "node", "left").select(
+            "node",
+            "status",
+            F.coalesce("group", "node").alias("group"),
+            failed.alias("failed"),
+            F.array_contains(sources, node).alias("feeds_itself"),
+        )
+    )
+    rows = lookup_join(members, _run_groups(members, links), ["group"])
+    other_failed = F.when(F.col("first_failed") != node, F.col("first_failed"))
+    return rows.select(
+        node.alias("target_table"),
+        F.col("status").alias("last_status"),
+        F.col("group").alias("run_group"),
+        "group_size",
+        ((F.col("group_size") > 1) | F.col("feeds_itself")).alias("on_cycle"),
+        (F.coalesce("depth", F.lit(0)) + 1).alias("wave"),
+        F.least("failed_above", F.coalesce(other_failed, "second_failed")).alias("blocked_by"),
+    )
+
+
+def _run_groups(members: DataFrame, links: DataFrame) -> DataFrame:
+    """Per group its size, its depth, its first two failed members and the first failed above it."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("group_size"), F.min("failed").alias("first_failed")
+    )
+    further = lookup_join(members, sizes, ["group"]).where("failed > first_failed")
+    seconds = further.groupBy("group").agg(F.min("failed").alias("second_failed"))
+
+    feeding = members.selectExpr("node AS upstream", "group AS group_above")
+    placed = lookup_join(links, members.select("node", "group"), ["node"])
+    between = lookup_join(placed, feeding, ["upstream"]).where("group != group_above")
+    between = materialize(between.selectExpr("group AS node", "group_above AS upstream"))
+
+    failures = sizes.selectExpr("group AS upstream", "first_failed")
+    directly = lookup_join(between, failures, ["upstream"]).groupBy("node")
+    failed_above = least_upstream(between, directly.agg(F.min("first_failed").alias("label")))
+    return (
+        sizes.join(seconds, "group", "left")
+        .join(depths(between).toDF("group", "depth"), "group", "left")
+        .join(failed_above.toDF("group", "failed_above"), "group", "left")
+    )

@@ -44,10 +44,12 @@ def retained_runs(runs: DataFrame, mode: str, number: int, now: datetime) -> Dat
 def thin_out(ledger: Ledger, mode: str, number: int) -> None:
     """Keep only the retained runs in a ledger, each as its latest event.
 
-    The run with the highest key always stays, so that no key is ever given out again.
+    The run with the highest key always stays, and no key is ever given out again.
     """
-    base = ledger.table.version()
-    runs = run_states(ledger.table.read(base))
-    retained = retained_runs(runs, mode, number, ledger.clock()).drop("kept_for")
-    kept = retained.unionByName(runs.orderBy(F.desc("etl_runs_key")).limit(1)).distinct()
-    ledger.table.publish(ledger.table.draft(kept, base=base))
+
+    def kept(events: DataFrame) -> DataFrame:
+        runs = run_states(events)
+        retained = retained_runs(runs, mode, number, ledger.clock()).drop("kept_for")
+        return retained.unionByName(runs.orderBy(F.desc("etl_runs_key")).limit(1)).distinct()
+
+    ledger.rewrite(kept)

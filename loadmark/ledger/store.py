@@ -1,11 +1,16 @@
-"""The run ledger: an append-only table with one event when a run opens and one when it closes.
+"""The run ledger: one event when a run opens and one when it closes.
 
 A target's *mark* is ``data_max_date`` of its highest-keyed complete run: the instant up to which
 its source has been loaded. Only a closing event can move it, so a run that stops midway leaves
 it where it was.
+
+Each event is a file of its own in the folder of its target, and each run key is claimed by the
+name of an empty file, so runs never wait for each other. Events that were taken over, imported or
+thinned out lie in an archive table.
 """
 
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, replace
 from datetime import datetime
 
@@ -15,7 +20,9 @@ from pyspark.sql import functions as F
 from loadmark.errors import ConcurrentWriteError
 from loadmark.functions.dates import as_utc, utc_now
 from loadmark.operators.dedupe import last_per_key
-from loadmark.sources.table import TableSpec, Version
+from loadmark.operators.keys import highest_key
+from loadmark.sources.storage import Storage, as_parquet, literal_path
+from loadmark.sources.table import BatchId, TableSpec, Version
 from loadmark.sources.warehouse import Warehouse, split_name
 from loadmark.sources.window import LoadWindow
 from loadmark.version import __version__
@@ -25,8 +32,9 @@ INCREMENTAL, FULL = "I", "F"
 SOURCE_SEPARATOR = ", "
 ENVIRONMENT_SETTING = "spark.loadmark.environment"
 
-LEDGER = TableSpec(
-    "audit.etl_runs",
+LEDGER = "audit.etl_runs"
+ARCHIVE = TableSpec(
+    f"{LEDGER}_archive",
     """
     etl_runs_key bigint, load_type string, sources string, script_version string, status string,
     environment string, num_of_records bigint, start_load_date timestamp, end_load_date timestamp,
@@ -34,12 +42,14 @@ LEDGER = TableSpec(
     script_execution_start_time timestamp, script_execution_end_time timestamp,
     target_database string, target_table string, created_at timestamp, modified_at timestamp
     """,
-    comment="Events of all load runs; the latest event of a run is its state.",
+    comment="Earlier events of load runs; the latest event of a run is its state.",
 )
 
 Clock = Callable[[], datetime]
 DataDates = tuple[datetime, datetime]
-_WRITE_ATTEMPTS = 20
+# Properties of the archive: the key above which runs claim theirs, and the first and last of the
+# generations of event files that it does not hold yet.
+_KEYS_ABOVE, _GENERATIONS = "keys above", "generations"
 
 
 @dataclass(frozen=True)
@@ -68,12 +78,10 @@ class Run:
 
 @dataclass(frozen=True)
 class Position:
-    """Where a target stood, and which run key was the last, in one version of the ledger."""
+    """Where a target stands."""
 
     target: str
     mark: datetime | None
-    last_key: int
-    version: Version
 
 
 class Ledger:
@@ -85,32 +93,49 @@ class Ledger:
     """
 
     def __init__(self, warehouse: Warehouse, history: str | None = None, clock: Clock = utc_now):
-        self.table = warehouse.create(LEDGER, history)
+        self.warehouse = warehouse
         self.clock = clock
+        self._archive = warehouse.create(ARCHIVE, history)
+        self._folder = warehouse.table(LEDGER).folder
+        self._storage = Storage(warehouse.spark, self._folder)
         self._environment = warehouse.spark.conf.get(ENVIRONMENT_SETTING, "PRODUCTION")
 
-    def events(self) -> DataFrame:
-        """Everything that was ever appended."""
-        return self.table.read()
+    def events(self, *targets: str) -> DataFrame:
+        """Everything that was recorded about some targets, or else about all."""
+        archive = self._archive.version()
+        archived = self._archive.read(archive)
+        if targets:
+            archived = archived.where(F.col("target_table").isin(*targets))
+        recent = self._recent_events(archive, targets)
+        return archived if recent is None else archived.union(recent)
 
     def append(self, events: DataFrame) -> None:
         """Add events that were recorded elsewhere. Repeating one does no harm."""
-        self.table.append(events)
+        self.skip_keys_through(highest_key(events, "etl_runs_key"))
+        self._archive.append(events)
 
     def runs(self, as_of: datetime | None = None) -> DataFrame:
         """One row per run: its state now, or as it was known at a given time."""
         return run_states(self.events(), as_of)
 
     def position(self, target: str) -> Position:
-        """The target's mark and the highest run key, from one pass over the events."""
-        version = self.table.version()
-        if not version.files:
-            return Position(target, None, 0, version)
-        key = F.col("etl_runs_key")
-        counts = is_complete() & (F.col("target_table") == target)
-        figures = F.max_by("data_max_date", F.when(counts, key)), F.max(key)
-        mark, last_key = self.table.read(version).agg(*figures).first()
-        return Position(target, as_utc(mark), last_key or 0, version)
+        """The target's mark. The archive is read only if none of its own files holds that."""
+        archive = self._archive.version()
+        recent = self._recent_events(archive, [target])
+        key, mark = (None, None) if recent is None else _last_complete(recent)
+        if archive.has_data and (key is None or key <= self._keys_above(archive)):
+            _, mark = _last_complete(self.events(target))
+        return Position(target, as_utc(mark))
+
+    def last_key(self) -> int:
+        """The highest run key that has been given out."""
+        above = self._keys_above(self._archive.version())
+        return self._storage.last_number(self._key_path, after=above)
+
+    def skip_keys_through(self, key: int) -> None:
+        """Let all later runs get keys above one that is in use elsewhere."""
+        if key > self._keys_above(self._archive.version()):
+            self._archive.publish(self._archive.version().next(**{_KEYS_ABOVE: key}))
 
     def open(
         self,
@@ -121,43 +146,133 @@ class Ledger:
         script_version: str = __version__,
     ) -> Run:
         """Record that a run has begun, under a key that no other run has."""
-        run = self._new_run(position, sources, load_type, window, script_version)
-        return self._append_under_new_key(run, position, {})
+        run = self._new_run(self._claim_key(), position, sources, load_type, window)
+        return self._record(replace(run, script_version=script_version))
 
     def close(
         self, run: Run, status: str, records: int | None = None, data_dates: DataDates | None = None
     ) -> Run:
         """Record how a run ended. Call it only once its target has been published."""
-        closed = self._closed(run, status, records, data_dates)
-        for _ in range(_WRITE_ATTEMPTS):
-            if self._try_append(closed, self.table.version(), {}):
-                return closed
-        raise ConcurrentWriteError(f"the ledger is too busy to close run {run.etl_runs_key}")
+        now = self.clock()
+        first, last = data_dates or (None, None)
+        closed = replace(
+            run,
+            status=status,
+            num_of_records=records,
+            data_min_date=first,
+            data_max_date=last,
+            script_execution_end_time=now,
+            modified_at=now,
+        )
+        return self._record(closed)
+
+    def run_beside_mark(
+        self, target: str, sources: Sequence[str], work: Callable[[int], int]
+    ) -> Run:
+        """Record work on a target as a run that covers no time, and so leaves the mark alone.
+
+        Args:
+            work: Gets the run's key and returns its number of records.
+        """
+        position = self.position(target)
+        instant = position.mark or self.clock()
+        run = self.open(position, sources, FULL, LoadWindow(instant, instant))
+        try:
+            records = work(run.etl_runs_key)
+        except Exception:
+            self.close(run, ERROR)
+            raise
+        return self.close(run, COMPLETE, records, (position.mark, position.mark))
+
+    def batch_key(self, target: str, batch: BatchId) -> int:
+        """The run key of a stream's batch, which is the same however often the batch comes."""
+        path = f"{self._folder}/batches/{target}/{batch.checkpoint}-{batch.number}"
+        if not self._storage.exists(path):
+            self._storage.create_once(path, str(self._claim_key()))
+        return int(self._storage.read_text(path))
 
     def log_batch(
-        self, target: str, sources: Sequence[str], batch_no: int, window: LoadWindow, records: int
+        self,
+        target: str,
+        sources: Sequence[str],
+        batch: BatchId,
+        window: LoadWindow,
+        records: int,
+        *,
+        moves_mark: bool = True,
     ) -> None:
         """Record a stream's published batch as a complete run, once however often it comes."""
-        position, progress = self.position(target), f"last batch of {target}"
-        if position.version.properties.get(progress, -1) < batch_no:
-            run = self._new_run(position, sources, INCREMENTAL, window, __version__)
-            closed = self._closed(run, COMPLETE, records, (window.start, window.end))
-            self._append_under_new_key(closed, position, {progress: batch_no})
+        position = self.position(target)
+        run = self._new_run(self.batch_key(target, batch), position, sources, INCREMENTAL, window)
+        data_dates = (window.start, window.end) if moves_mark else (position.mark, position.mark)
+        self.close(run, COMPLETE, records, data_dates)
+
+    def rewrite(self, keep: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace all events so far by what ``keep`` makes of them, while runs go on.
+
+        New events are first sent to a new generation of folders, so that the old ones stand still.
+        """
+        self.skip_keys_through(self.last_key())
+        before = self._archive.version()
+        first, last = _generations(before)
+        self._archive.publish(switched := before.next(**{_GENERATIONS: [first, last + 1]}))
+
+        events, recent = self._archive.read(before), self._recent_events(before, ())
+        kept = keep(events if recent is None else events.union(recent))
+        properties = {_GENERATIONS: [last + 1, last + 1], _KEYS_ABOVE: self.last_key()}
+        base = replace(switched, properties=switched.properties | properties)
+        self._archive.publish(self._archive.draft(kept, base=base))
+
+    def _recent_events(self, archive: Version, targets: Sequence[str]) -> DataFrame | None:
+        first, last = _generations(archive)
+        folders = [
+            f"{self._folder}/events/{generation}/{target}"
+            for generation in range(first, last + 1)
+            for target in targets or [""]
+        ]
+        paths = [literal_path(folder) for folder in folders if self._storage.exists(folder)]
+        reader = self.warehouse.spark.read.schema(archive.schema)
+        return reader.parquet(*paths, recursiveFileLookup=True) if paths else None
+
+    def _keys_above(self, archive: Version) -> int:
+        above = archive.properties.get(_KEYS_ABOVE)
+        if above is None and archive.inherited:
+            above = highest_key(self._archive.read(archive), "etl_runs_key")
+            with suppress(ConcurrentWriteError):
+                self._archive.publish(archive.next(**{_KEYS_ABOVE: above}))
+        return above or 0
+
+    def _key_path(self, key: int) -> str:
+        return f"{self._folder}/keys/{key}"
+
+    def _claim_key(self) -> int:
+        key = self.last_key() + 1
+        while not self._storage.create_once(self._key_path(key), ""):
+            key = self._storage.last_number(self._key_path, after=key) + 1
+        return key
+
+    def _record(self, event: Run) -> Run:
+        name = f"{event.etl_runs_key}-{'opened' if event.status == IN_PROGRESS else 'closed'}"
+        written_to = None
+        while True:
+            archive = self._archive.version()
+            _, generation = _generations(archive)
+            if generation == written_to:
+                return event
+            # If a rewrite has begun meanwhile, it may miss this file; so the event is repeated.
+            path = f"{self._folder}/events/{generation}/{event.target_table}/{name}.parquet"
+            self._storage.create_once(path, as_parquet([vars(event)], archive.schema))
+            written_to = generation
 
     def _new_run(
-        self,
-        position: Position,
-        sources: Sequence[str],
-        load_type: str,
-        window: LoadWindow,
-        script_version: str,
+        self, key: int, position: Position, sources: Sequence[str], kind: str, window: LoadWindow
     ) -> Run:
         now = self.clock()
         return Run(
-            etl_runs_key=position.last_key + 1,
-            load_type=load_type,
+            etl_runs_key=key,
+            load_type=kind,
             sources=SOURCE_SEPARATOR.join(sources),
-            script_version=script_version,
+            script_version=__version__,
             status=IN_PROGRESS,
             environment=self._environment,
             start_load_date=window.start,
@@ -170,36 +285,14 @@ class Ledger:
             modified_at=now,
         )
 
-    def _closed(
-        self, run: Run, status: str, records: int | None, data_dates: DataDates | None
-    ) -> Run:
-        now = self.clock()
-        first, last = data_dates or (None, None)
-        return replace(
-            run,
-            status=status,
-            num_of_records=records,
-            data_min_date=first,
-            data_max_date=last,
-            script_execution_end_time=now,
-            modified_at=now,
-        )
 
-    def _append_under_new_key(self, run: Run, position: Position, progress: dict[str, int]) -> Run:
-        for _ in range(_WRITE_ATTEMPTS):
-            if self._try_append(run, position.version, progress):
-                return run
-            position = self.position(position.target)
-            run = replace(run, etl_runs_key=position.last_key + 1)
-        raise ConcurrentWriteError("the ledger is too busy to open a run")
+def _generations(archive: Version) -> Sequence[int]:
+    return archive.properties.get(_GENERATIONS, (0, 0))
 
-    def _try_append(self, event: Run, base: Version, progress: dict[str, int]) -> bool:
-        draft = self.table.draft([vars(event)], base=base, dropping=(), properties=progress)
-        try:
-            self.table.publish(draft)
-        except ConcurrentWriteError:
-            return False
-        return True
+
+def _last_complete(events: DataFrame) -> tuple[int | None, datetime | None]:
+    key = F.col("etl_runs_key")
+    return events.where(is_complete()).agg(F.max(key), F.max_by("data_max_date", key)).first()
 
 
 def is_complete() -> Column:

@@ -248,8 +248,8 @@ def run_checks(
     """One row for each check: ``check_name``, ``rows_checked``, ``violations`` and ``passed``.
 
     What a ``HasColumns`` check reports does not stop the others. An absent column is all null
-    for them. One of another type is read as the declared type, and is null where that fails; only
-    the checks for nulls and repeats, which suit any type, see it as it is.
+    for them. One of another type is read as the declared type, and is null where that fails. Only
+    checks that suit its own type see it as it is: those for nulls, for repeats, and on text.
 
     Args:
         parents: The tables that foreign keys name.
@@ -348,9 +348,12 @@ def _with_declared_columns(
                 values[untouched[name]] = F.col(name)
 
     def on_untouched(check: Check) -> Check:
-        if not isinstance(check, NotNull | NoDuplicates):
-            return check
-        return replace(check, columns=[untouched.get(name, name) for name in check.columns])
+        if isinstance(check, NotNull | NoDuplicates):
+            return replace(check, columns=[untouched.get(name, name) for name in check.columns])
+        lists_texts = isinstance(check, OneOf) and all(isinstance(v, str) for v in check.values)
+        if (lists_texts or isinstance(check, Matches)) and found.get(check.column) == "string":
+            return replace(check, column=untouched.get(check.column, check.column))
+        return check
 
     return rows.withColumns(values), list(map(on_untouched, checks))
 

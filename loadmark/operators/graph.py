@@ -7,6 +7,7 @@ the pass that was running.
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from loadmark.operators.combine import union_all
 from loadmark.operators.skew import lookup_join, salted_join
 from loadmark.session import materialize
 
@@ -21,16 +22,16 @@ def all_upstreams(links: DataFrame) -> DataFrame:
     known one, so a chain of n links takes log n passes. In a densely linked graph that would
     find each path many times over, so there the paths grow by one link at a time.
     """
-    direct = links.select("node", "upstream", F.lit(1).alias("hops"))
-    links, link_count = _shortest(direct, reach=1)
-    paths, reach, front = links, 1, link_count
+    links, link_count = _shortest(links.select("node", "upstream", F.lit(1).alias("hops")), reach=1)
+    paths, newest, reach, front = links, links, 1, link_count
     while front:
         onward, gain = (paths, reach) if front <= NARROW_FRONT * link_count else (links, 1)
-        longest = paths.where(F.col("hops") == reach).select("node", F.col("upstream").alias("via"))
+        longest = newest.where(F.col("hops") == reach).selectExpr("node", "upstream AS via")
         joined = salted_join(longest, onward.withColumnRenamed("node", "via"), "via", "node")
         extended = joined.select("node", "upstream", (F.col("hops") + reach).alias("hops"))
         reach += gain
-        paths, front = _shortest(paths.union(extended), reach)
+        newest, front = _shortest(paths.union(extended), reach, known=reach - gain)
+        paths = paths.union(newest)
     return paths
 
 
@@ -50,10 +51,86 @@ def least_upstream(links: DataFrame, labels: DataFrame) -> DataFrame:
             return state.select("node", "label").dropna(subset="label")
 
 
-def _shortest(paths: DataFrame, reach: int) -> tuple[DataFrame, int]:
-    """The shortest of the paths between each two nodes, and how many are ``reach`` links long."""
+def cycle_groups(links: DataFrame) -> DataFrame:
+    """Each node that reaches another which also reaches it, with the least of them as ``group``.
+
+    Nodes of one group have the same first ancestor and the same first descendant, in any order of
+    the nodes. So links between nodes that differ in these are cut, again and again. Where both are
+    one node, its group is complete. A random order keeps the number of rounds logarithmic.
+    """
+    links = materialize(_trimmed(links.select("node", "upstream").where("node != upstream")))
+    groups = []
+    while not (groups and links.isEmpty()):
+        firsts = materialize(_first_relatives(links, seed=len(groups)))
+        groups.append(firsts.where("above = below").selectExpr("node", "above.node AS root"))
+        unsettled = firsts.where("above != below")
+        links = lookup_join(links, unsettled, ["node"], "inner")
+        alike = unsettled.withColumnRenamed("node", "upstream")
+        links = lookup_join(links, alike, alike.columns, "left_semi").select("node", "upstream")
+        links = materialize(_trimmed(materialize(links)))
+    members = union_all(groups)
+    named = members.groupBy("root").agg(F.min("node").alias("group"), F.count("*").alias("size"))
+    return lookup_join(members, named.where("size > 1"), ["root"], "inner").select("node", "group")
+
+
+def depths(links: DataFrame) -> DataFrame:
+    """For each node with a link, the number of links on its longest path. There must be no cycle.
+
+    Each pass takes the nodes whose depth has just grown, and hands it on. Each node also keeps a
+    shortcut to an ancestor that doubles its distance with every pass, which speeds up long chains.
+    """
+    links = materialize(links.select("node", "upstream").distinct())
+    one, first = F.lit(1), F.min("upstream").alias("upstream")
+    state = links.groupBy("node").agg(first, one.alias("distance"), one.alias("depth"))
+    state, grown = _store_pass(state.withColumn("grew", F.lit(True)), F.col("grew"))
+    while grown:
+        above = state.select(F.col("node").alias("upstream"), F.struct("*").alias("above"))
+        by_link = lookup_join(links, above.where("above.grew"), ["upstream"], "inner")
+        by_shortcut = lookup_join(state, above, ["upstream"]).select(
+            "node",
+            F.coalesce("above.upstream", "upstream").alias("upstream"),
+            (F.col("distance") + F.coalesce("above.distance", F.lit(0))).alias("distance"),
+            "depth",
+            (F.col("above.depth") + F.col("distance")).alias("offer"),
+        )
+        offers = union_all([by_shortcut, by_link.selectExpr("node", "above.depth + 1 AS offer")])
+        best = offers.groupBy("node").agg(*(F.max(name).alias(name) for name in offers.columns[1:]))
+        grew = F.coalesce(F.col("offer") > F.col("depth"), F.lit(False))
+        deeper = best.withColumns({"grew": grew, "depth": F.greatest("depth", "offer")})
+        state, grown = _store_pass(deeper.drop("offer"), F.col("grew"))
+    return state.select("node", "depth")
+
+
+def _first_relatives(links: DataFrame, seed: int) -> DataFrame:
+    """Per node, the first in a random order of all ``above`` it and of all ``below`` it."""
+
+    def end(name: str, is_upward: bool) -> Column:
+        return F.struct(F.col(name).alias("name"), F.lit(is_upward).alias("is_upward"))
+
+    # The graph and its mirror image are passed through together, as one graph.
+    upward = links.select(end("node", True), end("upstream", True)).toDF("node", "upstream")
+    both = upward.union(links.select(end("upstream", False), end("node", False)))
+    nodes = both.select(F.explode(F.array("node", "upstream")).alias("node")).distinct()
+    name = F.col("node.name")
+    label = F.struct(F.xxhash64(name, F.lit(seed)).alias("draw"), name.alias("node"))
+    firsts = least_upstream(both, nodes.withColumn("label", label))
+    is_upward, label = F.col("node.is_upward"), F.col("label")
+    sides = F.max(F.when(is_upward, label)), F.max(F.when(~is_upward, label))
+    return firsts.groupBy(name).agg(*sides).toDF("node", "above", "below")
+
+
+def _trimmed(links: DataFrame) -> DataFrame:
+    """Without the links that nothing leads into or on from, which cannot be part of a cycle."""
+    led_into = links.select(F.col("upstream").alias("node")).distinct()
+    led_on = links.select(F.col("node").alias("upstream")).distinct()
+    entered = lookup_join(links, led_into, ["node"], "left_semi")
+    return lookup_join(entered, led_on, ["upstream"], "left_semi")
+
+
+def _shortest(paths: DataFrame, reach: int, known: int = 0) -> tuple[DataFrame, int]:
+    """The shortest paths that are longer than ``known``, and how many are ``reach`` links long."""
     shortest = paths.groupBy("node", "upstream").agg(F.min("hops").alias("hops"))
-    return _store_pass(shortest, F.col("hops") == reach)
+    return _store_pass(shortest.where(F.col("hops") > known), F.col("hops") == reach)
 
 
 def _store_pass(rows: DataFrame, counted: Column) -> tuple[DataFrame, int]:

@@ -1,40 +1,48 @@
 """Merging batches into stored tables, all or nothing.
 
-A merge first reads only the keys of the table to learn which files hold a row of the batch.
-Those files alone are written again; all others stay as they are.
+A merge writes again only the partitions in which it changes a row, and adds new rows to theirs.
+Where the key decides the partition, no other partition is read either. Otherwise a row may have
+changed its partition, so the others are searched too, by their few narrow columns that this takes.
 """
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections import Counter
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loadmark.functions.amounts import sum_or_zero
 from loadmark.operators.checks import require_key
 from loadmark.operators.combine import join_on
 from loadmark.operators.dedupe import last_per_key
-from loadmark.operators.keys import fill_new_keys
-from loadmark.operators.skew import broadcast_limit, lookup_join
+from loadmark.operators.keys import fill_new_keys, highest_key
+from loadmark.operators.skew import lookup_join
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import FILE_COLUMN, Table, TableSpec
-
-# Up to this many files, writing all of them again is cheaper than searching them first.
-FEW_FILES = 16
-_BYTES_PER_NUMBER = 8
-
-Step = Callable[[DataFrame], DataFrame]
+from loadmark.sources.table import HIGHEST_KEY, BatchId, Table
 
 
 @dataclass(frozen=True)
 class MergeCounts:
-    """How many rows of a batch met a stored row, and how many were new."""
+    """How many rows of a batch replaced a stored row, and how many were new.
+
+    Attributes:
+        moves: Those rows by the partition that they left, none if new, and the one they are in.
+    """
 
     matched: int = 0
     inserted: int = 0
+    moves: Mapping[tuple[str | None, str], int] = field(default_factory=dict, compare=False)
 
 
 def upsert(
-    table: Table, batch: DataFrame, *, keep: Sequence[str] = (), checked_rows: int | None = None
+    table: Table,
+    batch: DataFrame,
+    *,
+    keep: Sequence[str] = (),
+    checked_rows: int | None = None,
+    rank: Column | None = None,
+    batch_id: BatchId | None = None,
 ) -> MergeCounts:
     """Update the rows that have a natural key of the batch and insert the others.
 
@@ -45,132 +53,127 @@ def upsert(
     Args:
         keep: Further columns that an update leaves as they are.
         checked_rows: The size of the batch, if the caller has checked its keys already.
+        rank: A stored row for which this is greater than for its row of the batch stays.
+        batch_id: With this a retried batch is recognized and skipped.
 
     Raises:
         QualityError: A key of the batch is null or occurs twice. Nothing has been written.
     """
-    key, surrogate = list(table.spec.key), table.spec.surrogate_key
+    if table.has_batch(batch_id):
+        return MergeCounts()
     if checked_rows is None:
-        checked_rows = require_key(batch, key, f"the batch for {table.spec.name}")
-    base = table.version()
-    absent = base.fillers(batch.drop(surrogate) if surrogate else batch)
-    rows, fixed = batch.withColumns(absent), sorted({*keep, *absent})
-
+        require_key(batch, table.spec.key, f"the batch for {table.spec.name}")
     with WorkFolder(table.spark, "matches") as work:
-        stored = table.read(base, with_file=True).select(*key, *fixed, FILE_COLUMN)
-        matches = stored.join(batch.select(*key), key, "left_semi")
-        if base.files:
-            matches = work.keep(matches)
-        matched_by_file, highest_key = _take_stock(matches, stored, surrogate)
-        matched, touched = sum(matched_by_file.values()), base.only(matched_by_file)
-
-        if matched and fixed:
-            rows = _with_stored_values(rows, matches, key, fixed)
-        if matched < checked_rows and surrogate:
-            rows = fill_new_keys(rows, surrogate, key, highest_key)
-        if matched:
-            replaced = _identifiers(matches, matched, table.spec)
-            rows = _plus(table.read(touched).join(replaced, replaced.columns, "left_anti"), rows)
-        table.publish(table.draft(rows, base=base, dropping=touched.files))
-    return MergeCounts(matched, checked_rows - matched)
+        return _merge(table, batch, work, keep, rank, batch_id)
 
 
 def keep_newest(
-    table: Table, batch: DataFrame, order: Sequence[str], *, batch_no: int | None = None
+    table: Table, batch: DataFrame, order: Sequence[str], *, batch_id: BatchId | None = None
 ) -> None:
     """Let each natural key's row be its greatest in ``order``, whether stored or in the batch.
 
     The batch may repeat keys, and the order in which batches are merged does not matter.
-
-    Args:
-        batch_no: A rising number, with which a retried batch is recognized and skipped.
     """
-    key = list(table.spec.key)
-    _rewrite(
-        table,
-        lambda stored: stored.join(batch.select(*key).distinct(), key, "left_semi"),
-        lambda stored: last_per_key(_plus(stored, batch), key, order),
-        batch_no,
-    )
+    if not table.has_batch(batch_id):
+        with WorkFolder(table.spark, "newest") as work:
+            newest = work.keep(last_per_key(batch, table.spec.key, order))
+            _merge(table, newest, work, (), F.struct(*order), batch_id)
 
 
 def replace_groups(
-    table: Table, groups: DataFrame, rows: DataFrame, *, batch_no: int | None = None
+    table: Table, groups: DataFrame, rows: DataFrame, *, batch_id: BatchId | None = None
 ) -> None:
     """Delete all stored rows of some groups and insert ``rows`` instead.
 
     Args:
         groups: One row for each group, with just the columns that identify it. Null is a value.
     """
-    keys = groups.columns
+    if table.has_batch(batch_id):
+        return
+    base, keys = table.version(), groups.columns
     is_one_row_each = table.spec.key and set(keys) >= set(table.spec.key)
-
-    def affected(stored: DataFrame) -> DataFrame:
-        places = stored if is_one_row_each else stored.select(*keys, FILE_COLUMN).distinct()
-        return join_on(places, groups, keys, "left_semi", null_is_key=True)
-
-    def rewritten(stored: DataFrame) -> DataFrame:
-        join = join_on if is_one_row_each else lookup_join
-        return _plus(join(stored, groups, keys, "left_anti", null_is_key=True), rows)
-
-    _rewrite(table, affected, rewritten, batch_no)
+    join = join_on if is_one_row_each else lookup_join
+    placed = groups
+    if base.layout.column not in (None, *keys):
+        placed = join(table.read(base), groups, keys, "left_semi", null_is_key=True)
+    touched = base.layout.partitions_of(placed)
+    others = join(table.read(base, touched), groups, keys, "left_anti", null_is_key=True)
+    table.publish(table.draft(_plus(others, rows), base=base, dropping=touched, batch=batch_id))
 
 
 def replace_where(
-    table: Table, condition: Column, rows: DataFrame, *, batch_no: int | None = None
+    table: Table, condition: Column, rows: DataFrame, *, batch_id: BatchId | None = None
 ) -> None:
     """Delete the stored rows that meet a condition and insert ``rows`` instead."""
-    is_spared = ~F.coalesce(condition, F.lit(False))
-    _rewrite(
-        table,
-        lambda stored: stored.where(condition),
-        lambda stored: _plus(stored.where(is_spared), rows),
-        batch_no,
-    )
-
-
-def _rewrite(table: Table, affected: Step, rewritten: Step, batch_no: int | None) -> None:
-    """Replace the files that hold ``affected`` rows by what ``rewritten`` makes of them."""
-    if table.has_batch(batch_no):
+    if table.has_batch(batch_id):
         return
-    base = touched = table.version()
-    if len(base.files) > FEW_FILES:
-        hits = affected(table.read(base, with_file=True)).select(FILE_COLUMN).distinct()
-        touched = base.only(row[FILE_COLUMN] for row in hits.collect())
-    rows = rewritten(table.read(touched))
-    table.publish(table.draft(rows, base=base, dropping=touched.files, batch=batch_no))
+    base = table.version()
+    touched = base.layout.partitions_of(table.read(base).where(condition))
+    others = table.read(base, touched).where(~F.coalesce(condition, F.lit(False)))
+    table.publish(table.draft(_plus(others, rows), base=base, dropping=touched, batch=batch_id))
 
 
-def _plus(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    return stored.union(rows.select(*stored.columns))
+def add_to_totals(
+    table: Table, deltas: DataFrame, summed: Sequence[str], *, batch_id: BatchId | None = None
+) -> None:
+    """Add the ``summed`` columns of ``deltas`` to the stored rows that agree in all others."""
+    if table.has_batch(batch_id):
+        return
+    base = table.version()
+    touched = base.layout.partitions_of(deltas)
+    both = _plus(table.read(base, touched), deltas)
+    sums = (sum_or_zero(name).alias(name) for name in summed)
+    totals = both.groupBy(*both.drop(*summed).columns).agg(*sums)
+    table.publish(table.draft(totals, base=base, dropping=touched, batch=batch_id))
+
+
+def _merge(
+    table: Table,
+    batch: DataFrame,
+    work: WorkFolder,
+    keep: Sequence[str],
+    rank: Column | None,
+    batch_id: BatchId | None,
+) -> MergeCounts:
+    base, key, surrogate = table.version(), list(table.spec.key), table.spec.surrogate_key
+    absent = base.fillers(batch.drop(surrogate) if surrogate else batch)
+    fixed = sorted({*keep, *absent})
+    rank = F.lit(0) if rank is None else rank
+    rows = batch.withColumns(absent)
 
+    searched = base.layout.partitions_of(rows) if base.layout.column in key else None
+    found = F.struct(base.layout.partition.alias("_partition"), rank.alias("_rank"), *fixed)
+    stored = table.read(base, searched).select(*key, found.alias("_stored"))
+    matches = stored.join(rows.select(*key), key, "left_semi")
+    if base.has_data:
+        matches = work.keep(matches)
 
-def _with_stored_values(
-    batch: DataFrame, stored: DataFrame, key: list[str], columns: Sequence[str]
-) -> DataFrame:
     old = F.col("_stored")
-    paired = batch.join(stored.select(*key, F.struct(*columns).alias("_stored")), key, "left")
-    values = {name: F.when(old.isNull(), F.col(name)).otherwise(old[name]) for name in columns}
-    return paired.withColumns(values).drop("_stored")
-
-
-def _take_stock(
-    matches: DataFrame, stored: DataFrame, surrogate: str | None
-) -> tuple[dict[str, int], int]:
-    """From one query, the number of matches in each file and the highest surrogate key in use."""
-    figures = matches.groupBy(FILE_COLUMN).count()
-    if surrogate:
-        figures = figures.union(stored.agg(F.lit(None), F.max(surrogate)))
-    by_file = dict(figures.collect())
-    highest_key = by_file.pop(None, None) or 0
-    return by_file, max(highest_key, 0)
-
-
-def _identifiers(matches: DataFrame, count: int, spec: TableSpec) -> DataFrame:
-    """The narrowest key of the matched rows. While it is broadcast, the table is not shuffled."""
-    if not spec.surrogate_key:
-        return matches.select(*spec.key)
-    # Spark could only guess at the size of one column, but here it is known.
-    numbers = matches.select(spec.surrogate_key)
-    fits = count * _BYTES_PER_NUMBER <= broadcast_limit(matches.sparkSession)
-    return F.broadcast(numbers) if fits else numbers
+    paired = rows.join(matches, key, "left").where(old.isNull() | (old["_rank"] <= rank))
+    counted = paired.groupBy(old["_partition"], base.layout.partition).count().collect()
+    moves = Counter({(left, entered): count for left, entered, count in counted})
+    touched = {left for left, _ in moves if left is not None}
+    inserted = sum(count for (left, _), count in moves.items() if left is None)
+
+    written = table.read(base, touched)
+    if touched:
+        updates = paired.where(old.isNotNull()).withColumns({name: old[name] for name in fixed})
+        written = _plus(written.join(updates.select(*key), key, "left_anti"), updates)
+    new, highest = paired.where(old.isNull()), base.properties.get(HIGHEST_KEY)
+    if inserted and surrogate:
+        # Only after a write other than a merge do the stored keys have to be scanned.
+        above = highest_key(table.read(base), surrogate) if highest is None else highest
+        new = fill_new_keys(new, surrogate, key, above)
+    if inserted:
+        written = _plus(written, new)
+
+    draft = table.draft(written, base=base, dropping=touched, batch=batch_id)
+    if inserted and surrogate:
+        grown = {name: draft.folders[name][-1:] for left, name in moves if left is None}
+        highest = highest_key(table.read(replace(draft, folders=grown, inherited=None)), surrogate)
+    table.publish(replace(draft, properties=draft.properties | {HIGHEST_KEY: highest}))
+    return MergeCounts(moves.total() - inserted, inserted, moves)
+
+
+def _plus(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    return stored.union(rows.select(*stored.columns))

@@ -17,7 +17,7 @@ from loadmark.functions.payloads import to_json_text
 from loadmark.operators.checks import is_missing, require_unique
 from loadmark.operators.dedupe import first_per_key
 
-FAULT = "_fault"
+FAULT, UNREADABLE = "_fault", "_unreadable"
 DUPLICATE_ACTIONS = ("raise", "drop")
 
 
@@ -38,8 +38,12 @@ class Transform:
         format_dates: Become UTC text, each by its strftime pattern.
         timestamps: Become timestamps; a value that names no zone is in UTC.
         dates: Become dates.
+        date_formats: Patterns such as ``MM/dd/yyyy`` by which the three steps above read a day
+            that is not in ISO form. The first that gives a real date counts.
         integers: Become whole numbers, each of its integer type.
         floats: Become finite doubles.
+        null_if_unreadable: Do not make a row bad if they cannot be converted. A load reports
+            such values in the table ``<target>_unreadable``.
         json: Become JSON text if they are structs, arrays or maps.
         required: Must not be null.
         unique: Together must not repeat. ``on_duplicates`` is ``raise`` or ``drop``; the
@@ -57,8 +61,10 @@ class Transform:
     format_dates: Mapping[str, str] = field(default_factory=dict)
     timestamps: Sequence[str] = ()
     dates: Sequence[str] = ()
+    date_formats: Sequence[str] = ()
     integers: Mapping[str, str] = field(default_factory=dict)
     floats: Sequence[str] = ()
+    null_if_unreadable: Sequence[str] = ()
     json: Sequence[str] = ()
     required: Sequence[str] = ()
     unique: Sequence[str] = ()
@@ -85,7 +91,7 @@ class Transform:
         flagged = self.flag(rows)
         if problems := describe_faults(dict(flagged.groupBy(FAULT).count().collect())):
             raise QualityError("; ".join(problems))
-        return self.deduplicate(flagged.drop(FAULT))
+        return self.deduplicate(flagged.drop(FAULT, UNREADABLE))
 
     def deduplicate(self, rows: DataFrame) -> DataFrame:
         """The last step alone: transformed rows in which ``unique`` does not repeat."""
@@ -103,7 +109,8 @@ class Transform:
         """Transform all rows in one projection, bad ones too.
 
         The added column ``FAULT`` names one fault of a bad row, and is null for a sound one.
-        A value that cannot be converted becomes null.
+        A value that cannot be converted becomes null. Where that is allowed, the added column
+        ``UNREADABLE`` lists each such ``column_name`` with its lost ``value``, or with null.
 
         Args:
             raw_as: The name for a further column that holds the untouched row as a struct.
@@ -119,22 +126,27 @@ class Transform:
             for name in columns:
                 values[name], types[name] = clean(values[name].cast("string")), StringType()
 
-        faults = []
+        faults, lost = [], []
         for name, conversion in self._conversions(values, types):
+            if name in self.null_if_unreadable:
+                value = F.when(conversion.failed, values[name].cast("string"))
+                lost.append(F.struct(F.lit(name).alias("column_name"), value.alias("value")))
+            else:
+                faults.append(F.when(conversion.failed, f"unreadable {name}"))
             values[name] = conversion.value
-            faults.append(F.when(conversion.failed, f"unreadable {name}"))
         for name in self.json:
             if isinstance(types[name], (StructType, ArrayType, MapType)):
                 values[name] = to_json_text(values[name])
         for name in self.required:
             faults.append(F.when(is_missing(values[name], types[name]), f"null {name}"))
 
-        raw = [F.struct("*").alias(raw_as)] if raw_as else []
+        more = [F.struct("*").alias(raw_as)] if raw_as else []
+        more += [F.array(*lost).alias(UNREADABLE)] if lost else []
         # Unlike coalesce, greatest evaluates all its arguments, so Spark shares each conversion
         # between the value and the fault. It takes two arguments or more.
         sound = F.lit(None).cast("string")
         fault = F.greatest(*faults, sound, sound).alias(FAULT)
-        return rows.select(*(value.alias(name) for name, value in values.items()), fault, *raw)
+        return rows.select(*(value.alias(name) for name, value in values.items()), fault, *more)
 
     def new_name(self, column: str) -> str:
         """What a column of the source is called after the transform."""
@@ -152,7 +164,7 @@ class Transform:
     def _configured_columns(self) -> list[str]:
         cleaned = [*self.strip, *self.replace_backslashes, *self.escape_backslashes, *self.sanitize]
         times = [*self.format_dates, *self.timestamps, *self.dates]
-        converted = [*times, *self.integers, *self.floats, *self.json]
+        converted = [*times, *self.integers, *self.floats, *self.null_if_unreadable, *self.json]
         return [*cleaned, *converted, *self.required, *self.unique, *self.first_by]
 
     def _text_steps(
@@ -175,14 +187,16 @@ class Transform:
             return values[name].cast("string")
 
         def as_instant(name: str) -> Conversion:
-            return convert.instant_of(values[name], types[name])
+            return convert.instant_of(values[name], types[name], self.date_formats)
 
         conversions = []
         for name, pattern in self.format_dates.items():
             instant = as_instant(name)
             conversions.append((name, replace(instant, value=strftime(instant.value, pattern))))
         conversions += [(name, as_instant(name)) for name in self.timestamps]
-        conversions += [(name, convert.to_date(as_text(name))) for name in self.dates]
+        conversions += [
+            (name, convert.to_date(as_text(name), self.date_formats)) for name in self.dates
+        ]
         conversions += [
             (name, convert.to_integer(as_text(name), integer_type))
             for name, integer_type in self.integers.items()

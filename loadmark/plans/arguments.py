@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from datetime import date
 
 from loadmark.errors import SettingsError
-from loadmark.ledger.store import FULL, INCREMENTAL
+from loadmark.ledger.store import FULL
 
 # The accepted arguments and the form of their values.
 ARGUMENT_PATTERNS = {
@@ -19,15 +19,16 @@ ARGUMENT_PATTERNS = {
 
 @dataclass(frozen=True)
 class LoadRequest:
-    """What one run is asked to do. The default is an incremental run.
+    """What one run is asked to do. The default is the job's next window.
 
     Attributes:
+        load_type: Incremental or full, if not as the job's settings say.
         start: The first day of a full load; without one it starts at the mark.
         days: The length of the window, if not that of the job's settings.
         end: The day whose midnight the window must not pass.
     """
 
-    load_type: str = INCREMENTAL
+    load_type: str | None = None
     start: date | None = None
     days: int | None = None
     end: date | None = None
@@ -58,7 +59,7 @@ def parse_arguments(arguments: Iterable[str]) -> LoadRequest:
 
     days = given.get("config", "").removeprefix(FULL)
     return LoadRequest(
-        load_type=FULL if "config" in given else INCREMENTAL,
+        load_type=FULL if "config" in given else None,
         start=_day(given.get("sdt")),
         days=int(days) if days else None,
         end=_day(given.get("edt")),

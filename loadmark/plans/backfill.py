@@ -5,14 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loadmark.ledger.store import COMPLETE, FULL
+from loadmark.functions.dates import start_of
+from loadmark.ledger.series import Series
+from loadmark.ledger.store import COMPLETE, FULL, is_complete
 from loadmark.operators.dedupe import last_per_key
 from loadmark.plans.arguments import LoadRequest
 from loadmark.plans.load import LoadJob
 from loadmark.plans.windows import backfill_days
 from loadmark.sources.table import TableSpec
 
-PROGRESS = TableSpec(
+REPORT = TableSpec(
     "audit.backfill_windows",
     """
     backfill string, etl_runs_key bigint, window_no int, start_load_date timestamp,
@@ -28,22 +30,30 @@ def backfill(
 ) -> DataFrame:
     """Do a full run for each window in time order, and report how each ended.
 
-    A window with bad data does not keep the later ones from loading. Called again with the
-    same period, the backfill goes on with the windows that have not ended yet and, if
-    ``retry_failed``, those that failed.
+    A window with bad data does not keep the later ones from loading. Called again with the same
+    period, the backfill skips the windows that the ledger shows as complete and, unless
+    ``retry_failed``, those whose data was found to be bad.
     """
+    windows = backfill_days(start, end, load_days)
     name = f"{job.target.spec.name} {start} {end} {load_days}"
-    progress = job.warehouse.create(PROGRESS)
+    report = job.warehouse.create(REPORT)
 
     def ended() -> DataFrame:
-        return progress.read().where(F.col("backfill") == name)
-
-    finished = ended().where(F.col("status") == COMPLETE) if retry_failed else ended()
-    skipped = {row.window_no for row in finished.select("window_no").collect()}
-    for number, (first, last) in enumerate(backfill_days(start, end, load_days), start=1):
-        if number in skipped:
+        own = report.read().where(F.col("backfill") == name)
+        return last_per_key(own, ["window_no"], ["etl_runs_key"])
+
+    is_own = F.col("etl_runs_key") > Series(job.ledger, name).resume()
+    runs = job.ledger.events(job.target.spec.name).where(is_own & (F.col("load_type") == FULL))
+    complete = runs.where(is_complete()).toArrow().to_pylist()
+    loaded = {(run["start_load_date"], run["end_load_date"]): run for run in complete}
+    reported = dict(ended().select("window_no", "status").collect())
+    target_rows = job.target.read().count()
+    for number, (first, last) in enumerate(windows, start=1):
+        if reported.get(number) == COMPLETE or (number in reported and not retry_failed):
             continue
-        run = job.run(LoadRequest(FULL, first, load_days, last)).run
-        figures = {"backfill": name, "window_no": number, "target_rows": job.target.read().count()}
-        progress.append([vars(run) | figures])
-    return last_per_key(ended(), ["window_no"], ["etl_runs_key"]).drop("backfill", "etl_runs_key")
+        run = loaded.get((start_of(first), start_of(last)))
+        if run is None:
+            outcome = job.run(LoadRequest(FULL, first, load_days, last))
+            run, target_rows = vars(outcome.run), target_rows + outcome.counts.inserted
+        report.append([run | {"backfill": name, "window_no": number, "target_rows": target_rows}])
+    return ended().drop("backfill", "etl_runs_key")

@@ -1,7 +1,8 @@
 """From extracted rows to a staged batch, in one of two ways.
 
 A strict load stages a batch only if every row is sound. A lenient one stages what is sound, and
-keeps the rest in a quarantine table, from which it can be repaired and loaded later.
+keeps the rest in a quarantine table, from which it can be repaired and loaded later. Both read
+and clean the source once; all else works on what that left in the stage.
 """
 
 from dataclasses import dataclass
@@ -18,13 +19,13 @@ from loadmark.operators.dedupe import flag_shared_keys, last_per_key
 from loadmark.operators.transform import FAULT, describe_faults
 from loadmark.plans.settings import LoadSettings
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import TableSpec
+from loadmark.sources.table import BatchId, TableSpec
 from loadmark.sources.warehouse import Warehouse
 
 # The reasons for setting aside a row that has no fault.
 SUPERSEDED, REPEATED = "superseded", "repeated"
 
-_RAW, _IS_SHARED, _IS_DOUBTFUL = "_raw", "_is_shared", "_is_doubtful"
+_RAW, _IS_SHARED = "_raw", "_is_shared"
 
 
 @dataclass(frozen=True)
@@ -50,13 +51,15 @@ def key_profile(cleaned: DataFrame, settings: LoadSettings) -> DataFrame:
     return per_key.agg(F.count("*").alias("rows"), *_stamp_range(cleaned, settings))
 
 
-def stage_all(extract: DataFrame, settings: LoadSettings, stage: WorkFolder) -> Batch:
-    """Validate the extract, and stage it if it has rows, none of them bad or with a repeated key.
+def quarantine_name(settings: LoadSettings) -> str:
+    """The table in which a lenient load sets rows aside."""
+    return f"{settings.target.name}_quarantine"
 
-    One query over just the columns that can be at fault gives all figures.
-    """
+
+def stage_all(extract: DataFrame, settings: LoadSettings, stage: WorkFolder) -> Batch:
+    """Stage the extract. It makes a batch if it has rows, none bad or with a repeated key."""
     key = settings.target.key
-    cleaned = settings.transform.deduplicate(settings.clean(extract))
+    cleaned = settings.transform.deduplicate(stage.keep(settings.clean(extract)))
     per_fault = (
         key_profile(cleaned, settings)
         .groupBy(FAULT)
@@ -74,11 +77,16 @@ def stage_all(extract: DataFrame, settings: LoadSettings, stage: WorkFolder) ->
         problems.append(f"{sound.repeated} value(s) of {', '.join(key)} repeat")
     if problems or not records:
         return Batch(records, problems=tuple(problems))
-    return Batch(records, as_utc(sound.first), as_utc(sound.last), stage.keep(cleaned.drop(FAULT)))
+    return Batch(records, as_utc(sound.first), as_utc(sound.last), cleaned.drop(FAULT))
 
 
 def stage_sound(
-    extract: DataFrame, settings: LoadSettings, stage: WorkFolder, warehouse: Warehouse, run: int
+    extract: DataFrame,
+    settings: LoadSettings,
+    stage: WorkFolder,
+    warehouse: Warehouse,
+    run: int,
+    batch_id: BatchId | None = None,
 ) -> Batch:
     """Stage each key's newest sound row, and append all others to ``<target>_quarantine``.
 
@@ -86,32 +94,32 @@ def stage_sound(
     rows are stored once, with their number of ``copies``.
     """
     key = settings.target.key
-    flagged = flag_shared_keys(settings.clean(extract, raw_as=_RAW), key, _IS_SHARED, stage.path)
+    landed = stage.keep(settings.clean(extract, raw_as=_RAW))
+    flagged = flag_shared_keys(landed, key, _IS_SHARED, stage.path)
     is_doubtful = F.col(_IS_SHARED) | F.col(FAULT).isNotNull()
-    landed = stage.keep(
-        flagged.withColumns({_IS_DOUBTFUL: is_doubtful, _RAW: F.when(is_doubtful, F.col(_RAW))})
-    )
-    doubtful = landed.where(_IS_DOUBTFUL)
+    doubtful = flagged.where(is_doubtful)
     rivals = doubtful.where(F.col(FAULT).isNull())
     winners = stage.keep(last_per_key(rivals, key, settings.newest_by))
-    kept = landed.where(~F.col(_IS_DOUBTFUL)).unionByName(winners)
-    kept = settings.transform.deduplicate(kept.drop(FAULT, _RAW, _IS_SHARED, _IS_DOUBTFUL))
+    kept = flagged.where(~is_doubtful).unionByName(winners)
+    kept = settings.transform.deduplicate(kept.drop(FAULT, _RAW, _IS_SHARED))
 
     set_aside = _losers(doubtful, winners, run)
-    spec = TableSpec(f"{settings.target.name}_quarantine", set_aside.schema.toNullable())
+    spec = TableSpec(quarantine_name(settings), set_aside.schema.toNullable())
     quarantine = warehouse.create(spec)
-    draft = quarantine.draft(set_aside, dropping=())
+    is_retry = quarantine.has_batch(batch_id)
+    draft = None if is_retry else quarantine.draft(set_aside, dropping=(), batch=batch_id)
     balance = [
         kept.select(F.lit(1).alias("copies"), F.lit(1).alias("kept"), *settings.loaded_stamps),
         quarantine.read(draft).where(F.col("etl_runs_key") == run).select("copies"),
-        extract.select(F.lit(-1).alias("copies")),
+        landed.select(F.lit(-1).alias("copies")),
     ]
     figures = sum_or_zero("copies"), F.count("kept"), *_stamp_range(kept, settings)
     excess, records, first, last = union_all(balance).agg(*figures).first()
     if excess:
         problem = f"kept and quarantined rows differ from the extract by {excess}"
         return Batch(records, problems=(problem,))
-    quarantine.publish(draft)
+    if draft:
+        quarantine.publish(draft)
     return Batch(records, as_utc(first), as_utc(last), kept) if records else Batch()
 
 

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructType
 
 from loadmark.errors import SettingsError, TableError, require_columns
 from loadmark.operators.checks import Check, require_filled, require_passed, run_checks
-from loadmark.sources.table import DEFAULTS, MOVED_TO, Table, TableSpec, Version
+from loadmark.sources.layout import Layout
+from loadmark.sources.table import DEFAULTS, KEY, MOVED_TO, SURROGATE_KEY, Table, TableSpec, Version
 from loadmark.sources.warehouse import Warehouse, split_name
 
 HISTORY = TableSpec(
@@ -28,12 +29,17 @@ Default = bool | int | float | str
 
 @dataclass(frozen=True)
 class Shape:
-    """A table while changes are applied to it. Nothing is written before the last of them."""
+    """A table while changes are applied to it. Nothing is written before the last of them.
+
+    Attributes:
+        names: The present name of each stored column that has not been dropped.
+    """
 
     name: str
     rows: DataFrame
     defaults: Mapping[str, Default]
     not_null: frozenset[str]
+    names: Mapping[str, str]
 
 
 class Change(ABC):
@@ -113,6 +119,7 @@ class RenameColumn(Change):
             rows=shape.rows.withColumnsRenamed(names),
             defaults={names.get(name, name): value for name, value in shape.defaults.items()},
             not_null=frozenset(names.get(name, name) for name in shape.not_null),
+            names={stored: names.get(name, name) for stored, name in shape.names.items()},
         )
 
 
@@ -142,7 +149,8 @@ class DropColumn(Change):
     def apply(self, shape: Shape) -> Shape:
         require_columns(shape.rows, [self.column], repr(self))
         shape = SetNotNull(self.column, False).apply(SetDefault(self.column, None).apply(shape))
-        return replace(shape, rows=shape.rows.drop(self.column))
+        names = {stored: name for stored, name in shape.names.items() if name != self.column}
+        return replace(shape, rows=shape.rows.drop(self.column), names=names)
 
 
 @dataclass(frozen=True)
@@ -169,7 +177,7 @@ def evolve(warehouse: Warehouse, name: str, history: Sequence[Change], now: date
     """Apply the part of ``history`` that the table first known as ``name`` has not had yet.
 
     All pending changes are published together or not at all, with at most one rewrite of the
-    rows. Returns the table under its present name.
+    rows. Returns the table under its present name, with its keys under theirs.
     """
     table = warehouse.table(name)
     while moved_to := table.moved_to():
@@ -181,7 +189,7 @@ def evolve(warehouse: Warehouse, name: str, history: Sequence[Change], now: date
     if len(applied) < len(history):
         table = _apply(warehouse, table, history[len(applied) :], described)
     _record(warehouse.create(HISTORY), name, described, now)
-    return table
+    return table.as_stored()
 
 
 def _apply(
@@ -190,20 +198,30 @@ def _apply(
     base = table.version()
     stored = table.read(base)
     not_null = frozenset(column.name for column in base.schema if not column.nullable)
-    shape = Shape(table.spec.name, stored, base.properties.get(DEFAULTS, {}), not_null)
+    names = {name: name for name in stored.columns}
+    shape = Shape(table.spec.name, stored, base.properties.get(DEFAULTS, {}), not_null, names)
     for change in pending:
         shape = change.apply(shape)
 
     schema = StructType()
     for column in shape.rows.schema:
         schema.add(column.name, column.dataType, column.name not in shape.not_null, column.metadata)
-    properties = {**base.properties, DEFAULTS: dict(shape.defaults), "changes": described}
-    changed = replace(base, columns=schema.jsonValue(), properties=properties)
+    key = [shape.names.get(name) for name in base.properties[KEY]]
+    properties = base.properties | {
+        DEFAULTS: dict(shape.defaults),
+        KEY: key if all(key) else [],
+        SURROGATE_KEY: shape.names.get(base.properties[SURROGATE_KEY]),
+        "changes": described,
+    }
+    divided_by = shape.names.get(base.layout.column)
+    layout = replace(base.layout, column=divided_by) if divided_by else Layout()
+    changed = replace(base, columns=schema.jsonValue(), layout=layout, properties=properties)
 
     def publish_to(destination: Table, after: Version) -> None:
-        keeps_files = shape.rows is stored and not base.partition_by
-        unwritten = replace(after, number=after.number + 1)
-        destination.publish(unwritten if keeps_files else destination.draft(shape.rows, base=after))
+        # The values of a column that names the folders can be read only below the table's own.
+        keeps_files = shape.rows is stored and layout.folder_column not in schema.names
+        draft = after.next() if keeps_files else destination.draft(shape.rows, base=after)
+        destination.publish(draft)
 
     if shape.name == table.spec.name:
         publish_to(table, changed)
@@ -213,8 +231,7 @@ def _apply(
         publish_to(moved, replace(changed, number=-1))
     elif moved.version().properties.get("changes") != described:
         raise TableError(f"cannot move {table.spec.name}: {shape.name} exists")
-    signpost = replace(base, number=base.number + 1, files={}, properties={MOVED_TO: shape.name})
-    table.publish(signpost)
+    table.publish(base.without(None).next(**{MOVED_TO: shape.name}))
     return moved
 
 

@@ -20,22 +20,20 @@ from loadmark.ledger.store import COMPLETE, ERROR, FULL, DataDates, Ledger, Posi
 from loadmark.operators.checks import ForeignKey, require_passed, run_checks
 from loadmark.operators.drift import schema_snapshot
 from loadmark.operators.merge import MergeCounts, upsert
+from loadmark.operators.transform import UNREADABLE
 from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest
 from loadmark.plans.batches import Batch, stage_all, stage_sound
 from loadmark.plans.settings import LoadSettings
-from loadmark.session import overridden
 from loadmark.sources.database import DatabaseTable
 from loadmark.sources.stage_file import write_stage_files
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import Table, TableSpec
+from loadmark.sources.table import BatchId, Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
 from loadmark.sources.window import LoadWindow
 
 log = logging.getLogger(__name__)
 
 SOURCE_COLUMNS = "audit.source_columns"
-# A window's rows lie close together. With one slice of the source per core, most would be idle.
-SCAN_SLICES_PER_CORE = 6
 
 
 @dataclass(frozen=True)
@@ -104,7 +102,8 @@ class LoadJob:
         """Work out the window from the ledger and open a run for it."""
         position = self.ledger.position(self.settings.target.name)
         window = self.settings.windows.next_window(request, position, self.ledger.clock())
-        return LoadAttempt(self, self._open(position, request.load_type, window))
+        load_type = self.settings.windows.type_of(request)
+        return LoadAttempt(self, self._open(position, load_type, window))
 
     def catch_up(self, first: LoadRequest = NEXT_WINDOW) -> Iterator[Outcome]:
         """Run ``first``, then incremental runs until one fails or leaves the mark where it was."""
@@ -116,6 +115,28 @@ class LoadJob:
                 return
             request = NEXT_WINDOW
 
+    def run_checks(self, batch: Batch) -> None:
+        """Raise a ``QualityError`` unless a staged batch passes the declared checks."""
+        if checks := self.settings.checks:
+            names = {check.parent for check in checks if isinstance(check, ForeignKey)}
+            parents = {name: self.warehouse.read(name) for name in names}
+            require_passed(run_checks(batch.staged, checks, parents), "the batch")
+
+    def stamped(self, rows: DataFrame, run_key: int) -> DataFrame:
+        """Staged rows with the audit columns of a run that writes them now."""
+        now = F.lit(self.ledger.clock())
+        return rows.drop(UNREADABLE).withColumns(
+            {"etl_runs_key": F.lit(run_key).cast("bigint"), "created_at": now, "modified_at": now}
+        )
+
+    def report_unreadable(self, batch: Batch, run: int, batch_id: BatchId | None = None) -> None:
+        """Add to ``<target>_unreadable`` the values that the transform was allowed to null."""
+        if self.settings.transform.null_if_unreadable:
+            values = batch.staged.select(F.inline(UNREADABLE)).dropna(subset="value")
+            counted = values.groupBy("column_name", "value").agg(F.count("*").alias("rows"))
+            report = counted.select(F.lit(run).cast("bigint").alias("etl_runs_key"), "*")
+            self.warehouse.append(f"{self.target.spec.name}_unreadable", report, batch=batch_id)
+
     def _open(self, position: Position, load_type: str, window: LoadWindow) -> Run:
         sources, version = [self.settings.source.name], self.settings.script_version
         return self.ledger.open(position, sources, load_type, window, version)
@@ -150,34 +171,28 @@ class LoadAttempt:
         return outcome
 
     def stage(self) -> Batch:
-        """Extract and validate the batch, and write it to this run's own stage unless it is empty.
+        """Extract and validate the batch, which is written to this run's own stage.
 
         Raises:
             QualityError: The batch must not be loaded.
         """
-        settings, warehouse = self._settings, self._job.warehouse
-        if settings.watch_schema:
+        if self._settings.watch_schema:
             self._note_source_columns()
-        slices = SCAN_SLICES_PER_CORE * warehouse.spark.sparkContext.defaultParallelism
-        with overridden(warehouse.spark, {"spark.sql.files.minPartitionNum": str(slices)}):
-            batch = self._extract_and_stage()
+        batch = self._extract_and_stage()
         self._records = batch.records
         if batch.problems:
             raise QualityError("; ".join(batch.problems))
-        if batch.records and settings.checks:
-            names = {check.parent for check in settings.checks if isinstance(check, ForeignKey)}
-            parents = {name: warehouse.read(name) for name in names}
-            require_passed(run_checks(batch.staged, settings.checks, parents), "the batch")
+        if batch.records:
+            self._job.run_checks(batch)
         return batch
 
     def publish(self, batch: Batch) -> MergeCounts:
         """Merge a staged batch into the target, all or nothing."""
         if not batch.records:
             return MergeCounts()
-        settings, key, now = self._settings, self._run.etl_runs_key, F.lit(self._job.ledger.clock())
-        rows = batch.staged.withColumns(
-            {"etl_runs_key": F.lit(key).cast("bigint"), "created_at": now, "modified_at": now}
-        )
+        settings, key = self._settings, self._run.etl_runs_key
+        rows = self._job.stamped(batch.staged, key)
+        self._job.report_unreadable(batch, key)
         if settings.export_to:
             write_stage_files(rows, f"{settings.export_to}/{key}")
         actions = None
@@ -195,10 +210,8 @@ class LoadAttempt:
 
     def _extract_and_stage(self) -> Batch:
         settings, warehouse = self._settings, self._job.warehouse
-        extract = settings.extract(warehouse.spark, None if self._whole_source else self._window)
-        if settings.source.is_live or settings.prepare:
-            # What was validated must be what is staged, so such rows are computed only once.
-            extract = self._stage.keep(extract)
+        window = None if self._whole_source else self._window
+        extract = settings.extract(warehouse.spark, window, self._run.script_execution_start_time)
         if settings.newest_by:
             return stage_sound(extract, settings, self._stage, warehouse, self._run.etl_runs_key)
         return stage_all(extract, settings, self._stage)

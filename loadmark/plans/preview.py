@@ -19,9 +19,10 @@ def preview(job: LoadJob, request: LoadRequest = NEXT_WINDOW) -> DataFrame:
     The data dates are clamped to the window. A run that would be refused has no findings.
     """
     settings, spark, key = job.settings, job.warehouse.spark, list(job.settings.target.key)
+    now = job.ledger.clock()
     try:
         position = job.ledger.position(settings.target.name)
-        window = settings.windows.next_window(request, position, job.ledger.clock())
+        window = settings.windows.next_window(request, position, now)
     except NoMarkError:
         return small_frame(spark, [], PREVIEW_COLUMNS)
 
@@ -32,7 +33,7 @@ def preview(job: LoadJob, request: LoadRequest = NEXT_WINDOW) -> DataFrame:
         .otherwise("insert")
     )
     return (
-        key_profile(settings.clean(settings.extract(spark, window)), settings)
+        key_profile(settings.clean(settings.extract(spark, window, now)), settings)
         .join(job.target.read().select(*key, F.lit(True).alias("_is_stored")), key, "left")
         .groupBy(finding.alias("finding"))
         .agg(

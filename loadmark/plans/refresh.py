@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from loadmark.errors import TableError
 from loadmark.functions.dates import EPOCH
+from loadmark.ledger.series import Series
 from loadmark.ledger.store import COMPLETE, ERROR, FULL, Ledger, is_complete
 from loadmark.operators.checks import Check, primary_key, require_passed, run_checks
 from loadmark.sources.table import Table
@@ -54,14 +55,19 @@ def read_filled(table: Table) -> DataFrame:
 def run_stages(ledger: Ledger, stages: Sequence[Stage], as_of: datetime) -> None:
     """Run the stages of the refresh ``as_of`` a given time in order, each with its ledger row.
 
-    The first stage that fails halts the chain. Called again for the same time, the refresh
-    goes on at that stage.
+    The first stage that fails halts the chain. Called again for the same time, a chain that did
+    not finish goes on at that stage; one that did starts from its beginning.
     """
-    window = LoadWindow(EPOCH, as_of)
-    of_this_refresh = is_complete() & (F.col("end_load_date") == as_of)
-    ours = F.col("target_table").isin([stage.target for stage in stages])
-    finished = ledger.events().where(of_this_refresh & ours).select("target_table").distinct()
-    done = {row.target_table for row in finished.collect()}
+    window, targets = LoadWindow(EPOCH, as_of), [stage.target for stage in stages]
+    series = Series(ledger, f"{' '.join(targets)} {as_of.timestamp()}")
+    after, done = series.resume(), set()
+    if after < ledger.last_key():
+        is_own = (F.col("etl_runs_key") > after) & (F.col("end_load_date") == as_of)
+        finished = ledger.events(*targets).where(is_own & is_complete())
+        done = {target for (target,) in finished.select("target_table").distinct().collect()}
+    if done == set(targets):
+        series.begin()
+        done.clear()
     for stage in dropwhile(lambda stage: stage.target in done, stages):
         run = ledger.open(ledger.position(stage.target), stage.sources, FULL, window)
         try:

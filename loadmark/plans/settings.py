@@ -5,6 +5,7 @@ import re
 import tomllib
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from pathlib import Path
 from pkgutil import resolve_name
 from typing import Any
@@ -19,6 +20,7 @@ from loadmark.operators.transform import Transform
 from loadmark.plans.windows import WindowRules
 from loadmark.sources.database import Database, DatabaseSource
 from loadmark.sources.files import FileSource
+from loadmark.sources.layout import Layout
 from loadmark.sources.source import ConnectorSource, Source
 from loadmark.sources.table import TableSpec
 from loadmark.sources.window import LoadWindow
@@ -40,6 +42,23 @@ CHECK_KINDS = {
 }
 
 
+@dataclass(frozen=True)
+class FeedSettings:
+    """Where the rows of a continuous load arrive.
+
+    Attributes:
+        location: A folder in which Parquet files with the source's columns appear.
+        every: How often to look for new ones.
+        schema: Their columns as DDL; needed only if the folder may be empty at the start.
+        files_per_batch: By default a batch is limited by its size instead.
+    """
+
+    location: str
+    every: str = "1 minute"
+    schema: str | None = None
+    files_per_batch: int | None = None
+
+
 @dataclass(frozen=True)
 class LoadSettings:
     """The declaration of a load job.
@@ -48,7 +67,8 @@ class LoadSettings:
         target: Has the transformed columns, the ``AUDIT_COLUMNS`` and a natural key.
         change_stamps: The source's columns that tell when a row was created or changed.
             Without any, every run loads the whole source.
-        prepare: The project's own code, which gets the extracted rows before the transform.
+        prepare: The project's own code, which gets the extracted rows and the run's time before
+            the transform.
         checks: What a batch with rows must pass beside the transform. The parent of a foreign
             key is a table of the warehouse.
         database: If given, the target is a table of this database and not of the warehouse.
@@ -60,13 +80,14 @@ class LoadSettings:
         export_to: A folder in which each run leaves its batch as stage files, under its key.
         watch_schema: Add a snapshot of all the source's columns to ``audit.source_columns`` in
             each run, in which ``operators.drift`` finds what changed.
+        feed: Lets the project also run continuously; see ``plans.continuous``.
     """
 
     source: Source
     target: TableSpec
     change_stamps: tuple[str, ...] = ()
     transform: Transform = field(default_factory=Transform)
-    prepare: Callable[[DataFrame], DataFrame] | None = None
+    prepare: Callable[[DataFrame, datetime], DataFrame] | None = None
     checks: tuple[Check, ...] = ()
     windows: WindowRules = field(default_factory=WindowRules)
     database: Database | None = None
@@ -75,6 +96,7 @@ class LoadSettings:
     reported: tuple[str, ...] = ()
     export_to: str | None = None
     watch_schema: bool = False
+    feed: FeedSettings | None = None
     script_version: str = "1.0"
 
     def __post_init__(self) -> None:
@@ -88,15 +110,17 @@ class LoadSettings:
         """The change stamps under their names in the target."""
         return [self.transform.new_name(name) for name in self.change_stamps]
 
-    def extract(self, spark: SparkSession, window: LoadWindow | None) -> DataFrame:
+    def extract(self, spark: SparkSession, window: LoadWindow | None, now: datetime) -> DataFrame:
         """The source's rows that changed in a window or, without one, all of them."""
         if window and self.change_stamps:
-            rows = self.source.read_changes(spark, self.change_stamps, window)
-        else:
-            rows = self.source.read(spark)
+            return self.prepared(self.source.read_changes(spark, self.change_stamps, window), now)
+        return self.prepared(self.source.read(spark), now)
+
+    def prepared(self, rows: DataFrame, now: datetime) -> DataFrame:
+        """Source rows as the transform gets them."""
         if self.drop_copies:
             rows = rows.distinct()
-        return rows.transform(self.prepare) if self.prepare else rows
+        return rows.transform(self.prepare, now) if self.prepare else rows
 
     def clean(self, rows: DataFrame, *, raw_as: str | None = None) -> DataFrame:
         """Source rows with the target's columns and their fault; keys and stamps are required."""
@@ -143,6 +167,7 @@ def _from_document(document: dict[str, Any]) -> LoadSettings:
         "checks": lambda tables: tuple(_check(**table) for table in tables),
         "windows": lambda table: WindowRules(**table),
         "database": lambda table: Database(**table),
+        "feed": lambda table: FeedSettings(**table),
     }
     parts = {name: read(document[name]) for name, read in readers.items() if name in document}
     return LoadSettings(**document | parts)
@@ -155,6 +180,8 @@ def _source(table: dict[str, Any]) -> Source:
 
 
 def _target(table: dict[str, Any]) -> TableSpec:
+    if isinstance(layout := table.get("partition_by"), dict):
+        table = table | {"partition_by": Layout(**layout)}
     return TableSpec(**table | {"columns": f"{table['columns']}, {AUDIT_COLUMNS}"})
 
 

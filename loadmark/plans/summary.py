@@ -5,12 +5,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loadmark.functions.amounts import AMOUNT, add_amounts, subtract_amounts
+from loadmark.functions.amounts import AMOUNT, add_amounts, subtract_amounts, sum_or_zero
 from loadmark.operators.combine import join_on
 from loadmark.operators.dedupe import last_per_key
 from loadmark.operators.merge import replace_groups
+from loadmark.sources.layout import Layout
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import TableSpec
+from loadmark.sources.table import BatchId, TableSpec
 from loadmark.sources.warehouse import Warehouse
 
 
@@ -23,6 +24,7 @@ class Summary:
 
     Attributes:
         newest_by: The columns that order the messages about one item.
+        states_by: The partitions of the states, of which a batch rewrites those that it changes.
     """
 
     name: str
@@ -30,6 +32,7 @@ class Summary:
     group: str
     amount: str
     newest_by: tuple[str, ...]
+    states_by: Layout | None = None
 
     @property
     def changes_table(self) -> str:
@@ -43,10 +46,10 @@ class Summary:
         two steps need nothing but those changes and the batch.
         """
         messages = batch.select(self.item, self.group, self.amount, *self.newest_by)
-        states = warehouse.create(
-            TableSpec(f"{self.name}_states", messages.schema.toNullable(), key=(self.item,))
-        )
-        if states.has_batch(batch_no):
+        kept = messages.schema.toNullable()
+        spec = TableSpec(f"{self.name}_states", kept, (self.item,), partition_by=self.states_by)
+        states, batch_id = warehouse.create(spec), BatchId(batch_no, self.name)
+        if states.has_batch(batch_id):
             return
         group_type = messages.schema[self.group].dataType.simpleString()
         columns = f"{self.group} {group_type}, transactions bigint, total_amount {AMOUNT}"
@@ -55,11 +58,11 @@ class Summary:
         with WorkFolder(warehouse.spark, "summary") as work:
             newer = work.keep(self._newer_states(messages, states.read()))
             changes = self._changes(self._deltas(newer), summary.read(), batch_no)
-            warehouse.append(self.changes_table, changes, batch=batch_no)
+            warehouse.append(self.changes_table, changes, batch=batch_id)
             changed = warehouse.read(self.changes_table).where(F.col("batch_no") == batch_no)
             remaining = changed.where(F.col("transactions") > 0)
-            replace_groups(summary, changed.select(self.group), remaining, batch_no=batch_no)
-            replace_groups(states, newer.select(self.item), newer, batch_no=batch_no)
+            replace_groups(summary, changed.select(self.group), remaining, batch_id=batch_id)
+            replace_groups(states, newer.select(self.item), newer, batch_id=batch_id)
 
     @property
     def _share(self) -> Column:
@@ -79,7 +82,7 @@ class Summary:
     def _deltas(self, newer: DataFrame) -> DataFrame:
         moves = newer.select(F.posexplode(F.array(self._share, "old_share")).alias("side", "share"))
         is_added, amount = F.col("side") == 0, F.col("share")[self.amount]
-        added, taken_back = F.sum(F.when(is_added, amount)), F.sum(F.when(~is_added, amount))
+        added, taken_back = (sum_or_zero(F.when(side, amount)) for side in (is_added, ~is_added))
         return (
             moves.dropna(subset="share")
             .groupBy(F.col("share")[self.group].alias(self.group))

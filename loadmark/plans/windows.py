@@ -28,19 +28,30 @@ class WindowRules:
         lookback_days: Reach back before the mark, to catch rows that arrived late.
         skip_quiet_windows: Move the mark to the end of a past window that held nothing newer
             than its start. Without this, a pause longer than a window stalls the job.
+        load_type: That of a run that is not told one. Like an incremental run, a full one then
+            starts at the mark, but it covers the whole window even beyond the present.
     """
 
     max_days_to_load: int = 30
     increment_sdt: bool = False
     lookback_days: int = 0
     skip_quiet_windows: bool = False
+    load_type: str = INCREMENTAL
+
+    def __post_init__(self) -> None:
+        if self.load_type not in (INCREMENTAL, FULL):
+            raise SettingsError(f"unknown load type {self.load_type!r}; known: I, F")
+
+    def type_of(self, request: LoadRequest) -> str:
+        """Whether a run is incremental or full."""
+        return request.load_type or self.load_type
 
     def next_window(self, request: LoadRequest, position: Position, now: datetime) -> LoadWindow:
         """The window of a run. Only that of an incremental run is capped at ``now``."""
         days = self.max_days_to_load if request.days is None else request.days
         if not 0 <= days <= MOST_DAYS_TO_LOAD:
             raise SettingsError(f"cannot load {days} days at once")
-        is_full = request.load_type == FULL
+        is_full = self.type_of(request) == FULL
         start = start_of(request.start) if is_full and request.start else position.mark
         if start is None:
             raise NoMarkError(f"{position.target} has no mark yet: run it with sdt and config")

@@ -3,8 +3,7 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
@@ -24,6 +23,12 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Runs and batches repeat the same plans, so more compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Unlike the default INT96, this type has statistics, by which a filter on time skips files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Even a few rows can make many partitions, whose files one task would create one by one.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing the folders of a few months takes less time than starting a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "256",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -41,22 +46,6 @@ def build_session(
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
 
 
-@contextmanager
-def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of the session for the length of a ``with`` block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """The parallelism that the session's owner chose for shuffles."""
     return int(spark.conf.get(SHUFFLE_PARTITIONS_SETTING))
@@ -83,14 +72,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write a new folder of Parquet files."""
-    # Unlike the default INT96, this type has statistics, by which a filter on time skips files.
-    settings = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
-    if partition_by:
-        # Even a few rows can make many files, which one task would create one after the other.
-        settings["spark.sql.adaptive.coalescePartitions.minPartitionSize"] = "4k"
-    with overridden(rows.sparkSession, settings):
-        rows.write.parquet(folder, partitionBy=partition_by)
+    """Write a new folder of Parquet files, which nobody reads before this has returned."""
+    marks_success = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    rows.write.option(marks_success, "false").parquet(folder, partitionBy=partition_by)
 
 
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
@@ -99,11 +83,15 @@ def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
     This cuts the lineage, survives lost executors and tells the optimizer the true size.
 
     Args:
-        parent: Where to make the folder; by default in the shared folder.
+        parent: Where to make the folder. By default it is made in the shared folder, and is
+            removed when the application ends.
     """
     spark = rows.sparkSession
     folder = f"{parent or shared_folder(spark)}/step-{uuid.uuid4().hex}"
     write_parquet(rows, folder)
+    if parent is None:
+        path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
+        path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(path)
     return spark.read.schema(rows.schema).parquet(folder)
 
 

@@ -7,7 +7,6 @@ A location is any path that Hadoop can open: a local or HDFS folder, an object s
 import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -55,8 +54,6 @@ class FileSource(Source):
         options: Reader options on top of those of the format.
     """
 
-    is_live: ClassVar[bool] = False
-
     location: str
     format: str = "parquet"
     schema: str | None = None

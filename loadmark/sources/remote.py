@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loadmark.operators.ordered import KeyOrder, position
-from loadmark.sources.table import TableSpec
+from loadmark.sources.table import BatchId, TableSpec
 from loadmark.sources.warehouse import Warehouse
 from loadmark.streaming.feed import Feed
 
@@ -37,10 +37,10 @@ def land_files(warehouse: Warehouse, name: str, location: str, pattern: str = "*
         F.col("value").alias("line"),
     )
 
-    def land(batch: DataFrame, batch_no: int) -> None:
+    def land(batch: DataFrame, batch_id: BatchId) -> None:
         read = batch.withColumn("read_order", F.monotonically_increasing_id())
         numbered = KeyOrder(read, ["file"], ["part", "read_order"]).extend(read, line_no=position())
-        table.append(numbered, batch=batch_no)
+        table.append(numbered, batch=batch_id)
 
     Feed(lines).run(warehouse, name, land)
 
@@ -102,4 +102,4 @@ def kafka_feed(spark: SparkSession, servers: str, topic: str, **options: str) ->
 def land_messages(warehouse: Warehouse, name: str, feed: Feed) -> None:
     """Land each new record of a broker once, with its topic, partition and offset."""
     table = warehouse.create(TableSpec(name, RAW_MESSAGES))
-    feed.run(warehouse, name, lambda batch, batch_no: table.append(batch, batch=batch_no))
+    feed.run(warehouse, name, lambda batch, batch_id: table.append(batch, batch=batch_id))

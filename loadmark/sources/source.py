@@ -3,7 +3,6 @@
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,11 +17,8 @@ class Source(ABC):
     Attributes:
         name: What the ledger calls the source.
         columns: The columns to read; by default all.
-        is_live: Whether the rows of a DataFrame can change between two uses of it.
     """
 
-    is_live: ClassVar[bool] = True
-
     name: str
     columns: tuple[str, ...] = field(default=(), kw_only=True)
 

@@ -2,20 +2,24 @@
 
 import os
 import uuid
+from collections.abc import Callable
 from contextlib import suppress
+from io import BytesIO
 from typing import Self
-from urllib.parse import unquote
 
+import pyarrow.parquet as pq
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from loadmark.session import materialize, scratch_folder
+from loadmark.session import Records, as_arrow, materialize, scratch_folder
 
 
 class Storage:
     """The file system that holds ``root``, reached with the session's own configuration."""
 
     def __init__(self, spark: SparkSession, root: str):
+        self._file_tools = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -23,24 +27,18 @@ class Storage:
         """Whether there is a file or folder at ``path``."""
         return self._files.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether there is a single file at ``path``."""
+        return self._files.isFile(self._path(path))
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._files.mkdirs(self._path(path))
 
-    def data_files(self, path: str) -> dict[str, int]:
-        """The URI and size of each file at or below ``path`` that Spark would read, by name."""
-        found, folders = {}, [self._path(path)]
-        while folders:
-            for entry in self._files.listStatus(folders.pop()):
-                place = entry.getPath()
-                uri = place.toUri().toString()
-                if uri.rpartition("/")[2].startswith(("_", ".")):
-                    continue
-                if entry.isDirectory():
-                    folders.append(place)
-                else:
-                    found[uri] = entry.getLen()
-        return dict(sorted(found.items()))
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's direct entries."""
+        entries = self._files.listStatus(self._path(folder))
+        return [path.getName() for path in self._file_tools.stat2Paths(entries)]
 
     def read_text(self, path: str) -> str:
         """The content of a small UTF-8 file."""
@@ -58,20 +56,25 @@ class Storage:
         finally:
             stream.close()
 
-    def create_once(self, path: str, text: str) -> bool:
+    def create_once(self, path: str, content: str | bytes) -> bool:
         """Make a file appear with all its content at once; false if it is there already."""
-        pending = f"{path}.{uuid.uuid4().hex}.pending"
-        self.write(pending, text.encode())
+        # Spark's readers skip names that start with an underscore.
+        pending = f"{path.rpartition('/')[0]}/_pending-{uuid.uuid4().hex}"
+        self.write(pending, content.encode() if isinstance(content, str) else content)
         try:
             return self._claim(self._path(pending), self._path(path))
         finally:
             self._files.delete(self._path(pending), False)
 
-    def set_modified(self, uri: str, millis: int) -> bool:
-        """Set a file's modification time; false if the file system ignores the request."""
-        file = self._path(unquote(uri))
-        self._files.setTimes(file, millis, -1)
-        return self._files.getFileStatus(file).getModificationTime() == millis
+    def last_number(self, path_of: Callable[[int], str], after: int) -> int:
+        """Of files numbered without a gap from ``after`` + 1 on, the last; nothing is listed."""
+        number, stride = after, 1
+        while stride:
+            if self.exists(path_of(number + stride)):
+                number, stride = number + stride, stride * 2
+            else:
+                stride //= 2
+        return number
 
     def _claim(self, file: JavaObject, name: JavaObject) -> bool:
         """Give a file a name, unless another file has that name."""
@@ -99,3 +102,15 @@ class WorkFolder(Storage):
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` once into this folder. They can be read for as long as it exists."""
         return materialize(rows, self.path)
+
+
+def as_parquet(records: Records, schema: StructType) -> bytes:
+    """A Parquet file of a few bookkeeping records, which are not worth a Spark job."""
+    file = BytesIO()
+    pq.write_table(as_arrow(records, schema), file)
+    return file.getvalue()
+
+
+def literal_path(path: str) -> str:
+    """A path for Spark's readers, which would otherwise expand wildcards in it."""
+    return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in path)

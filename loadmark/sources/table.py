@@ -1,37 +1,30 @@
 """Parquet tables that change all or nothing.
 
-Plain Parquet has no transactions, and overwriting a folder shows readers half a table. So
-Spark always writes to new files, and a small numbered list then says which files make up the
-table. Until that list appears nothing has changed; after a stop, the unlisted files are simply
-never read.
+Plain Parquet has no transactions, and overwriting a folder shows readers half a table. So Spark
+always writes new folders, and a small numbered pointer then names the folders of each partition.
+Until that pointer appears nothing has changed; after a stop, unnamed folders are never read.
 """
 
 import json
-import math
 import uuid
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection
 from contextlib import suppress
-from dataclasses import dataclass, field, replace
-from io import BytesIO
-from typing import Any, Self
-from urllib.parse import unquote, urlsplit
+from dataclasses import asdict, dataclass, field, replace
+from functools import reduce
+from typing import Any, NamedTuple, Self
 
-import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from loadmark.errors import ConcurrentWriteError, TableError, require_columns
 from loadmark.session import Records, as_arrow, write_parquet
-from loadmark.sources.storage import Storage
+from loadmark.sources.layout import WHOLE_TABLE, Layout
+from loadmark.sources.storage import Storage, as_parquet, literal_path
 
-FILE_COLUMN = "_file"
 # The names of properties of a version.
-DEFAULTS, MOVED_TO, _LAST_BATCH = "defaults", "moved_to", "last_batch"
-
-# Once more than this many writes have left small files, these are put together into full ones.
-MOST_SMALL_WRITES = 24
-SMALL_FILE_BYTES, FULL_FILE_BYTES = 8 << 20, 128 << 20
+DEFAULTS, MOVED_TO, HIGHEST_KEY = "defaults", "moved_to", "highest_key"
+KEY, SURROGATE_KEY = "key", "surrogate_key"
 
 
 @dataclass(frozen=True)
@@ -43,15 +36,15 @@ class TableSpec:
         columns: The columns as DDL, which may hold ``NOT NULL`` and ``COMMENT``.
         key: The natural key, by which batches are merged.
         surrogate_key: A column that numbers the rows as they are inserted.
-        partition_by: An integer column that is never null, such as a date key, with a folder
-            for each value.
+        partition_by: A layout, or just the name of an integer or date column. A merge writes
+            only those partitions again in which it changes a row.
     """
 
     name: str
     columns: str | StructType
     key: tuple[str, ...] = ()
     surrogate_key: str | None = None
-    partition_by: str | None = None
+    partition_by: Layout | str | None = None
     comment: str = ""
 
     @property
@@ -60,20 +53,38 @@ class TableSpec:
         declared = self.columns
         return StructType.fromDDL(declared) if isinstance(declared, str) else declared
 
+    @property
+    def layout(self) -> Layout:
+        """The declared partitions."""
+        declared = self.partition_by
+        return declared if isinstance(declared, Layout) else Layout(declared)
+
+
+class BatchId(NamedTuple):
+    """A batch's rising ``number`` in a ``stream``, which holds only under one ``checkpoint``."""
+
+    number: int
+    stream: str = ""
+    checkpoint: str = ""
+
 
 @dataclass(frozen=True)
 class Version:
     """One published state of a table.
 
     Attributes:
-        files: The URI and size of each file with rows of the table.
+        folders: Those of each partition.
+        inherited: The file or folder that the table started with.
+        rewritten: The partitions whose rows in ``inherited`` no longer count.
         properties: Whatever has to change together with the rows.
     """
 
     number: int
     columns: dict[str, Any]
-    files: dict[str, int]
-    partition_by: str | None = None
+    layout: Layout
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    inherited: str | None = None
+    rewritten: list[str] = field(default_factory=list)
     properties: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -81,11 +92,22 @@ class Version:
         """The columns that the table has in this state."""
         return StructType.fromJson(self.columns)
 
-    def only(self, uris: Iterable[str]) -> Self:
-        """The part of this state that lies in some files, spelled as here or as FILE_COLUMN."""
-        places = {urlsplit(uri)[1:3] for uri in uris}
-        files = {uri: size for uri, size in self.files.items() if urlsplit(uri)[1:3] in places}
-        return replace(self, files=files)
+    @property
+    def has_data(self) -> bool:
+        """Whether there is any place that may hold rows."""
+        return bool(self.folders or self.inherited)
+
+    def without(self, partitions: Collection[str] | None) -> Self:
+        """This state with some partitions emptied; with none named, all."""
+        if partitions is None or WHOLE_TABLE in partitions:
+            return replace(self, folders={}, inherited=None, rewritten=[])
+        folders = {name: own for name, own in self.folders.items() if name not in partitions}
+        rewritten = sorted({*self.rewritten, *partitions}) if self.inherited else []
+        return replace(self, folders=folders, rewritten=rewritten)
+
+    def next(self, **properties: Any) -> Self:
+        """The same rows as the following version, with some properties set."""
+        return replace(self, number=self.number + 1, properties=self.properties | properties)
 
     def fillers(self, rows: DataFrame) -> dict[str, Column]:
         """For each column that ``rows`` lack, its default or else null."""
@@ -114,14 +136,17 @@ class Table:
         """Create the table unless it exists.
 
         Args:
-            existing_rows: A Parquet file or folder with the declared columns that the table
-                starts with, if it has no partitions. It is neither copied nor ever changed.
+            existing_rows: A Parquet file or folder with the declared columns, partitioned in any
+                way or not at all, that the table starts with. It is neither copied nor changed.
         """
         if not self.exists():
-            files = self._storage.data_files(existing_rows) if existing_rows else {}
-            columns, properties = self.spec.schema.jsonValue(), {"comment": self.spec.comment}
+            spec, schema = self.spec, self.spec.schema
+            if spec.layout.column:
+                spec.layout.require_fit(schema[spec.layout.column].dataType.simpleString())
+            properties = {"comment": spec.comment, KEY: spec.key, SURROGATE_KEY: spec.surrogate_key}
+            first = Version(0, schema.jsonValue(), spec.layout, properties=properties)
             with suppress(ConcurrentWriteError):
-                self.publish(Version(0, columns, files, self.spec.partition_by, properties))
+                self.publish(replace(first, inherited=existing_rows))
         return self
 
     def is_new(self) -> bool:
@@ -139,20 +164,41 @@ class Table:
         """The table's next name, if it has been renamed."""
         return self._latest().properties.get(MOVED_TO)
 
-    def read(self, version: Version | None = None, *, with_file: bool = False) -> DataFrame:
-        """The rows of a version, by default the current one. Later writes do not affect them."""
+    def as_stored(self) -> "Table":
+        """This table with the columns, keys and partitions that it has now."""
+        version = self.version()
+        keys = tuple(version.properties[KEY]), version.properties[SURROGATE_KEY]
+        spec = TableSpec(self.spec.name, version.schema, *keys, version.layout)
+        return Table(self.spark, self.folder, spec)
+
+    def read(
+        self, version: Version | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of a version, by default the current one. Later writes do not affect them.
+
+        Args:
+            partitions: Read only these. The folders of the others are not even listed.
+        """
         version = version or self.version()
-        schema = version.schema
-        if not version.files:
-            nothing = self.spark.createDataFrame([], schema.toNullable()).limit(0)
-            return nothing.withColumn(FILE_COLUMN, F.lit("")) if with_file else nothing
-        reader = self.spark.read.schema(schema)
-        if version.partition_by:
-            with_write = StructType([*schema, StructField("write", StringType())])
-            reader = self.spark.read.schema(with_write).option("basePath", f"{self.folder}/data")
-        rows = reader.parquet(*map(_as_literal_path, version.files))
-        origin = [F.col("_metadata.file_path").alias(FILE_COLUMN)] if with_file else []
-        return rows.select(*(schema.names if version.partition_by else ["*"]), *origin)
+        schema, layout, parts = version.schema, version.layout, []
+        chosen = version.folders if partitions is None else partitions
+        if folders := [folder for name in chosen for folder in version.folders.get(name, ())]:
+            reader = self.spark.read.schema(schema)
+            if layout.folder_column in schema.names:
+                with_write = StructType(list(schema)).add("write", "string")
+                reader = reader.schema(with_write).option("basePath", f"{self.folder}/data")
+            parts.append(reader.parquet(*map(literal_path, folders)))
+
+        remaining = partitions is None or set(partitions).difference(version.rewritten)
+        if version.inherited and remaining:
+            rows = self.spark.read.schema(schema).parquet(literal_path(version.inherited))
+            if partitions is None:
+                parts.append(layout.outside(rows, version.rewritten))
+            else:
+                parts.append(layout.within(rows, remaining))
+        if not parts:
+            return self.spark.createDataFrame([], schema.toNullable()).limit(0)
+        return reduce(lambda a, b: a.union(b), (part.select(*schema.names) for part in parts))
 
     def draft(
         self,
@@ -160,52 +206,56 @@ class Table:
         *,
         base: Version | None = None,
         dropping: Collection[str] | None = None,
-        batch: int | None = None,
-        properties: Mapping[str, Any] | None = None,
+        batch: BatchId | None = None,
     ) -> Version:
         """Write the next version without publishing it, so that it can be checked first.
 
         Args:
-            rows: A DataFrame, or a few bookkeeping records, which are not worth a Spark job.
+            rows: A DataFrame, or a few bookkeeping records.
             base: The version from which ``rows`` were computed; by default the current one.
-            dropping: The files of ``base`` that ``rows`` replace; by default all.
-            batch: The rising number of the batch that this version takes in.
+            dropping: The partitions of ``base`` that ``rows`` replace; by default all. Rows of
+                other partitions are added to these.
+            batch: The batch that this version takes in.
         """
         base = base or self.version()
-        folder = f"{self.folder}/data/write={uuid.uuid4().hex}"
-        if isinstance(rows, DataFrame):
-            write_parquet(self._conformed(rows, base), folder, base.partition_by)
-        else:
-            self._storage.write(f"{folder}/records.parquet", _as_parquet(rows, base.schema))
-
-        dropped = set(base.files if dropping is None else dropping)
-        kept = {uri: size for uri, size in base.files.items() if uri not in dropped}
-        progress = {} if batch is None else {_LAST_BATCH: batch}
-        return replace(
-            base,
-            number=base.number + 1,
-            files=kept | self._storage.data_files(folder),
-            properties={**base.properties, **progress, **(properties or {})},
-        )
+        kept = base.without(dropping)
+        added = {
+            partition: [*kept.folders.get(partition, ()), folder]
+            for partition, folder in self._write(rows, base).items()
+        }
+        progress = {_progress_of(batch): [batch.checkpoint, batch.number]} if batch else {}
+        return replace(kept, folders=kept.folders | added).next(**progress, **{HIGHEST_KEY: None})
 
     def publish(self, version: Version) -> None:
         """Make a version the current one, unless another writer has come in between."""
         path = self._version_path(version.number)
-        if not self._storage.create_once(path, json.dumps(vars(version))):
+        if not self._storage.create_once(path, json.dumps(asdict(version))):
             raise ConcurrentWriteError(f"table {self.spec.name} was changed by another writer")
-        self._compact(version)
 
-    def has_batch(self, batch: int | None) -> bool:
-        """Whether the batch with this number has been taken in, so that a retry must skip it."""
-        return batch is not None and batch <= self.version().properties.get(_LAST_BATCH, -1)
+    def has_batch(self, batch: BatchId | None) -> bool:
+        """Whether a batch has been taken in, so that a retry must skip it.
 
-    def replace(self, rows: DataFrame | Records, *, batch: int | None = None) -> None:
+        Raises:
+            TableError: The stream has lost its checkpoint, so its numbers say nothing any more.
+        """
+        taken = batch and self.version().properties.get(_progress_of(batch))
+        if not taken:
+            return False
+        checkpoint, last_number = taken
+        if checkpoint != batch.checkpoint:
+            raise TableError(
+                f"table {self.spec.name} took stream {batch.stream} from another checkpoint; "
+                "restore that one, or load the stream into new tables"
+            )
+        return batch.number <= last_number
+
+    def replace(self, rows: DataFrame | Records, *, batch: BatchId | None = None) -> None:
         """Truncate and load in one step."""
         if not self.has_batch(batch):
             self.publish(self.draft(rows, batch=batch))
 
-    def append(self, rows: DataFrame | Records, *, batch: int | None = None) -> None:
-        """Add rows. With a batch number they are added once, however often this is retried."""
+    def append(self, rows: DataFrame | Records, *, batch: BatchId | None = None) -> None:
+        """Add rows. Those of a batch are added once, however often this is retried."""
         if not self.has_batch(batch):
             self.publish(self.draft(rows, dropping=(), batch=batch))
 
@@ -214,75 +264,56 @@ class Table:
         base = self.version()
         self.publish(self.draft(rows.withColumns(base.fillers(rows)), base=base, dropping=()))
 
-    def replace_partitions(self, rows: DataFrame, first: int, last: int) -> None:
-        """Delete the partitions from ``first`` through ``last``, and refill them from ``rows``.
+    def replace_partitions(self, rows: DataFrame, partitions: Collection[str]) -> None:
+        """Delete some partitions and refill them from ``rows``. No other is read or written."""
+        if partitions:
+            base = self.version()
+            refill = base.layout.within(rows, partitions)
+            self.publish(self.draft(refill, base=base, dropping=partitions))
 
-        A partition for which no rows come is left empty. No other one is read or written.
-        """
+    def compact(self, most_folders: int = 4) -> None:
+        """Write each partition anew that appends have spread over more than so many folders."""
         base = self.version()
-        column = base.partition_by
-        if column is None:
-            raise TableError(f"table {self.spec.name} has no partitions")
-        doomed = [uri for uri in base.files if first <= int(_folder_value(uri, column)) <= last]
-        refill = rows.where(F.col(column).between(first, last))
-        self.publish(self.draft(refill, base=base, dropping=doomed))
+        if scattered := {name for name, own in base.folders.items() if len(own) > most_folders}:
+            rows = self.read(base, scattered)
+            merged = rows if base.layout.column else rows.hint("rebalance")
+            self.publish(self.draft(merged, base=base, dropping=scattered))
 
     def _version_path(self, number: int) -> str:
         return f"{self.folder}/versions/{number:012d}.json"
 
     def _latest(self) -> Version:
-        """Versions have no gaps, so a search finds the last without listing all of them."""
-        if not self.exists():
+        number = self._storage.last_number(self._version_path, after=-1)
+        if number < 0:
             raise TableError(f"table {self.spec.name} does not exist")
-        number, stride = 0, 1
-        while stride:
-            if self._storage.exists(self._version_path(number + stride)):
-                number, stride = number + stride, stride * 2
-            else:
-                stride //= 2
-        return Version(**json.loads(self._storage.read_text(self._version_path(number))))
+        stored = json.loads(self._storage.read_text(self._version_path(number)))
+        return Version(**stored | {"layout": Layout(**stored["layout"])})
+
+    def _write(self, rows: DataFrame | Records, version: Version) -> dict[str, str]:
+        """Write ``rows`` to new folders, and return that of each partition."""
+        folder = f"{self.folder}/data/write={uuid.uuid4().hex}"
+        schema, by = version.schema, version.layout.folder_column
+        if not isinstance(rows, DataFrame):
+            if not by:
+                self._storage.write(f"{folder}/records.parquet", as_parquet(rows, schema))
+                return {WHOLE_TABLE: folder}
+            rows = self.spark.createDataFrame(as_arrow(rows, schema), schema)
 
-    def _conformed(self, rows: DataFrame, version: Version) -> DataFrame:
-        schema, partition_by = version.schema, version.partition_by
         require_columns(rows, schema.names, f"table {self.spec.name}")
-        rows = rows.to(schema.toNullable()).withColumns(
-            {
-                column.name: self._never_null(column)
-                for column in schema
-                if not column.nullable or column.name == partition_by
-            }
-        )
-        if not partition_by:
-            return rows
-        # Ranges keep a partition in few files, yet spread a busy one over several tasks.
-        spread = F.xxhash64(*(self.spec.key or schema.names))
-        return rows.repartitionByRange(partition_by, spread)
+        filled = {column.name: self._never_null(column) for column in schema if not column.nullable}
+        rows = rows.to(schema.toNullable()).withColumns(filled)
+        if not by:
+            write_parquet(rows, folder)
+            return {WHOLE_TABLE: folder}
+        # Rebalancing keeps a partition in few files, yet spreads a busy one over several tasks.
+        write_parquet(rows.withColumn(by, version.layout.value).hint("rebalance", by), folder, by)
+        names = (name for name in self._storage.names_in(folder) if name.startswith(f"{by}="))
+        return {name.removeprefix(f"{by}="): f"{folder}/{name}" for name in names}
 
     def _never_null(self, column: StructField) -> Column:
         refusal = F.raise_error(f"column {column.name} of {self.spec.name} must not be null")
         return F.coalesce(column.name, refusal.cast(column.dataType))
 
-    def _compact(self, version: Version) -> None:
-        small = version.only(uri for uri, size in version.files.items() if size < SMALL_FILE_BYTES)
-        if len({_folder_value(uri, "write") for uri in small.files}) <= MOST_SMALL_WRITES:
-            return
-        rows = self.read(small).coalesce(math.ceil(sum(small.files.values()) / FULL_FILE_BYTES))
-        # If another writer is faster, it finds the same small files after its own write.
-        with suppress(ConcurrentWriteError):
-            self.publish(self.draft(rows, base=version, dropping=small.files))
-
-
-def _as_parquet(records: Records, schema: StructType) -> bytes:
-    file = BytesIO()
-    pq.write_table(as_arrow(records, schema), file)
-    return file.getvalue()
-
-
-def _folder_value(uri: str, name: str) -> str:
-    """The value in the folder ``name=value`` on the way to a file."""
-    return uri.rpartition(f"/{name}=")[2].partition("/")[0]
-
 
-def _as_literal_path(uri: str) -> str:
-    """A file's URI as a path for Spark's reader, which would expand wildcards in it."""
-    return "".join(f"\\{char}" if char in "*?[]{}\\" else char for char in unquote(uri))
+def _progress_of(batch: BatchId) -> str:
+    return f"last batch of {batch.stream}"

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from loadmark.errors import SettingsError
 from loadmark.session import scratch_folder, small_frame
 from loadmark.sources.storage import Storage
-from loadmark.sources.table import Table, TableSpec
+from loadmark.sources.table import BatchId, Table, TableSpec
 
 _TABLE_NAME = re.compile(r"([A-Za-z]\w*)\.([A-Za-z]\w*)", re.ASCII)
 
@@ -45,7 +45,7 @@ class Warehouse:
         table.publish(table.draft(rows, base=replace(table.version(), columns=schema.jsonValue())))
         return table.read()
 
-    def append(self, name: str, rows: DataFrame, *, batch: int | None = None) -> None:
+    def append(self, name: str, rows: DataFrame, *, batch: BatchId | None = None) -> None:
         """Add rows to a side output, which takes its columns from its first rows."""
         self.create(TableSpec(name, rows.schema.toNullable())).append(rows, batch=batch)
 

@@ -1,47 +1,51 @@
 """Exactly-once delivery from feeds that may repeat a message at any later time.
 
-A watermark cannot bound such repeats, and state that remembers every id would grow for ever.
-But the stored outputs are that memory already, so each batch is checked against them.
+A watermark cannot bound such repeats, and state that remembers every id would grow for ever. But
+stored tables are that memory already. Messages with one id are equal, so a repeat belongs to the
+same partition as its original, and a batch is checked against its own partitions only.
 """
 
-from collections.abc import Mapping, Sequence
-from functools import cached_property
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Row
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
-from loadmark.sources.table import Table
+from loadmark.sources.layout import Layout
+from loadmark.sources.storage import WorkFolder
+from loadmark.sources.table import BatchId, Table, TableSpec
+from loadmark.sources.warehouse import Warehouse
 
 
-class Deliveries:
-    """The messages of one batch, which are equal wherever their ``message_id`` is.
+def unseen(messages: DataFrame, table: Table, message_id: str) -> DataFrame:
+    """The messages that are not in ``table`` yet, once each."""
+    version = table.version()
+    if not version.has_data:
+        return messages.distinct()
+    stored = table.read(version, version.layout.partitions_of(messages))
+    return messages.distinct().join(stored.select(message_id), message_id, "left_anti")
 
-    Args:
-        near: Further columns that the outputs are partitioned or ordered by. Only files that
-            overlap the batch in these and in the id are searched.
-    """
 
-    def __init__(self, batch: DataFrame, message_id: str, near: Sequence[str] = ()):
-        self._batch, self._id = batch, message_id
-        self._near = [message_id, *near]
+def route(
+    batch: DataFrame, outputs: Mapping[Table, Column], message_id: str, batch_id: BatchId
+) -> None:
+    """Append to each output the unseen messages that meet its condition."""
+    for table, condition in outputs.items():
+        if not table.has_batch(batch_id):
+            table.append(unseen(batch.where(condition), table, message_id), batch=batch_id)
 
-    def unseen(self, table: Table, condition: Column | None = None) -> DataFrame:
-        """The messages that meet ``condition`` and are not in ``table`` yet, once each."""
-        messages = (self._batch if condition is None else self._batch.where(condition)).distinct()
-        version = table.version()
-        if not version.files:
-            return messages
-        stored = table.read(version)
-        for name, (low, high) in zip(self._near, self._value_ranges):
-            if name in stored.columns and low is not None:
-                stored = stored.where(F.col(name).isNull() | F.col(name).between(low, high))
-        return messages.join(stored.select(self._id), self._id, "left_anti")
 
-    def route(self, outputs: Mapping[Table, Column], batch_no: int) -> None:
-        """Append to each output the unseen messages that meet its condition."""
-        for table, condition in outputs.items():
-            table.append(self.unseen(table, condition), batch=batch_no)
+class SeenMessages:
+    """The table ``<name>_seen``, for a job whose own output does not keep the messages."""
 
-    @cached_property
-    def _value_ranges(self) -> Row:
-        return self._batch.agg(*(F.struct(F.min(name), F.max(name)) for name in self._near)).first()
+    def __init__(self, warehouse: Warehouse, name: str, message_id: str, by_arrival: Layout):
+        columns = f"{message_id} bigint, {by_arrival.column} timestamp"
+        self._table = warehouse.create(TableSpec(f"{name}_seen", columns, partition_by=by_arrival))
+        self._id = message_id
+
+    @contextmanager
+    def new_in(self, batch: DataFrame, batch_id: BatchId) -> Iterator[DataFrame]:
+        """The unseen messages of a batch. They count as seen once the block has ended well."""
+        with WorkFolder(self._table.spark, "messages") as work:
+            fresh = work.keep(unseen(batch, self._table, self._id))
+            yield fresh
+            self._table.append(fresh, batch=batch_id)

@@ -1,28 +1,24 @@
-"""Running a stream batch by batch, and replaying a stored table as one."""
+"""Running a stream batch by batch, and reading a growing table as one."""
 
-import math
-import uuid
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from typing import Self
+import json
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from loadmark.errors import SettingsError
-from loadmark.session import (
-    SHUFFLE_PARTITIONS_SETTING,
-    overridden,
-    shuffle_partitions,
-    write_parquet,
-)
-from loadmark.sources.storage import Storage
+from loadmark.session import shuffle_partitions
+from loadmark.sources.storage import Storage, literal_path
+from loadmark.sources.table import BatchId
 from loadmark.sources.warehouse import Warehouse
 
-BatchHandler = Callable[[DataFrame, int], None]
+BatchHandler = Callable[[DataFrame, BatchId], None]
 
-# A replay has this many batches, or more if a task would otherwise get too many bytes in one.
-LEAST_BATCHES = 3
-LEAST_BYTES_PER_TASK, MOST_BYTES_PER_TASK = 512 << 10, 128 << 20
+# Unless told otherwise, a file feed takes so much per shuffle partition at a time.
+BYTES_PER_TASK = 128 << 20
+# Batch numbers depend on this, so it must stay the same for streams that have begun.
+SLICES = 3
 
 
 @dataclass(frozen=True)
@@ -32,92 +28,77 @@ class Feed:
     Attributes:
         every: An interval such as ``1 minute`` at which to go on for ever. Without one, a run
             takes what has arrived and returns, and the next run resumes from there.
-        partitions: Among how many tasks the stream's state is divided, if not as the session
-            says. Spark cannot adapt this, and keeps the number of the first run.
+        arrived: A timestamp column. What a trigger brings is then cut into equal stretches of
+            that time, each a batch of its own and the earliest first, so that a backlog within
+            one file is published step by step.
     """
 
     rows: DataFrame
     every: str | None = None
-    partitions: int | None = None
+    arrived: str | None = None
 
-    def transform(self, step: Callable[[DataFrame], DataFrame]) -> Self:
-        """The same feed with ``step`` applied to its rows."""
-        return replace(self, rows=step(self.rows))
-
-    def run(
-        self, warehouse: Warehouse, name: str, handle: BatchHandler, output_mode: str = "append"
-    ) -> None:
-        """Call ``handle`` with each batch that has rows, and with its rising number.
+    def run(self, warehouse: Warehouse, name: str, handle: BatchHandler) -> None:
+        """Call ``handle`` with each batch that has rows, and with its id.
 
         Progress is kept in the warehouse under ``name``. After a stop, the unfinished batch
-        comes again with the same rows and number, by which tables know whether they have it.
+        comes again with the same rows and id, by which tables know whether they have it.
         """
+        folder = f"{warehouse.root}/_checkpoints/{name}"
 
-        def on_batch(batch: DataFrame, batch_no: int) -> None:
-            batch.persist()
+        def on_trigger(rows: DataFrame, trigger_no: int) -> None:
+            metadata = Storage(warehouse.spark, folder).read_text(f"{folder}/metadata")
+            checkpoint = json.loads(metadata)["id"]
+            rows.persist()
             try:
-                # Counting also drives the state stores, which a handler that skips would not.
-                if batch.count():
-                    handle(batch, batch_no)
+                for part, batch in self._slices(rows):
+                    handle(batch, BatchId(trigger_no * SLICES + part, name, checkpoint))
             finally:
-                batch.unpersist()
+                rows.unpersist()
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = (
-            self.rows.writeStream.foreachBatch(on_batch)
-            .outputMode(output_mode)
-            .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-            .trigger(**trigger)
-        )
-        # A stream keeps the settings that its session has when it starts.
-        settings = {SHUFFLE_PARTITIONS_SETTING: str(self.partitions)} if self.partitions else {}
-        with overridden(self.rows.sparkSession, settings):
-            query = writer.start()
+        writer = self.rows.writeStream.foreachBatch(on_trigger).trigger(**trigger)
+        query = writer.option("checkpointLocation", folder).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
+    def _slices(self, rows: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+        """Those that have rows, with their places. Rows without a time are in the first."""
+        time = F.unix_seconds(self.arrived) if self.arrived else F.lit(0)
+        first, last, count = rows.agg(F.min(time), F.max(time), F.count("*")).first()
+        if first != last:
+            part = F.coalesce(F.floor((time - first) * SLICES / (last - first + 1)), F.lit(0))
+            for (number,) in sorted(rows.select(part).distinct().collect()):
+                yield number, rows.where(part == number)
+        elif count:
+            yield 0, rows
 
-def file_feed(
-    spark: SparkSession, folder: str, declared: str, files_per_batch: int, every: str | None = None
-) -> Feed:
-    """The Parquet files that appear in a folder, oldest first, with the ``declared`` columns."""
-    reader = spark.readStream.schema(declared).option("maxFilesPerTrigger", files_per_batch)
-    return Feed(reader.parquet(folder), every)
 
-
-def replay(
-    spark: SparkSession, location: str, declared: str, arrived: str, copy: str, *, in_order: bool
+def file_feed(
+    spark: SparkSession,
+    location: str,
+    declared: str | StructType,
+    files_per_batch: int | None = None,
+    every: str | None = None,
+    arrived: str | None = None,
 ) -> Feed:
-    """The Parquet table at ``location`` as a feed of several batches.
+    """The Parquet files at ``location`` and all that appear there later, each taken once.
 
-    Unless the rows have to come ``in_order`` of ``arrived``, a table of enough files is streamed
-    from where it lies. Otherwise it is first sorted into the new folder ``copy``; if an earlier
-    run has done that, its files are used as they are, so that the stream can resume.
+    The location is a folder, partitioned or not, or one file. A file must not change once it is
+    there.
     """
-    files, most_tasks = Storage(spark, location).data_files(location), shuffle_partitions(spark)
-    size = sum(files.values())
-    batches = max(LEAST_BATCHES, math.ceil(size / (most_tasks * MOST_BYTES_PER_TASK)))
-    if not in_order and len(files) >= batches:
-        return file_feed(spark, location, declared, math.ceil(len(files) / batches))
-
-    tasks = min(most_tasks, size // (batches * LEAST_BYTES_PER_TASK) + 1)
-    storage, pointer = Storage(spark, copy), f"{copy}/finished"
-    if not storage.exists(pointer):
-        rows = spark.read.schema(declared).parquet(location)
-        # The place in the file spreads rows of one instant, and is the same if a task is retried.
-        placed = rows.withColumn("_place", rows.metadataColumn("_metadata")["row_index"])
-        ranges = placed.repartitionByRange(batches * tasks, arrived, "_place").drop("_place")
-        attempt = f"{copy}/{uuid.uuid4().hex}"
-        write_parquet(ranges, attempt)
-        storage.create_once(pointer, attempt)
-
-    # A file stream goes by modification time, and the files' names are in the rows' order.
-    folder = storage.read_text(pointer)
-    files = storage.data_files(folder)
-    for second, file in enumerate(files, start=1):
-        if not storage.set_modified(file, second * 1000) and in_order:
-            raise SettingsError(f"cannot replay in order: {copy} ignores modification times")
-    feed = file_feed(spark, folder, declared, math.ceil(len(files) / batches))
-    return replace(feed, partitions=tasks) if in_order else feed
+    schema = StructType.fromDDL(declared) if isinstance(declared, str) else declared
+    path = literal_path(location)
+    if Storage(spark, location).is_file(location):
+        # Spark streams only folders and patterns, so the name becomes a pattern of one choice.
+        folder, slash, name = path.rpartition("/")
+        path = f"{folder}{slash}{{{name}}}"
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", shuffle_partitions(spark) * BYTES_PER_TASK)
+    # By default Spark would skip a file that is a week older than the newest one it has seen.
+    rows = reader.option("maxFileAge", "36500d").parquet(path)
+    return Feed(rows.select(*schema.names), every, arrived)

@@ -18,10 +18,9 @@ from loadmark.operators.merge import keep_newest, replace_groups
 from loadmark.operators.scd import Dimension, versions_from_changes
 from loadmark.operators.skew import lookup_join
 from loadmark.sources.storage import WorkFolder
-from loadmark.sources.table import Table, TableSpec
-from loadmark.sources.warehouse import Warehouse
+from loadmark.sources.table import BatchId, Table
 from loadmark.sources.window import LoadWindow
-from loadmark.streaming.delivery import Deliveries
+from loadmark.streaming.delivery import SeenMessages, route
 from loadmark.streaming.feed import BatchHandler
 from loadmark.streaming.windows import Timing
 
@@ -32,14 +31,14 @@ def merge_newest(
     """Let each key's newest message be its row; a late, older one never replaces a newer one."""
     is_rejected = any_null([*table.spec.key, timing.happened])
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        Deliveries(batch, timing.message_id).route({rejects: is_rejected}, batch_no)
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
+        route(batch, {rejects: is_rejected}, timing.message_id, batch_id)
         order = [timing.happened, timing.message_id]
-        keep_newest(table, batch.where(~is_rejected), order, batch_no=batch_no)
+        keep_newest(table, batch.where(~is_rejected), order, batch_id=batch_id)
         figures = F.min(timing.arrived), F.max(timing.arrived), F.count_if(~is_rejected)
         first, last, records = batch.agg(*figures).first()
         window = LoadWindow(as_utc(first), as_utc(last))
-        ledger.log_batch(table.spec.name, [source], batch_no, window, records)
+        ledger.log_batch(table.spec.name, [source], batch_id, window, records)
 
     return handle
 
@@ -50,56 +49,49 @@ def maintain_history(
     """Keep a type 2 history right although changes come out of order.
 
     A late change can turn a change that had no effect into a version, so all accepted changes
-    are kept in ``log``, and the members that a batch names are rebuilt from it.
+    are kept in ``log``, and the members that a batch names are rebuilt from it. With ``log`` and
+    ``versions`` in buckets of the member's key, a batch reads and writes only its own.
     """
     key, order = dimension.key, (timing.happened, [timing.message_id])
     is_rejected = any_null([key, timing.happened])
 
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        Deliveries(batch, timing.message_id).route({rejects: is_rejected}, batch_no)
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
+        route(batch, {rejects: is_rejected}, timing.message_id, batch_id)
         accepted = batch.where(~is_rejected)
         # A change that is logged twice makes no other history than if it were logged once.
-        log.append(accepted, batch=batch_no)
+        log.append(accepted, batch=batch_id)
         members = accepted.select(key).distinct()
         with WorkFolder(versions.spark, "history") as work:
-            changes = work.keep(lookup_join(log.read(), members, [key], "left_semi"))
+            logged = log.read(partitions=log.spec.layout.partitions_of(members))
+            changes = work.keep(lookup_join(logged, members, [key], "left_semi"))
             history = versions_from_changes(changes, dimension, *order)
-            replace_groups(versions, members, history, batch_no=batch_no)
+            replace_groups(versions, members, history, batch_id=batch_id)
 
     return handle
 
 
 def count_daily(
-    warehouse: Warehouse, metrics: Table, timing: Timing, symptoms: Mapping[str, Column]
+    metrics: Table, seen: SeenMessages, timing: Timing, symptoms: Mapping[str, Column]
 ) -> BatchHandler:
-    """Count per day of arrival the deliveries, the repeats and the messages with each symptom.
-
-    ``<metrics>_seen`` has a row for each message, with its symptoms and the batch that brought it.
-    """
-    (day,), message_id = metrics.spec.key, timing.message_id
-    flags = "".join(f", {name} int" for name in symptoms)
-    columns = f"{message_id} bigint, batch_no bigint, {day} date, newest_change timestamp{flags}"
-    seen = warehouse.create(TableSpec(f"{metrics.spec.name}_seen", columns))
-
-    def handle(batch: DataFrame, batch_no: int) -> None:
-        described = batch.select(
-            message_id,
-            F.lit(batch_no).alias("batch_no"),
-            utc_date(timing.arrived).alias(day),
-            F.col(timing.happened).alias("newest_change"),
-            *(symptom.cast("int").alias(name) for name, symptom in symptoms.items()),
-        )
-        seen.append(Deliveries(described, message_id).unseen(seen), batch=batch_no)
+    """Count per day of arrival the deliveries, the repeats and the messages with each symptom."""
+    day = utc_date(timing.arrived).alias(*metrics.spec.key)
+    counts = [sum_or_zero(name).alias(name) for name in ("deliveries", "repeats", *symptoms)]
 
+    def handle(batch: DataFrame, batch_id: BatchId) -> None:
         # Every delivery counts as a repeat, and each message's first one takes that back.
-        deliveries = described.select(day, F.lit(1).alias("deliveries"), F.lit(1).alias("repeats"))
-        firsts = seen.read().where(F.col("batch_no") == batch_no).withColumn("repeats", F.lit(-1))
-        counts = [sum_or_zero(name).alias(name) for name in ("deliveries", "repeats", *symptoms)]
-        updated = (
-            union_all([metrics.read(), deliveries, firsts])
-            .groupBy(day)
-            .agg(*counts, F.max("newest_change").alias("newest_change"))
-        )
-        metrics.replace(updated, batch=batch_no)
+        deliveries = batch.select(day, F.lit(1).alias("deliveries"), F.lit(1).alias("repeats"))
+        with seen.new_in(batch, batch_id) as fresh:
+            firsts = fresh.select(
+                day,
+                F.lit(-1).alias("repeats"),
+                F.col(timing.happened).alias("newest_change"),
+                *(symptom.cast("int").alias(name) for name, symptom in symptoms.items()),
+            )
+            updated = (
+                union_all([metrics.read(), deliveries, firsts])
+                .groupBy(*metrics.spec.key)
+                .agg(*counts, F.max("newest_change").alias("newest_change"))
+            )
+            metrics.replace(updated, batch=batch_id)
 
     return handle

@@ -1,12 +1,11 @@
-"""Event-time windows and sessions on a feed that comes in order of arrival.
+"""Event-time windows and sessions, kept in tables that each batch adds to.
 
-Whether a message is in time is decided by its own two stamps, never by the watermark, so the
-results do not depend on where batches begin. The watermark only lets Spark forget state that
-no timely message can reach any more. Windows are stored again whenever they change, so the
-last ones of a stream need no later message to close them.
+Whether a message is in time is decided by its own two stamps. A watermark would instead drop
+whatever a late file brings, so none is used: the results depend neither on where batches begin
+nor on their order, and the last windows of a stream need no later message to close them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import timedelta
 
@@ -15,10 +14,8 @@ from pyspark.sql import functions as F
 
 from loadmark.functions.amounts import sum_or_zero
 from loadmark.functions.dates import as_utc, micros_between
-from loadmark.operators.merge import replace_groups, replace_where
-from loadmark.sources.table import Table
-from loadmark.sources.warehouse import Warehouse
-from loadmark.streaming.feed import Feed
+from loadmark.operators.merge import add_to_totals, replace_where
+from loadmark.sources.table import BatchId, Table
 
 EVENT_TIME = "event_time"
 _MICROSECOND = timedelta(microseconds=1)
@@ -47,46 +44,30 @@ class Timing:
         """Whether a message arrived neither before its event nor too late; never null."""
         return F.coalesce((self.delay >= 0) & ~self.is_later_than(self.lateness), F.lit(False))
 
-    def once_each(self, messages: DataFrame) -> DataFrame:
-        """The stream without repeats, with a watermark on the added column ``EVENT_TIME``.
-
-        That is when a timely message happened, and when any other one arrived.
-        """
+    def with_event_time(self, messages: DataFrame) -> DataFrame:
+        """Add ``EVENT_TIME``: when a timely message happened, and when any other one arrived."""
         time = F.when(self.is_timely, F.col(self.happened)).otherwise(F.col(self.arrived))
-        # Spark drops what lies exactly on the watermark, hence the extra second.
-        delay = f"{int(self.lateness.total_seconds()) + 1} seconds"
-        return (
-            messages.withColumn(EVENT_TIME, time)
-            .withWatermark(EVENT_TIME, delay)
-            .dropDuplicates([self.message_id, EVENT_TIME])
-        )
+        return messages.withColumn(EVENT_TIME, time)
 
 
-def store_windows(
-    feed: Feed,
-    warehouse: Warehouse,
+def add_to_windows(
     table: Table,
-    totals: Sequence[Column],
+    messages: DataFrame,
+    totals: Mapping[str, Column],
+    batch_id: BatchId,
     length: str,
     slide: str | None = None,
 ) -> None:
-    """Keep ``totals`` per window of ``EVENT_TIME`` and the rest of the table's key current."""
+    """Add new messages to the ``totals`` per window of ``EVENT_TIME`` and the rest of the key."""
     groups = [name for name in table.spec.key if name != "window_start"]
-
-    def aggregate(messages: DataFrame) -> DataFrame:
-        return messages.groupBy(F.window(EVENT_TIME, length, slide), *groups).agg(*totals)
-
-    def store(windows: DataFrame, batch_no: int) -> None:
-        changed = windows.withColumns(
-            {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
-        )
-        replace_groups(table, changed.select(*table.spec.key), changed, batch_no=batch_no)
-
-    feed.transform(aggregate).run(warehouse, table.spec.name, store, "update")
+    sums = (total.alias(name) for name, total in totals.items())
+    windows = messages.groupBy(F.window(EVENT_TIME, length, slide), *groups).agg(*sums)
+    borders = {"window_start": F.col("window.start"), "window_end": F.col("window.end")}
+    add_to_totals(table, windows.withColumns(borders), list(totals), batch_id=batch_id)
 
 
 def extend_sessions(
-    table: Table, batch: DataFrame, key: str, amount: str, gap: timedelta, batch_no: int
+    table: Table, batch: DataFrame, key: str, amount: str, gap: timedelta, batch_id: BatchId
 ) -> None:
     """Work new messages into the stored sessions, which they may lengthen or unite.
 
@@ -98,12 +79,14 @@ def extend_sessions(
         F.min(EVENT_TIME).alias("session_start"),
         F.max(EVENT_TIME).alias("session_end"),
         F.count("*").alias("messages"),
-        F.sum(amount).alias("total_amount"),
+        sum_or_zero(amount).alias("total_amount"),
     )
-    earliest = as_utc(batch.agg(F.min(EVENT_TIME)).first()[0])
-    is_in_reach = F.col("session_end") >= earliest - gap
+    first, last = map(as_utc, batch.agg(F.min(EVENT_TIME), F.max(EVENT_TIME)).first())
+    if first is None:
+        return
+    is_in_reach = (F.col("session_end") >= first - gap) & (F.col("session_start") <= last + gap)
     parts = table.read().where(is_in_reach).unionByName(bursts.drop("slot"))
-    replace_where(table, is_in_reach, _join_sessions(parts, key, width), batch_no=batch_no)
+    replace_where(table, is_in_reach, _join_sessions(parts, key, width), batch_id=batch_id)
 
 
 def _join_sessions(parts: DataFrame, key: str, gap_micros: int) -> DataFrame:

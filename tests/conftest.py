@@ -6,15 +6,16 @@ from functools import partial
 import pytest
 
 from loadmark.operators.skew import ROWS_PER_PIECE_SETTING
-from loadmark.session import SHARED_FOLDER_SETTING, build_session, overridden
-from loadmark.sources.table import Table
+from loadmark.session import SHARED_FOLDER_SETTING, build_session
 from loadmark.sources.warehouse import Warehouse
-from tests.support import Stopped, make_frame, write_awkward_copy
+from tests.support import make_frame, overridden, stopping_after, write_awkward_copy
 
 # Over a few rows nearly all time goes into compiling, bookkeeping and starting chmod processes.
 FOR_MANY_SMALL_QUERIES = {
     "spark.driver.memory": "4g",
-    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseSerialGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Xms1g"
+    ),
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
@@ -59,21 +60,27 @@ def as_if_large(spark):
         yield
 
 
+def sample_tables(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of the sample tables", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/sf{scale}"
+
+
 @pytest.fixture(scope="session")
 def data_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_tables("0.1")
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory):
     """The smallest sample tables with nulls, repeated rows and keys that hold a third of all."""
     folder = str(tmp_path_factory.mktemp("awkward"))
-    write_awkward_copy(f"{os.environ['TEST_DATA_DIR']}/sf0.001", folder)
+    write_awkward_copy(sample_tables("0.001"), folder)
     return folder
 
 
@@ -89,13 +96,6 @@ def uncoalesced(spark):
 
 
 @pytest.fixture
-def stop_after_each_write(monkeypatch):
-    """Whoever changes the rows of a table is stopped right afterwards."""
-    publish = Table.publish
-
-    def publish_and_stop(table, version):
-        publish(table, version)
-        if version.number:
-            raise Stopped(Stopped.__doc__)
-
-    monkeypatch.setattr(Table, "publish", publish_and_stop)
+def stop_after_each_write():
+    with stopping_after():
+        yield

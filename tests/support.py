@@ -2,10 +2,11 @@
 
 import json
 from collections import Counter
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from itertools import starmap
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from loadmark.session import as_arrow
+from loadmark.sources.table import Table
 
 # Each input table with the columns that identify a row, and the others that are never null.
 TABLES = {
@@ -37,8 +39,9 @@ TABLES = {
         "load_type, max_days_to_load, increment_sdt, script_frequency",
     ),
     "source_columns": ("target_table, captured_at, column_name", "ordinal, data_type"),
+    "tx_repairs": ("repair_id", "repaired_at"),
 }
-DELIVERED_TWICE = ("tx_source", "tx_feed", "account_changes", "share_trades")
+DELIVERED_TWICE = ("tx_source", "tx_feed", "account_changes", "share_trades", "tx_repairs")
 BUSY_KEYS = {
     "tx_source": {"tx_hash": "'0xbusy'", "unique_key_test": "'busy'"},
     "tx_target": {"sender_address": "'0xbusy'"},
@@ -54,9 +57,23 @@ class Stopped(Exception):
     """Stands in for the process being killed."""
 
 
+@contextmanager
+def stopping_after(*names):
+    """Whoever changes one of these tables, or else any, is stopped right afterwards."""
+    publish = Table.publish
+
+    def publish_and_stop(table, version):
+        publish(table, version)
+        if version.number and (table.spec.name in names or not names):
+            raise Stopped(Stopped.__doc__)
+
+    with patch.object(Table, "publish", publish_and_stop):
+        yield
+
+
 def until_done(job):
     """Start a job again after each stop, and return how often it stopped."""
-    for stops in range(50):
+    for stops in range(15):
         try:
             job()
         except (Stopped, StreamingQueryException) as error:
@@ -67,6 +84,22 @@ def until_done(job):
     raise AssertionError("the job makes no progress")
 
 
+@contextmanager
+def overridden(spark, settings):
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def plan_of(frame, mode="formatted"):
     with redirect_stdout(StringIO()) as text:
         frame.explain(mode)
@@ -89,6 +122,20 @@ def write_rows(path, ddl, rows):
     return str(path)
 
 
+def write_input(folder, data_dir, name, columns, rows):
+    """Write an input table in which only some columns are filled, and return its folder."""
+    schema = pq.read_schema(f"{data_dir}/{name}.parquet")
+    records = [dict(zip(columns.split(), row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")
+    return str(folder)
+
+
+def changed_partitions(before, after):
+    """The partitions whose folders differ between two versions of a table."""
+    names = before.folders.keys() | after.folders.keys()
+    return {name for name in names if before.folders.get(name) != after.folders.get(name)}
+
+
 def rows_of(frame, *columns):
     """The rows as a bag of tuples, in which timestamps have their zone."""
     table = (frame.select(*columns) if columns else frame).toArrow()
@@ -115,12 +162,13 @@ def ask_duckdb(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
-def assert_matches_sql(result, data_dir, statement, new_key=None):
+def assert_matches_sql(result, data_dir, statement, new_key=None, keyed_by=()):
     """The result has the statement's columns, types and rows.
 
     Args:
         new_key: A surrogate key. Where the statement has null, the result must have a value
             that is distinct and above all that the statement has.
+        keyed_by: If rows can share a surrogate key, the columns in which exactly those agree.
     """
     actual, expected = result.toArrow(), ask_duckdb(data_dir, statement)
     declared = from_arrow_schema(expected.schema)
@@ -129,9 +177,14 @@ def assert_matches_sql(result, data_dir, statement, new_key=None):
     actual_rows, expected_rows = actual.to_pylist(), expected.to_pylist()
     if new_key:
         keys = [row[new_key] for row in actual_rows]
-        assert None not in keys and len(set(keys)) == len(keys)
+        owners = [tuple(row[name] for name in keyed_by) or n for n, row in enumerate(actual_rows)]
+        assert keyed_by or None not in keys
         highest = max((row[new_key] or 0 for row in expected_rows), default=0)
-        actual_rows = [r | {new_key: None} if r[new_key] > highest else r for r in actual_rows]
+        given = {pair for pair in zip(keys, owners) if not keyed_by or (pair[0] or 0) > highest}
+        assert len(given) == len(dict(given)) == len({owner for _, owner in given})
+        for row in actual_rows:
+            if (row[new_key] or 0) > highest:
+                row[new_key] = None
 
     actual_exact, actual_floats = _split(actual_rows)
     expected_exact, expected_floats = _split(expected_rows)

@@ -2,14 +2,16 @@
 
 import random
 from collections import Counter
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from loadmark.operators import ordered
+from loadmark.operators.aggregates import running_totals
 from loadmark.operators.keys import fill_new_keys
-from loadmark.operators.skew import busy_keys, lookup_join, salted_join
-from tests.support import rows_of
+from loadmark.operators.skew import ROWS_PER_PIECE_SETTING, busy_keys, lookup_join, salted_join
+from tests.support import overridden, rows_of
 
 SIZE = 1200
 
@@ -87,6 +89,23 @@ def test_only_a_few_keys_count_as_busy(rows, as_if_large):
     assert 2 <= len(busy_keys(rows, ["key"])) <= 5
 
 
+def test_what_counts_as_busy_grows_with_the_input(spark):
+    rows = spark.range(40_000).select(F.greatest(F.col("id") % 300, F.lit(100)).alias("key"))
+    with overridden(spark, {ROWS_PER_PIECE_SETTING: "1"}):
+        assert len(busy_keys(rows, ["key"])) == 1
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+@pytest.mark.parametrize("busy_rows", [0, 600])
+def test_a_huge_amount_is_exact_with_or_without_a_busy_key(spark, frame, as_if_large, ansi, busy_rows):
+    huge = Decimal("2e19")
+    rows = [("rare", 0, huge), *(("busy", n, Decimal(1) if n else huge) for n in range(busy_rows))]
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
+        table = frame("key string, place int, amount decimal(38,18)", rows)
+        totals = rows_of(running_totals(table, "key", ["place"], "amount"), "running_amount")
+    assert totals == Counter((huge + place,) for _, place, _ in rows)
+
+
 def test_no_task_gets_most_of_a_busy_key(spark, frame, rows, as_if_large, uncoalesced):
     numbered = ordered.KeyOrder(rows, ["key"], ["place"]).extend(rows, n=ordered.position())
     assert largest_share_of_a_task(numbered) < 0.35

@@ -7,6 +7,7 @@ import pytest
 
 from loadmark.cli import FAILED, REFUSED, SUCCEEDED, main
 from loadmark.errors import SettingsError
+from loadmark.ledger.store import Ledger
 from loadmark.plans.settings import read_settings
 from tests.support import ask_duckdb, rows_of
 
@@ -39,7 +40,21 @@ def test_a_project_from_a_file_is_loaded_watched_and_thinned(
 
     assert loadmark("status") == SUCCEEDED and "datastore.trades" in capsys.readouterr().out
     assert loadmark("table datastore.trades") == SUCCEEDED and "revenue" in capsys.readouterr().out
-    assert loadmark("thin N 1") == SUCCEEDED and warehouse.read("audit.etl_runs").count() == 1
+    assert loadmark("thin N 1") == SUCCEEDED and Ledger(warehouse).events().count() == 1
+    assert loadmark("compact datastore.trades") == SUCCEEDED
+    assert loadmark(f"deletes --settings {settings}") == SUCCEEDED
+    assert rows_of(warehouse.read("datastore.trades"), "is_deleted").keys() == {(False,)}
+
+
+def test_a_settings_file_can_name_a_feed(loadmark, warehouse, data_dir, tmp_path):
+    settings = tmp_path / "project.toml"
+    example = (EXAMPLES / "account_feed.toml").read_text()
+    settings.write_text(example.replace('"data/', f'"{data_dir}/'))
+    assert read_settings(settings).feed.every == "5 minutes"
+    assert loadmark(f"load --settings {settings} --feed --catch-up") == SUCCEEDED
+    due = "SELECT DISTINCT account_id FROM account_changes "
+    due += "WHERE account_id IS NOT NULL AND changed_at IS NOT NULL"
+    assert warehouse.read("datastore.accounts").count() == len(ask_duckdb(data_dir, due))
 
 
 def test_bad_data_gives_a_failing_exit_code(loadmark, awkward_dir):

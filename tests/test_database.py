@@ -112,3 +112,9 @@ def test_each_engine_gets_its_own_statement():
     assert statement("mysql").endswith('FROM s fresh ON DUPLICATE KEY UPDATE `v"` = fresh.`v"`')
     with pytest.raises(SettingsError, match="unknown engine"):
         Database("abacus", "jdbc:abacus:")
+
+
+def test_a_database_that_cannot_be_reached_is_not_taken_for_an_absent_table(spark, database):
+    assert not DatabaseTable(spark, database, THINGS).exists()
+    with pytest.raises(Py4JJavaError, match="not found"):
+        DatabaseTable(spark, Database("derby", "jdbc:derby:memory:nowhere"), THINGS).exists()

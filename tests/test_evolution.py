@@ -7,6 +7,7 @@ import pytest
 from loadmark.errors import MissingColumnError, QualityError, SettingsError, TableError
 from loadmark.functions.dates import utc
 from loadmark.operators.checks import InRange
+from loadmark.operators.merge import upsert
 from loadmark.plans.evolution import (
     HISTORY,
     AddColumn,
@@ -20,6 +21,8 @@ from loadmark.plans.evolution import (
     Verify,
     evolve,
 )
+from loadmark.sources.layout import Layout
+from loadmark.sources.table import TableSpec
 from tests.support import bag, rows_of
 
 NOW = utc(2025, 1, 1)
@@ -55,8 +58,17 @@ def test_a_history_is_applied_once_however_often_it_is_run(apply, warehouse, fra
 
 
 def test_a_new_name_or_default_rewrites_no_rows(apply, warehouse):
-    files = warehouse.table("old.things").version().files
-    assert apply(SetDefault("note", "-"), RenameTable("items")).version().files == files
+    files = warehouse.table("old.things").version().folders
+    assert apply(SetDefault("note", "-"), RenameTable("items")).version().folders == files
+
+
+def test_merging_goes_on_by_the_renamed_key_also_for_rows_without_a_surrogate(warehouse, frame):
+    by_key = Layout("old", buckets=2)
+    warehouse.create(TableSpec("test.keyed", "id bigint, old int, v string", ("old",), "id", by_key))
+    table = evolve(warehouse, "test.keyed", [RenameColumn("old", "k"), RenameTable("moved")], NOW)
+    table.insert(frame("k int", [(1,), (2,)]))
+    upsert(table, frame("k int, v string", [(1, "a"), (3, "c")]))
+    assert rows_of(table.read(), "k", "v") == bag((1, "a"), (2, None), (3, "c"))
 
 
 def test_a_column_refuses_nulls_until_it_is_allowed_them_again(apply, frame):

@@ -140,7 +140,7 @@ def test_only_pages_without_an_answer_are_fetched_again(warehouse, frame, tmp_pa
 def test_pages_are_fetched_through_all_connections(spark, warehouse, frame):
     urls = frame("url string", [(f"data:,{number}",) for number in range(40)])
     remote.land_pages(warehouse, "raw.pages", urls, connections=shuffle_partitions(spark))
-    assert len(warehouse.table("raw.pages").version().files) == shuffle_partitions(spark)
+    assert len(warehouse.read("raw.pages").inputFiles()) == shuffle_partitions(spark)
 
 
 def test_a_broker_needs_its_package(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from loadmark.errors import SettingsError
 from loadmark.functions import amounts, convert, dates, payloads, text
-from tests.support import evaluate
+from tests.support import evaluate, overridden
 
 
 def converted(spark, texts, conversion):
@@ -133,6 +133,27 @@ def test_today_and_yesterday(spark):
     assert today - yesterday == timedelta(days=1)
 
 
+def test_a_fixed_clock_decides_today(spark):
+    now = dates.utc(2025, 3, 1, 1)
+    days = spark.range(1).select(dates.today(now), dates.yesterday(now)).first()
+    assert days == (date(2025, 3, 1), date(2025, 2, 28))
+
+
+def test_a_date_takes_the_first_declared_format_that_makes_it_real(spark):
+    expected = {
+        "2025-03-04 10:00:00": date(2025, 3, 4),
+        "03/04/2025": date(2025, 3, 4),
+        "13/04/2025": date(2025, 4, 13),
+        "4.3.0001": date(1, 3, 4),
+        **dict.fromkeys(["02/30/2025", "3/4/2025", "03/04/0000", "03/04/2025\n", "4x3x2025", ""]),
+    }
+    formats = "MM/dd/yyyy", "dd/MM/yyyy", "d.M.yyyy"
+    found = evaluate(spark, "string", expected, lambda value: convert.to_date(value, formats).value)
+    assert found == list(expected.values())
+    with pytest.raises(SettingsError, match="yy/MM"):
+        convert.to_date(F.lit(""), ["yy/MM/dd"])
+
+
 def test_durations_go_past_a_day(spark):
     micros = [999_999, 3_661_000_000, 360_000_000_000, None]
     rendered = evaluate(spark, "bigint", micros, dates.clock_duration)
@@ -205,3 +226,15 @@ def test_each_member_comes_once_and_digits_in_quotes_are_no_number(frame):
         "o": "object",
         "": "string",
     }
+
+
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_amounts_have_all_their_digits_and_never_overflow_into_zero(spark, ansi):
+    largest, tiny = Decimal("9" * 20 + "." + "9" * 18), Decimal("1e-18")
+    with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
+        values = [largest.copy_negate(), Decimal("2e19")]
+        found = evaluate(spark, amounts.AMOUNT, values, lambda a: amounts.add_amounts(a, F.lit(tiny)))
+        assert found == [Decimal("-" + "9" * 20 + "." + "9" * 17 + "8"), Decimal(f"2{1:037}e-18")]
+        for too_large in amounts.sum_or_zero, lambda amount: amounts.add_amounts(amount, amount):
+            with pytest.raises(Exception, match="(?i)too large|overflow|out_of_range"):
+                evaluate(spark, amounts.AMOUNT, [largest] * 2, too_large)

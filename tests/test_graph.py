@@ -5,7 +5,7 @@ from collections import Counter
 
 import pytest
 
-from loadmark.operators.graph import all_upstreams, least_upstream
+from loadmark.operators.graph import all_upstreams, cycle_groups, depths, least_upstream
 from tests.support import rows_of
 
 draw = random.Random(5)
@@ -41,3 +41,16 @@ def test_the_least_label_passes_through_nodes_without_one(frame, links):
             expected[node, min(reached)] += 1
     labelled = frame("node int, label int", labels.items())
     assert rows_of(least_upstream(frame("node int, upstream int", links), labelled)) == expected
+
+
+def test_nodes_that_reach_each_other_form_groups(frame):
+    rings = [(n, n + 1 if n % 3 < 2 else n - 2) for n in range(12)]
+    links = [*rings, (2, 3), (5, 20), (20, 6), (8, 9), (10, 7), (21, 21), (22, 0)]
+    groups = rows_of(cycle_groups(frame("node int, upstream int", links)))
+    assert groups == Counter((node, min(node // 3 * 3, 6)) for node in range(12))
+
+
+def test_a_depth_is_that_of_the_longest_path(frame):
+    links = [(n, n + 1) for n in range(20)] + [(0, 20), (30, 18), (30, 19), (31, 5), (31, 32), (32, 0)]
+    expected = {n: 20 - n for n in range(20)} | {30: 3, 31: 22, 32: 21}
+    assert rows_of(depths(frame("node int, upstream int", links))) == Counter(expected.items())

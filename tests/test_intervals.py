@@ -8,6 +8,7 @@ import pytest
 
 from loadmark.functions.dates import EPOCH
 from loadmark.operators import intervals
+from loadmark.operators.ordered import KeyOrder
 from loadmark.operators.versions import SHORT_HISTORY, VersionLookup
 from tests.support import bag, rows_of
 
@@ -43,6 +44,22 @@ def test_the_version_that_started_last_wins(frame, as_if_large, longest):
     assert rows_of(found, "key", "at", "version.number", "fitting_versions") == expected
 
 
+def test_one_long_history_leaves_the_rows_of_other_keys_unsorted(frame, monkeypatch):
+    versions = [(1, n, tick(n), tick(n + 1)) for n in range(10_000)] + [(2, -1, tick(0), None)]
+    dimension = frame("key int, number int, valid_from timestamp, valid_to timestamp", versions)
+    lookup, ordered = VersionLookup(dimension, "key", "number"), []
+    extend = KeyOrder.extend
+
+    def noting_keys(order, rows, **columns):
+        ordered.extend(rows_of(rows, "key"))
+        return extend(order, rows, **columns)
+
+    monkeypatch.setattr(KeyOrder, "extend", noting_keys)
+    facts = frame("key int, at timestamp", [(key, tick(9876)) for key in (1, 2, 3)])
+    found = rows_of(lookup.attach(facts, "at", "key"), "key", "version.number")
+    assert found == bag((1, 9876), (2, -1), (3, None)) and ordered == [(1,)]
+
+
 @pytest.mark.parametrize("constant_borders", [intervals.MAX_CONSTANT_BORDERS, 5])
 def test_rows_count_once_for_each_window_with_one_of_their_stamps(
     frame, as_if_large, monkeypatch, constant_borders

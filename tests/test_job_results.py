@@ -1,6 +1,7 @@
 """Every job with one exact result returns what its SQL definition says."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -28,16 +29,39 @@ NEW_KEYS = {
     "load_transaction_dim": "dim_key",
     "scd2_late_changes": "account_key",
     "infer_late_members": "account_key",
+    "release_quarantined_rows": "tx_key",
+    "rekey_revenue_fact": "account_key",
 }
+# In these results a surrogate key repeats wherever these columns do.
+KEYED_BY = {
+    "release_quarantined_rows": ["tax_hash"],
+    "rekey_revenue_fact": ["account_id", "valid_from"],
+}
+
+
+def assert_as_defined(result, folder, name):
+    assert_matches_sql(result, folder, definition(name), NEW_KEYS.get(name), KEYED_BY.get(name, ()))
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(JOBS[name](spark, data_dir), data_dir, definition(name), NEW_KEYS.get(name))
+    assert_as_defined(JOBS[name](spark, data_dir), data_dir, name)
 
 
 @pytest.mark.parametrize("name", EXACT)
 def test_with_nulls_repeats_and_busy_keys(spark, awkward_dir, as_if_large, name):
     result = JOBS[name](spark, awkward_dir)
     assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
-    assert_matches_sql(result, awkward_dir, definition(name), NEW_KEYS.get(name))
+    assert_as_defined(result, awkward_dir, name)
+
+
+@pytest.mark.parametrize("name", ["incremental_load", "evolve_target_schema", "load_account_dim"])
+def test_when_partitioned_folders_are_taken_over(spark, data_dir, tmp_path, name):
+    partitioned = {"tx_target": "is_valid", "etl_runs": "status", "account_dim": "is_current"}
+    for table in Path(data_dir).glob("*.parquet"):
+        if table.stem in partitioned:
+            rows = spark.read.parquet(str(table))
+            rows.write.parquet(str(tmp_path / table.name), partitionBy=partitioned[table.stem])
+        else:
+            (tmp_path / table.name).symlink_to(table)
+    assert_as_defined(JOBS[name](spark, str(tmp_path)), data_dir, name)

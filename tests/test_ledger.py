@@ -1,6 +1,8 @@
 """The run ledger, the windows that follow from it, and the arguments that override them."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
+from pathlib import Path
 
 import pytest
 
@@ -19,9 +21,9 @@ from loadmark.ledger.store import (
 )
 from loadmark.plans.arguments import NEXT_WINDOW, LoadRequest, parse_arguments
 from loadmark.plans.windows import WindowRules, backfill_days
-from loadmark.session import overridden
+from loadmark.sources.table import BatchId
 from loadmark.sources.window import LoadWindow
-from tests.support import ask_duckdb, bag, rows_of
+from tests.support import ask_duckdb, bag, overridden, rows_of
 
 
 def january(day):
@@ -44,7 +46,7 @@ def test_only_the_latest_complete_run_of_a_target_holds_its_mark(warehouse):
     record(ledger, "s.t", ERROR, january(30))
     record(ledger, "s.t", IN_PROGRESS, None)
     position = Ledger(warehouse).position("s.t")
-    assert (position.mark, position.last_key) == (january(5), 5)
+    assert (position.mark, ledger.last_key()) == (january(5), 5)
     assert rows_of(ledger.runs().where("etl_runs_key > 3"), "status", "sources") == bag(
         (ERROR, "a, b"), (IN_PROGRESS, "a, b")
     )
@@ -56,6 +58,39 @@ def test_runs_that_start_together_get_different_keys(warehouse):
     assert [ledger.open(at, [], FULL, WINDOW).etl_runs_key for at in positions] == [1, 2]
 
 
+def test_many_runs_at_once_all_open_and_close(warehouse):
+    def load(number):
+        return record(Ledger(warehouse), f"s.t{number}", COMPLETE, january(2))
+
+    with ThreadPoolExecutor(32) as pool:
+        assert len(list(pool.map(load, range(32)))) == 32
+    expected = bag(*((key, COMPLETE) for key in range(1, 33)))
+    assert rows_of(Ledger(warehouse).runs(), "etl_runs_key", "status") == expected
+
+
+def test_a_mark_is_read_from_the_files_of_its_target_alone(warehouse):
+    ledger = Ledger(warehouse)
+    for target in "s.t", "s.other":
+        record(ledger, target, COMPLETE, january(9))
+    others = list(Path(warehouse.root).glob("**/s.other/*.parquet"))
+    for file in others:
+        file.write_text("deliberately corrupted for this test")
+    assert others and ledger.position("s.t").mark == january(9)
+
+
+def test_a_run_that_closes_while_the_ledger_is_rewritten_is_not_lost(warehouse):
+    ledger = Ledger(warehouse)
+    run = record(ledger, "s.t", IN_PROGRESS, None)
+
+    def keep_all(events):
+        ledger.close(run, COMPLETE, 1, (january(1), january(7)))
+        return events
+
+    ledger.rewrite(keep_all)
+    assert ledger.position("s.t").mark == january(7)
+    assert record(ledger, "s.t", ERROR, None).etl_runs_key == 2
+
+
 def test_the_ledger_can_be_read_as_of_any_time(warehouse):
     ledger = Ledger(warehouse, clock=iter([january(2), january(4)]).__next__)
     record(ledger, "s.t", COMPLETE, january(1))
@@ -72,7 +107,7 @@ def test_runs_name_the_environment_of_their_session(spark, warehouse):
 def test_a_batch_of_a_stream_is_logged_once(warehouse):
     ledger = Ledger(warehouse)
     for target, batch_no in ("s.a", 0), ("s.a", 0), ("s.b", 0), ("s.a", 1):
-        ledger.log_batch(target, ["feed"], batch_no, WINDOW, 3)
+        ledger.log_batch(target, ["feed"], BatchId(batch_no), WINDOW, 3)
     assert rows_of(ledger.events(), "target_table") == bag(("s.a",), ("s.b",), ("s.a",))
 
 
@@ -107,14 +142,14 @@ def test_the_retention_report_adds_up(spark, awkward_dir, warehouse):
     ],
 )
 def test_the_window_with_a_mark_on_the_10th_as_seen_on_the_20th(rules, request_, start, end):
-    position = Position("s.t", january(10), last_key=1, version=None)
+    position = Position("s.t", january(10))
     window = rules.next_window(request_, position, now=january(20))
     assert window == LoadWindow(january(start), january(end))
 
 
 def test_no_window_without_a_start():
     with pytest.raises(NoMarkError, match="s.t"):
-        WindowRules().next_window(NEXT_WINDOW, Position("s.t", None, 0, None), january(1))
+        WindowRules().next_window(NEXT_WINDOW, Position("s.t", None), january(1))
 
 
 def test_data_dates_are_clamped_to_the_window():

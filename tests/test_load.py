@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from loadmark.errors import MissingColumnError, NoMarkError
 from loadmark.functions.dates import utc
@@ -16,17 +17,29 @@ from loadmark.operators.merge import MergeCounts
 from loadmark.operators.transform import Transform
 from loadmark.plans.arguments import LoadRequest
 from loadmark.plans.backfill import backfill
+from loadmark.plans.continuous import load_continuously
+from loadmark.plans.deletes import flag_deleted_rows
 from loadmark.plans.evolution import AddColumn, SetDefault, evolve
 from loadmark.plans.load import SOURCE_COLUMNS, LoadJob
 from loadmark.plans.preview import preview
-from loadmark.plans.settings import AUDIT_COLUMNS, LoadSettings
+from loadmark.plans.quarantine import Release, latest_corrections
+from loadmark.plans.settings import AUDIT_COLUMNS, FeedSettings, LoadSettings
 from loadmark.plans.windows import WindowRules
 from loadmark.session import shared_folder
 from loadmark.sources.files import FileSource
+from loadmark.sources.layout import Layout
 from loadmark.sources.source import ConnectorSource
 from loadmark.sources.stage_file import read_stage_files
 from loadmark.sources.table import TableSpec
-from tests.support import bag, rows_of, write_rows
+from tests.support import (
+    Stopped,
+    bag,
+    changed_partitions,
+    rows_of,
+    stopping_after,
+    until_done,
+    write_rows,
+)
 
 
 def march(day):
@@ -82,7 +95,7 @@ def test_a_run_without_a_mark_is_refused_and_writes_nothing(job_over):
     job = job_over(order("a", "1", 2))
     with pytest.raises(NoMarkError, match="shop.orders"):
         job.run()
-    assert job.ledger.table.is_new() and preview(job).isEmpty()
+    assert job.ledger.last_key() == 0 and preview(job).isEmpty()
 
 
 def test_an_empty_run_completes_at_its_start(job_over, no_stage_is_left):
@@ -143,7 +156,7 @@ def test_loading_goes_on_after_a_column_was_added(job_over, warehouse):
 
 def test_a_project_can_bring_its_own_connector_and_code(job_over, tmp_path):
     source = ConnectorSource("shop.raw", "parquet", {"path": f"{tmp_path}/orders.parquet"})
-    job = job_over(order("a", "one", 2), source=source, prepare=lambda r: r.replace("one", "1"))
+    job = job_over(order("a", "one", 2), source=source, prepare=lambda r, _: r.replace("one", "1"))
     job.run(FIRST_TEN_DAYS)
     assert rows_of(job.target.read(), "code", "amount") == bag(("a", 1))
 
@@ -233,7 +246,127 @@ def test_a_backfill_resumes_and_retries_only_what_is_left(job_over, monkeypatch)
     assert resumed == bag((1, COMPLETE, 1), (2, ERROR, 1), (3, COMPLETE, 2))
     retried = rows_of(backfill(repaired, *period, retry_failed=True), *shown)
     assert retried == bag((1, COMPLETE, 1), (2, COMPLETE, 3), (3, COMPLETE, 2))
-    assert repaired.ledger.position(ORDERS.name).last_key == 4
+    assert repaired.ledger.last_key() == 4
+
+
+def test_a_backfill_stopped_right_after_a_run_does_not_repeat_it(job_over, monkeypatch):
+    period = date(2025, 3, 1), date(2025, 3, 21), 10
+    job = job_over(order("a", "1", 2), order("b", "2", 12))
+    run = job.run
+    monkeypatch.setattr(job, "run", lambda request: run(request) and 1 / 0)
+    for _ in range(2):
+        with pytest.raises(ZeroDivisionError):
+            backfill(job, *period)
+    assert rows_of(backfill(job, *period), "window_no", "target_rows") == bag((1, 1), (2, 2))
+    assert rows_of(job.ledger.runs(), "status") == {(COMPLETE,): 2}
+
+
+def test_each_of_many_daily_loads_writes_only_its_days_and_reads_the_source_once(spark, job_over):
+    extracted = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            extracted.add(len(batch))
+            yield batch
+
+    orders = [(str(day), "1", utc(2025, 3, day, 9), utc(2025, 3, day + 2, 9)) for day in range(1, 25)]
+    job = job_over(
+        *orders,
+        target=replace(ORDERS, partition_by=Layout("made", days=1)),
+        prepare=lambda rows, _: rows.mapInArrow(count, rows.schema),
+    )
+    job.run(FIRST_TEN_DAYS)
+    for day in range(11, 21):
+        before, extracted.value = job.target.version(), 0
+        job.run(LoadRequest(FULL, date(2025, 3, day), 1))
+        written = {f"2025-03-{made:02}" for made in (day - 2, day)}
+        assert changed_partitions(before, job.target.version()) == written and extracted.value == 2
+    assert len(rows_of(job.target.read(), "id")) == job.target.read().count() == 20
+
+
+def test_a_project_whose_loads_are_full_goes_on_from_its_mark_beyond_now(job_over):
+    job = job_over(order("a", "1", 8), now=march(9), windows=WindowRules(10, load_type=FULL))
+    with pytest.raises(NoMarkError):
+        job.run()
+    job.run(FIRST_TEN_DAYS)
+    run = job.run().run
+    assert (run.load_type, run.start_load_date, run.end_load_date) == (FULL, march(8), march(18))
+
+
+def test_values_that_may_be_unreadable_become_null_and_are_reported(job_over, warehouse):
+    lenient = replace(AMOUNTS, null_if_unreadable=["amount"])
+    job = job_over(order("a", "x", 2), order("b", "x", 2), order("c", "3", 2), transform=lenient)
+    job.run(FIRST_TEN_DAYS)
+    assert rows_of(job.target.read(), "amount") == bag((None,), (None,), (3,))
+    assert rows_of(warehouse.read("shop.orders_unreadable")) == bag((1, "amount", "x", 2))
+
+
+def test_flags_follow_rows_that_vanish_and_return_and_leave_the_mark_alone(job_over):
+    job_over(order("a", "1", 2), order("b", "2", 3)).run(FIRST_TEN_DAYS)
+    flags = "code", "is_deleted", "deleted_at", "etl_runs_key"
+
+    flag_deleted_rows(job := job_over(order("a", "too bad to load", 20), order("B", "2", 3)))
+    assert rows_of(job.target.read(), *flags) == bag(("a", False, None, 1), ("b", True, NOW, 2))
+    flagged = job.target.version()
+    flag_deleted_rows(job)
+    assert job.target.version() == flagged
+
+    flag_deleted_rows(job := job_over(order("a", "1", 2), order("b", "2", 1), order("c", "3", 4)))
+    assert job.run().run.prev_max_date == march(3)
+    assert rows_of(job.target.read(), *flags) == bag(
+        ("a", False, None, 1), ("b", False, None, 4), ("c", False, None, 5)
+    )
+    counts = rows_of(job.ledger.runs().where("etl_runs_key IN (2, 3, 4)"), "num_of_records")
+    assert counts == bag((1,), (0,), (0,))
+
+
+def test_repaired_rows_leave_the_quarantine_once_whenever_the_release_stops(
+    job_over, warehouse, frame
+):
+    # A row is identified by the day on which it was made.
+    orders = [order("a", "1", 1, 5), order("b", "1", 2, 9), *[order("a", "x", 3, 5)] * 2]
+    orders += [order("b", "x", 4), order(None, "7", 5), order("d", "x", 6), order("e", "x", 7)]
+    job = job_over(*orders, newest_by=("changed", "made"))
+    job.run(FIRST_TEN_DAYS)
+    repairs = [(3, 1, None, "2"), (3, 2, None, "3"), (3, 3, None, None), (4, 1, None, "4")]
+    repairs += [(5, 1, "c", None), (6, 1, None, "y"), (1, 1, None, "9")]
+    columns = "made timestamp, turn int, code string, amount string"
+    repairs = frame(columns, [(march(day), *rest) for day, *rest in repairs])
+    release = Release(job, latest_corrections(repairs, "made", ["turn"]), "made")
+
+    for last_written in "shop.orders_quarantine_released", "shop.orders":
+        with stopping_after(last_written), pytest.raises(Stopped):
+            release.run()
+    release.run()
+    versions = job.target.version(), warehouse.table("shop.orders_quarantine").version()
+    release.run()
+    assert versions == (job.target.version(), warehouse.table("shop.orders_quarantine").version())
+    assert rows_of(job.target.read(), "code", "amount") == bag(("a", 3), ("b", 1), ("c", 7))
+    outcomes = enumerate(["updated", "superseded", "inserted", "still_bad", "waiting"], start=3)
+    assert rows_of(release.outcomes(), "made", "outcome") == bag(*((march(n), o) for n, o in outcomes))
+    assert rows_of(warehouse.read("shop.orders_quarantine"), "raw.code") == bag(("d",), ("e",))
+    assert warehouse.read("shop.orders_quarantine_released").agg(F.sum("copies")).first()[0] == 4
+    assert job.ledger.position(ORDERS.name).mark == march(9)
+
+
+def test_a_continuous_load_takes_what_arrives_whenever_it_stops(
+    job_over, warehouse, tmp_path, request
+):
+    feed = FeedSettings(str(tmp_path / "inbox"))
+    job = job_over(order("a", "9", 2), order("b", "1", 5), newest_by=("changed", "amount"), feed=feed)
+    job.run(FIRST_TEN_DAYS)
+    request.getfixturevalue("stop_after_each_write")
+    columns = "code string, amount string, made timestamp, changed timestamp"
+    deliveries = [
+        [order("a", "5", 2), order("b", "2", 4), order("c", "x", 3)],
+        [order("a", "4", 2), order("c", "3", 3)],
+    ]
+    for number, orders in enumerate(deliveries):
+        write_rows(tmp_path / "inbox" / f"{number}.parquet", columns, orders)
+        assert until_done(lambda: load_continuously(job, until_loaded=True)) >= 2
+    assert rows_of(job.target.read(), "code", "amount") == bag(("a", 5), ("b", 1), ("c", 3))
+    assert rows_of(warehouse.read("shop.orders_quarantine"), "raw.amount") == bag(("x",))
+    assert rows_of(job.ledger.runs(), "status", "data_max_date") == {(COMPLETE, march(5)): 3}
 
 
 def test_stopped_attempts_stay_in_progress_and_share_their_start(spark, data_dir, warehouse):

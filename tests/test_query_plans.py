@@ -15,7 +15,7 @@ from tests.support import plan_of
 
 def test_the_change_window_reaches_the_scan(spark, data_dir):
     window = LoadWindow(utc(2025, 12, 1), utc(2025, 12, 2))
-    plan = plan_of(projects.transactions(data_dir).extract(spark, window))
+    plan = plan_of(projects.transactions(data_dir).extract(spark, window, window.end))
     assert re.search(r"PushedFilters: \[Or\(And\(.*source_created_at.*source_updated_at", plan)
 
 

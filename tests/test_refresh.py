@@ -12,7 +12,7 @@ from loadmark.ledger.store import COMPLETE, ERROR, Ledger
 from loadmark.operators.scd import UNKNOWN_MEMBER, range_defects
 from loadmark.plans.refresh import Stage, read_filled, run_stages
 from loadmark.plans.summary import Summary
-from tests.support import ask_duckdb, bag, rows_of, until_done
+from tests.support import ask_duckdb, bag, changed_partitions, rows_of, until_done
 
 
 def test_a_chain_halts_at_a_failed_stage_and_resumes_there(warehouse):
@@ -35,6 +35,11 @@ def test_a_chain_halts_at_a_failed_stage_and_resumes_there(warehouse):
     assert rows_of(ledger.runs(), "target_table", "status") == bag(
         ("s.a", COMPLETE), ("s.b", ERROR), ("s.b", COMPLETE), ("s.c", COMPLETE)
     )
+    for stages in chain, chain[:2], chain:
+        calls.clear()
+        calls.append("again")
+        run_stages(ledger, stages, AS_OF)
+        assert calls == ["again", *"abc"[: len(stages)]]
 
 
 def test_staging_keeps_its_old_content_if_the_new_one_fails(spark, awkward_dir, warehouse):
@@ -61,7 +66,22 @@ def test_a_second_refresh_changes_neither_dimension_nor_report(spark, awkward_di
     keys = rows_of(warehouse.read(dimensions.ACCOUNT_DIM), "account_key")
     assert keys[UNKNOWN_MEMBER,] == 1
     assert rows_of(warehouse.read(facts.REVENUE_FACT), "account_key").keys() <= keys.keys()
-    assert all("/date_key=" in file for file in warehouse.table(facts.REVENUE_FACT).version().files)
+    assert all("/date_key=" in file for file in warehouse.read(facts.REVENUE_FACT).inputFiles())
+
+
+def test_rekeying_survives_a_stop_and_touches_only_dates_with_a_new_key(
+    spark, data_dir, warehouse, monkeypatch
+):
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(facts, "rekey_revenue", lambda *arguments: 1 / 0)
+        facts.rekey_revenue_fact(spark, data_dir, warehouse)
+    fact = warehouse.table(facts.REVENUE_FACT)
+    loaded = fact.version()
+    rekeyed = facts.rekey_revenue_fact(spark, data_dir, warehouse).where("is_rekeyed")
+    dates, corrected = {str(key) for (key,) in rows_of(rekeyed, "date_key")}, fact.version()
+    assert changed_partitions(loaded, corrected) == dates and 0 < len(dates) < len(loaded.folders)
+    facts.rekey_revenue_fact(spark, data_dir, warehouse)
+    assert fact.version() == corrected
 
 
 def test_late_members_are_inferred_once(spark, data_dir, warehouse):

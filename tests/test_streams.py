@@ -1,33 +1,37 @@
 """Streams give the same tables whatever their batches are and wherever they stop."""
 
+import json
 import os
 import random
+import uuid
 from dataclasses import replace
 from datetime import timedelta
 from decimal import Decimal
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from loadmark.errors import TableError
 from loadmark.functions.dates import utc
 from loadmark.jobs import streams
 from loadmark.jobs.inputs import MESSAGE_COLUMNS, input_path
 from loadmark.jobs.sql import definition
 from loadmark.ledger.store import Ledger
-from loadmark.streaming.feed import file_feed, replay
+from loadmark.streaming.feed import file_feed
 from tests.support import Stopped, arrow_table, assert_matches_sql, bag, rows_of, until_done
 
-# Each job with its feed, and whether that has to come in order of arrival.
+# Each job with its feed.
 STREAMS = {
-    streams.stream_upsert_load: ("tx_feed", False),
-    streams.stream_dedupe_and_route: ("tx_feed", False),
-    streams.stream_quality_metrics: ("tx_feed", False),
-    streams.stream_fact_load: ("share_trades", False),
-    streams.stream_scd2_dim: ("account_changes", False),
-    streams.stream_hourly_volume: ("tx_feed", True),
-    streams.stream_sender_sessions: ("tx_feed", True),
-    streams.stream_sliding_revenue: ("share_trades", True),
+    streams.stream_upsert_load: "tx_feed",
+    streams.stream_dedupe_and_route: "tx_feed",
+    streams.stream_quality_metrics: "tx_feed",
+    streams.stream_fact_load: "share_trades",
+    streams.stream_scd2_dim: "account_changes",
+    streams.stream_hourly_volume: "tx_feed",
+    streams.stream_sender_sessions: "tx_feed",
+    streams.stream_sliding_revenue: "share_trades",
 }
 
 
@@ -60,18 +64,52 @@ def messages(*timings):
 
 
 @pytest.mark.parametrize("job", STREAMS)
-def test_other_batches_and_a_stop_after_every_write(
-    spark, awkward_dir, warehouse, feed_of, stop_after_each_write, job
+def test_a_table_that_grows_in_any_order_and_a_stop_after_every_write(
+    spark, awkward_dir, warehouse, tmp_path, stop_after_each_write, monkeypatch, job
 ):
-    table, in_order = STREAMS[job]
-    rows = pq.read_table(input_path(awkward_dir, table))
-    shuffled = rows.take(random.Random(1).sample(range(len(rows)), len(rows)))
-    rows, cut = rows.sort_by("received_at") if in_order else shuffled, len(rows) * 3 // 5
-    feed = feed_of(streams.FEED_COLUMNS[table], rows[:cut], rows[cut:])
-
-    assert until_done(lambda: job(spark, awkward_dir, warehouse, feed)) >= 2
-    result = job(spark, awkward_dir, warehouse, feed)
-    assert_matches_sql(result, awkward_dir, definition(job.__name__))
+    monkeypatch.setattr("loadmark.streaming.feed.SLICES", 1)
+    growing = Path(input_path(tmp_path, STREAMS[job]))
+    growing.mkdir()
+    for table in Path(awkward_dir).iterdir():
+        if table.name != growing.name:
+            (tmp_path / table.name).symlink_to(table)
+    rows = pq.read_table(input_path(awkward_dir, STREAMS[job]))
+    shuffled = random.Random(1).sample(range(len(rows)), len(rows))
+
+    for files in [0], [1, 2, 3]:
+        for number in files:
+            pq.write_table(rows.take(shuffled[number::4]), growing / f"{number}.parquet")
+        assert until_done(lambda: job(spark, str(tmp_path), warehouse)) >= 2
+    assert_matches_sql(job(spark, str(tmp_path), warehouse), awkward_dir, definition(job.__name__))
+
+
+def test_a_stream_that_has_lost_its_checkpoint_is_refused(spark, warehouse, feed_of):
+    first = feed_of(MESSAGE_COLUMNS, messages((1, 1, 1)))
+    streams.stream_quality_metrics(spark, "", warehouse, first)
+    (checkpoint,) = Path(warehouse.root).glob("_checkpoints/*/metadata")
+    checkpoint.write_text(json.dumps({"id": str(uuid.uuid4())}))
+    later = feed_of(MESSAGE_COLUMNS, messages((2, 2, 2)))
+    with pytest.raises(StreamingQueryException, match=TableError.__name__):
+        streams.stream_quality_metrics(spark, "", warehouse, later)
+
+
+def test_a_batch_reads_only_its_own_partitions_of_the_outputs(spark, warehouse, feed_of):
+    def deliver(*timings):
+        feed = feed_of(MESSAGE_COLUMNS, messages(*timings))
+        return streams.stream_dedupe_and_route(spark, "", warehouse, feed)
+
+    week = 7 * 24 * 60
+    deliver(*((number, number * week, number * week) for number in range(1, 6)))
+    files = sorted(Path(warehouse.root).glob("streams/messages_on_time/**/*.parquet"))[1:]
+    contents = [file.read_bytes() for file in files]
+    for file in files:
+        file.write_text("deliberately corrupted for this test")
+    deliver((1, week, week), (9, 9 * week, 9 * week))
+    for file, content in zip(files, contents):
+        file.write_bytes(content)
+    assert len(files) == 4 and sorted(rows_of(deliver(), "message_id").elements()) == [
+        (number,) for number in (1, 2, 3, 4, 5, 9)
+    ]
 
 
 def test_a_late_message_unites_two_sessions(spark, warehouse, feed_of):
@@ -102,9 +140,9 @@ def test_a_message_exactly_a_day_late_still_counts(spark, warehouse, feed_of):
 def test_a_continuous_feed_takes_files_that_arrive_while_it_runs(warehouse, feed_of):
     seen = []
 
-    def handle(batch, batch_no):
+    def handle(batch, batch_id):
         seen.extend(rows_of(batch, "message_id"))
-        if batch_no:
+        if batch_id.number:
             raise Stopped(Stopped.__doc__)
         feed_of(MESSAGE_COLUMNS, messages((2, 2, 2)))
 
@@ -124,12 +162,11 @@ def test_each_batch_has_a_ledger_row_and_each_reject_is_kept_once(
     assert rows_of(warehouse.read("streams.transaction_states_rejects"), "message_id") == bag((2,))
 
 
-@pytest.mark.parametrize("in_order", [False, True])
-def test_a_replay_copies_a_table_only_to_sort_it(spark, warehouse, feed_of, tmp_path, in_order):
-    feed_of(MESSAGE_COLUMNS, *(messages(*((n, 1, n) for n in range(k, 30, 3))) for k in range(3)))
-    table, copy, batches = f"{tmp_path}/inbox", tmp_path / "copy", []
-    feed = replay(spark, table, MESSAGE_COLUMNS, "received_at", str(copy), in_order=in_order)
-    feed.run(warehouse, "test", lambda batch, _: batches.append(sorted(rows_of(batch))))
-    delivered = [row[0] for batch in batches for row in batch]
-    assert len(batches) == 3 and sorted(delivered) == list(range(30))
-    assert copy.exists() == (delivered == sorted(delivered)) == in_order
+def test_a_single_file_comes_in_several_batches_in_order_of_arrival(spark, warehouse, tmp_path):
+    shuffled = random.Random(1).sample(range(30), 30)
+    pq.write_table(messages(*((n, 1, n) for n in shuffled)), file := f"{tmp_path}/feed.parquet")
+    batches = []
+    feed = file_feed(spark, file, MESSAGE_COLUMNS, arrived="received_at")
+    for _ in range(2):
+        feed.run(warehouse, "test", lambda batch, _: batches.append(sorted(rows_of(batch))))
+    assert len(batches) == 3 and [row[0] for batch in batches for row in batch] == list(range(30))

@@ -1,6 +1,7 @@
 """Tables change all or nothing, and merges touch only what they must."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -8,12 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from loadmark.errors import ConcurrentWriteError, QualityError, SettingsError, TableError
+from loadmark.functions.dates import utc
 from loadmark.operators import merge
 from loadmark.operators.merge import MergeCounts
+from loadmark.sources.layout import NULL_PARTITION, Layout
 from loadmark.sources.storage import Storage, WorkFolder
-from loadmark.sources.table import MOST_SMALL_WRITES, TableSpec
+from loadmark.sources.table import HIGHEST_KEY, BatchId, TableSpec
 from loadmark.sources.warehouse import Warehouse
-from tests.support import bag, rows_of, write_rows
+from tests.support import bag, changed_partitions, rows_of, write_rows
 
 COLUMNS = "k int, v string"
 PLAIN = TableSpec("test.plain", COLUMNS, key=("k",))
@@ -76,22 +79,51 @@ def test_a_write_that_fails_midway_changes_nothing(warehouse, frame):
     assert rows_of(table.read()) == bag((1, None))
 
 
-def test_numbered_batches_are_taken_once_and_small_files_put_together(warehouse):
-    table, count = warehouse.create(PLAIN), 2 * MOST_SMALL_WRITES + 5
-    for number in range(count):
-        table.append([{"k": number}], batch=number)
-        table.append([{"k": number}], batch=number)
-    assert rows_of(table.read(), "k") == bag(*((number,) for number in range(count)))
-    assert len(table.version().files) <= MOST_SMALL_WRITES
+def test_numbered_batches_are_taken_once_and_only_compacting_puts_them_together(warehouse):
+    table, everything = warehouse.create(PLAIN), bag(*((number,) for number in range(53)))
+    for number in range(53):
+        table.append([{"k": number}], batch=BatchId(number))
+        table.append([{"k": number}], batch=BatchId(number))
+    assert rows_of(table.read(), "k") == everything and len(table.read().inputFiles()) == 53
+    table.compact()
+    assert rows_of(table.read(), "k") == everything and len(table.read().inputFiles()) == 1
+    assert table.has_batch(BatchId(52)) and not table.has_batch(BatchId(0, "another stream"))
 
 
 def test_reloading_partitions_empties_the_range_and_spares_other_files(warehouse, frame):
     table = warehouse.create(TableSpec("test.parts", COLUMNS, partition_by="k"))
     table.replace(frame(COLUMNS, [(1, "old"), (2, "old"), (3, "old"), (10, "old")]))
-    outside = {file for file in table.version().files if "/k=1" in file}
-    table.replace_partitions(frame(COLUMNS, [(2, "new"), (4, "new"), (10, "new")]), 2, 4)
+    outside = {file for file in table.read().inputFiles() if "/k=1" in file}
+    refill = frame(COLUMNS, [(2, "new"), (4, "new"), (10, "new")])
+    for _ in range(30):
+        table.replace_partitions(refill, {"2", "3", "4"})
     assert rows_of(table.read()) == bag((1, "old"), (2, "new"), (4, "new"), (10, "old"))
-    assert len(outside) == 2 and outside <= table.version().files.keys()
+    assert len(outside) == 2 and outside <= set(table.read().inputFiles())
+
+
+def test_a_column_that_gives_no_plain_folder_names_is_refused(warehouse):
+    with pytest.raises(SettingsError, match="needs a column of type"):
+        warehouse.create(replace(PLAIN, partition_by="v"))
+
+
+def test_a_row_that_changes_its_day_leaves_the_old_one_also_in_inherited_files(
+    warehouse, frame, tmp_path
+):
+    columns = "id bigint, k int, at timestamp"
+    spec = TableSpec("test.dated", columns, ("k",), "id", Layout("at", days=1))
+    first, second, third = (utc(2025, 3, day, 23) for day in (1, 2, 3))
+    old = [(7, 1, first), (8, 2, first), (9, 3, second), (None, 4, None)]
+    table = warehouse.create(spec, write_rows(tmp_path / "old.parquet", columns, old))
+
+    batch = frame("k int, at timestamp", [(1, third), (4, third), (5, second)])
+    moves = {("2025-03-01", "2025-03-03"), (NULL_PARTITION, "2025-03-03"), (None, "2025-03-02")}
+    assert merge.upsert(table, batch).moves.keys() == moves
+    assert table.version().rewritten == ["2025-03-01", NULL_PARTITION]
+    new_key = table.version().properties[HIGHEST_KEY]
+    assert new_key > 9 and rows_of(table.read()) == bag(
+        (7, 1, third), (8, 2, first), (9, 3, second), (None, 4, third), (new_key, 5, second)
+    )
+    assert rows_of(table.read(partitions={"2025-03-02"}), "k") == bag((3,), (5,))
 
 
 def test_files_that_a_table_took_over_are_never_changed(spark, frame, tmp_path):
@@ -137,15 +169,13 @@ MERGES = {
 
 
 @pytest.mark.parametrize("how", MERGES)
-def test_a_merge_rewrites_only_the_files_with_its_keys(warehouse, frame, monkeypatch, how):
-    monkeypatch.setattr(merge, "FEW_FILES", 1)
-    table = warehouse.create(PLAIN)
-    table.append([{"k": 1, "v": "a"}])
-    untouched = table.version().files.keys()
-    table.append([{"k": 2, "v": "a"}, {"k": None, "v": "a"}])
+def test_a_merge_rewrites_only_the_partitions_with_its_keys(warehouse, frame, how):
+    table = warehouse.create(replace(PLAIN, partition_by="k"))
+    table.append([{"k": key, "v": "a"} for key in (1, 2, None)])
+    before = table.version()
     MERGES[how](table, frame(COLUMNS, [(2, "b"), (4, "b")]))
     assert rows_of(table.read()) == bag((1, "a"), (2, "b"), (None, "a"), (4, "b"))
-    assert untouched <= table.version().files.keys()
+    assert changed_partitions(before, table.version()) == {"2", "4"}
 
 
 def test_an_older_row_never_replaces_a_newer_one(warehouse, frame):
