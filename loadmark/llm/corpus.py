@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from loadmark.session import materialize, shuffle_partitions
 
-# The most rows of one or two numbers that a join is told to broadcast.
-MAX_BROADCAST_ROWS = 2_000_000
+# The most rows of a few numbers each that a join is told to broadcast.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def one_per_id(rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)) -> DataFrame:
@@ -33,9 +33,14 @@ def texts_by_id(docs: DataFrame) -> DataFrame:
     return one_per_id(docs.select(F.col("doc_id").cast("long"), "text"))
 
 
-def broadcast_if_few(numbers: DataFrame) -> DataFrame:
-    """Mark a narrow table for broadcast if a count allows it; else joins with it shuffle."""
-    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
+def broadcast_if_few(numbers: DataFrame, entries: int | None = None) -> DataFrame:
+    """Mark a narrow table for broadcast if a count allows it; else joins with it shuffle.
+
+    Args:
+        entries: What to count in place of the rows, if these hold lists.
+    """
+    count = numbers.count() if entries is None else entries
+    return F.broadcast(numbers) if count <= MAX_BROADCAST_ROWS else numbers
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:

@@ -71,15 +71,16 @@ class PassageDedup:
         with WorkFolder(docs.sparkSession, "passages") as work:
             windows = work.keep(self._shared_windows(texts, work))
             voted = work.keep(_overlaps(windows, ["doc_id", "source_id"], self.votes))
-            near = work.keep(self._verified(voted.where("source_id < doc_id"), texts, work))
-
             # Where a document is its own source, its copies vote for it and are verified.
-            own = voted.where("source_id = doc_id")
-            settled = near.select(own.columns).union(own).withColumn("weight", F.lit(-1))
-            unsettled = _overlaps(windows.unionByName(settled), ["doc_id"], self.functions)
-            found = near.select("doc_id", "source_id", "words.*").unionByName(
-                self._verbatim(unsettled, texts, work)
-            )
+            candidates, own = voted.where("source_id < doc_id"), voted.where("source_id = doc_id")
+            all_shared = work.keep(_outside(windows, own, self.functions))
+
+            ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+            suspects = work.keep(only_ids(texts, ids.union(all_shared.select("doc_id")).distinct()))
+            near = work.keep(self._verified(candidates, suspects))
+            unsettled = work.keep(_outside(all_shared.withColumn("weight", F.lit(1)), near, 1))
+            verbatim = self._verbatim(unsettled, suspects, work)
+            found = near.select("doc_id", "source_id", "words.*").unionByName(verbatim)
             return materialize(_per_document(work.keep(found)))
 
     def remove(self, docs: DataFrame) -> DataFrame:
@@ -92,7 +93,8 @@ class PassageDedup:
         repeats = self.repeats(docs)
         added = repeats.columns[1:]
         docs = one_per_id(docs).drop(*added)
-        touched = only_ids(docs, repeats).join(repeats, "doc_id")
+        entries = repeats.agg(F.sum(F.size("spans") + F.size("source_ids"))).first()[0]
+        touched = docs.join(broadcast_if_few(repeats, entries), "doc_id")
         cut = map_texts(touched, _with_spans_cut, touched.schema.toDDL())
         nothing = {"removed_words": F.lit(0), "spans": F.array(), "source_ids": F.array()}
         return without_ids(docs, repeats).withColumns(nothing).unionByName(cut)
@@ -119,13 +121,14 @@ class PassageDedup:
             F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
         )
         shared = work.keep(holders.where("source_id < last_id").drop("last_id"))
-        joined = windows.join(broadcast_if_few(shared), "min_hash")
+        joined = windows.join(shared, "min_hash")
         return joined.select("doc_id", "source_id", "start", "stop", F.lit(1).alias("weight"))
 
-    def _excerpts(self, intervals: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
+    def _excerpts(self, intervals: DataFrame, texts: DataFrame) -> DataFrame:
         """Add to each interval the ``shingles`` of the passages that begin in it."""
         entry = F.struct(*intervals.drop("doc_id").columns)
-        wanted = work.keep(intervals.groupBy("doc_id").agg(F.collect_list(entry).alias("entries")))
+        wanted = intervals.groupBy("doc_id").agg(F.collect_list(entry).alias("entries"))
+        asked = texts.join(broadcast_if_few(wanted, intervals.count()), "doc_id")
 
         def excerpts_of(batch: pa.RecordBatch) -> list:
             shingles, entries = self._shingles(batch["text"]), batch["entries"].flatten()
@@ -136,10 +139,9 @@ class PassageDedup:
             excerpts = Ragged.of_lengths(values, lengths).as_lists()
             return [batch["doc_id"].take(row), *entries.flatten(), excerpts]
 
-        columns = f"{intervals.schema.toDDL()}, shingles array<long>"
-        return map_texts(only_ids(texts, wanted).join(wanted, "doc_id"), excerpts_of, columns)
+        return map_texts(asked, excerpts_of, f"{intervals.schema.toDDL()}, shingles array<long>")
 
-    def _verified(self, candidates: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
+    def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
         """The intervals in which passages do resemble their source, with the ``words`` to cut."""
         needed = math.ceil(2 * self._width * self.similarity / (1 + self.similarity) - 1e-9)
 
@@ -151,12 +153,12 @@ class PassageDedup:
                 found += [np.array([[row, *run]]).T for run in _runs(matches, self._width, needed)]
             row, *places = np.hstack(found)
             start, stop, first, last = places + batch["start"].to_numpy()[row]
-            words = pa.StructArray.from_arrays([first, last + self.shingle_words], ["start", "stop"])
+            ends = [first, last + self.shingle_words]
+            words = pa.StructArray.from_arrays(ends, ["start", "stop"])
             return [batch["doc_id"].take(row), batch["source_id"].take(row), start, stop, words]
 
-        source_ids = candidates.select(F.col("source_id").alias("doc_id")).distinct()
-        sources = only_ids(texts, source_ids).withColumnRenamed("doc_id", "source_id")
-        paired = self._excerpts(candidates, texts, work).join(work.keep(sources), "source_id")
+        sources = texts.withColumnRenamed("doc_id", "source_id")
+        paired = self._excerpts(candidates, texts).join(sources, "source_id")
         columns = f"doc_id long, source_id long, start int, stop int, words {SPAN}"
         return map_texts(paired, verify, columns)
 
@@ -180,8 +182,8 @@ class PassageDedup:
                 start = ranges(batch["start"].to_numpy(), counts).astype(np.int32)
                 yield pa.record_batch([doc_id, start, digest], ["doc_id", "start", "digest"])
 
-        excerpts = self._excerpts(intervals, texts, work)
-        passages = work.keep(excerpts.mapInArrow(passages_of, "doc_id long, start int, digest long"))
+        columns = "doc_id long, start int, digest long"
+        passages = work.keep(self._excerpts(intervals, texts).mapInArrow(passages_of, columns))
         firsts = work.keep(passages.groupBy("digest").agg(F.min("doc_id").alias("source_id")))
         later = passages.join(firsts, "digest").where("source_id < doc_id")
         stop = (F.col("start") + self.words).alias("stop")
@@ -214,6 +216,12 @@ def _overlaps(intervals: DataFrame, keys: Sequence[str], at_least: int) -> DataF
     )
 
 
+def _outside(intervals: DataFrame, settled: DataFrame, depth: int) -> DataFrame:
+    """Per document, where ``intervals`` reach their greatest ``depth`` and nothing is settled."""
+    holes = settled.select("doc_id", "start", "stop", F.lit(-1).alias("weight"))
+    return _overlaps(intervals.select(holes.columns).union(holes), ["doc_id"], depth)
+
+
 def _runs(matches: np.ndarray, width: int, needed: int) -> Iterator[tuple[int, int, int, int]]:
     """Each run of passages with enough matches: its start and stop, its first and last match."""
     so_far = np.concatenate([[0], np.cumsum(matches)])
@@ -239,7 +247,8 @@ def _with_spans_cut(batch: pa.RecordBatch) -> list:
     # After a text's last word comes its end, so that each span has a place to stop at.
     borders = np.insert(word_starts.values, word_starts.bounds[1:], raw.bounds[1:])
     row = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths())
-    start, stop = (borders[word_starts.bounds[row] + row + side.to_numpy()] for side in spans.flatten())
+    first_border = word_starts.bounds[row] + row
+    start, stop = (borders[first_border + side.to_numpy()] for side in spans.flatten())
 
     kept = np.ones(len(raw.values), bool)
     kept[ranges(start, stop - start)] = False
