@@ -8,6 +8,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -16,7 +17,7 @@ from loadmark.llm.arrays import Ragged
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How much text to encode at once, and how many distinct words a worker remembers.
 ENCODE_BYTES = 1 << 22
-REMEMBERED_WORDS = 1 << 19
+REMEMBERED_WORDS = 1 << 21
 _WORDS_PER_CALL = 1024
 
 
@@ -29,8 +30,8 @@ class Vocabulary:
             path starts at the folder in the environment variable ``TOKENIZER_DIR``, if that is set.
         end_id: Appended to each text. The tokenizer adds no special token of its own.
         by_word: Encode each distinct word once, which is several times faster. That gives the
-            same ids if the tokenizer splits where white space follows a word and adds nothing
-            at the start of its input, as byte-level and word-level BPE do. Else turn it off.
+            same ids if the tokenizer splits where white space, a comma or a full stop follows a
+            word, and adds nothing to its input, as byte-level and word-level BPE do.
     """
 
     file: str
@@ -69,20 +70,27 @@ class _Encoder:
         raw = Ragged.of_texts(texts)
         cuts = _word_ends(raw)
         words = Ragged(raw.values, cuts).as_binary().view(pa.large_string())
+        numbered = words.dictionary_encode()
+        per_word = Ragged.of_lists(self._ids_of(numbered.dictionary).take(numbered.indices))
+        return Ragged(per_word.values, per_word.bounds[np.searchsorted(cuts, raw.bounds)])
 
-        # Entries are numbered as they first appear, so the remembered words keep their places.
-        known = len(self._words)
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct = numbered.dictionary
-        calls = range(known, len(distinct), _WORDS_PER_CALL)
-        new_ids = (self._encode_words(distinct[at : at + _WORDS_PER_CALL]) for at in calls)
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """The ids of each word, of which only those go to the tokenizer that are new."""
+        if len(self._words) > REMEMBERED_WORDS:
+            # Frequent words turn up early, so it is the later ones that make room.
+            kept = REMEMBERED_WORDS // 2
+            self._words, self._ids = self._words[:kept], self._ids[:kept]
+        wanted_as = pc.index_in(self._words, distinct)
+        places = np.full(len(distinct), -1)
+        places[wanted_as.drop_null()] = np.flatnonzero(wanted_as.is_valid())
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+
+        calls = range(0, len(new), _WORDS_PER_CALL)
+        new_ids = (self._encode_words(new[at : at + _WORDS_PER_CALL]) for at in calls)
         ids = pa.concat_arrays([self._ids, *new_ids])
-
-        # Frequent words turn up early, so it is the later half that makes room.
-        kept = len(distinct) if len(distinct) <= REMEMBERED_WORDS else REMEMBERED_WORDS // 2
-        self._words, self._ids = distinct[:kept], ids[:kept]
-        per_word = Ragged.of_lists(ids.take(numbered.indices[known:]))
-        return Ragged(per_word.values, per_word.bounds[np.searchsorted(cuts, raw.bounds)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        return ids.take(places)
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
         encoded = self._tokenizer.encode(
@@ -98,12 +106,15 @@ def _encoder_of(definition: str) -> _Encoder:
 
 
 def _word_ends(texts: Ragged) -> np.ndarray:
-    """The borders of the texts, and each place where a blank or line break follows a word."""
+    """The borders of the texts, and where a blank, line break, comma or full stop ends a word."""
     data = texts.values
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = ((data[1:] == 0x20) | (data[1:] == 0x0A)) & (data[:-1] > 0x20)
     # A run of white space must stay whole. In UTF-8, all its non-ASCII kinds start with these.
     is_cut[2:-1] &= data[:-2] != 0xC2
     is_cut[3:-1] &= (data[:-3] < 0xE1) | (data[:-3] > 0xE3)
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    letter = data[marks - 1] | 0x20
+    is_cut[marks[(letter >= ord("a")) & (letter <= ord("z"))]] = True
     is_cut[texts.bounds] = True
     return np.flatnonzero(is_cut)

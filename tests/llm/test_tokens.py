@@ -40,7 +40,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, monkeypatch,
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 500)
     draw, encode = Writer(1), vocabulary.encoder(spark)
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
-    pieces = [*spaces, *"   \n\n" * 6, *"aZ7.'sΣİß́​漢\U0001f600", "'ll", "<|endoftext|>"]
+    pieces = [*spaces, *"   \n\n" * 6, *"aZ7.,'sΣİß́​漢\U0001f600", "'ll", "<|endoftext|>"]
     for _ in range(5):
         texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(300))]
         found = [row.tolist() for row in encode(pa.array(texts))]
