@@ -26,8 +26,9 @@ from loadmark.llm.words import WORDS_AND_SIGNS, token_hashes
 SLOTS = 1 << 15
 DIMENSIONS = 64
 INDEX_SIGNS = (1, -1, 1, -1)
-# The mean and spread of each dimension, the mean's length, the size, and the share of new words.
-FEATURES = 2 * DIMENSIONS + 3
+# The mean and the spread of each dimension. Then the mean's length, the number of vectors, and the
+# shares of them that are distinct and that repeat one of the two before them.
+FEATURES = 2 * DIMENSIONS + 4
 MAX_TRAINING_ROWS = 50_000
 
 
@@ -155,7 +156,8 @@ def pooled(texts: pa.Array, word_vectors: np.ndarray) -> np.ndarray:
             distinct, counts = np.unique(slots, return_counts=True)
             shares, vectors = (counts / len(slots)).astype(np.float32), word_vectors[distinct]
             mean = shares @ vectors
-            row[:DIMENSIONS] = mean
-            row[DIMENSIONS:-3] = np.sqrt(np.maximum(shares @ vectors**2 - mean**2, 0))
-            row[-3:] = np.sqrt(mean @ mean), np.log1p(len(slots)), len(distinct) / len(slots)
+            spread = np.sqrt(np.maximum(shares @ vectors**2 - mean**2, 0))
+            echoes = np.count_nonzero((slots[2:] == slots[1:-1]) | (slots[2:] == slots[:-2]))
+            variety = len(distinct) / len(slots), echoes / len(slots)
+            row[:] = np.hstack([mean, spread, np.sqrt(mean @ mean), np.log1p(len(slots)), variety])
     return features

@@ -16,7 +16,7 @@ def test_held_out_documents_are_classified_and_the_probabilities_are_honest(spar
     scores = quality_scores(spark, large_dir).where("held_out")
     rows = scores.join(quality_labels(spark, large_dir), "doc_id").toPandas()
     good, bad = rows[rows.label == 1], rows[rows.label == 0]
-    assert good.predicted.mean() > 0.99 and bad.predicted.mean() < 0.25
+    assert good.predicted.mean() > 0.99 and bad.predicted.mean() < 0.05
     assert rows.score.between(0, 1).all() and abs(rows.score.mean() - rows.label.mean()) < 0.02
 
 
