@@ -71,8 +71,8 @@ class Ragged:
 
     def as_binary(self) -> pa.Array:
         """Each row as the bytes of its values."""
-        buffers = [None, pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)]
-        return pa.Array.from_buffers(pa.large_binary(), len(self), buffers)
+        offsets, data = pa.py_buffer(self.bounds * self.values.itemsize), pa.py_buffer(self.values)
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, offsets, data])
 
 
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:

@@ -69,7 +69,8 @@ def with_total_before(rows: DataFrame, name: str, amount: Column, order: Column)
     Rows are summed within ranges of ``order``. Only one total per range, so one per shuffle
     partition, passes through a single task and is broadcast.
     """
-    ranged = materialize(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
     totals = ranged.groupBy("_range").agg(F.sum(amount).alias("total"))
     earlier = F.sum("total").over(Window.orderBy("_range")) - F.col("total")
     offsets = F.broadcast(totals.select("_range", earlier.alias("_earlier")))

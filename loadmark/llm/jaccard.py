@@ -101,7 +101,7 @@ class JaccardJoin:
         return -(-self.percent * size // 100)
 
     def _sets(self, batch: pa.RecordBatch) -> Ragged:
-        return Ragged.of_rows([sorted_set(row) for row in shingle_hashes(batch["text"], self.width)])
+        return Ragged.of_rows(list(map(sorted_set, shingle_hashes(batch["text"], self.width))))
 
     def _tiled(self, docs: DataFrame, work: WorkFolder) -> tuple[DataFrame, DataFrame, DataFrame]:
         """All documents with their class, the sets that passed the screen, and the tiles."""
@@ -152,7 +152,7 @@ class JaccardJoin:
         return own.where(too_few_left).drop("count")
 
     def _members(self, sets: DataFrame, work: WorkFolder) -> DataFrame:
-        """Each tile's sets, with the ``capacity`` of a chunk and the tile's number of ``chunks``."""
+        """Each tile's sets, with the ``capacity`` of a chunk and the number of ``chunks``."""
         postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         counts = postings.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("holder")

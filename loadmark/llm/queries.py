@@ -23,6 +23,24 @@ from loadmark.session import scratch_folder
 BYTE_BPE = Vocabulary("byte_bpe_50k.json", end_id=2)
 WORD_BPE = Vocabulary("word_bpe_49k.json", end_id=1)
 
+# What ``nearest_vectors`` returns, in DuckDB's SQL.
+NEAREST_VECTORS_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)::BIGINT) AS weights
+    FROM embeddings WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id, coalesce(list_sum(
+        list_transform(list_zip(query.weights, other.weights), lambda pair: pair[1] * pair[2])
+    ), 0)::BIGINT AS score
+    FROM vectors query JOIN vectors other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 100 = 0
+)
+SELECT query_id,
+    row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+    vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
 
 def in_fold(fold: int, folds: int) -> Column:
     """Whether a row's ``doc_id`` falls into one of several folds, the same in any engine."""

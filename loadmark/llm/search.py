@@ -6,6 +6,7 @@ scores. The best of each block are picked by partitioning that array, and Spark
 """
 
 import math
+from collections.abc import Callable
 from functools import partial
 
 import numpy as np
@@ -81,7 +82,7 @@ def _each_of(blocks: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
 
 
-def _block_search(k: int):
+def _block_search(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
     def search(queries: pa.Table, block: pa.Table) -> pa.Table:
         found = [np.zeros((3, 0), np.int64)]
         if len(queries) and len(block):

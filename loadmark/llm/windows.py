@@ -2,8 +2,8 @@
 
 The Cartesian tree of a text's token hashes has the smallest hash at its root and the tokens left
 and right of it as subtrees. Every passage that lies within a node's span and holds the node's
-token has that token as its min-hash. Only nodes that span a whole passage matter, about 2n / (w + 1)
-of them for n tokens and passages of w, and together they hold every passage exactly once.
+token has that token as its min-hash. Only nodes that span a whole passage matter. For n tokens and
+passages of w there are about 2n / (w + 1), and together they hold every passage exactly once.
 """
 
 from typing import NamedTuple

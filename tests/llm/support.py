@@ -1,8 +1,15 @@
 """Made-up texts, and plain definitions to hold the operators against."""
 
+import os
 import random
 import re
 import string
+from functools import cache
+from itertools import combinations
+
+from tokenizers import Tokenizer
+
+from loadmark.llm.tokens import FOLDER_VARIABLE
 
 DOCS = "doc_id long, text string"
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
@@ -24,6 +31,29 @@ def shingles_of(text, width=5):
     return [tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words)))]
 
 
+def jaccard_by_brute_force(texts):
+    """The set of each text, the overlap of each linked pair, and each text's component."""
+    sets = {doc_id: set(shingles_of(text)) for doc_id, text in texts.items()}
+    links, component = {}, {doc_id: doc_id for doc_id in sets}
+    for low, high in combinations(sorted(sets), 2):
+        overlap = len(sets[low] & sets[high])
+        if overlap and 100 * overlap >= 80 * (len(sets[low]) + len(sets[high]) - overlap):
+            links[high, low] = overlap
+            kept, gone = sorted([component[low], component[high]])
+            component = {node: kept if old == gone else old for node, old in component.items()}
+    return sets, links, component
+
+
+@cache
+def tokenizer(file):
+    return Tokenizer.from_file(os.path.join(os.environ[FOLDER_VARIABLE], file))
+
+
+def ids_of(text, vocabulary):
+    encoded = tokenizer(vocabulary.file).encode(text or "", add_special_tokens=False)
+    return [*encoded.ids, vocabulary.end_id]
+
+
 class Writer(random.Random):
     """Writes nonsense from a seed."""
 

@@ -37,7 +37,10 @@ def test_deltas_edits_and_regenerations_fold_into_the_final_messages(frame):
     ]
     random.Random(1).shuffle(log)
     assert rows_of(fold_events(frame(EVENTS, log).withColumn("log", F.lit(1)))) == bag(
-        (1, 0, "user", "Hello"), (1, 1, "assistant", "Hi!!"), (2, 0, "user", "Back"), (None, None, None, "abc")
+        (1, 0, "user", "Hello"),
+        (1, 1, "assistant", "Hi!!"),
+        (2, 0, "user", "Back"),
+        (None, None, None, "abc"),
     )
 
 
@@ -55,7 +58,7 @@ def test_the_template_and_the_loss_mask(frame):
 @pytest.mark.parametrize("template", [Template(), Template("[begin]", "{end}")])
 def test_any_role_and_text_is_read_back_exactly(frame, template):
     draw = random.Random(2)
-    pieces = [template.opening, template.closing, "&", "#", "60;", "38;", "10;", "\n", "\\", "\U0001f600"]
+    pieces = [template.opening, template.closing, "60;", "38;", "10;", *"&#\n\\\U0001f600"]
 
     def junk():
         return "".join(draw.choices(pieces, k=draw.randrange(7)))
@@ -71,7 +74,8 @@ def test_any_role_and_text_is_read_back_exactly(frame, template):
     found = {conv_id: (list(map(tuple, turns)), loss) for conv_id, turns, loss in read.collect()}
     for conv_id in range(121):
         turns = [row[2:] for row in rows if row[0] == conv_id]
-        assert found[conv_id] == (turns, "".join(text for role, text in turns if role == "assistant"))
+        answers = "".join(text for role, text in turns if role == "assistant")
+        assert found[conv_id] == (turns, answers)
 
 
 def test_a_long_conversation_comes_in_parts_and_ties_have_an_order(frame):
@@ -85,7 +89,7 @@ def test_an_empty_log_renders_nothing(frame):
     assert render(fold_events(frame(EVENTS, []))).count() == 0
 
 
-@pytest.mark.parametrize("markers", [("", "</t>"), ("<t>", "<t>"), ("<<t>", "</t>"), ("#t", "</t>")])
+@pytest.mark.parametrize("markers", [("", "</>"), ("<t>", "<t>"), ("<<t>", "</>"), ("#t", "</>")])
 def test_markers_that_could_not_be_escaped_are_refused(markers):
     with pytest.raises(SettingsError):
         Template(*markers)

@@ -20,7 +20,8 @@ def test_hashes_agree_exactly_where_the_terms_in_a_lexicon_do(frame):
 
     terms = [frozenset(re.findall(r"\w+", text.lower())) for text in texts]
     counts = Counter(term for own in terms for term in own)
-    named = frame("word string", [(term,) for term in counts]).withColumn("term", F.xxhash64("word"))
+    named = frame("word string", [(term,) for term in counts])
+    named = named.withColumn("term", F.xxhash64("word"))
     codes = dict(rows_of(named.join(lexicon, "term"), "word", "code").keys())
     assert codes.keys() == {term for term, n in counts.items() if 2 <= len(texts) / n <= 30}
     for subset in range(method.subsets):

@@ -1,5 +1,3 @@
-from itertools import combinations
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +7,7 @@ from loadmark.llm.components import connected_components
 from loadmark.llm.jaccard import JaccardJoin
 from loadmark.llm.tiles import bitmaps, overlap_bounds, similar_sets
 from loadmark.sources.storage import WorkFolder
-from tests.llm.support import DOCS, ODD_TEXTS, Writer, by_id, shingles_of
+from tests.llm.support import DOCS, ODD_TEXTS, Writer, by_id, jaccard_by_brute_force
 from tests.support import bag, rows_of
 
 
@@ -35,29 +33,17 @@ def corpus():
     return {3 * number - 50: text for number, text in enumerate(texts)}
 
 
-def brute_force(texts):
-    sets = {doc_id: set(shingles_of(text)) for doc_id, text in texts.items()}
-    links, component = {}, {doc_id: doc_id for doc_id in sets}
-    for low, high in combinations(sorted(sets), 2):
-        overlap = len(sets[low] & sets[high])
-        if overlap and 100 * overlap >= 80 * (len(sets[low]) + len(sets[high]) - overlap):
-            links[high, low] = overlap
-            kept, gone = sorted([component[low], component[high]])
-            component = {node: kept if old == gone else old for node, old in component.items()}
-    return sets, links, component
-
-
 @pytest.mark.parametrize("chunk_sets", [512, 3])
 def test_components_are_those_of_all_pairs(frame, as_if_large, chunk_sets):
     texts = corpus()
-    sets, _, component = brute_force(texts)
+    sets, _, component = jaccard_by_brute_force(texts)
     found = JaccardJoin(chunk_sets=chunk_sets).components(frame(DOCS, list(texts.items())))
     assert rows_of(found) == bag(*((node, len(sets[node]), component[node]) for node in texts))
 
 
 def test_pairs_are_all_links_between_different_sets(frame):
     texts = corpus()
-    sets, links, _ = brute_force(texts)
+    sets, links, _ = jaccard_by_brute_force(texts)
     first = {node: min(other for other in sets if sets[other] == own) for node, own in sets.items()}
     pairs, classes = JaccardJoin(chunk_sets=7).pairs(frame(DOCS, list(texts.items())))
     between_firsts = [(*pair, n) for pair, n in links.items() if all(first[i] == i for i in pair)]

@@ -52,7 +52,7 @@ def test_documents_are_drawn_as_often_as_their_inclusion_probabilities_say(spark
     )
     liked = (F.col("doc_id") % 2).cast("double")
     mix = mix_sources(docs, frame(WEIGHTS, [("web", 1.0)]), share=1.4, preference=liked)
-    drawn = mix.allocation.groupBy("inclusion").agg(F.avg("copies") - 1).orderBy("inclusion").collect()
+    drawn = sorted(mix.allocation.groupBy("inclusion").agg(F.avg("copies") - 1).collect())
     assert [row[0] for row in drawn] == pytest.approx([0.28, 0.52])
     assert [row[1] for row in drawn] == pytest.approx([0.28, 0.52], abs=0.02)
     assert mix.documents.count() == 8400

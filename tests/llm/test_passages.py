@@ -42,7 +42,8 @@ def test_the_first_document_keeps_a_passage_and_later_ones_lose_just_that(frame)
 
     left = {2: f"Ä {own[1]}\n{own[2]} ü", 3: f"{own[3]} ", 6: ""}
     assert {doc_id: row["text"] for doc_id, row in found.items()} == texts | left
-    assert {i: row["removed_words"] for i, row in found.items() if row["spans"]} == {2: 60, 3: 60, 6: 60}
+    removed = {doc_id: row["removed_words"] for doc_id, row in found.items() if row["spans"]}
+    assert removed == {2: 60, 3: 60, 6: 60}
     assert found[2]["spans"] == [{"start": 71, "stop": 131}] and found[2]["source_ids"] == [-1]
     assert {row["start"] for row in found.values()} == {1}
 
@@ -70,7 +71,8 @@ def test_no_verbatim_repeat_is_missed_and_nothing_unlike_its_source_is_cut(frame
         similar = set()
         for source_id in row["source_ids"]:
             source = set(shingles_of(texts[source_id]))
-            matches = np.convolve([one in source for one in shingles_of(text)], np.ones(46), "valid")
+            held = [one in source for one in shingles_of(text)]
+            matches = np.convolve(held, np.ones(46), "valid")
             similar.update(at + n for at in np.flatnonzero(matches >= 41) for n in range(50))
             assert source_id < doc_id
         assert repeated <= cut <= similar

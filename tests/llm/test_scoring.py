@@ -41,7 +41,7 @@ class SequentialTrees:
 @pytest.mark.parametrize(("depth", "max_frequent"), [(4, 1 << 22), (2, 30)])
 def test_scores_are_those_of_the_sequential_algorithm(frame, depth, max_frequent):
     write = Writer(1)
-    texts = dict(enumerate([*ODD_TEXTS * 2, *(write.text(size, 12) for size in (5, 9, 30, 40, 400))]))
+    texts = dict(enumerate([*ODD_TEXTS * 2, *(write.text(n, 12) for n in (5, 9, 30, 40, 400))]))
     rows = [*texts.items(), (4, texts[4]), (None, "no id")]
     docs = frame(DOCS, rows).withColumns({"score": F.lit(0), "held_out": F.lit("old")})
     found = by_id(score_documents(docs, F.col("doc_id") % 3 == 2, depth, max_frequent))

@@ -18,17 +18,18 @@ def test_results_are_those_of_comparing_all_vectors(frame, block_components):
     values = [[-0.5, 0.25, 1.0001]] * 2 + [[0.0] * 6 + [-0.0003, 2.0]] * 6
     usable = {n: [draw.choice(of_term) for of_term in values] for n in range(-20, 100)}
     usable |= {104: [], 108: [1.0], 112: [0.5] * 12, 116: [0.0] * 8}
-    unusable = [(120, None), (124, [9.0, None]), (128, [math.nan]), (132, [-math.inf]), (None, [9.0])]
-    vectors = frame(VECTORS, [*usable.items(), *unusable, (4, usable[4])])
+    unusable = [(120, None), (124, [9.0, None]), (128, [math.nan]), (132, [-math.inf])]
+    vectors = frame(VECTORS, [*usable.items(), *unusable, (4, usable[4]), (None, [9.0])])
     vectors = vectors.withColumns({"score": F.lit(1), "weights": F.lit("x")})
 
     expected = []
     whole = {n: [math.floor(1024 * x) for x in vector] for n, vector in usable.items()}
     for query in (n for n in whole if n % 4 == 0):
-        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole if n != query}
-        best = sorted(scores, key=lambda n: (-scores[n], n))[:10]
+        scores = {n: sum(a * b for a, b in zip(whole[query], whole[n])) for n in whole}
+        best = sorted(scores.keys() - {query}, key=lambda n: (-scores[n], n))[:10]
         expected += [(query, rank, n, scores[n]) for rank, n in enumerate(best, start=1)]
-    found = top_k_search(vectors.where("vec_id % 4 = 0"), vectors, block_components=block_components)
+    queries = vectors.where("vec_id % 4 = 0")
+    found = top_k_search(queries, vectors, block_components=block_components)
     assert rows_of(found) == bag(*expected)
 
 

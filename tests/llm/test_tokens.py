@@ -1,9 +1,7 @@
 """Token ids, their packing into sequences, and their files."""
 
-import os
 from collections import Counter
 from dataclasses import replace
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -11,26 +9,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from loadmark.llm import addressable, tokens
 from loadmark.llm.packing import OpenBins, assemble_sequences, cut_pieces, place_pieces
 from loadmark.llm.queries import BYTE_BPE, WORD_BPE
 from loadmark.llm.token_files import TokenFile, read_token_files, write_token_files
-from tests.llm.support import DOCS, ODD_TEXTS, Writer, by_id
+from tests.llm.support import DOCS, ODD_TEXTS, Writer, by_id, ids_of
 from tests.support import rows_of
 
 
-@cache
-def tokenizer(file):
-    return Tokenizer.from_file(os.path.join(os.environ[tokens.FOLDER_VARIABLE], file))
-
-
-def ids_of(text, vocabulary):
-    encoded = tokenizer(vocabulary.file).encode(text or "", add_special_tokens=False)
-    return [*encoded.ids, vocabulary.end_id]
-
-
 def unpacked(content):
     return np.frombuffer(content, "<u4").tolist()
 
@@ -42,7 +29,7 @@ def test_encoding_word_by_word_gives_the_ids_of_whole_texts(spark, monkeypatch,
     spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
     pieces = [*spaces, *"   \n\n" * 6, *"aZ7.,'sΣİß́​漢\U0001f600", "'ll", "<|endoftext|>"]
     for _ in range(5):
-        texts = [*ODD_TEXTS, *("".join(draw.choices(pieces, k=draw.randrange(40))) for _ in range(300))]
+        texts = ODD_TEXTS + ["".join(draw.choices(pieces, k=n % 40)) for n in range(300)]
         found = [row.tolist() for row in encode(pa.array(texts))]
         assert found == [ids_of(text, vocabulary) for text in texts]
     assert encode(pa.array([None], pa.string())).values.tolist() == [vocabulary.end_id]
@@ -115,8 +102,9 @@ def test_small_numbers_take_few_bits():
 def test_token_files_are_read_back_whole_and_at_random(spark, frame, tmp_path):
     write = Writer(3)
     texts = [*ODD_TEXTS, write.text(5000), *(write.text(write.randrange(50)) for _ in range(200))]
-    texts = dict(zip([-(2**63), 2**63 - 1, *write.sample(range(-999, 999), 206)], texts, strict=True))
-    docs = frame(DOCS, [*texts.items(), *texts.items(), (None, "no id")]).withColumn("file", F.lit(1))
+    doc_ids = [-(2**63), 2**63 - 1, *write.sample(range(-999, 999), 206)]
+    texts = dict(zip(doc_ids, texts, strict=True))
+    docs = frame(DOCS, [*texts.items()] * 2 + [(None, "no id")]).withColumn("file", F.lit(1))
     write_token_files(docs, str(tmp_path), WORD_BPE, text_per_file=4000)
 
     found, start = by_id(read_token_files(spark, str(tmp_path))), 0
@@ -130,7 +118,8 @@ def test_token_files_are_read_back_whole_and_at_random(spark, frame, tmp_path):
     assert len(index) > 8
     for entry in index:
         file = TokenFile(np.memmap(tmp_path / "tokens" / entry.file, mode="r"))
-        assert file.document(entry.last_doc_id).tolist() == ids_of(texts[entry.last_doc_id], WORD_BPE)
+        last = entry.last_doc_id
+        assert file.document(last).tolist() == ids_of(texts[last], WORD_BPE)
 
 
 def test_an_empty_corpus_is_written_and_read(spark, frame, tmp_path):

@@ -25,7 +25,8 @@ def test_hashes_are_equal_exactly_where_words_and_shingles_are(texts):
 
 
 def test_long_words_differ_by_any_byte_and_by_the_order_of_their_parts():
-    words = ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8, *("x" * n + "y" + "x" * (40 - n) for n in range(41))]
+    words = ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    words += ["x" * n + "y" + "x" * (40 - n) for n in range(41)]
     assert len(set(word_hashes(pa.array(words)).values)) == len(words)
 
 
