@@ -100,8 +100,8 @@ def stage_sound(
     doubtful = flagged.where(is_doubtful)
     rivals = doubtful.where(F.col(FAULT).isNull())
     winners = stage.keep(last_per_key(rivals, key, settings.newest_by))
-    kept = flagged.where(~is_doubtful).unionByName(winners)
-    kept = settings.transform.deduplicate(kept.drop(FAULT, _RAW, _IS_SHARED))
+    kept = flagged.where(~is_doubtful).unionByName(winners).drop(FAULT, _RAW, _IS_SHARED)
+    kept = settings.transform.deduplicate(stage.keep(kept))
 
     set_aside = _losers(doubtful, winners, run)
     spec = TableSpec(quarantine_name(settings), set_aside.schema.toNullable())

@@ -97,7 +97,9 @@ def test_what_counts_as_busy_grows_with_the_input(spark):
 
 @pytest.mark.parametrize("ansi", ["true", "false"])
 @pytest.mark.parametrize("busy_rows", [0, 600])
-def test_a_huge_amount_is_exact_with_or_without_a_busy_key(spark, frame, as_if_large, ansi, busy_rows):
+def test_a_huge_amount_is_exact_with_or_without_a_busy_key(
+    spark, frame, as_if_large, ansi, busy_rows
+):
     huge = Decimal("2e19")
     rows = [("rare", 0, huge), *(("busy", n, Decimal(1) if n else huge) for n in range(busy_rows))]
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}):

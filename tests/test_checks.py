@@ -88,10 +88,12 @@ def test_a_column_of_another_type_stops_no_other_check(spark, data_dir, tmp_path
     for name in "account_dim", "instruments":
         (tmp_path / f"{name}.parquet").symlink_to(f"{data_dir}/{name}.parquet")
     trades = spark.read.parquet(f"{data_dir}/share_trades.parquet")
-    mistyped = {"traded_at": trades.traded_at.cast("long"), "account_id": trades.account_id.cast("string")}
+    types = {"traded_at": "long", "account_id": "string"}
+    mistyped = {name: trades[name].cast(wrong) for name, wrong in types.items()}
     trades.withColumns(mistyped).write.parquet(f"{tmp_path}/share_trades.parquet")
 
     def violations(folder):
-        return dict(rows_of(quality.quality_suite(spark, folder), "check_name", "violations").keys())
+        results = quality.quality_suite(spark, folder)
+        return dict(rows_of(results, "check_name", "violations").keys())
 
     assert violations(str(tmp_path)) == violations(data_dir) | {"schema": 2, "date_range": 0}

@@ -63,8 +63,8 @@ def test_a_new_name_or_default_rewrites_no_rows(apply, warehouse):
 
 
 def test_merging_goes_on_by_the_renamed_key_also_for_rows_without_a_surrogate(warehouse, frame):
-    by_key = Layout("old", buckets=2)
-    warehouse.create(TableSpec("test.keyed", "id bigint, old int, v string", ("old",), "id", by_key))
+    columns, by_key = "id bigint, old int, v string", Layout("old", buckets=2)
+    warehouse.create(TableSpec("test.keyed", columns, ("old",), "id", by_key))
     table = evolve(warehouse, "test.keyed", [RenameColumn("old", "k"), RenameTable("moved")], NOW)
     table.insert(frame("k int", [(1,), (2,)]))
     upsert(table, frame("k int, v string", [(1, "a"), (3, "c")]))

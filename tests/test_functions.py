@@ -5,6 +5,7 @@ import sys
 from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 from fractions import Fraction
+from functools import partial
 from itertools import product
 
 import pytest
@@ -233,7 +234,7 @@ def test_amounts_have_all_their_digits_and_never_overflow_into_zero(spark, ansi)
     largest, tiny = Decimal("9" * 20 + "." + "9" * 18), Decimal("1e-18")
     with overridden(spark, {"spark.sql.ansi.enabled": ansi}):
         values = [largest.copy_negate(), Decimal("2e19")]
-        found = evaluate(spark, amounts.AMOUNT, values, lambda a: amounts.add_amounts(a, F.lit(tiny)))
+        found = evaluate(spark, amounts.AMOUNT, values, partial(amounts.add_amounts, F.lit(tiny)))
         assert found == [Decimal("-" + "9" * 20 + "." + "9" * 17 + "8"), Decimal(f"2{1:037}e-18")]
         for too_large in amounts.sum_or_zero, lambda amount: amounts.add_amounts(amount, amount):
             with pytest.raises(Exception, match="(?i)too large|overflow|out_of_range"):

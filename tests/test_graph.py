@@ -51,6 +51,7 @@ def test_nodes_that_reach_each_other_form_groups(frame):
 
 
 def test_a_depth_is_that_of_the_longest_path(frame):
-    links = [(n, n + 1) for n in range(20)] + [(0, 20), (30, 18), (30, 19), (31, 5), (31, 32), (32, 0)]
+    links = [(n, n + 1) for n in range(20)]
+    links += [(0, 20), (30, 18), (30, 19), (31, 5), (31, 32), (32, 0)]
     expected = {n: 20 - n for n in range(20)} | {30: 3, 31: 22, 32: 21}
     assert rows_of(depths(frame("node int, upstream int", links))) == Counter(expected.items())

@@ -269,7 +269,7 @@ def test_each_of_many_daily_loads_writes_only_its_days_and_reads_the_source_once
             extracted.add(len(batch))
             yield batch
 
-    orders = [(str(day), "1", utc(2025, 3, day, 9), utc(2025, 3, day + 2, 9)) for day in range(1, 25)]
+    orders = [(str(n), "1", utc(2025, 3, n, 9), utc(2025, 3, n + 2, 9)) for n in range(1, 25)]
     job = job_over(
         *orders,
         target=replace(ORDERS, partition_by=Layout("made", days=1)),
@@ -343,7 +343,8 @@ def test_repaired_rows_leave_the_quarantine_once_whenever_the_release_stops(
     assert versions == (job.target.version(), warehouse.table("shop.orders_quarantine").version())
     assert rows_of(job.target.read(), "code", "amount") == bag(("a", 3), ("b", 1), ("c", 7))
     outcomes = enumerate(["updated", "superseded", "inserted", "still_bad", "waiting"], start=3)
-    assert rows_of(release.outcomes(), "made", "outcome") == bag(*((march(n), o) for n, o in outcomes))
+    expected = bag(*((march(day), outcome) for day, outcome in outcomes))
+    assert rows_of(release.outcomes(), "made", "outcome") == expected
     assert rows_of(warehouse.read("shop.orders_quarantine"), "raw.code") == bag(("d",), ("e",))
     assert warehouse.read("shop.orders_quarantine_released").agg(F.sum("copies")).first()[0] == 4
     assert job.ledger.position(ORDERS.name).mark == march(9)
@@ -352,8 +353,8 @@ def test_repaired_rows_leave_the_quarantine_once_whenever_the_release_stops(
 def test_a_continuous_load_takes_what_arrives_whenever_it_stops(
     job_over, warehouse, tmp_path, request
 ):
-    feed = FeedSettings(str(tmp_path / "inbox"))
-    job = job_over(order("a", "9", 2), order("b", "1", 5), newest_by=("changed", "amount"), feed=feed)
+    feed, newest_by = FeedSettings(str(tmp_path / "inbox")), ("changed", "amount")
+    job = job_over(order("a", "9", 2), order("b", "1", 5), newest_by=newest_by, feed=feed)
     job.run(FIRST_TEN_DAYS)
     request.getfixturevalue("stop_after_each_write")
     columns = "code string, amount string, made timestamp, changed timestamp"

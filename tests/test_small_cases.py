@@ -12,7 +12,8 @@ from loadmark.plans.lookback import learned_rules
 from tests.support import bag, rows_of, write_input
 
 TRADES = "trade_id account_id symbol commission traded_at"
-TIMED_RUNS = "etl_runs_key target_table status script_execution_start_time script_execution_end_time"
+RUNS = "etl_runs_key target_table status"
+TIMED_RUNS = f"{RUNS} script_execution_start_time script_execution_end_time"
 TICK = timedelta(microseconds=1)
 
 
@@ -51,7 +52,8 @@ def test_an_amount_on_a_border_belongs_to_the_higher_bucket(spark, given):
 
 def test_a_skipped_month_stops_an_account_and_starts_it_again(spark, given):
     months = [(7, Decimal(-4)), (8, Decimal(2)), (10, None)]
-    folder = given("share_trades", TRADES, [(m, 1, "A", sum_, utc(2025, m, 1)) for m, sum_ in months])
+    trades = [(month, 1, "A", commission, utc(2025, month, 1)) for month, commission in months]
+    folder = given("share_trades", TRADES, trades)
     deltas = reports.revenue_period_delta(spark, folder)
     assert rows_of(deltas.selectExpr("month(month_start)", "delta", "growth", "movement")) == bag(
         (7, -4, None, "started"),
@@ -66,7 +68,7 @@ def test_three_idle_runs_are_a_stall_and_two_are_not(spark, given):
     days = [1, 1, 1, 5, 5, 4, 9, 4, 6]
     statuses = ["Complete"] * 6 + ["Error"] + ["Complete"] * 2
     runs = [(n, "s.t", statuses[n], utc(2025, 7, day), 10) for n, day in enumerate(days)]
-    folder = given("etl_runs", "etl_runs_key target_table status data_max_date num_of_records", runs)
+    folder = given("etl_runs", f"{RUNS} data_max_date num_of_records", runs)
     stall = "s.t", 4, 7, 3, 30, utc(2025, 7, 4), False
     assert rows_of(monitoring.stalled_marks(spark, folder)) == bag(stall)
 
@@ -87,7 +89,8 @@ def test_a_run_that_only_touches_a_window_has_not_loaded_it(spark, given):
     given("load_targets", "target_table max_days_to_load forced_sdt", targets)
     tenth, twentieth, thirtieth = (utc(2025, 12, day) for day in (10, 20, 30))
     windows = [(tenth, twentieth), (tenth, twentieth + TICK), (thirtieth + TICK, thirtieth + TICK)]
-    runs = [("s.t", "Complete", *window) for window in windows] + [("s.t", "Error", tenth, thirtieth)]
+    runs = [("s.t", "Complete", *window) for window in windows]
+    runs.append(("s.t", "Error", tenth, thirtieth))
     folder = given("etl_runs", "target_table status start_load_date end_load_date", runs)
     assert rows_of(monitoring.plan_backfill_windows(spark, folder)) == bag(
         ("s.t", 1, tenth, twentieth, 2),
@@ -99,7 +102,8 @@ def test_a_run_that_only_touches_a_window_has_not_loaded_it(spark, given):
 def test_a_mismatch_is_silent_if_the_stamps_agree(spark, given):
     day = utc(2025, 7, 1)
     source = [("10", "a", "same", None), ("9", "a", None, None), ("1", "b", "new", day)]
-    given("tx_source", "id tx_hash required_field source_updated_at", [*source, ("2", "c", None, day)])
+    source.append(("2", "c", None, day))
+    given("tx_source", "id tx_hash required_field source_updated_at", source)
     target = [("a", "same", None), ("b", "New", None), ("c", None, day), ("d", "alone", day)]
     folder = given("tx_target", "tax_hash required_field source_updated_at", target)
     found = rows_of(reconciliation.column_mismatches(spark, folder))
@@ -141,7 +145,7 @@ def test_a_cycle_shares_a_wave_and_no_target_blocks_itself(spark, given):
         ("e", "Error", "e, d,a"),
     ]
     rows = [(key, *run) for key, run in enumerate(runs)]
-    folder = given("etl_runs", "etl_runs_key target_table status sources", rows)
+    folder = given("etl_runs", f"{RUNS} sources", rows)
     assert rows_of(monitoring.plan_run_order(spark, folder).drop("last_status")) == bag(
         ("a", "a", 1, True, 1, None),
         ("b", "b", 2, True, 2, "c"),
