@@ -37,6 +37,7 @@ from loadmark.plans.quarantine import Release, latest_corrections
 from loadmark.plans.settings import LoadSettings
 from loadmark.plans.windows import WindowRules, backfill_days
 from loadmark.session import small_frame
+from loadmark.sources.layout import Layout
 from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import Table, TableSpec
 from loadmark.sources.warehouse import Warehouse
@@ -88,6 +89,7 @@ LAST_TRADES = TableSpec(
     """,
     key=("account_id", "symbol"),
     surrogate_key="row_key",
+    partition_by=Layout("account_id", buckets=16),
 )
 
 

@@ -97,14 +97,14 @@ RECENT_TRANSACTIONS = TableSpec(
     source_created_at timestamp, source_updated_at timestamp, recency string, {AUDIT_COLUMNS}
     """,
     key=("id",),
-    partition_by=Layout("source_created_at", days=7),
+    partition_by=Layout("source_created_at", days=7, fixed=True),
     comment="Source rows with how recently they had changed when they were loaded.",
 )
 TRADES = TableSpec(
     "datastore.share_trades",
     f"{TRADE_COLUMNS}, {AUDIT_COLUMNS}",
     key=("trade_id",),
-    partition_by=Layout("received_at", days=7),
+    partition_by=Layout("received_at", days=7, fixed=True),
     comment="Executed share trades, one row per trade.",
 )
 

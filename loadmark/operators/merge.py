@@ -1,7 +1,7 @@
 """Merging batches into stored tables, all or nothing.
 
 A merge writes again only the partitions in which it changes a row, and adds new rows to theirs.
-Where the key decides the partition, no other partition is read either. Otherwise a row may have
+Where a key never leaves its partition, no other one is read either. Otherwise a row may have
 changed its partition, so the others are searched too, by their few narrow columns that this takes.
 """
 
@@ -141,7 +141,8 @@ def _merge(
     rank = F.lit(0) if rank is None else rank
     rows = batch.withColumns(absent)
 
-    searched = base.layout.partitions_of(rows) if base.layout.column in key else None
+    never_moves = base.layout.fixed or base.layout.column in key
+    searched = base.layout.partitions_of(rows) if never_moves and base.has_data else None
     found = F.struct(base.layout.partition.alias("_partition"), rank.alias("_rank"), *fixed)
     stored = table.read(base, searched).select(*key, found.alias("_stored"))
     matches = stored.join(rows.select(*key), key, "left_semi")

@@ -22,11 +22,14 @@ class Layout:
     Attributes:
         days: The column is a timestamp, and a partition holds so many UTC days.
         buckets: The column is an integer or a text, whose hash picks one of so many partitions.
+        fixed: A promise that the row of a key never changes its value in the column, so that a
+            merge need not search other partitions than those of its batch.
     """
 
     column: str | None = None
     days: int = 0
     buckets: int = 0
+    fixed: bool = False
 
     def __post_init__(self) -> None:
         if self.days and self.buckets:

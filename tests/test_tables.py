@@ -178,6 +178,15 @@ def test_a_merge_rewrites_only_the_partitions_with_its_keys(warehouse, frame, ho
     assert changed_partitions(before, table.version()) == {"2", "4"}
 
 
+def test_a_merge_reads_no_other_partition_if_rows_never_move(warehouse, frame):
+    columns, by_day = "id bigint, k int, day int", Layout("day", fixed=True)
+    table = warehouse.create(TableSpec("test.days", columns, ("k",), "id", by_day))
+    merge.upsert(table, frame("k int, day int", [(1, 1), (2, 2)]))
+    (other,) = Path(table.folder).glob("**/day=1/*.parquet")
+    other.write_text("deliberately corrupted for this test")
+    assert merge.upsert(table, frame("k int, day int", [(2, 2), (3, 2)])) == MergeCounts(1, 1)
+
+
 def test_an_older_row_never_replaces_a_newer_one(warehouse, frame):
     table = warehouse.create(PLAIN)
     table.append([{"k": 1, "v": "m"}, {"k": 2, "v": None}])
