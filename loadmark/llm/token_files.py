@@ -4,9 +4,10 @@
 Parquet table that tells the range and the first token's position of each. The index is written
 last, so a corpus that has one is complete.
 
-A file is, in little-endian 64-bit words: ``MAGIC``, the numbers of documents and of tokens, the
-first and last document id, all document ids in ascending order, the position of each document's
-first token and of the end, and the token ids as directly addressable codes. One line feed follows.
+A file is a row of segments, so that a task never has to hold more than one. A segment is, in
+little-endian 64-bit words: ``MAGIC``, its size in words, its number of documents, their ids in
+ascending order, the position of each document's first token and of the end, the token ids as
+directly addressable codes, and a last word that ends in a line feed.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,70 +24,94 @@ from loadmark.llm.tasks import map_texts, ship_library
 from loadmark.llm.tokens import ENCODE_BYTES, Vocabulary
 
 MAGIC = b"LMTOKEN1"
-_HEADER = ("magic", "n_documents", "n_tokens", "first_doc_id", "last_doc_id")
+_HEADER_WORDS = 3
 
 
-class TokenFile:
-    """One file, over its bytes or a memory map such as ``numpy.memmap(path, mode="r")``.
+class Segment:
+    """Some documents of a file.
 
     Attributes:
-        doc_ids: In ascending order.
-        bounds: Document ``i`` has the tokens from ``bounds[i]`` up to ``bounds[i + 1]``.
-        tokens: Gives the token ids at any positions in this file.
+        bounds: Document ``i`` has the ``tokens`` from ``bounds[i]`` up to ``bounds[i + 1]``.
     """
 
-    def __init__(self, content: bytes | np.ndarray | pa.Buffer):
-        if bytes(content[: len(MAGIC)]) != MAGIC:
-            raise ValueError("this is no token file")
-        words = np.frombuffer(content, "<i8", len(content) // 8)
-        count = int(words[_HEADER.index("n_documents")])
-        sections = np.cumsum([len(_HEADER), count, count + 1])
+    def __init__(self, words: np.ndarray):
+        if words[:1].tobytes() != MAGIC or words[1] > len(words):
+            raise ValueError("this is no whole token file")
+        self.size, count = words[1:_HEADER_WORDS].tolist()
+        sections = np.cumsum([_HEADER_WORDS, count, count + 1])
         _, self.doc_ids, self.bounds, codes = np.split(words, sections)
         self.tokens = addressable.AddressableCodes(codes)
 
     @staticmethod
     def encode(doc_ids: np.ndarray, ids: Ragged) -> bytes:
-        header = [len(doc_ids), len(ids.values), doc_ids[0], doc_ids[-1]]
-        words = np.concatenate([header, doc_ids, ids.bounds], dtype="<i8")
-        return MAGIC + words.tobytes() + addressable.encode(ids.values)
+        """All bytes but the closing line feed."""
+        body = np.concatenate([doc_ids, ids.bounds], dtype="<i8").tobytes()
+        body += addressable.encode(ids.values)
+        header = np.array([_HEADER_WORDS + len(body) // 8 + 1, len(doc_ids)], "<i8")
+        return MAGIC + header.tobytes() + body + bytes(7)
+
+
+class TokenFile:
+    """One file, over its bytes or a memory map such as ``numpy.memmap(path, mode="r")``.
+
+    Attributes:
+        starts: The position in this file of each segment's first token, and of the end.
+    """
+
+    def __init__(self, content: bytes | np.ndarray | pa.Buffer):
+        words = np.frombuffer(content, "<i8")
+        self.segments: list[Segment] = []
+        while len(words):
+            self.segments.append(Segment(words))
+            words = words[self.segments[-1].size :]
+        self.starts = np.cumsum([0, *(len(segment.tokens) for segment in self.segments)])
+
+    def __len__(self) -> int:
+        return int(self.starts[-1])
+
+    def __getitem__(self, position: int) -> int:
+        """The token id at a position in this file."""
+        if not 0 <= position < len(self):
+            raise IndexError(position)
+        number = np.searchsorted(self.starts, position, "right") - 1
+        return int(self.segments[number].tokens.take([position - self.starts[number]])[0])
 
     def document(self, doc_id: int) -> np.ndarray:
         """The token ids of one document."""
-        place = int(np.searchsorted(self.doc_ids, doc_id))
-        if place == len(self.doc_ids) or self.doc_ids[place] != doc_id:
-            raise KeyError(doc_id)
-        return self.tokens.between(*self.bounds[place : place + 2].tolist())
+        for segment in self.segments:
+            place = np.searchsorted(segment.doc_ids, doc_id)
+            if doc_id in segment.doc_ids[place : place + 1]:
+                return segment.tokens.between(*segment.bounds[place : place + 2].tolist())
+        raise KeyError(doc_id)
 
 
 def write_token_files(
-    docs: DataFrame, folder: str, vocabulary: Vocabulary, text_per_file: int = ENCODE_BYTES
+    docs: DataFrame, folder: str, vocabulary: Vocabulary, text_per_segment: int = ENCODE_BYTES
 ) -> None:
     """Tokenize all documents and write them, in the order of ``doc_id``, into a new folder.
 
-    A null or empty text is the end id alone, and a very long one gets a file of its own. Rows
+    A null or empty text is the end id alone, and a very long one gets a segment of its own. Rows
     without an id are left out; of rows that share one, the greatest text is written. Other columns
     are ignored. An empty table gives an empty index.
-
-    Args:
-        text_per_file: At most so many bytes of text go into one file.
     """
     spark = docs.sparkSession
     encode = vocabulary.encoder(spark)
 
-    def file_of(batch: pa.RecordBatch) -> list:
-        return [[TokenFile.encode(batch["doc_id"].to_numpy(), encode(batch["text"]))]]
+    def segment_of(batch: pa.RecordBatch) -> list:
+        return [[Segment.encode(batch["doc_id"].to_numpy(), encode(batch["text"]))]]
 
     texts = texts_by_id(docs)
-    ranged = texts.repartitionByRange(text_partitions(texts), "doc_id")
-    files = map_texts(ranged.sortWithinPartitions("doc_id"), file_of, "file binary", text_per_file)
+    ranged = texts.repartitionByRange(text_partitions(docs), "doc_id")
+    in_order = ranged.sortWithinPartitions("doc_id")
+    segments = map_texts(in_order, segment_of, "segment binary", text_per_segment)
     # The text writer copies a string's bytes as they are. Going through it reaches any store
     # that Spark does, and its commit protocol discards what a lost executor left half written.
-    writer = files.select(F.col("file").cast("string")).write.option("maxRecordsPerFile", 1)
-    writer.text(f"{folder}/tokens", compression="none")
+    segments.select(F.col("segment").cast("string")).write.text(f"{folder}/tokens", "none", "\n")
 
-    name = F.substring_index("path", "/", -1).alias("file")
-    headers = _files(spark, folder).select(name, *map(_header_field, _HEADER[1:]))
-    index = with_total_before(headers, "start", F.col("n_tokens"), F.col("first_doc_id"))
+    columns = "file string, first_doc_id long, last_doc_id long, n_tokens long"
+    entries = _files(spark, folder).mapInArrow(_index_entries, columns)
+    # The shuffle keeps the entries, so that putting them in order does not read the files again.
+    index = with_total_before(entries.distinct(), "start", F.col("n_tokens"), F.col("first_doc_id"))
     index.write.parquet(f"{folder}/index")
 
 
@@ -100,38 +125,44 @@ def read_token_files(spark: SparkSession, folder: str, *derived: Column) -> Data
             is read, so that the ids need not travel.
     """
     ship_library(spark)
-    columns = ["first_doc_id", "doc_id", "start", "n_tokens", "ids"]
-
-    def documents_of(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content in batch["content"]:
-                file = TokenFile(content.as_buffer())
-                ids = Ragged(file.tokens.between(0, len(file.tokens)), file.bounds)
-                first = np.full(len(ids), file.doc_ids[0])
-                binary = ids.as_binary().cast(pa.binary())
-                values = [first, file.doc_ids, ids.bounds[:-1], ids.lengths, binary]
-                yield pa.record_batch(values, names=columns)
-
-    ddl = "first_doc_id long, doc_id long, start long, n_tokens long, ids binary"
-    documents = _files(spark, folder).select("content").mapInArrow(documents_of, ddl)
+    columns = "file string, doc_id long, start long, n_tokens long, ids binary"
+    documents = _files(spark, folder).mapInArrow(_documents, columns)
     index = spark.read.parquet(f"{folder}/index")
-    starts = broadcast_if_few(index.select("first_doc_id", F.col("start").alias("file_start")))
     return (
-        documents.select(*columns[:-1], *(derived or ["ids"]))
-        .join(starts, "first_doc_id")
+        documents.select(*documents.columns[:-1], *(derived or ["ids"]))
+        .join(broadcast_if_few(index.selectExpr("file", "start AS file_start")), "file")
         .withColumn("start", F.col("file_start") + F.col("start"))
-        .drop("first_doc_id", "file_start")
+        .drop("file", "file_start")
     )
 
 
 def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").load(f"{folder}/tokens").where("length > 0")
-
-
-def _header_field(name: str) -> Column:
-    """One little-endian signed word of the header of each file's ``content``."""
-    number = F.lit(0).cast("long")
-    for byte in range(8):
-        digits = F.hex(F.substring("content", 8 * _HEADER.index(name) + byte + 1, 1))
-        number = number.bitwiseOR(F.shiftleft(F.conv(digits, 16, 10).cast("long"), 8 * byte))
-    return number.alias(name)
+    files = spark.read.format("binaryFile").load(f"{folder}/tokens").where("length > 0")
+    return files.select(F.substring_index("path", "/", -1).alias("file"), "content")
+
+
+def _opened(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[str, TokenFile]]:
+    for batch in batches:
+        for name, content in zip(batch["file"], batch["content"]):
+            yield name.as_py(), TokenFile(content.as_buffer())
+
+
+def _index_entries(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, file in _opened(batches):
+        first, last = file.segments[0].doc_ids[0], file.segments[-1].doc_ids[-1]
+        entry = {"file": name, "first_doc_id": first, "last_doc_id": last, "n_tokens": len(file)}
+        yield pa.RecordBatch.from_pylist([entry])
+
+
+def _documents(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for name, file in _opened(batches):
+        for segment, start in zip(file.segments, file.starts):
+            ids = Ragged(segment.tokens.between(0, len(segment.tokens)), segment.bounds)
+            columns = {
+                "file": pa.repeat(name, len(ids)),
+                "doc_id": segment.doc_ids,
+                "start": start + ids.bounds[:-1],
+                "n_tokens": ids.lengths,
+                "ids": ids.as_binary().cast(pa.binary()),
+            }
+            yield pa.record_batch(columns)

@@ -105,7 +105,7 @@ def test_token_files_are_read_back_whole_and_at_random(spark, frame, tmp_path):
     doc_ids = [-(2**63), 2**63 - 1, *write.sample(range(-999, 999), 206)]
     texts = dict(zip(doc_ids, texts, strict=True))
     docs = frame(DOCS, [*texts.items()] * 2 + [(None, "no id")]).withColumn("file", F.lit(1))
-    write_token_files(docs, str(tmp_path), WORD_BPE, text_per_file=4000)
+    write_token_files(docs, str(tmp_path), WORD_BPE, text_per_segment=4000)
 
     found, start = by_id(read_token_files(spark, str(tmp_path))), 0
     assert found.keys() == texts.keys()
@@ -114,11 +114,13 @@ def test_token_files_are_read_back_whole_and_at_random(spark, frame, tmp_path):
         assert (row["start"], row["n_tokens"], unpacked(row["ids"])) == (start, len(ids), ids)
         start += len(ids)
 
+    corpus = [token for doc_id in sorted(texts) for token in ids_of(texts[doc_id], WORD_BPE)]
     index = spark.read.parquet(f"{tmp_path}/index").collect()
-    assert len(index) > 8
-    for entry in index:
-        file = TokenFile(np.memmap(tmp_path / "tokens" / entry.file, mode="r"))
-        last = entry.last_doc_id
+    files = [TokenFile(np.memmap(tmp_path / "tokens" / entry.file, mode="r")) for entry in index]
+    assert 1 < len(files) < sum(len(file.segments) for file in files)
+    for entry, file in zip(index, files):
+        places, last = write.sample(range(entry.n_tokens), 50), entry.last_doc_id
+        assert [file[at] for at in places] == [corpus[entry.start + at] for at in places]
         assert file.document(last).tolist() == ids_of(texts[last], WORD_BPE)
 
 
