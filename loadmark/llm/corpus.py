@@ -60,7 +60,8 @@ def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 def text_partitions(docs: DataFrame) -> int:
     """So many partitions that a shuffle of all texts gives no task more than a scan does."""
-    return max(shuffle_partitions(docs.sparkSession), docs._jdf.rdd().getNumPartitions())
+    last = docs.select(F.spark_partition_id().alias("task")).agg(F.max("task")).first()[0]
+    return max(shuffle_partitions(docs.sparkSession), (last or 0) + 1)
 
 
 def with_total_before(rows: DataFrame, name: str, amount: Column, order: Column) -> DataFrame:

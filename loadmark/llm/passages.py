@@ -8,7 +8,8 @@ document, the passages there are candidates, and are verified against that docum
 Pointing to one holder keeps the work linear, however many documents share a passage. But that
 holder may have the shingle by chance. So passages whose min-hashes are all shared, and which got
 no source that way, are compared word for word among each other. Hence no verbatim repeat is ever
-missed, while a near one is found with high probability: 97 percent at the least similarity.
+missed. A near one whose source is the first to hold its shingles is found with high probability:
+97 percent at the least similarity.
 """
 
 import math
