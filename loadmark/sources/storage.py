@@ -36,7 +36,9 @@ class Storage:
         self._files.mkdirs(self._path(path))
 
     def names_in(self, folder: str) -> list[str]:
-        """The names of a folder's direct entries."""
+        """The names of a folder's direct entries. On an object store an empty one is absent."""
+        if not self.exists(folder):
+            return []
         entries = self._files.listStatus(self._path(folder))
         return [path.getName() for path in self._file_tools.stat2Paths(entries)]
 
