@@ -16,8 +16,8 @@ from loadmark.llm.arrays import Ragged
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 # How much text to encode at once, and how many distinct words a worker remembers.
-ENCODE_BYTES = 1 << 22
-REMEMBERED_WORDS = 1 << 21
+ENCODE_BYTES = 1 << 21
+REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 1024
 
 
@@ -46,6 +46,8 @@ class Vocabulary:
         def encode(texts: pa.Array) -> Ragged:
             worker = _encoder_of(definition.value)
             ids = worker.by_word(texts) if self.by_word else worker.whole(texts)
+            # Arrow would hold on to each outgrown copy of the remembered words.
+            pa.default_memory_pool().release_unused()
             return ids.followed_by(self.end_id)
 
         return encode
