@@ -9,7 +9,10 @@ sets share a tile. No step can lose a link:
 2. Of the others, those with equal sets are reduced to one representative.
 3. Two similar sets share one of their rarest fifth of shingles. Each such shingle sends a set to
    the tile of the shingle's first holder, in the size bands in which the set can find a partner.
-4. A tile that is too large for a task is dealt into chunks.
+4. Two sets overlap at most in their rarest common shingle and the commoner ones, which limits the
+   size of a partner. A set that can be the smaller of a pair is an anchor of its tile, and a set
+   that fits no anchor leaves. So pages that merely share a long template are never compared.
+5. A tile that is too large for a task is dealt into chunks.
 
 A set holds the distinct runs of ``width`` words, with A to Z in lower case. A shorter text is one
 shingle; a null or empty one has none and resembles nothing. Texts count whole. Rows without an id
@@ -70,7 +73,7 @@ class JaccardJoin:
         with WorkFolder(docs.sparkSession, "jaccard") as work:
             classes, sets, members = self._tiled(docs, work)
             stars = connected_components(self._compare(_within_chunks(members), sets), work)
-            across = work.keep(_across_chunks(_with_strays(members, stars, work), work))
+            across = work.keep(_across_chunks(_with_probes(members, stars, work), work))
             if across.count():
                 more = self._compare(across, sets).select("node", "parent")
                 stars = connected_components(stars.unionByName(more), work)
@@ -87,8 +90,8 @@ class JaccardJoin:
         """
         with WorkFolder(docs.sparkSession, "jaccard") as work:
             classes, sets, members = self._tiled(docs, work)
-            everyone = members.withColumns({"group": F.col("doc_id"), "probe": F.lit(True)})
-            links = self._compare(_across_chunks(everyone, work), sets, spanning=False)
+            cells = _across_chunks(_unconnected(members), work)
+            links = self._compare(cells, sets, spanning=False)
             named = links.toDF("class_id", "other_class_id", "overlap").distinct()
             return materialize(named), materialize(classes)
 
@@ -123,7 +126,7 @@ class JaccardJoin:
             filled.join(firsts, "digest").select(*sized, "class_id")
         )
         distinct = only_ids(sets, firsts.select(F.col("class_id").alias("doc_id")))
-        return classes, distinct, self._members(distinct, work)
+        return classes, distinct, self._members(work.keep(self._entries(distinct, work)), work)
 
     def _loners(self, texts: DataFrame) -> DataFrame:
         """The documents that provably link with none, from the smallest hashes of each set.
@@ -151,8 +154,8 @@ class JaccardJoin:
         too_few_left = 100 * (own["n_shingles"] - own["count"]) < self.percent * own["n_shingles"]
         return own.where(too_few_left).drop("count")
 
-    def _members(self, sets: DataFrame, work: WorkFolder) -> DataFrame:
-        """Each tile's sets, with the ``capacity`` of a chunk and the number of ``chunks``."""
+    def _entries(self, sets: DataFrame, work: WorkFolder) -> DataFrame:
+        """The tiles of each set's prefix, with ``room``, the greatest size of a partner there."""
         postings = sets.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
         counts = postings.groupBy("shingle").agg(
             F.count("*").alias("holders"), F.min("doc_id").alias("holder")
@@ -162,16 +165,30 @@ class JaccardJoin:
         # A shingle is in the prefix if it and the commoner ones could still make up a link.
         commoner = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("holder"))
         size = F.col("n_shingles")
+        room = F.floor(F.max("reach") * (100 + self.percent) / self.percent) - size
         bands = F.sequence(_band(F.ceil(size * self.percent / 100)), _band(size))
-        members = work.keep(
+        return (
             postings.join(shared, "shingle")
             .groupBy("doc_id", "n_shingles", "holders", "holder")
             .count()
             .withColumn("reach", F.sum("count").over(commoner))
             .where(100 * F.col("reach") >= self.percent * size)
-            .select("doc_id", "holder", F.explode(bands).alias("band"))
-            .distinct()
+            .groupBy("doc_id", "n_shingles", "holder")
+            .agg(room.alias("room"))
+            .withColumn("band", F.explode(bands))
+            .withColumn("anchor", (F.col("band") == _band(size)) & (size <= F.col("room")))
+        )
+
+    def _members(self, entries: DataFrame, work: WorkFolder) -> DataFrame:
+        """The entries that fit an anchor, with a chunk's ``capacity`` and the tile's ``chunks``."""
+        anchors = entries.where("anchor").groupBy(*TILE)
+        limits = anchors.agg(F.min("n_shingles").alias("least"), F.max("room").alias("most"))
+        members = (
+            entries.join(work.keep(limits), TILE)
+            .where("least <= room AND n_shingles <= most")
+            .select(*TILE, "doc_id", "anchor")
         )
+        members = work.keep(members)
         fitting = F.floor(self.chunk_shingles / F.pow(2.0, F.col("band")))
         capacity = F.greatest(F.lit(2), F.least(F.lit(self.chunk_sets), fitting))
         tiles = members.groupBy(*TILE).count().where("count > 1")
@@ -209,21 +226,35 @@ def _chunk(deal: int, chunks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "holder", F.lit(deal)), chunks)
 
 
+def _unconnected(members: DataFrame) -> DataFrame:
+    """Each member as a group of its own. Every link has an anchor, so only these have to probe."""
+    return members.withColumns({"group": F.col("doc_id"), "probe": F.col("anchor")})
+
+
 def _within_chunks(members: DataFrame) -> DataFrame:
     """One cell per chunk. A large tile is dealt twice, so that its chunks overlap and connect."""
     chunks = F.col("chunks")
     cells = F.when(chunks > 1, F.array(_chunk(0, chunks), chunks + _chunk(1, chunks)))
-    alone = members.withColumns({"group": F.col("doc_id"), "probe": F.lit(True)})
-    return alone.withColumn("cell", F.explode(cells.otherwise(F.array(F.lit(0)))))
+    return _unconnected(members).withColumn("cell", F.explode(cells.otherwise(F.array(F.lit(0)))))
+
 
+def _with_probes(members: DataFrame, stars: DataFrame, work: WorkFolder) -> DataFrame:
+    """The members of large tiles, with those marked that have to ``probe`` all the others.
 
-def _with_strays(members: DataFrame, stars: DataFrame, work: WorkFolder) -> DataFrame:
-    """The members of large tiles, of which those outside the tile's main group have to probe."""
+    A link that is still missing has an anchor, and also a stray from outside the tile's main
+    group. Probing either kind finds it, so each tile takes the kind of which it has fewer.
+    """
     large = members.where("chunks > 1").join(stars.toDF("doc_id", "parent"), "doc_id", "left")
     large = work.keep(large.withColumn("group", F.coalesce("parent", "doc_id")))
-    sizes = large.groupBy(*TILE, "group").count()
-    main = sizes.groupBy(*TILE).agg(F.max(F.struct("count", "group"))["group"].alias("main"))
-    return large.join(work.keep(main), TILE).withColumn("probe", F.col("group") != F.col("main"))
+    sizes = large.groupBy(*TILE, "group").agg(
+        F.count("*").alias("sets"), F.count_if("anchor").alias("anchors")
+    )
+    main = sizes.groupBy(*TILE).agg(
+        F.max(F.struct("sets", "group"))["group"].alias("main"),
+        (F.sum("anchors") < F.sum("sets") - F.max("sets")).alias("few_anchors"),
+    )
+    probe = F.when(F.col("few_anchors"), F.col("anchor")).otherwise(F.col("group") != F.col("main"))
+    return large.join(work.keep(main), TILE).withColumn("probe", probe)
 
 
 def _across_chunks(members: DataFrame, work: WorkFolder) -> DataFrame:

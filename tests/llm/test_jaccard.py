@@ -52,6 +52,24 @@ def test_pairs_are_all_links_between_different_sets(frame):
     assert rows_of(classes, "doc_id", "class_id") == bag(*expected)
 
 
+@pytest.mark.parametrize("has_bare_template", [False, True])
+def test_pages_of_one_template_are_not_compared_in_pairs(frame, monkeypatch, has_bare_template):
+    write, compare, compared = Writer(3), JaccardJoin._compare, []
+
+    def counting(join, cells, sets):
+        compared.append(cells.count())
+        return compare(join, cells, sets)
+
+    monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    # Two pages have a similarity of 0.74. Each has one of 0.85 with the template alone.
+    template = write.text(89)
+    pages = [f"{template} {write.text(15)}" for _ in range(600)] + [template] * has_bare_template
+    found = JaccardJoin(chunk_sets=8).components(frame(DOCS, list(enumerate(pages))))
+    expected = [(node, 0 if has_bare_template else node) for node in range(len(pages))]
+    assert rows_of(found, "doc_id", "component_id") == bag(*expected)
+    assert sum(compared) <= (4 * len(pages) if has_bare_template else 0)
+
+
 def test_one_document_of_a_group_stays_with_all_its_columns(frame):
     rows = [(2, "a b c"), (2, "a b c"), (1, "A  b c"), (None, "x"), (3, None), (4, None), (4, "z")]
     docs = frame(DOCS, rows).select(F.lit("kept").alias("component_id"), "*", F.lit(7).alias("row"))
