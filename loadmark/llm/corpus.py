@@ -44,7 +44,11 @@ def broadcast_if_few(numbers: DataFrame, entries: int | None = None) -> DataFram
 
 
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. While these are few, no text is shuffled."""
+    """The documents whose ``doc_id`` is in ``ids``. A null id is in no list.
+
+    Each 64 neighbouring ids make one bitmap. While a count allows the bitmaps to be broadcast, as
+    for any list out of 64 million documents numbered in a row, no text is shuffled.
+    """
     return _filtered(docs, ids, "left_semi")
 
 
@@ -54,8 +58,21 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    listed = broadcast_if_few(ids.select("doc_id")).alias("listed")
-    return docs.alias("docs").join(listed, F.col("docs.doc_id") == F.col("listed.doc_id"), how)
+    docs, doc_id = docs.alias("docs"), F.col("docs.doc_id")
+    block, bit = _block_and_bit(F.col("doc_id"))
+    bitmaps = ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
+    if bitmaps.count() > MAX_BROADCAST_ROWS:
+        return docs.join(ids.alias("listed"), doc_id == F.col("listed.doc_id"), how)
+    block, bit = _block_and_bit(doc_id)
+    is_listed = (block == F.col("listed.block")) & (bit.bitwiseAND(F.col("listed.bits")) != 0)
+    return docs.join(F.broadcast(bitmaps).alias("listed"), is_listed, how)
+
+
+def _block_and_bit(doc_id: Column) -> tuple[Column, Column]:
+    """The number of an id's bitmap, and the bitmap that holds this id alone."""
+    number = doc_id.cast("long")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseAND(63).cast("int"))
+    return F.shiftright(number, 6), bit
 
 
 def text_partitions(docs: DataFrame) -> int:

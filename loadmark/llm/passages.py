@@ -95,7 +95,7 @@ class PassageDedup:
         added = repeats.columns[1:]
         docs = one_per_id(docs).drop(*added)
         entries = repeats.agg(F.sum(F.size("spans") + F.size("source_ids"))).first()[0]
-        touched = docs.join(broadcast_if_few(repeats, entries), "doc_id")
+        touched = only_ids(docs, repeats).join(broadcast_if_few(repeats, entries), "doc_id")
         cut = map_texts(touched, _with_spans_cut, touched.schema.toDDL())
         nothing = {"removed_words": F.lit(0), "spans": F.array(), "source_ids": F.array()}
         return without_ids(docs, repeats).withColumns(nothing).unionByName(cut)
