@@ -19,13 +19,17 @@ MAX_BROADCAST_ROWS = 1_000_000
 def one_per_id(rows: DataFrame, key: str = "doc_id", by: Sequence[str] = ("text",)) -> DataFrame:
     """Leave out rows without an id; of rows that share one, keep the greatest in ``by``.
 
-    A pass over the ids alone comes first, so that a table of distinct ids is not shuffled.
+    Where that ties too, the row wins whose values are greatest as text, so that a rerun picks the
+    same. A pass over the ids alone comes first, and only the rows of repeated ids are shuffled.
     """
     rows = rows.where(F.col(key).isNotNull())
-    if rows.groupBy(key).count().where("count > 1").isEmpty():
+    repeated = rows.groupBy(key).count().where("count > 1")
+    if repeated.isEmpty():
         return rows
-    greatest = F.max_by(F.struct("*"), F.struct(*by))
-    return rows.groupBy(key).agg(greatest.alias("row")).select("row.*")
+    repeated = materialize(repeated.select(key))
+    greatest = F.max_by(F.struct("*"), F.struct(*by, F.struct("*").cast("string")))
+    chosen = only_ids(rows, repeated, key).groupBy(key).agg(greatest.alias("row")).select("row.*")
+    return without_ids(rows, repeated, key).union(chosen)
 
 
 def texts_by_id(docs: DataFrame) -> DataFrame:
@@ -43,26 +47,26 @@ def broadcast_if_few(numbers: DataFrame, entries: int | None = None) -> DataFram
     return F.broadcast(numbers) if count <= MAX_BROADCAST_ROWS else numbers
 
 
-def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose ``doc_id`` is in ``ids``. A null id is in no list.
+def only_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
+    """The documents whose integer ``key`` is in ``ids``. A null id is in no list.
 
     Each 64 neighbouring ids make one bitmap. While a count allows the bitmaps to be broadcast, as
     for any list out of 64 million documents numbered in a row, no text is shuffled.
     """
-    return _filtered(docs, ids, "left_semi")
+    return _filtered(docs, ids, key, "left_semi")
 
 
-def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+def without_ids(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The documents that ``only_ids`` leaves out."""
-    return _filtered(docs, ids, "left_anti")
+    return _filtered(docs, ids, key, "left_anti")
 
 
-def _filtered(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
-    docs, doc_id = docs.alias("docs"), F.col("docs.doc_id")
-    block, bit = _block_and_bit(F.col("doc_id"))
+def _filtered(docs: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    docs, doc_id = docs.alias("docs"), F.col(f"docs.{key}")
+    block, bit = _block_and_bit(F.col(key))
     bitmaps = ids.groupBy(block.alias("block")).agg(F.bit_or(bit).alias("bits"))
     if bitmaps.count() > MAX_BROADCAST_ROWS:
-        return docs.join(ids.alias("listed"), doc_id == F.col("listed.doc_id"), how)
+        return docs.join(ids.alias("listed"), doc_id == F.col(f"listed.{key}"), how)
     block, bit = _block_and_bit(doc_id)
     is_listed = (block == F.col("listed.block")) & (bit.bitwiseAND(F.col("listed.bits")) != 0)
     return docs.join(F.broadcast(bitmaps).alias("listed"), is_listed, how)

@@ -1,7 +1,8 @@
 import pytest
+from pyspark.sql import functions as F
 
 from loadmark.llm import corpus
-from loadmark.llm.corpus import only_ids, without_ids
+from loadmark.llm.corpus import one_per_id, only_ids, without_ids
 from tests.llm.support import DOCS
 from tests.support import bag, rows_of
 
@@ -27,3 +28,19 @@ def test_only_few_bitmaps_are_broadcast(spark, as_if_large, monkeypatch, capsys,
     kept.explain()
     assert join in capsys.readouterr().out
     assert kept.count() == 3000
+
+
+@pytest.mark.parametrize("step", [1, -1])
+def test_the_row_kept_for_an_id_does_not_depend_on_the_order(frame, step):
+    rows = [(1, "a", "x"), (1, "b", "de"), (1, "b", "en"), (2, None, "x"), (2, "", None)]
+    rows += [(3, None, None), (4, "c", "x"), (4, "c", "x"), (None, "d", "x")]
+    docs = frame(f"{DOCS}, count string", rows[::step]).selectExpr("*", "map(1, 2) AS row")
+    kept = rows_of(one_per_id(docs), "doc_id", "text", "count")
+    assert kept == bag((1, "b", "en"), (2, "", None), (3, None, None), (4, "c", "x"))
+
+
+def test_a_repeated_id_leaves_the_other_rows_in_their_tasks(spark, as_if_large):
+    docs = spark.range(0, 900, 1, 3).selectExpr("greatest(id, 1) AS doc_id", "'text' AS text")
+    tasks = one_per_id(docs).select("doc_id", F.spark_partition_id().alias("task"))
+    assert tasks.count() == 899
+    assert rows_of(tasks.where("doc_id > 1")) == bag(*((n, n // 300) for n in range(2, 900)))
