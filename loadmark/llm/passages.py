@@ -13,9 +13,8 @@ missed. A near one whose source is the first to hold its shingles is found with
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +48,8 @@ class PassageDedup:
             this Jaccard similarity with a passage of the same length.
         functions: The number of hash functions.
         votes: How many of them must point to the same document.
+        lot_shingles: About the most shingles of one source's candidates that a task verifies in
+            a row. It does not change the result.
     """
 
     words: int = 50
@@ -56,6 +57,7 @@ class PassageDedup:
     shingle_words: int = SHINGLE_WORDS
     functions: int = 4
     votes: int = 2
+    lot_shingles: int = 1 << 20
 
     def __post_init__(self) -> None:
         if not (0 < self.votes <= self.functions and self.shingle_words < self.words):
@@ -78,7 +80,7 @@ class PassageDedup:
 
             ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
             suspects = work.keep(only_ids(texts, ids.union(all_shared.select("doc_id")).distinct()))
-            near = work.keep(self._verified(candidates, suspects))
+            near = work.keep(self._verified(self._in_lots(candidates, suspects, work)))
             unsettled = work.keep(_outside(all_shared.withColumn("weight", F.lit(1)), near, 1))
             verbatim = self._verbatim(unsettled, suspects, work)
             found = near.select("doc_id", "source_id", "words.*").unionByName(verbatim)
@@ -142,30 +144,53 @@ class PassageDedup:
 
         return map_texts(asked, excerpts_of, f"{intervals.schema.toDDL()}, shingles array<long>")
 
-    def _verified(self, candidates: DataFrame, texts: DataFrame) -> DataFrame:
+    def _in_lots(self, candidates: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
+        """The candidates' excerpts in lots, each behind one row with the ``text`` of its source.
+
+        A much quoted source is thereby spread over tasks, and yet its text, however long, travels
+        once per lot and not once per candidate.
+        """
+        shingles = F.sum(F.col("stop") - F.col("start") + self._width - 1)
+        filled = F.ceil(shingles / self.lot_shingles).alias("lots")
+        sources = work.keep(candidates.groupBy("source_id").agg(filled))
+        busy, lots = broadcast_if_few(sources.where("lots > 1")), F.coalesce("lots", F.lit(1))
+        lot = F.pmod(F.xxhash64("doc_id", "start"), lots).alias("lot")
+        dealt = candidates.join(busy, "source_id", "left").select(*candidates.columns, lot)
+        heads = (
+            only_ids(texts, sources.select(F.col("source_id").alias("doc_id")))
+            .withColumns({"source_id": F.col("doc_id"), "start": F.lit(0), "shingles": F.array()})
+            .join(busy, "source_id", "left")
+            .withColumn("lot", F.explode(F.sequence(F.lit(0), lots - 1)))
+            .drop("lots")
+        )
+        rows = self._excerpts(dealt, texts).unionByName(heads, allowMissingColumns=True)
+        # A source's id is below those of its candidates, which puts its row first.
+        keys = ["source_id", "lot"]
+        return rows.repartition(*keys).sortWithinPartitions(*keys, "doc_id")
+
+    def _verified(self, lots: DataFrame) -> DataFrame:
         """The intervals in which passages do resemble their source, with the ``words`` to cut."""
         needed = math.ceil(2 * self._width * self.similarity / (1 + self.similarity) - 1e-9)
+        source = None
 
         def verify(batch: pa.RecordBatch) -> list:
-            shingles_of = self._sorted_shingles()
-            found = [np.zeros((5, 0), np.int64)]
-            for row, excerpt in enumerate(Ragged.of_lists(batch["shingles"])):
-                matches = found_in(excerpt, shingles_of(batch["text"][row].as_py()))
-                found += [np.array([[row, *run]]).T for run in _runs(matches, self._width, needed)]
-            row, *places = np.hstack(found)
+            nonlocal source
+            heads, excerpts = self._shingles(batch["text"]), Ragged.of_lists(batch["shingles"])
+            found = []
+            for row, (head, excerpt) in enumerate(zip(heads, excerpts)):
+                if len(head):
+                    source = np.sort(head)
+                else:
+                    runs = _runs(found_in(excerpt, source), self._width, needed)
+                    found += [(row, *run) for run in runs]
+            row, *places = np.array(found, np.int64).reshape(-1, 5).T
             start, stop, first, last = places + batch["start"].to_numpy()[row]
             ends = [first, last + self.shingle_words]
             words = pa.StructArray.from_arrays(ends, ["start", "stop"])
             return [batch["doc_id"].take(row), batch["source_id"].take(row), start, stop, words]
 
-        sources = texts.withColumnRenamed("doc_id", "source_id")
-        paired = self._excerpts(candidates, texts).join(sources, "source_id")
         columns = f"doc_id long, source_id long, start int, stop int, words {SPAN}"
-        return map_texts(paired, verify, columns)
-
-    def _sorted_shingles(self) -> Callable[[str], np.ndarray]:
-        """Sorts a text's shingles, and remembers the last: a source's candidates come in a row."""
-        return lru_cache(maxsize=1)(lambda text: np.sort(self._shingles(pa.array([text])).values))
+        return map_texts(lots, verify, columns)
 
     def _verbatim(self, intervals: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
         """Of the passages that begin in ``intervals``, those that an earlier one there equals."""

@@ -7,6 +7,7 @@ from loadmark.llm.arrays import Ragged
 from loadmark.llm.passages import PassageDedup
 from loadmark.llm.windows import compact_windows, token_ranks
 from tests.llm.support import DOCS, ODD_TEXTS, Writer, by_id, shingles_of, words_of
+from tests.support import overridden
 
 
 @pytest.mark.parametrize("vocabulary", [1, 3, 10_000])
@@ -79,5 +80,22 @@ def test_no_verbatim_repeat_is_missed_and_nothing_unlike_its_source_is_cut(frame
     assert len(found) > 10
 
 
+def test_a_long_and_much_quoted_source_travels_once_per_lot(spark, frame, uncoalesced, monkeypatch):
+    write, verified, heads = Writer(3), PassageDedup._verified, []
+
+    def counting(search, lots):
+        heads.append(lots.where(F.col("text").isNotNull()).count())
+        return verified(search, lots)
+
+    monkeypatch.setattr(PassageDedup, "_verified", counting)
+    quote = write.text(80)
+    texts = [f"{write.text(20_000)} {quote}"] + [f"a{n} {quote} b{n}" for n in range(300)]
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        found = PassageDedup(lot_shingles=5000).repeats(frame(DOCS, list(enumerate(texts))))
+    cut = {"removed_words": 80, "spans": [{"start": 1, "stop": 81}], "source_ids": [0]}
+    assert by_id(found) == {doc_id: {"doc_id": doc_id, **cut} for doc_id in range(1, 301)}
+    assert heads == [5]
+
+
 def test_an_empty_table_stays_empty(frame):
     assert by_id(PassageDedup().remove(frame(DOCS, []))) == {}
