@@ -12,7 +12,7 @@ sets share a tile. No step can lose a link:
 4. Two sets overlap at most in their rarest common shingle and the commoner ones, which limits the
    size of a partner. A set that can be the smaller of a pair is an anchor of its tile, and a set
    that fits no anchor leaves. So pages that merely share a long template are never compared.
-5. A tile that is too large for a task is dealt into chunks.
+5. Of tiles with the same members one is kept. One too large for a task is dealt into chunks.
 
 A set holds the distinct runs of ``width`` words, with A to Z in lower case. A shorter text is one
 shingle; a null or empty one has none and resembles nothing. Texts count whole. Rows without an id
@@ -191,8 +191,7 @@ class JaccardJoin:
         members = work.keep(members)
         fitting = F.floor(self.chunk_shingles / F.pow(2.0, F.col("band")))
         capacity = F.greatest(F.lit(2), F.least(F.lit(self.chunk_sets), fitting))
-        tiles = members.groupBy(*TILE).count().where("count > 1")
-        tiles = tiles.select(
+        tiles = _distinct_tiles(members).select(
             *TILE, capacity.alias("capacity"), F.ceil(F.col("count") / capacity).alias("chunks")
         )
         return members.join(work.keep(tiles), TILE)
@@ -222,6 +221,21 @@ def _band(size: Column) -> Column:
     return F.length(F.bin(size))
 
 
+def _distinct_tiles(members: DataFrame) -> DataFrame:
+    """Each tile of several sets with their ``count``; of tiles with equal members, only one.
+
+    Near copies of an anthology would else be compared once for each text that they quote.
+    """
+    halves = (F.bit_xor(F.xxhash64(F.lit(half), "doc_id", "anchor")) for half in range(2))
+    return (
+        members.groupBy(*TILE)
+        .agg(F.count("*").alias("count"), F.struct(*halves).alias("digest"))
+        .where("count > 1")
+        .groupBy("band", "count", "digest")
+        .agg(F.min("holder").alias("holder"))
+    )
+
+
 def _chunk(deal: int, chunks: Column) -> Column:
     return F.pmod(F.xxhash64("doc_id", "holder", F.lit(deal)), chunks)
 

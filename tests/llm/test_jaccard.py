@@ -52,15 +52,32 @@ def test_pairs_are_all_links_between_different_sets(frame):
     assert rows_of(classes, "doc_id", "class_id") == bag(*expected)
 
 
-@pytest.mark.parametrize("has_bare_template", [False, True])
-def test_pages_of_one_template_are_not_compared_in_pairs(frame, monkeypatch, has_bare_template):
-    write, compare, compared = Writer(3), JaccardJoin._compare, []
+@pytest.fixture
+def compared(monkeypatch):
+    """How many sets each pass of comparisons is handed."""
+    compare, counts = JaccardJoin._compare, []
 
     def counting(join, cells, sets):
-        compared.append(cells.count())
+        counts.append(cells.count())
         return compare(join, cells, sets)
 
     monkeypatch.setattr(JaccardJoin, "_compare", counting)
+    return counts
+
+
+def test_near_copies_of_an_anthology_are_compared_once(frame, compared):
+    write = Writer(4)
+    poems = [write.text(40) for _ in range(200)]
+    texts = poems + [" ".join([*poems, write.text(10)]) for _ in range(3)]
+    found = JaccardJoin().components(frame(DOCS, list(enumerate(texts))))
+    expected = [(node, min(node, len(poems))) for node in range(len(texts))]
+    assert rows_of(found, "doc_id", "component_id") == bag(*expected)
+    assert compared == [3]
+
+
+@pytest.mark.parametrize("has_bare_template", [False, True])
+def test_pages_of_one_template_are_not_compared_in_pairs(frame, compared, has_bare_template):
+    write = Writer(3)
     # Two pages have a similarity of 0.74. Each has one of 0.85 with the template alone.
     template = write.text(89)
     pages = [f"{template} {write.text(15)}" for _ in range(600)] + [template] * has_bare_template
