@@ -5,11 +5,12 @@ group all passages by their min-hash (``windows``), and a min-hash belongs to th
 least id that has it. Where the windows of enough functions overlap and point to the same earlier
 document, the passages there are candidates, and are verified against that document's shingles.
 
-Pointing to one holder keeps the work linear, however many documents share a passage. But that
-holder may have the shingle by chance. So passages whose min-hashes are all shared, and which got
-no source that way, are compared word for word among each other. Hence no verbatim repeat is ever
-missed. A near one whose source is the first to hold its shingles is found with high probability:
-97 percent at the least similarity.
+That vote settles most repeats in linear work, however many documents share a passage. But the first
+holder may have only a part of a passage, and min-hashes may fall on its changed words. So an exact
+search takes the rest. An index of all shared shingles (``shingle_index``) tells which passages can
+have a source at all, a prefix filter names a few shingles of which any source holds one, and their
+holders are verified until the passage is cut or none is left. The words that are cut are thus the
+same as if every passage had been compared with every earlier document.
 """
 
 import math
@@ -20,17 +21,23 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from loadmark.errors import SettingsError
-from loadmark.llm.arrays import Ragged, ranges, scrambled
+from loadmark.llm.arrays import Ragged, ranges
 from loadmark.llm.corpus import broadcast_if_few, one_per_id, only_ids, texts_by_id, without_ids
+from loadmark.llm.shingle_index import ShingleIndex, packed, unpacked
 from loadmark.llm.tasks import map_texts
 from loadmark.llm.windows import compact_windows
 from loadmark.llm.words import SHINGLE_WORDS, found_in, shingle_hashes, token_spans
 from loadmark.session import materialize
 from loadmark.sources.storage import WorkFolder
 
-SPAN = "struct<start: int, stop: int>"
+PROBE = "struct<key: long, start: int, stop: int>"
+# The exact search tries so many holders of a shingle first, and so many times more in each pass.
+FIRST_TURNS, TURN_GROWTH = 8, 32
+PASSAGES_AT_ONCE = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -50,6 +57,8 @@ class PassageDedup:
         votes: How many of them must point to the same document.
         lot_shingles: About the most shingles of one source's candidates that a task verifies in
             a row. It does not change the result.
+        bucket_bytes: A task sorts the shingles of about so much text at a time. It does not change
+            what is cut, and neither do ``functions`` and ``votes``.
     """
 
     words: int = 50
@@ -58,6 +67,7 @@ class PassageDedup:
     functions: int = 4
     votes: int = 2
     lot_shingles: int = 1 << 20
+    bucket_bytes: int = 1 << 23
 
     def __post_init__(self) -> None:
         if not (0 < self.votes <= self.functions and self.shingle_words < self.words):
@@ -68,23 +78,15 @@ class PassageDedup:
 
         Returns:
             ``doc_id``, the ``spans`` of repeated words in order, each from ``start`` up to
-            ``stop``, their total as ``removed_words``, and the earlier documents' ``source_ids``.
+            ``stop``, their total as ``removed_words``, and the ``source_ids`` of earlier documents
+            that account for all of them. Further documents may hold the same passages.
         """
         texts = texts_by_id(docs)
         with WorkFolder(docs.sparkSession, "passages") as work:
             windows = work.keep(self._shared_windows(texts, work))
             voted = work.keep(_overlaps(windows, ["doc_id", "source_id"], self.votes))
-            # Where a document is its own source, its copies vote for it and are verified.
-            candidates, own = voted.where("source_id < doc_id"), voted.where("source_id = doc_id")
-            all_shared = work.keep(_outside(windows, own, self.functions))
-
-            ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
-            suspects = work.keep(only_ids(texts, ids.union(all_shared.select("doc_id")).distinct()))
-            near = work.keep(self._verified(self._in_lots(candidates, suspects, work)))
-            unsettled = work.keep(_outside(all_shared.withColumn("weight", F.lit(1)), near, 1))
-            verbatim = self._verbatim(unsettled, suspects, work)
-            found = near.select("doc_id", "source_id", "words.*").unionByName(verbatim)
-            return materialize(_per_document(work.keep(found)))
+            found = work.keep(self._matches(voted, texts, work))
+            return materialize(_per_document(self._completed(found, texts, work)))
 
     def remove(self, docs: DataFrame) -> DataFrame:
         """The documents with all their columns, and with repeated passages cut from ``text``.
@@ -107,11 +109,16 @@ class PassageDedup:
         """The shingles of a passage."""
         return self.words - self.shingle_words + 1
 
+    @property
+    def _needed(self) -> int:
+        """How many of them a source must hold."""
+        return math.ceil(2 * self._width * self.similarity / (1 + self.similarity) - 1e-9)
+
     def _shingles(self, texts: pa.Array) -> Ragged:
         return shingle_hashes(texts, self.shingle_words)
 
     def _shared_windows(self, texts: DataFrame, work: WorkFolder) -> DataFrame:
-        """The windows whose min-hash several documents have, with the first as ``source_id``."""
+        """The windows whose min-hash earlier documents have, with the first as ``source_id``."""
 
         def windows_of(batch: pa.RecordBatch) -> list:
             shingles = self._shingles(batch["text"])
@@ -124,7 +131,7 @@ class PassageDedup:
             F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id")
         )
         shared = work.keep(holders.where("source_id < last_id").drop("last_id"))
-        joined = windows.join(shared, "min_hash")
+        joined = windows.join(shared, "min_hash").where("source_id < doc_id")
         return joined.select("doc_id", "source_id", "start", "stop", F.lit(1).alias("weight"))
 
     def _excerpts(self, intervals: DataFrame, texts: DataFrame) -> DataFrame:
@@ -169,8 +176,7 @@ class PassageDedup:
         return rows.repartition(*keys).sortWithinPartitions(*keys, "doc_id")
 
     def _verified(self, lots: DataFrame) -> DataFrame:
-        """The intervals in which passages do resemble their source, with the ``words`` to cut."""
-        needed = math.ceil(2 * self._width * self.similarity / (1 + self.similarity) - 1e-9)
+        """The words, from ``start`` up to ``stop``, of passages that do resemble their source."""
         source = None
 
         def verify(batch: pa.RecordBatch) -> list:
@@ -181,39 +187,104 @@ class PassageDedup:
                 if len(head):
                     source = np.sort(head)
                 else:
-                    runs = _runs(found_in(excerpt, source), self._width, needed)
+                    runs = _runs(found_in(excerpt, source), self._width, self._needed)
                     found += [(row, *run) for run in runs]
-            row, *places = np.array(found, np.int64).reshape(-1, 5).T
-            start, stop, first, last = places + batch["start"].to_numpy()[row]
-            ends = [first, last + self.shingle_words]
-            words = pa.StructArray.from_arrays(ends, ["start", "stop"])
-            return [batch["doc_id"].take(row), batch["source_id"].take(row), start, stop, words]
-
-        columns = f"doc_id long, source_id long, start int, stop int, words {SPAN}"
-        return map_texts(lots, verify, columns)
-
-    def _verbatim(self, intervals: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
-        """Of the passages that begin in ``intervals``, those that an earlier one there equals."""
-
-        def passages_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            row, *places = np.array(found, np.int64).reshape(-1, 3).T
+            first, last = places + batch["start"].to_numpy()[row]
+            ids = batch["doc_id"].take(row), batch["source_id"].take(row)
+            return [*ids, first, last + self.shingle_words]
+
+        return map_texts(lots, verify, "doc_id long, source_id long, start int, stop int")
+
+    def _matches(self, candidates: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
+        """The words to cut for the ``candidates``, with the first source that gives just those."""
+        ids = candidates.select(F.explode(F.array("doc_id", "source_id")).alias("doc_id"))
+        involved = work.keep(only_ids(texts, ids.distinct()))
+        verified = self._verified(self._in_lots(candidates, involved, work))
+        first = F.min("source_id").alias("source_id")
+        return verified.groupBy("doc_id", "start", "stop").agg(first)
+
+    def _completed(self, found: DataFrame, texts: DataFrame, work: WorkFolder) -> DataFrame:
+        """Add to the matches ``found`` until no earlier document could add a word to them.
+
+        Early holders are tried first, so the copies of a passage stop at one of its first sources
+        and are not all compared with each other.
+        """
+        index = ShingleIndex.of(texts, self._shingles, self._width, self.bucket_bytes, work)
+        # Written first, so that no task needs the memory of two Python workers at once.
+        unsettled = work.keep(index.suspects(self._needed))
+        turns, all_turns = FIRST_TURNS, index.turns()
+        while True:
+            planned = work.keep(self._planned(unsettled, found, turns))
+            probes = planned.select("doc_id", F.inline("probes"), F.lit(1).alias("weight"))
+            if probes.isEmpty():
+                return found
+            holders = work.keep(index.holders(probes, turns))
+            hits = probes.join(holders, "key").where("source_id < doc_id")
+            candidates = work.keep(_overlaps(hits, ["doc_id", "source_id"], 1))
+            found = found.union(work.keep(self._matches(candidates, texts, work)))
+            unsettled = planned.drop("probes").where(F.size("starts") > 0)
+            if turns >= all_turns or unsettled.isEmpty():
+                return found
+            turns *= TURN_GROWTH
+
+    def _planned(self, unsettled: DataFrame, found: DataFrame, turns: int) -> DataFrame:
+        """Per document the ``probes`` to look up, and the passages that ``turns`` may not settle.
+
+        The holders of a probe's ``key`` are candidates for the passages that begin in its interval.
+        """
+        schema = StructType.fromDDL(f"{unsettled.schema.toDDL()}, probes array<{PROBE}>")
+        arrow_schema = to_arrow_schema(schema)
+
+        def plan(starts: np.ndarray, places: np.ndarray, spans: list[dict]) -> dict:
+            size = max(starts[-1] + self.words, places["at"][-1] + 1)
+            keys, holders = np.zeros((2, size), np.int64)
+            keys[places["at"]], holders[places["at"]] = places["key"], places["turn"]
+            is_cut = np.zeros(size, bool)
+            for span in spans:
+                is_cut[span["start"] : span["stop"]] = True
+            probes, left = [], []
+            for start, at in self._probes(starts, holders, is_cut):
+                left += np.unique(start[holders[at] > turns]).tolist()
+                probes += [(keys[place], *run) for place, *run in _stretches(at, start)]
+            return {"starts": left, "places": packed(places) if left else None, "probes": probes}
+
+        def plan_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                shingles = Ragged.of_lists(batch["shingles"])
-                counts = shingles.lengths - self._width + 1
-                begins = ranges(shingles.bounds[:-1], counts)
-                digest = np.zeros(len(begins), np.int64)
-                # Shingles that follow each other without overlap, and the last, hold every word.
-                for offset in (*range(0, self._width, self.shingle_words), self._width - 1):
-                    digest = scrambled(digest + shingles.values[begins + offset])
-                doc_id = np.repeat(batch["doc_id"].to_numpy(), counts)
-                start = ranges(batch["start"].to_numpy(), counts).astype(np.int32)
-                yield pa.record_batch([doc_id, start, digest], ["doc_id", "start", "digest"])
-
-        columns = "doc_id long, start int, digest long"
-        passages = work.keep(self._excerpts(intervals, texts).mapInArrow(passages_of, columns))
-        firsts = work.keep(passages.groupBy("digest").agg(F.min("doc_id").alias("source_id")))
-        later = passages.join(firsts, "digest").where("source_id < doc_id")
-        stop = (F.col("start") + self.words).alias("stop")
-        return later.select("doc_id", "source_id", "start", stop)
+                rows = batch.drop_columns("starts").to_pylist()
+                for row, starts in zip(rows, Ragged.of_lists(batch["starts"])):
+                    row |= plan(starts, unpacked(row["places"]), row["spans"] or [])
+                rows = [row for row in rows if row["probes"]]
+                yield pa.RecordBatch.from_pylist(rows, arrow_schema)
+
+        cuts = found.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("spans"))
+        with_cuts = unsettled.join(broadcast_if_few(cuts, found.count()), "doc_id", "left")
+        return with_cuts.mapInArrow(plan_all, schema)
+
+    def _probes(
+        self, starts: np.ndarray, holders: np.ndarray, is_cut: np.ndarray
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs of a passage's start and a place; a source that adds to the cut holds one of these.
+
+        Two sets of places would do, and the one with fewer earlier ``holders`` is taken. One is
+        the rarest shingles, one more than a source may lack. The other is the rim: the places
+        that reach as far from the passage's middle as a word that is not cut yet.
+        """
+        words = np.arange(len(is_cut))
+        uncut_before = np.maximum.accumulate(np.where(is_cut, -1, words))
+        uncut_after = np.minimum.accumulate(np.where(is_cut, len(words), words)[::-1])[::-1]
+        starts = starts[uncut_after[starts] < starts + self.words]
+        for first in range(0, len(starts), PASSAGES_AT_ONCE):
+            start = starts[first : first + PASSAGES_AT_ONCE, None]
+            at, middle = start + np.arange(self._width), start + self.words // 2
+            counts, rarest = holders[at], np.zeros(at.shape, bool)
+            prefix = np.argsort(counts, kind="stable")[:, : self._width - self._needed + 1]
+            np.put_along_axis(rarest, prefix, True, axis=1)
+            rim = (at <= uncut_before[middle]) | (at + self.shingle_words > uncut_after[middle])
+            takes_rim = (counts * rim).sum(axis=1) <= (counts * rarest).sum(axis=1)
+            row, column = np.nonzero(np.where(takes_rim[:, None], rim, rarest) & (counts > 0))
+            if len(row):
+                yield start[row, 0], at[row, column]
 
 
 def _overlaps(intervals: DataFrame, keys: Sequence[str], at_least: int) -> DataFrame:
@@ -242,19 +313,21 @@ def _overlaps(intervals: DataFrame, keys: Sequence[str], at_least: int) -> DataF
     )
 
 
-def _outside(intervals: DataFrame, settled: DataFrame, depth: int) -> DataFrame:
-    """Per document, where ``intervals`` reach their greatest ``depth`` and nothing is settled."""
-    holes = settled.select("doc_id", "start", "stop", F.lit(-1).alias("weight"))
-    return _overlaps(intervals.select(holes.columns).union(holes), ["doc_id"], depth)
+def _stretches(at: np.ndarray, start: np.ndarray) -> Iterator[tuple[int, int, int]]:
+    """For each place, the runs of consecutive starts that it is paired with."""
+    order = np.lexsort([start, at])
+    at, start = at[order], start[order]
+    is_first = np.append(True, (np.diff(at) != 0) | (np.diff(start) != 1))
+    return zip(at[is_first], start[is_first], start[np.roll(is_first, -1)] + 1)
 
 
-def _runs(matches: np.ndarray, width: int, needed: int) -> Iterator[tuple[int, int, int, int]]:
-    """Each run of passages with enough matches: its start and stop, its first and last match."""
+def _runs(matches: np.ndarray, width: int, needed: int) -> Iterator[tuple[int, int]]:
+    """The first and last match of each run of passages with enough matches."""
     so_far = np.concatenate([[0], np.cumsum(matches)])
     passes = so_far[width:] - so_far[:-width] >= needed
     for start, stop in np.flatnonzero(np.diff(passes, prepend=False, append=False)).reshape(-1, 2):
         matched = start + np.flatnonzero(matches[start : stop + width - 1])
-        yield start, stop, matched[0], matched[-1]
+        yield matched[0], matched[-1]
 
 
 def _per_document(found: DataFrame) -> DataFrame:

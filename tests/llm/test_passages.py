@@ -80,6 +80,53 @@ def test_no_verbatim_repeat_is_missed_and_nothing_unlike_its_source_is_cut(frame
     assert len(found) > 10
 
 
+def cut_by_brute_force(texts):
+    """Each text's number and word that goes if every passage meets every earlier text."""
+    cut, sources = set(), []
+    for doc_id, shingles in enumerate(map(shingles_of, texts)):
+        for source in (one for one in sources if not one.isdisjoint(shingles)):
+            held = np.array([one in source for one in shingles])
+            for start in range(len(held) - 45):
+                if len(matches := start + np.flatnonzero(held[start : start + 46])) >= 41:
+                    cut.update((doc_id, at) for at in range(matches[0], matches[-1] + 5))
+        sources.append(set(shingles))
+    return cut
+
+
+def cut_by(search, frame, texts):
+    found = search.repeats(frame(DOCS, list(enumerate(texts))))
+    spans = found.select("doc_id", F.inline("spans")).collect()
+    return {(doc_id, at) for doc_id, start, stop in spans for at in range(start, stop)}
+
+
+def test_earlier_fragments_hide_no_near_repeat(frame):
+    write, texts = Writer(4), []
+    for _ in range(300):
+        words, at = write.words(60), write.randrange(21)
+        versions = words[at : at + 40], words, [*words[:30], "changed", *words[31:]]
+        texts += [" ".join(write.words(30) + one + write.words(30)) for one in versions]
+    cut = cut_by(PassageDedup(), frame, texts)
+    assert len({doc_id for doc_id, _ in cut}) == 300
+    assert cut == cut_by_brute_force(texts)
+
+
+@pytest.mark.parametrize("settings", [{}, {"bucket_bytes": 4000, "functions": 1, "votes": 1}])
+def test_the_cut_is_that_of_comparing_every_passage_with_every_earlier_text(frame, settings):
+    write = Writer(5)
+    stock = write.words(200)
+    # Each shingle of the stock has many holders before the first that has a passage of it.
+    texts = [" ".join(stock[at : at + 40] + write.words(20)) for at in range(0, 200, 2)]
+    for _ in range(60):
+        at, size = write.randrange(130), write.choice([44, 45, 47, 50, 55, 70])
+        quote = write.edited(" ".join(stock[at : at + size]), write.randrange(3))
+        texts.append(f"{write.text(write.randrange(9), 3)} {quote} {write.text(size % 7, 3)}")
+    # Sources that are shorter than a passage, or hold its shingles in another order.
+    short, parted = write.words(45), write.words(50)
+    texts += map(" ".join, [short, short + write.words(5), parted[21:] + parted[:25], parted])
+    texts += ["x " * 5, "x " * 49, "x " * 80]
+    assert cut_by(PassageDedup(**settings), frame, texts) == cut_by_brute_force(texts)
+
+
 def test_a_long_and_much_quoted_source_travels_once_per_lot(spark, frame, uncoalesced, monkeypatch):
     write, verified, heads = Writer(3), PassageDedup._verified, []
 
