@@ -12,7 +12,7 @@ from loadmark.jobs.inputs import read_input
 from loadmark.llm.jaccard import JaccardJoin
 from loadmark.llm.passages import PassageDedup
 from loadmark.llm.quality import train_quality_model
-from loadmark.llm.queries import mix_by_turns, quality_labels, sequence_layout
+from loadmark.llm.queries import mix_by_turns, packed_pieces, quality_labels
 from loadmark.llm.words import WORD_PATTERN
 from loadmark.session import materialize
 
@@ -44,8 +44,11 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row, repeats included, its place in a sequence."""
-    return sequence_layout(docs)
+    """Give every piece of every row, repeats included, its token ids and its place in a sequence.
+
+    ``loadmark.llm.packing.assemble_sequences`` turns the result into one row per sequence.
+    """
+    return packed_pieces(docs)
 
 
 STAGES = [

@@ -58,6 +58,12 @@ def mix_by_turns(docs: DataFrame) -> Mix:
     return mix_sources(docs, numbered.select("source", (F.col("place") % 3 + 1).alias("weight")))
 
 
+def packed_pieces(docs: DataFrame) -> DataFrame:
+    """Each piece with its ``ids``, their checksum, and its place in sequences of 1,024 tokens."""
+    placed = place_pieces(cut_pieces(docs, BYTE_BPE), docs.count())
+    return placed.withColumn("ids_crc32", F.crc32("ids"))
+
+
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece lies in sequences of 1,024 tokens, with a checksum in place of its ids."""
     pieces = cut_pieces(docs, BYTE_BPE).withColumn("ids_crc32", F.crc32("ids")).drop("ids")

@@ -1,9 +1,14 @@
+import zlib
+
+import numpy as np
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from loadmark.llm.packing import assemble_sequences
+from loadmark.llm.queries import BYTE_BPE
 from loadmark.session import materialize
-from tests.llm.support import ODD_TEXTS, Writer, by_id
+from tests.llm.support import DOCS, ODD_TEXTS, Writer, by_id, ids_of
 from tests.support import arrow_table, rows_of, write_rows
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,6 +40,23 @@ def test_each_stage_takes_effect(spark, frame, tmp_path):
     assert rows_of(packed.where("piece = 0"), "doc_id") == rows_of(mixed, "doc_id")
 
 
+def test_the_last_stage_returns_all_that_the_sequences_hold(spark, frame, tmp_path):
+    write = Writer(2)
+    texts = dict(enumerate([write.text(900), write.text(30), write.text(5), None]))
+    docs = frame(DOCS, [*texts.items(), (1, texts[1])])
+    packed = materialize(corpus_pipeline.pack_into_sequences(spark, docs, str(tmp_path)))
+
+    ids = {doc_id: np.array(ids_of(text, BYTE_BPE), "<u4") for doc_id, text in texts.items()}
+    expected = {}
+    for piece in packed.orderBy("offset").collect():
+        content = ids[piece.doc_id][piece.start : piece.start + piece.length].tobytes()
+        assert piece.ids_crc32 == zlib.crc32(content)
+        expected[piece.sequence_id] = expected.get(piece.sequence_id, b"") + content
+    sequences = by_id(assemble_sequences(packed), "sequence_id")
+    assert {number: row["ids"] for number, row in sequences.items()} == expected
+    assert sum(map(len, expected.values())) == sum(ids[doc_id].nbytes for doc_id in [*texts, 1])
+
+
 def test_odd_rows_pass_all_stages(spark, tmp_path):
     rows = [(n, text, None, None, None) for n, text in enumerate(ODD_TEXTS)]
     write_rows(tmp_path / "documents.parquet", DOCUMENTS, [*rows, *rows, (None, "x", "", "", 1)])
