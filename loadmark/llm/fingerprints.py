@@ -36,8 +36,8 @@ class IMatch:
             e to this power times the mean number of distinct terms in a document.
         subsets: The number of hashes. The first is that of the whole lexicon.
         thinning: Subset n holds a term with this probability to the power of n.
-        min_terms: With fewer lexicon terms unrelated texts would collide, so such a text is
-            hashed by all its terms instead, and has no other hash.
+        min_terms: With fewer lexicon terms unrelated texts would collide, so for such a text
+            all its terms count as the lexicon's, and are dealt into the subsets in the same way.
     """
 
     min_idf: float = math.log(5)
@@ -58,13 +58,8 @@ class IMatch:
         """
         frequencies = docs.select(F.explode(_terms()).alias("term")).groupBy("term").count()
         idf = F.log(docs.count() / F.col("count"))
-        code = F.shiftleft("term", self.subsets)
-        for subset in range(self.subsets):
-            draw = F.pmod(F.xxhash64("term", F.lit(subset), F.lit(self.seed)), F.lit(1 << 30))
-            is_member = draw < self.thinning**subset * (1 << 30)
-            code += F.shiftleft(is_member.cast("long"), subset)
         band = frequencies.where(idf.between(self.min_idf, self.max_idf))
-        return materialize(band.select("term", code.alias("code")))
+        return materialize(band.select("term", self._code(F.col("term")).alias("code")))
 
     def fingerprint(
         self, docs: DataFrame, lexicon: DataFrame, keys: Sequence[str] = ("doc_id",)
@@ -80,27 +75,39 @@ class IMatch:
         terms = rows.withColumn("all_terms", F.xxhash64("terms")).select(
             *keys, "all_terms", "row", F.posexplode_outer("terms").alias("place", "term")
         )
-        # The first term stays in any case, and carries the other columns.
+        # The first term carries the other columns.
         is_first = F.coalesce("place", F.lit(0)) == 0
+        unlisted = F.when(F.col("code").isNull(), F.col("term"))
         gathered = (
             terms.withColumn("row", F.when(is_first, F.col("row")))
             .join(broadcast_if_few(lexicon), "term", "left")
-            .where(is_first | F.col("code").isNotNull())
             .groupBy(*keys, "all_terms")
             .agg(
                 F.first("row", ignorenulls=True).alias("row"),
-                F.sort_array(F.collect_list("code")).alias("codes"),
+                F.array_distinct(F.collect_list("code")).alias("codes"),
+                F.array_distinct(F.collect_list(unlisted)).alias("unlisted"),
             )
         )
+        all_codes = F.concat("codes", F.transform("unlisted", self._code))
+        codes = F.when(F.size("codes") >= self.min_terms, F.col("codes")).otherwise(all_codes)
+        gathered = gathered.withColumn("codes", F.sort_array(codes))
         hashes = F.transform(F.array(*map(_members, range(self.subsets))), _hash_unless_empty)
-        by_subsets = F.array_join(hashes, SEPARATOR)
-        by_all_terms = F.concat(F.hex("all_terms"), F.lit(SEPARATOR * (self.subsets - 1)))
-        fingerprint = F.when(F.size("codes") >= self.min_terms, by_subsets).otherwise(by_all_terms)
+        # Even a text without terms has the first hash, so that such texts are alike.
+        first, later = F.hex(F.xxhash64("codes")), F.slice(hashes, 2, self.subsets - 1)
+        fingerprint = F.concat_ws(SEPARATOR, first, later)
         # Keys are taken from the grouping, so that Spark still knows how the rows are partitioned.
         names = docs.drop("text", "fingerprint").columns
         columns = [name if name in keys else F.col("row")[name].alias(name) for name in names]
         return gathered.select(*columns, fingerprint.alias("fingerprint"))
 
+    def _code(self, term: Column) -> Column:
+        code = F.shiftleft(term, self.subsets)
+        for subset in range(self.subsets):
+            draw = F.pmod(F.xxhash64(term, F.lit(subset), F.lit(self.seed)), F.lit(1 << 30))
+            is_member = draw < self.thinning**subset * (1 << 30)
+            code += F.shiftleft(is_member.cast("long"), subset)
+        return code
+
 
 def likeness(one: Column, other: Column) -> Column:
     """Of the subsets in which either fingerprint has a hash, the share in which they agree."""

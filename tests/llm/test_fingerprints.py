@@ -46,6 +46,18 @@ def test_texts_with_few_lexicon_terms_are_told_apart_and_columns_pass(frame):
     assert "Python" not in plan_of(prints)
 
 
+def test_a_typo_is_survived_in_a_text_whose_copies_push_its_terms_out_of_the_lexicon(frame):
+    write = Writer(2)
+    common, other = write.text(80), write.text(80)
+    texts = [f"{common} typo", *[common, other] * 20, *(write.text(40) for _ in range(20))]
+    docs = frame(DOCS, list(enumerate(texts)))
+    found = by_id(IMatch().fingerprint(docs, IMatch().lexicon(docs)))
+    pairs = [(n, found[1]["fingerprint"], found[n]["fingerprint"]) for n in (0, 2, 3)]
+    rows = frame("doc_id long, one string, other string", pairs)
+    alike = dict(rows_of(rows, "doc_id", likeness(F.col("one"), F.col("other"))).keys())
+    assert 0.5 < alike[0] < 1 and alike[2] == 0 and alike[3] == 1
+
+
 def test_likeness_is_the_share_of_equal_hashes_among_the_used_ones(frame):
     pairs = [("A:B::C:", "A:X:::"), ("A:::", "A:::"), ("A:::", "B:::")]
     rows = frame("one string, other string", pairs)
