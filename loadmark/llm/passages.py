@@ -132,7 +132,7 @@ class PassageDedup:
         )
         shared = work.keep(holders.where("source_id < last_id").drop("last_id"))
         joined = windows.join(shared, "min_hash").where("source_id < doc_id")
-        return joined.select("doc_id", "source_id", "start", "stop", F.lit(1).alias("weight"))
+        return joined.select("doc_id", "source_id", "start", "stop")
 
     def _excerpts(self, intervals: DataFrame, texts: DataFrame) -> DataFrame:
         """Add to each interval the ``shingles`` of the passages that begin in it."""
@@ -216,7 +216,7 @@ class PassageDedup:
         turns, all_turns = FIRST_TURNS, index.turns()
         while True:
             planned = work.keep(self._planned(unsettled, found, turns))
-            probes = planned.select("doc_id", F.inline("probes"), F.lit(1).alias("weight"))
+            probes = planned.select("doc_id", F.inline("probes"))
             if probes.isEmpty():
                 return found
             holders = work.keep(index.holders(probes, turns))
@@ -288,28 +288,24 @@ class PassageDedup:
 
 
 def _overlaps(intervals: DataFrame, keys: Sequence[str], at_least: int) -> DataFrame:
-    """Per key, the longest stretches where the ``weight`` of the intervals adds up to so much.
+    """Per key, the longest stretches that so many of the intervals cover.
 
-    This joins intervals by one sweep over their ends, so no pair of them is ever formed.
+    One sweep in the order of their starts does it, in which no step has more rows than there are
+    intervals. Cutting each to what earlier ones cover too takes one layer off every place.
     """
-    ends = F.array(
-        F.struct(F.col("start").alias("at"), F.col("weight").alias("step")),
-        F.struct(F.col("stop").alias("at"), (-F.col("weight")).alias("step")),
-    )
-    in_order = Window.partitionBy(*keys).orderBy("at")
-    depth = F.sum("step").over(in_order)
+    start, stop = F.col("start"), F.col("stop")
+    in_order = Window.partitionBy(*keys).orderBy("start")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    rows = intervals.select(*keys, "start", "stop").repartition("doc_id")
+    for _ in range(at_least - 1):
+        rows = rows.withColumn("stop", F.least(stop, F.coalesce(reached, start)))
+    # A stretch stops at what had been reached when the next one began.
+    stretch_stop = F.coalesce(F.lead("reached").over(in_order), "end")
     return (
-        intervals.select(*keys, "start", "stop", "weight")
-        .repartition("doc_id")
-        .select(*keys, F.inline(ends))
-        .groupBy(*keys, "at")
-        .agg(F.sum("step").alias("step"))
-        .where("step != 0")
-        .withColumns({"enough": depth >= at_least, "before": depth - F.col("step") >= at_least})
-        .where("enough != before")
-        .withColumn("stop", F.lead("at").over(in_order))
-        .where("enough")
-        .select(*keys, F.col("at").alias("start"), "stop")
+        rows.where(start < stop)
+        .withColumns({"reached": reached, "end": F.max("stop").over(Window.partitionBy(*keys))})
+        .where("reached IS NULL OR reached < start")
+        .select(*keys, "start", stretch_stop.alias("stop"))
     )
 
 
@@ -331,7 +327,7 @@ def _runs(matches: np.ndarray, width: int, needed: int) -> Iterator[tuple[int, i
 
 
 def _per_document(found: DataFrame) -> DataFrame:
-    merged = _overlaps(found.withColumn("weight", F.lit(1)), ["doc_id"], 1)
+    merged = _overlaps(found, ["doc_id"], 1)
     spans = merged.groupBy("doc_id").agg(
         F.sum(F.col("stop") - F.col("start")).alias("removed_words"),
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"),

@@ -4,10 +4,10 @@ from pyspark.sql import functions as F
 
 from loadmark.llm import corpus
 from loadmark.llm.arrays import Ragged
-from loadmark.llm.passages import PassageDedup
+from loadmark.llm.passages import PassageDedup, _overlaps
 from loadmark.llm.windows import compact_windows, token_ranks
 from tests.llm.support import DOCS, ODD_TEXTS, Writer, by_id, shingles_of, words_of
-from tests.support import overridden
+from tests.support import bag, overridden, plan_of, rows_of
 
 
 @pytest.mark.parametrize("vocabulary", [1, 3, 10_000])
@@ -144,5 +144,17 @@ def test_a_long_and_much_quoted_source_travels_once_per_lot(spark, frame, uncoal
     assert heads == [5]
 
 
+@pytest.mark.parametrize("at_least", [1, 2, 3, 4])
+def test_overlaps_are_exact_and_need_no_more_rows_than_intervals(frame, at_least):
+    random, depth, rows = np.random.default_rng(at_least), np.zeros((30, 50), int), []
+    for doc_id, start, size in random.integers([0, 0, 1], [30, 40, 9], (500, 3)).tolist():
+        rows.append((doc_id, start, start + size))
+        depth[doc_id, start : start + size] += 1
+    ids, ends = np.nonzero(np.diff(depth >= at_least, prepend=False, append=False))
+    found = _overlaps(frame("doc_id long, start int, stop int", rows), ["doc_id"], at_least)
+    assert rows_of(found) == bag(*zip(ids[::2], ends[::2], ends[1::2]))
+    assert "Generate" not in plan_of(found)
+
+
 def test_an_empty_table_stays_empty(frame):
     assert by_id(PassageDedup().remove(frame(DOCS, []))) == {}
