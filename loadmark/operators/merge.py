@@ -25,8 +25,8 @@ from loadmark.operators.skew import is_broadcastable, lookup_join
 from loadmark.sources.storage import WorkFolder
 from loadmark.sources.table import HIGHEST_KEY, BatchId, Table
 
-# A merge puts the rows of small files together instead of copying each, so that they do not pile up.
-# A file is small below so many bytes, or below this share of the usual size of the files it changes.
+# A merge puts the rows of small files together instead of copying each, so they do not pile up.
+# A file is small below so many bytes, or below this share of a usual partition's largest file.
 SMALL_FILE_BYTES, SMALL_FILE_SHARE = 1 << 18, 0.25
 
 
@@ -170,7 +170,7 @@ def _merge(
 
     written, copied = table.read(base, ()), None
     if touched:
-        replaced = matched.where(old.isNotNull()).select("_stored._place")
+        replaced = matched.where(old.isNotNull()).select("_stored._partition", "_stored._place")
         written, copied = _staying(table.read(base, touched, place_as="_place"), replaced)
         updates = paired.where(old.isNotNull()).withColumns({name: old[name] for name in fixed})
         written = _plus(written, updates)
@@ -202,8 +202,11 @@ def _likely_matches(stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> D
 def _staying(stored: DataFrame, replaced: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``stored`` rows whose ``_place`` is not ``replaced``, of small and of large files."""
     file, number, size = (F.col("_place")[name] for name in ("file", "number", "bytes"))
-    figures = F.count_distinct(file, F.floor(number / BITS)), F.percentile_approx(size, 0.5, 100)
-    bitmaps, usual = replaced.agg(*figures).first()
+    # Each partition counts once, or a busy one would make the files of all others seem small.
+    each = replaced.groupBy("_partition").agg(
+        F.count_distinct(file, F.floor(number / BITS)).alias("bitmaps"), F.max(size).alias("bytes")
+    )
+    bitmaps, usual = each.agg(F.sum("bitmaps"), F.percentile_approx("bytes", 0.5, 100)).first()
     flagged = flag_numbers(stored, replaced, file, number, "_is_replaced", bitmaps)
     staying = flagged.where("NOT _is_replaced").drop("_is_replaced")
     is_small = size < max(SMALL_FILE_BYTES, int(usual * SMALL_FILE_SHARE))

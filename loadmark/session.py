@@ -15,6 +15,7 @@ from loadmark.errors import SettingsError
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+COMPRESSION_SETTING = "spark.sql.parquet.compression.codec"
 
 # These tune speed and display only: no result of the library depends on them.
 RECOMMENDED_SETTINGS = {
@@ -72,9 +73,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def write_parquet(rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
-    """Write a new folder of Parquet files, which nobody reads before this has returned."""
-    marks_success = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-    rows.write.option(marks_success, "false").parquet(folder, partitionBy=partition_by)
+    """Write a new folder of Parquet files, which nobody reads before this has returned.
+
+    Unless the session names a codec they get Zstandard, as Spark's default hardly shrinks hashes.
+    """
+    codec = rows.sparkSession.conf.get(COMPRESSION_SETTING, "zstd")
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.parquet(folder, partitionBy=partition_by, compression=codec)
 
 
 def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:

@@ -16,7 +16,7 @@ ROWS = 80_000
 
 
 def made_up_rows(spark, step=1, state="old"):
-    """Rows of two days, each with a made-up text of 128 hexadecimal digits that compresses badly."""
+    """Rows of two days, each with a made-up text of 128 hex digits that compresses badly."""
     value = f"sha2(concat(id, '{state}'), 512) AS v"
     return spark.range(0, ROWS, step, 2).selectExpr("id AS k", "int(id % 2) AS day", value)
 
@@ -43,6 +43,16 @@ def test_a_merge_does_not_shuffle_the_rows_that_stay(spark, warehouse, as_if_lar
     assert rows_of(table.read()) == rows_of(staying.union(batch.withColumn("day", F.lit(1))))
 
 
+def test_one_busy_day_does_not_get_the_other_days_shuffled(spark, warehouse, as_if_large):
+    table, day = warehouse.create(DAYS), F.expr("int(if(k < 50000, 0, 1 + k % 5))")
+    table.replace(made_up_rows(spark).withColumn("day", day))
+    batch = made_up_rows(spark, 101, "new")
+    with shuffling_at_most(spark, 20 * ROWS):
+        merge.upsert(table, batch.withColumn("day", day))
+    expected = made_up_rows(spark).where("k % 101 > 0").union(batch)
+    assert rows_of(table.read()) == rows_of(expected.withColumn("day", day))
+
+
 @pytest.mark.parametrize("most_bitmaps", [1, 100])
 def test_small_files_do_not_pile_up_beside_copied_ones(spark, warehouse, as_if_large, most_bitmaps):
     table, expected = warehouse.create(DAYS), made_up_rows(spark)
