@@ -153,6 +153,11 @@ class Transform:
         name = self.rename.get(column, column)
         return name.lower() if self.lowercase else name
 
+    def unchanged_columns(self, rows: DataFrame) -> dict[str, str]:
+        """The new names, by the old ones, of the columns whose values no step changes."""
+        changed = self._changed_columns()
+        return {old: new for new, old in self._original_names(rows).items() if new not in changed}
+
     def _original_names(self, rows: DataFrame) -> dict[str, str]:
         require_columns(rows, self.rename, "renaming")
         names = [self.new_name(column) for column in rows.columns]
@@ -162,10 +167,13 @@ class Transform:
         return dict(zip(names, rows.columns))
 
     def _configured_columns(self) -> list[str]:
+        return [*self._changed_columns(), *self.required, *self.unique, *self.first_by]
+
+    def _changed_columns(self) -> list[str]:
         cleaned = [*self.strip, *self.replace_backslashes, *self.escape_backslashes, *self.sanitize]
         times = [*self.format_dates, *self.timestamps, *self.dates]
         converted = [*times, *self.integers, *self.floats, *self.null_if_unreadable, *self.json]
-        return [*cleaned, *converted, *self.required, *self.unique, *self.first_by]
+        return [*cleaned, *converted]
 
     def _text_steps(
         self, stripped: Sequence[str]

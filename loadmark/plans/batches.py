@@ -94,14 +94,14 @@ def stage_sound(
     rows are stored once, with their number of ``copies``.
     """
     key = settings.target.key
-    landed = stage.keep(settings.clean(extract, raw_as=_RAW))
+    landed = _landed(extract, settings, stage)
     flagged = flag_shared_keys(landed, key, _IS_SHARED, stage.path)
     is_doubtful = F.col(_IS_SHARED) | F.col(FAULT).isNotNull()
     doubtful = flagged.where(is_doubtful)
     rivals = doubtful.where(F.col(FAULT).isNull())
     winners = stage.keep(last_per_key(rivals, key, settings.newest_by))
     kept = flagged.where(~is_doubtful).unionByName(winners).drop(FAULT, _RAW, _IS_SHARED)
-    kept = settings.transform.deduplicate(stage.keep(kept))
+    kept = settings.transform.deduplicate(kept)
 
     set_aside = _losers(doubtful, winners, run)
     spec = TableSpec(quarantine_name(settings), set_aside.schema.toNullable())
@@ -123,6 +123,16 @@ def stage_sound(
     return Batch(records, as_utc(first), as_utc(last), kept) if records else Batch()
 
 
+def _landed(extract: DataFrame, settings: LoadSettings, stage: WorkFolder) -> DataFrame:
+    """The cleaned rows with their raw values, of which only those that may differ are written."""
+    same = settings.transform.unchanged_columns(extract)
+    homes = {old: same.get(old, f"{_RAW}_{number}") for number, old in enumerate(extract.columns)}
+    others = {home: F.col(_RAW)[old] for old, home in homes.items() if old not in same}
+    written = stage.keep(settings.clean(extract, raw_as=_RAW).withColumns(others).drop(_RAW))
+    raw = F.struct(*(F.col(f"`{home}`").alias(old) for old, home in homes.items()))
+    return written.withColumn(_RAW, raw).drop(*others)
+
+
 def _losers(doubtful: DataFrame, winners: DataFrame, run: int) -> DataFrame:
     """The doubtful rows without one copy of each winner."""
     signed = [
