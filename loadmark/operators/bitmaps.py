@@ -27,10 +27,12 @@ def flag_numbers(
     """
     block = {"_group": group, "_block": F.floor(number / BITS)}
     bit = F.pmod(number, F.lit(BITS)).cast("int")
-    sets = listed.withColumns(block).groupBy(*block).agg(F.bitmap_construct_agg(bit).alias("_set"))
+    words = _as_words(F.bitmap_construct_agg(bit))
+    sets = listed.withColumns(block).groupBy(*block).agg(words.alias("_set"))
     sets = F.broadcast(sets) if bitmaps <= MOST_BITMAPS else sets
-    byte = F.conv(F.hex(F.substring("_set", F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
-    is_listed = F.getbit(byte, bit % 8).eqNullSafe(1)
+    # The first of a word's eight bytes is its highest.
+    word, place = F.col("_set")[F.shiftright(bit, 6)], (bit % 64).bitwiseXOR(56)
+    is_listed = F.getbit(word, place).eqNullSafe(1)
     joined = rows.withColumns(block).join(sets, list(block), "left")
     return joined.withColumn(flag, is_listed).drop(*block, "_set")
 
@@ -46,3 +48,9 @@ def flag_keys(rows: DataFrame, listed: DataFrame, keys: Sequence[str], flag: str
     bitmaps = min(listed.count() * BITS_PER_KEY // BITS + 1, MOST_BITMAPS)
     number = F.pmod(key_hash(keys), F.lit(bitmaps * BITS))
     return flag_numbers(rows, listed, F.lit(0), number, flag, bitmaps)
+
+
+def _as_words(bitmap: Column) -> Column:
+    """A bitmap as 64-bit integers. Spark reads an array in place, but copies a binary per row."""
+    digits = F.regexp_extract_all(F.hex(bitmap), F.lit(".{16}"), 0)
+    return F.transform(digits, lambda word: F.conv(word, 16, -10).cast("bigint"))
